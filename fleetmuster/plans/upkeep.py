@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.reports.activity import activity_facts
 from fleetmuster.reports.estimates import nightly_summaries
 from fleetmuster.reports.feed_quality import control_totals, keyless_rows
 from fleetmuster.sources.exports import Calendar, Exports
-from fleetmuster.sources.table import Table
 
 
 def load_facts(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
@@ -24,17 +22,11 @@ def load_facts(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
 
 def summarize_nights(warehouse: Warehouse, exports: Exports) -> DataFrame:
     """Store a summary of each night in `exports`, and return the summaries of all nights so far."""
-    return _replace_nights(warehouse.table("nightly_summaries"), nightly_summaries(exports), exports)
+    warehouse.summaries.replace_periods(nightly_summaries(exports), "export_date", Calendar.of(exports).nights)
+    return warehouse.summaries.read()
 
 
 def account_for_rows(warehouse: Warehouse, exports: Exports) -> DataFrame:
     """Quarantine the keyless rows, which reconciliation drops without a word, and return the control totals."""
-    _replace_nights(warehouse.keyless, keyless_rows(exports), exports)
+    warehouse.keyless.replace_periods(keyless_rows(exports), "export_date", Calendar.of(exports).nights)
     return control_totals(exports)
-
-
-def _replace_nights(table: Table, rows: DataFrame, exports: Exports) -> DataFrame:
-    """Store `rows` in place of what `table` holds for the nights in `exports`; other nights stay."""
-    if table.current():
-        rows = table.read().where(~F.col("export_date").isin(Calendar.of(exports).nights)).unionByName(rows)
-    return table.replace(rows)

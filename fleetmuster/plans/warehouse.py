@@ -47,6 +47,7 @@ class Warehouse:
         self.ledger = self.table("change_ledger")
         self.history = self.table("device_history")
         self.facts = self.table("activity_facts")
+        self.summaries = self.table("nightly_summaries")
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table at `name` below the root."""

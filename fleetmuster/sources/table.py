@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -106,6 +107,23 @@ class Table:
         self.publish({**(current.parts if current else {}), label: folder}, stored.schema, after=current, **note)
         return stored
 
+    def replace_periods(self, rows: DataFrame, column: str, periods: Sequence[date]) -> None:
+        """Make `rows` the table's only rows whose `column` is one of the dates or times `periods`.
+
+        Parts are labelled with the span that they cover, so new periods are simply appended, and only parts that
+        overlap them are rewritten.
+        """
+        current, given = self.current(), [period.isoformat() for period in periods]
+        parts, span = dict(current.parts if current else {}), given or [""]
+        for label in list(parts):
+            first, last = label.split("/")
+            if any(first <= period <= last for period in given):
+                others = ~F.col(column).isin([F.lit(period).cast(rows.schema[column].dataType) for period in given])
+                rows = rows.unionByName(self._load([self._resolve(parts.pop(label))], rows.schema).where(others))
+                span = [*span, first, last]
+        folder, stored = self.draft(rows)
+        self.publish({**parts, f"{min(span)}/{max(span)}": folder}, stored.schema, after=current)
+
     def draft(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write `rows` where no reader looks yet. Returns the folder to `publish` and the rows as written."""
         if self._declared is not None:
