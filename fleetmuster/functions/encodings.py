@@ -31,7 +31,7 @@ def _is_marked_utf16(content: Column) -> Column:
     return _starts_with(content, codecs.BOM_UTF16_LE) | _starts_with(content, codecs.BOM_UTF16_BE)
 
 
-def export_text(content: Column) -> Column:
+def _utf8_or_windows(content: Column) -> Column:
     """`content` as UTF-8 without a byte-order mark; if any of it is not UTF-8, all of it as Windows-1252."""
     unmarked = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
     as_utf8 = F.when(_starts_with(content, codecs.BOM_UTF8), unmarked).otherwise(content).cast("string")
@@ -41,9 +41,9 @@ def export_text(content: Column) -> Column:
 
 
 def any_text(content: Column) -> Column:
-    """Like `export_text`, but content that starts with a UTF-16 byte-order mark is read as UTF-16."""
+    """`content` as UTF-16 if it starts with such a byte-order mark, else as UTF-8, else as Windows-1252."""
     as_utf16 = F.when(F.decode(content, "ISO-8859-1").rlike(_UTF16), F.decode(content, "UTF-16"))
-    return F.when(_is_marked_utf16(content), as_utf16).otherwise(export_text(content))
+    return F.when(_is_marked_utf16(content), as_utf16).otherwise(_utf8_or_windows(content))
 
 
 def encoding_name(content: Column) -> Column:

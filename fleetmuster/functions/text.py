@@ -13,28 +13,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What spreadsheets and export tools write for a missing value.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
+# Words of visible ASCII characters with single spaces between them.
+_PLAIN_TEXT = r"\A[!-~]++(?: [!-~]++)*+\z"
 
 
 def null_if(value: Column, *unwanted: str) -> Column:
@@ -52,11 +32,6 @@ def says(text: Column | str, word: str) -> Column:
     return F.lower(F.rtrim(text)).eqNullSafe(word.lower())
 
 
-def stored_length(text: Column | str) -> Column:
-    """The length that counts against a column's width: code points, trailing spaces aside."""
-    return F.length(F.rtrim(text))
-
-
 def merge_key(text: Column | str) -> Column:
     """The key that reconciliation matches on: upper case, outer spaces stripped, null if nothing is left."""
     return F.upper(null_if(F.trim(text), ""))
@@ -90,7 +65,9 @@ def short_name(hostname: Column | str) -> Column:
 def sanitize(text: Column | str) -> Column:
     """Drop control characters and collapse white space to single inner spaces; null if nothing is left."""
     printable = F.regexp_replace(text, rf"[\p{{Cc}}&&[^{WHITE_SPACE}]]+", "")
-    return null_if(F.trim(F.regexp_replace(printable, f"[{WHITE_SPACE}]+", " ")), "")
+    cleaned = null_if(F.trim(F.regexp_replace(printable, f"[{WHITE_SPACE}]+", " ")), "")
+    # Most text is plain already, and one match that says so is far cheaper than the two replacements.
+    return F.when(~F.regexp_like(text, F.lit(_PLAIN_TEXT)), cleaned).otherwise(F.trim(text))
 
 
 def accounts(owners: Column | str, placeholder: str = OWNER_PLACEHOLDER) -> Column:

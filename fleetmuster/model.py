@@ -14,6 +14,29 @@ OWNER_PLACEHOLDER = "unassigned@example.invalid"
 FILLER_SERIALS = ("DEFAULT SERIAL", "0000000000")
 FILLER_DIRECTORY_ID = "00000000-0000-0000-0000-000000000000"
 
+# What spreadsheets and export tools write for a missing value.
+NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 # A device is overdue once more than this many midnights have passed since it was last heard of.
 OVERDUE_DAYS = 7
 
@@ -53,9 +76,9 @@ class Feed:
         """The expected CSV header, in order."""
         return [field.header for field in self.fields]
 
-    def header_of(self, column: str) -> str:
-        """The CSV header of the staging column `column`."""
-        return next(field.header for field in self.fields if field.name == column)
+    def header_of(self, column: str) -> str | None:
+        """The CSV header of the staging column `column`; None if this feed has no such column."""
+        return next((field.header for field in self.fields if field.name == column), None)
 
 
 # The columns of each export: staging name, CSV header and width in characters.

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import stored_length
 from fleetmuster.model import Field
 
 
@@ -22,37 +20,47 @@ class ConstraintError(ValueError):
         super().__init__(f"Broken rules: {listed}")
 
 
-def _rules(fields: Iterable[Field]) -> list[tuple[Field, str, Column]]:
-    """Every rule of `fields`, with its name and the condition under which a row breaks it."""
+@dataclass(frozen=True)
+class _Rule:
+    """A rule on one column, as SQL: when a row breaks it, and for a width rule the length found and allowed."""
+
+    column: str
+    name: str
+    broken: str
+    value_length: str = "CAST(NULL AS INT)"
+    max_length: str = "CAST(NULL AS INT)"
+
+
+def _rules(fields: Iterable[Field]) -> list[_Rule]:
     rules = []
     for field in fields:
+        value = f"`{field.name}`"
         if field.required:
-            rules.append((field, "not_null", F.col(field.name).isNull()))
+            rules.append(_Rule(field.name, "not_null", f"{value} IS NULL"))
         if field.width is not None:
-            # The byte count is free and rules out nearly every value before its characters are counted.
-            too_long = (F.octet_length(field.name) > field.width) & (stored_length(field.name) > field.width)
-            rules.append((field, "too_long", too_long))
+            # As in a database, trailing spaces do not count. The byte count is free and spares most of the counting.
+            length = f"length(rtrim({value}))"
+            too_long = f"(octet_length({value}) > {field.width} AND {length} > {field.width})"
+            rules.append(_Rule(field.name, "too_long", too_long, length, str(field.width)))
     return rules
 
 
 def breaks_rules(fields: Iterable[Field]) -> Column:
     """Whether a row breaks any null or width rule of `fields`. Never null."""
-    return reduce(or_, [broken for _, _, broken in _rules(fields)], F.lit(False)).eqNullSafe(True)
+    any_broken = " OR ".join(rule.broken for rule in _rules(fields)) or "FALSE"
+    return F.expr(f"({any_broken}) IS TRUE")
 
 
 def violations(fields: Iterable[Field]) -> Column:
     """A row's broken rules, as an array of (column_name, rule_name, value_length, max_length)."""
-
-    def described(field: Field, rule: str) -> Column:
-        measured = F.lit(rule == "too_long")
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(rule).alias("rule_name"),
-            F.when(measured, stored_length(field.name)).alias("value_length"),
-            F.when(measured, F.lit(field.width).cast("int")).alias("max_length"),
+    described = [
+        F.expr(
+            f"CASE WHEN {rule.broken} THEN struct('{rule.column}' AS column_name, '{rule.name}' AS rule_name, "
+            f"{rule.value_length} AS value_length, {rule.max_length} AS max_length) END"
         )
-
-    return F.array_compact(F.array(*[F.when(broken, described(field, rule)) for field, rule, broken in _rules(fields)]))
+        for rule in _rules(fields)
+    ]
+    return F.array_compact(F.array(*described))
 
 
 def list_violations(rows: DataFrame, key: str, fields: Iterable[Field]) -> DataFrame:
@@ -64,15 +72,20 @@ def list_violations(rows: DataFrame, key: str, fields: Iterable[Field]) -> DataF
 def require_rules(rows: DataFrame, fields: Iterable[Field]) -> None:
     """Raise `ConstraintError` if any row breaks a null or width rule of `fields`."""
     rules = _rules(fields)
-    cases = rows.agg(*[F.count_if(broken) for _, _, broken in rules]).first()
+    cases = rows.agg(*[F.count_if(F.expr(rule.broken)) for rule in rules]).first()
     if any(cases):
-        raise ConstraintError({(field.name, rule): n for (field, rule, _), n in zip(rules, cases, strict=True) if n})
+        raise ConstraintError({(rule.column, rule.name): n for rule, n in zip(rules, cases, strict=True) if n})
+
+
+def repeated_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row with a column per key, which counts that key's values that are null or occur more than once."""
+    values = rows.select(F.posexplode(F.array(*[F.col(key).cast("string") for key in keys])).alias("key_no", "value"))
+    offending = values.groupBy("value", "key_no").count().where("count > 1 OR value IS NULL")
+    return offending.agg(*[F.count_if(F.col("key_no") == key_no).alias(key) for key_no, key in enumerate(keys)])
 
 
 def require_unique(rows: DataFrame, *keys: str) -> None:
     """Raise `ConstraintError` unless each of `keys`, on its own, is never null and never repeated."""
-    values = rows.select(*[F.col(key).cast("string") for key in keys]).unpivot([], list(keys), "key", "value")
-    offending = values.groupBy("value", "key").count().where((F.col("count") > 1) | F.col("value").isNull())
-    cases = offending.agg(*[F.count_if(F.col("key") == key) for key in keys]).first()
+    cases = repeated_values(rows, *keys).first()
     if any(cases):
-        raise ConstraintError({(key, "unique"): n for key, n in zip(keys, cases, strict=True) if n})
+        raise ConstraintError({(key, "unique"): n for key, n in cases.asDict().items() if n})

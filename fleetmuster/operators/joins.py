@@ -20,6 +20,7 @@ MOST_SALTED_KEYS = 10_000
 
 
 def _salts(rows: Column, rows_per_salt: int, most: Column) -> Column:
+    """Into how many pieces, from 1 to `most`, to cut so many `rows`."""
     return F.greatest(F.least(F.ceil(rows / rows_per_salt), most), F.lit(1)).cast("int")
 
 
@@ -27,35 +28,46 @@ def _hottest(counts: DataFrame, keys: Sequence[str], weight: Column, above: int)
     return counts.where(weight > above).orderBy(weight.desc(), *keys).limit(MOST_SALTED_KEYS)
 
 
-def _own_salt(rows: DataFrame, salts: Column) -> Column:
-    return F.pmod(F.hash(*rows.columns), salts)
+def _own_salt(rows: DataFrame, keys: Sequence[str], salts: str) -> Column:
+    """The one piece that a row goes to. It follows from the row's content, so a task that is run again agrees.
+
+    Rows with a null key pair with nothing, and are spread as widely as possible.
+    """
+    keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    pieces = F.when(keyless, shuffle_width(rows.sparkSession)).otherwise(F.col(salts))
+    return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
 
 
-def _every_salt(salts: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), salts - 1))
+def _every_salt(salts: str) -> Column:
+    """A copy of the row for each piece of its key."""
+    return F.expr(f"explode(sequence(0, coalesce({salts}, 1) - 1))")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """A `left` or `inner` join of `rows` to a `table` that has at most one row per `key`.
+    """A `left` or `inner` join of `rows` to a `table` that has at most one row per value of the key `on`.
 
     The rows of a hot key are spread over several tasks by their content, and its one table row is sent to each.
+    Finding the hot keys takes a pass over `rows`, unless `counts` gives each key, once, with its `count` of rows.
+    Wrong counts cost balance, never rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how}.")
-    width = F.lit(shuffle_width(rows.sparkSession))
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(
-        _hottest(counts, [key], F.col("_rows"), rows_per_salt).select(
-            key, _salts(F.col("_rows"), rows_per_salt, width).alias("_salts")
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    own_salt = _own_salt(rows, F.when(F.col(key).isNull(), width).otherwise(salts))
-    spread = rows.join(hot, key, "left").select(*rows.columns, own_salt.alias("_salt"))
-    copied = table.join(hot, key, "left").select(*table.columns, _every_salt(salts).alias("_salt"))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    keys = [on] if isinstance(on, str) else list(on)
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
+    count = F.col("count")
+    salts = _salts(count, rows_per_salt, F.lit(shuffle_width(rows.sparkSession)))
+    hot = F.broadcast(_hottest(counts, keys, count, rows_per_salt).select(*keys, salts.alias("_salts")))
+    spread = rows.join(hot, keys, "left").withColumn("_salt", _own_salt(rows, keys, "_salts")).drop("_salts")
+    copied = table.join(hot, keys, "left").withColumn("_salt", _every_salt("_salts")).drop("_salts")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def outer_match(
@@ -91,16 +103,14 @@ def outer_match(
             ((m > 0) & (n > 0)).alias("_pairs"),
         )
     )
-    keyless = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
 
     def placed(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-        own_salts = F.when(keyless, width).otherwise(F.coalesce(own, F.lit(1)))
         return rows.join(grids, list(keys), "left").select(
             *keys,
             F.struct(*[column for column in rows.columns if column not in keys]).alias(name),
             F.col("_pairs").alias(f"_{name}_pairs"),
-            _own_salt(rows, own_salts).alias(f"{own}_salt"),
-            _every_salt(F.coalesce(across, F.lit(1))).alias(f"{across}_salt"),
+            _own_salt(rows, keys, own).alias(f"{own}_salt"),
+            _every_salt(across).alias(f"{across}_salt"),
         )
 
     left_name, right_name = names

@@ -44,33 +44,27 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Column, name: str,
 
 
 def _slice_groups(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """Add `_slice`, which never falls as `_order` grows and is null in groups too small to be cut.
+    """Add `_slice`, which never falls as `_order` grows, and `_is_cut`, which is false in groups of a single slice.
 
     The cuts are rows drawn evenly from the whole table, so a group gets slices in proportion to its size.
     """
-    wanted = min(CUTS_PER_TASK * shuffle_width(rows.sparkSession), MOST_CUTS)
+    wanted = min(CUTS_PER_TASK * shuffle_width(rows.sparkSession), MOST_CUTS) - 1
     rows = rows.withColumns({"_group": F.xxhash64(*keys), "_order": order})
-    lot = F.xxhash64("_group", "_order")
+    row_hash = F.xxhash64("_group", "_order")
     cuts = (
-        rows.groupBy(F.pmod(lot, F.lit(wanted)))
-        .agg(F.min_by(F.struct("_group", "_order"), lot).alias("drawn"))
+        rows.groupBy(F.pmod(row_hash, F.lit(wanted)))
+        .agg(F.min(F.struct(row_hash, "_group", "_order")).alias("drawn"))
         .groupBy("drawn._group")
         .agg(F.sort_array(F.collect_list("drawn._order")).alias("_cuts"))
         .where(F.size("_cuts") > 1)
     )
-    steps = F.lit([1 << bit for bit in reversed(range(wanted.bit_length()))])
-    cuts_passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at("_cuts", found + step) <= F.col("_order"), found + step).otherwise(
-            found
-        ),
-    )
-    return (
-        rows.join(F.broadcast(cuts), "_group", "left")
-        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), cuts_passed))
-        .drop("_cuts")
-    )
+    sliced = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts that the row has passed. Written step by step it stays in the join's
+    # generated code, where the cuts are read in place; a higher-order function would copy them into every row.
+    for bit in reversed(range(wanted.bit_length())):
+        further = f"_slice + {1 << bit}"
+        sliced = sliced.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) <= _order, {further}, _slice)"))
+    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def _accumulate(
@@ -90,7 +84,7 @@ def _accumulate(
     )
     slice_id = F.struct(*keys, "_slice")
     carried = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where("_is_cut")
         .groupBy(*keys, "_slice")
         .agg(*[aggregate(value).alias(name) for name, value in values.items()])
         .select(
@@ -102,5 +96,5 @@ def _accumulate(
         sliced.withColumns({name: aggregate(value).over(slice_so_far) for name, value in values.items()})
         .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
         .withColumns({name: combine(F.col("_carried")[name], F.col(name)) for name in values})
-        .drop("_group", "_order", "_slice", "_slice_id", "_carried")
+        .drop("_group", "_order", "_slice", "_is_cut", "_slice_id", "_carried")
     )

@@ -10,7 +10,7 @@ and every task reduces its rows to one per key before it, so a key that floods a
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -41,10 +41,19 @@ class Newest:
         if self.compare_as not in _COMPARISONS:
             raise MappingError(f"Cannot compare {self.column} as {self.compare_as}; use one of {list(_COMPARISONS)}.")
 
+    @property
+    def label(self) -> str:
+        """A name for the compared value, which is the column's own only if the two are the same."""
+        return self.column if self.compare_as == "value" else f"{self.column}_as_{self.compare_as}"
+
+    def comparable(self) -> Column:
+        """The value that is compared."""
+        return _COMPARISONS[self.compare_as](self.column)
+
 
 def recency(order: Sequence[Newest]) -> Column:
     """A struct whose greatest value belongs to the newest row. Its fields are named after the columns."""
-    return F.struct(*[_COMPARISONS[step.compare_as](step.column).alias(step.column) for step in order])
+    return F.struct(*[step.comparable().alias(step.column) for step in order])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,7 +63,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Source:
-    """A source's raw key column and recency order. End the order with a unique column to leave no ties."""
+    """A source's raw key column and recency order. Rows that tie in it are told apart by the values they supply."""
 
     key: str
     order: tuple[Newest, ...]
@@ -87,11 +96,14 @@ class SourceMapping:
         """The (source, column) pairs that can supply `target`, best first."""
         return [origin.partition(".")[::2] for origin in self.fields[target]]
 
-    def columns_of(self, name: str) -> list[str]:
-        """The columns of the source `name` that order its rows or supply a field."""
-        ordering = [step.column for step in self.sources[name].order]
-        supplying = [column for target in self.fields for source, column in self.origins(target) if source == name]
-        return list(dict.fromkeys(ordering + supplying))
+    def only(self, *targets: str) -> SourceMapping:
+        """The same contest for fewer fields, so that no other column is read or shuffled."""
+        return replace(self, fields={target: self.fields[target] for target in targets})
+
+    def supplied_by(self, name: str) -> list[str]:
+        """The columns of the source `name` that supply a field."""
+        origins = [origin for target in self.fields for origin in self.origins(target)]
+        return list(dict.fromkeys(column for source, column in origins if source == name))
 
     def value(self, target: str) -> Column:
         """The value of `target`, over the result of `winners`."""
@@ -116,9 +128,7 @@ def winners(mapping: SourceMapping, frames: Mapping[str, DataFrame], within: Seq
     The frames may be streams.
     """
     entries = union_all(_entries(mapping, name, frames, within) for name in mapping.sources)
-    return entries.groupBy(mapping.key, *within).agg(
-        *[F.max_by(name, f"_{name}_recency").alias(name) for name in mapping.sources]
-    )
+    return entries.groupBy(mapping.key, *within).agg(*[F.max(name).alias(name) for name in mapping.sources])
 
 
 def unify(mapping: SourceMapping, frames: Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
@@ -127,15 +137,14 @@ def unify(mapping: SourceMapping, frames: Mapping[str, DataFrame], within: Seque
 
 
 def _entries(mapping: SourceMapping, name: str, frames: Mapping[str, DataFrame], within: Sequence[str]) -> DataFrame:
+    """A source's rows as structs that start with the recency order, so that the greatest struct is the winning row."""
     if name not in frames:
         raise MappingError(f"No rows were given for the source {name}.")
-    rows, source, columns = frames[name], mapping.sources[name], mapping.columns_of(name)
-    unknown = sorted({source.key, *columns, *within} - set(rows.columns))
+    rows, source, supplied = frames[name], mapping.sources[name], mapping.supplied_by(name)
+    unknown = sorted({source.key, *[step.column for step in source.order], *supplied, *within} - set(rows.columns))
     if unknown:
         raise MappingError(f"The source {name} has no column {', '.join(unknown)}.")
-    return rows.where(~is_blank(source.key)).select(
-        merge_key(source.key).alias(mapping.key),
-        *within,
-        F.struct(*columns).alias(name),
-        recency(source.order).alias(f"_{name}_recency"),
-    )
+    order = {step.label: step.comparable().alias(step.label) for step in source.order}
+    entry = F.struct(*order.values(), *[column for column in supplied if column not in order])
+    keyed = rows.where(~is_blank(source.key))
+    return keyed.select(merge_key(source.key).alias(mapping.key), *within, entry.alias(name))

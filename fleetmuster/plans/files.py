@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmuster.model import FEEDS, Feed
-from fleetmuster.plans.staging import feed_records
+from fleetmuster.operators.joins import lookup
 from fleetmuster.reports.landing import inventory
 from fleetmuster.reports.matching import extract_columns, extract_fields, match_records
 from fleetmuster.reports.profiling import SAMPLE_RECORDS, column_dictionary, file_samples, unreadable_files
 from fleetmuster.session import run_together
 from fleetmuster.sources.csv_export import CsvExport
-from fleetmuster.sources.csv_files import open_csv
-from fleetmuster.sources.landing import FOLDER, Landing, feed_of_file, is_feed_file, list_files, read_files
+from fleetmuster.sources.feed_files import feed_records, per_feed
+from fleetmuster.sources.landing import FOLDER, Landing, landed_files
 from fleetmuster.sources.scratch import Scratch
 
 
@@ -32,8 +32,9 @@ def profile_landing(spark: SparkSession, landing: Landing, output: str, records:
 
     Raises `NothingLandedError` if the folder is absent or holds no such file.
     """
-    inventory(spark, landing)
-    samples = Scratch(spark, "samples").keep(file_samples(spark, landing, records))
+    files = landed_files(spark, landing)
+    inventory(spark, files)
+    samples = Scratch(spark, "samples").keep(file_samples(spark, files, records))
     profile = Profile(column_dictionary(samples), unreadable_files(samples))
     run_together(
         spark,
@@ -58,33 +59,40 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
     It needs no staging and no dimension. A folder gives nothing if one of its files is missing, unreadable or without
     the headers that the extract uses; those folders are exported too, and so are the counts by feed and match status.
     """
+    files = landed_files(spark, landing)
     with Scratch(spark, "flat-match") as scratch:
-        parsed = scratch.keep(_extract_records(read_files(spark, landing, is_feed_file())))
-        is_header, usable = F.col("record_no") == 0, F.col("problem").isNull()
-        complete = parsed.where(is_header & usable).groupBy(*FOLDER).count().where(F.col("count") == len(FEEDS))
-        taken = parsed.where(~is_header).join(scratch.keep(complete), list(FOLDER), "left_semi")
+        records = scratch.keep(_extract_records(files), "feed")
+        feed_files = scratch.keep(_feed_files(files, records))
+        complete = (
+            feed_files.where(F.col("problem").isNull())
+            .groupBy(*FOLDER)
+            .agg(F.collect_list(F.struct("feed", "records")).alias("files"), F.sum("records").alias("count"))
+            .where(F.size("files") == len(FEEDS))
+        )
         staged = {
-            feed.name: taken.where(F.col("feed") == feed.name).select(*FOLDER, "record_no", *_needed(feed))
+            feed.name: records.where((F.col("feed") == feed.name) & (F.col("record_no") > 0)).select(
+                *FOLDER, "record_no", *_needed(feed)
+            )
             for feed in FEEDS
         }
+        pairs = lookup(match_records(staged, FOLDER, missing_keys), complete.select(*FOLDER), FOLDER, "inner", complete)
         # Stored because sorting reads its input twice, and the statistics read it once more.
-        matched = scratch.keep(match_records(staged, FOLDER, missing_keys).select(*FOLDER, *extract_fields()))
-
-        skipped = (
-            list_files(spark, landing)
-            .select(*FOLDER, F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
-            .unionByName(parsed.where(is_header).select(*FOLDER, "feed", "file_id", "problem"), True)
-            .groupBy(*FOLDER, "feed")
-            .agg(F.when(F.count("file_id") == 0, "missing").otherwise(F.max("problem")).alias("problem"))
-            .where(~usable)
+        matched = scratch.keep(pairs.select(*FOLDER, *extract_fields()))
+
+        skipped = feed_files.where(F.col("problem").isNotNull()).drop("records")
+        statistics = (
+            complete.select(F.inline("files"))
+            .select(F.concat("feed", F.lit(" records")).alias("measure"), "records")
+            .union(matched.select("match_status", F.lit(1)))
+            .groupBy("measure")
+            .agg(F.sum("records").alias("count"))
         )
-        counted = taken.select(F.concat("feed", F.lit(" records")).alias("measure")).union(matched.select("match_status"))
         return Extract(
             *run_together(
                 spark,
                 lambda: CsvExport(spark, f"{output}/extract").export(matched, [*FOLDER, "serial_number"]),
                 lambda: CsvExport(spark, f"{output}/skipped_folders").export(skipped),
-                lambda: CsvExport(spark, f"{output}/statistics").export(counted.groupBy("measure").count()),
+                lambda: CsvExport(spark, f"{output}/statistics").export(statistics),
             )
         )
 
@@ -94,17 +102,21 @@ def _needed(feed: Feed) -> list[str]:
 
 
 def _extract_records(files: DataFrame) -> DataFrame:
-    """The records of feed `files` in the columns that the extract uses, and in `problem` why a file is of no use."""
-
-    def has_headers(feed: Feed) -> Column:
-        wanted = sorted(map(feed.header_of, _needed(feed)))
-        return F.sort_array(F.filter("header", lambda name: name.isin(wanted))) == F.lit(wanted)
-
-    fits = F.coalesce(*[F.when(F.col("feed") == feed.name, has_headers(feed)) for feed in FEEDS])
-    opened = (
-        open_csv(files.withColumn("feed", feed_of_file()))
-        .withColumn("problem", F.when(F.col("reason").isNotNull(), "unreadable").when(~fits, "bad_header"))
-        .withColumn("text", F.when(F.col("problem").isNull(), F.col("text")))
-        .select(*FOLDER, "feed", "file_id", "problem", "header", "text")
+    """The `feed_records` in the columns that the extract uses. A header must have each of those exactly once."""
+    needed = per_feed(lambda feed: sorted(map(feed.header_of, _needed(feed))))
+    once_each = F.sort_array(F.filter("header", lambda name: F.array_contains(needed, name))) == needed
+    return feed_records(files, list(dict.fromkeys(column for feed in FEEDS for column in _needed(feed))), once_each)
+
+
+def _feed_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per folder and feed, with the number of its file's `records` or the `problem` that makes it useless."""
+    found = records.groupBy(*FOLDER, "feed", "problem").agg(F.max("record_no").alias("records"))
+    return (
+        files.select(*FOLDER, F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy(*FOLDER, "feed")
+        .agg(
+            F.when(F.count("records") == 0, "missing").otherwise(F.max("problem")).alias("problem"),
+            F.max("records").alias("records"),
+        )
     )
-    return feed_records(opened, list(dict.fromkeys(column for feed in FEEDS for column in _needed(feed))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructType, TimestampNTZType
 
 from fleetmuster.model import DIMENSION_SCHEMA, FEEDS, Feed, Field, schema_of
 from fleetmuster.sources.table import Table
@@ -22,6 +22,8 @@ LOAD_REPORT_SCHEMA = schema_of(
         Field("rows_staged", type=LongType()),
         Field("file_id", type=LongType()),
         Field("landed_at", type=TimestampNTZType()),
+        Field("load_no", type=LongType()),
+        Field("is_staged", type=BooleanType()),
     )
 )
 
@@ -68,5 +70,9 @@ class Warehouse:
         return self
 
     def staged(self) -> dict[str, DataFrame]:
-        """What is staged now, by feed name."""
-        return {name: table.read() for name, table in self.staging.items()}
+        """What the last finished load left staged, by feed name."""
+        versions = self.load_report.noted("staging", {})
+        return {
+            feed: table.read(table.version(versions[feed]) if feed in versions else None)
+            for feed, table in self.staging.items()
+        }

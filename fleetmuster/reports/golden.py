@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def field_lineage(staged: Exports) -> DataFrame:
     `masked_fields` counts the fields in which blank text from the preferred feed hides a real value of the other.
     """
     masked = [(F.trim(first) == "").eqNullSafe(True) & ~is_blank(second) for first, second in map(_offers, _CONTESTED)]
-    return winners(DEVICE_MAPPING, staged).select(
+    return winners(DEVICE_MAPPING.only(*_CONTESTED), staged).select(
         "serial_number",
         *winning_positions(),
         *[DEVICE_MAPPING.supplier(field).alias(name) for field, name in _CONTESTED.items()],
@@ -69,18 +69,15 @@ def source_conflicts(staged: Exports) -> DataFrame:
         ours, theirs = accounts(one), accounts(other)
         return ~F.arrays_overlap(ours, theirs) & (F.size(ours) > 0) & (F.size(theirs) > 0)
 
-    def finding(field: str, differ) -> Column:
+    def finding(field: str, differ: Callable[[Column, Column], Column]) -> Column:
         intune, sccm = _offers(field)
         values = F.struct(F.lit(field).alias("field_name"), intune.alias("intune_value"), sccm.alias("sccm_value"))
         return F.when(differ(intune, sccm), values)
 
-    findings = F.array(
-        finding("hostname", texts_differ),
-        finding("os_build_version", texts_differ),
-        finding("primary_user_email", owners_differ),
-    )
+    compared = {"hostname": texts_differ, "os_build_version": texts_differ, "primary_user_email": owners_differ}
+    findings = F.array(*[finding(field, differ) for field, differ in compared.items()])
     return (
-        winners(DEVICE_MAPPING, staged)
+        winners(DEVICE_MAPPING.only(*compared), staged)
         .dropna(subset=list(DEVICE_MAPPING.sources))
         .select("serial_number", F.inline(F.array_compact(findings)))
     )

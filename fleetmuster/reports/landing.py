@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmuster.functions.encodings import any_text, encoding_name
-from fleetmuster.model import FEEDS
-from fleetmuster.sources.csv_files import once_per_file, open_csv
+from fleetmuster.sources.feed_files import expected_header, feed_headers
 from fleetmuster.sources.landing import (
     FILE_COLUMNS,
     Landing,
@@ -15,14 +14,14 @@ from fleetmuster.sources.landing import (
     feed_of_file,
     has_extension,
     is_feed_file,
-    list_files,
-    read_files,
+    landed_files,
+    with_content,
 )
 
 
 def inventory(spark: SparkSession, landing: Landing) -> DataFrame:
     """The CSV files and workbooks that profiling takes up, readable or not. Raises `NothingLandedError` if none."""
-    files = list_files(spark, landing).where(has_extension("csv") | has_extension("xlsx"))
+    files = landed_files(spark, landing).where(has_extension("csv") | has_extension("xlsx"))
     if files.isEmpty():
         raise NothingLandedError("The landing zone holds no .csv or .xlsx file.")
     return files.select(
@@ -36,11 +35,6 @@ def inventory(spark: SparkSession, landing: Landing) -> DataFrame:
     )
 
 
-def expected_header() -> Column:
-    """The header that a file of the feed named in `feed` should have."""
-    return F.coalesce(*[F.when(F.col("feed") == feed.name, F.lit(feed.headers)) for feed in FEEDS])
-
-
 def header_drift(spark: SparkSession, landing: Landing) -> DataFrame:
     """The absent, unknown and moved columns of every readable feed file, with positions counted from 1."""
 
@@ -50,7 +44,7 @@ def header_drift(spark: SparkSession, landing: Landing) -> DataFrame:
     expected, actual = F.col("expected_position"), F.col("actual_position")
     finding = F.when(actual.isNull(), "absent").when(expected.isNull(), "unknown").otherwise("moved")
     return (
-        open_csv(read_files(spark, landing, is_feed_file()).withColumn("feed", feed_of_file()))
+        feed_headers(landed_files(spark, landing))
         .withColumn("header_name", F.explode(F.array_union(expected_header(), "header")))
         .withColumns({"expected_position": position(expected_header()), "actual_position": position("header")})
         .where(~expected.eqNullSafe(actual))
@@ -63,8 +57,8 @@ def resent_exports(spark: SparkSession, landing: Landing) -> DataFrame:
 
     Only digests are shuffled, and a site has one file per feed and night.
     """
-    digests = read_files(spark, landing, is_feed_file()).where(F.col("file_bytes").isNotNull())
-    digests = digests.select(
+    files = with_content(landed_files(spark, landing).where(is_feed_file()))
+    digests = files.where(F.col("file_bytes").isNotNull()).select(
         "file_id", "site_id", feed_of_file().alias("feed"), "drop_date", F.sha2("file_bytes", 256).alias("digest")
     )
     by_night = Window.partitionBy("site_id", "feed").orderBy("drop_date")
@@ -91,8 +85,8 @@ def utf8_copies(spark: SparkSession, landing: Landing) -> DataFrame:
     encoding has no content there.
     """
     content, text = F.col("file_bytes"), F.col("text")
-    files = read_files(spark, landing, has_extension("csv")).where(content.isNotNull())
-    return once_per_file(files, text=any_text(content)).select(
+    files = with_content(landed_files(spark, landing).where(has_extension("csv"))).where(content.isNotNull())
+    return files.withColumn("text", any_text(content)).select(
         *FILE_COLUMNS,
         text.cast("binary").alias("file_bytes"),
         F.when(text.isNull(), "unknown").otherwise(encoding_name(content)).alias("source_encoding"),

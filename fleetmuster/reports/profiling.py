@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmuster.sources.csv_files import sample_csv
-from fleetmuster.sources.landing import Landing, has_extension, read_files
+from fleetmuster.sources.csv_files import read_csv_files
+from fleetmuster.sources.landing import Landing, has_extension, landed_files
 from fleetmuster.sources.workbooks import sample_workbooks
 
 SAMPLE_RECORDS = 5
@@ -19,24 +19,29 @@ _BOOLEAN = r"(?i:true|false)"
 
 def workbook_samples(spark: SparkSession, landing: Landing, records: int = SAMPLE_RECORDS) -> DataFrame:
     """One row per workbook, with its header and leading records or the reason why it cannot be read."""
-    return sample_workbooks(read_files(spark, landing, has_extension("xlsx")), records)
+    return sample_workbooks(landed_files(spark, landing).where(has_extension("xlsx")), records)
 
 
 def file_samples(spark: SparkSession, landing: Landing, records: int = SAMPLE_RECORDS) -> DataFrame:
     """The same as `workbook_samples`, for workbooks and CSV files alike."""
-    csv = sample_csv(read_files(spark, landing, has_extension("csv")), records)
-    return csv.unionByName(workbook_samples(spark, landing, records))
+
+    def as_cell(value: Column) -> Column:
+        return F.struct(F.when(value.isNotNull(), "text").alias("kind"), value.alias("value"))
+
+    files = landed_files(spark, landing)
+    below_header = F.transform(F.slice("records", 2, records), lambda record: F.transform(record, as_cell))
+    csv = read_csv_files(files.where(has_extension("csv")), sample=records).withColumn("records", below_header)
+    return csv.drop("first_record_no").unionByName(workbook_samples(spark, files, records))
 
 
 def sampled_columns(samples: DataFrame) -> DataFrame:
     """One row per column of each readable file, with its sampled `cells`."""
-    return samples.select("*", F.posexplode("header").alias("index", "header_name")).select(
-        "file_id",
-        "file_name",
-        (F.col("index") + 1).alias("column_position"),
-        "header_name",
-        F.transform("records", lambda record: F.get(record, F.col("index"))).alias("cells"),
-    )
+
+    def column(name: Column, index: Column) -> Column:
+        cells = F.transform("records", lambda record: F.get(record, index))
+        return F.struct((index + 1).alias("column_position"), name.alias("header_name"), cells.alias("cells"))
+
+    return samples.select("file_id", "file_name", F.inline(F.transform("header", column)))
 
 
 def sampled_cells(samples: DataFrame) -> DataFrame:

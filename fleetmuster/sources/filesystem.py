@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path in Hadoop's form."""
-    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
@@ -25,6 +25,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it does not exist."""
+    system, located = locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(located)) if system.exists(located) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = locate(spark, path)

@@ -1,29 +1,41 @@
-"""The landing zone: the files that sites drop each night, as a table with one row per file.
+"""The landing zone: the files that sites drop each night, as a DataFrame with one row per file.
 
-Jobs accept that table itself or a folder laid out as `<root>/<site_id>/<drop_date>/<file_name>`. Files outside such
-subfolders, as in the flat folder of a single site, belong to site 0 and to the day on which they are read.
+A landing zone is either a table that holds each file's content in `file_bytes`, or a folder laid out as
+`<root>/<site_id>/<drop_date>/<file_name>`. Files outside such subfolders, as in the flat folder of a single site,
+belong to site 0 and to the day on which they are read.
+
+Folders are listed and read by the executors through Arrow's file systems, because Spark's own file sources hide empty
+files and names like `_copy.csv`, and cannot read a part of a binary file.
 """
 
 from __future__ import annotations
 
+import io
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from fleetmuster.model import FEEDS
 from fleetmuster.session import shuffle_width
+from fleetmuster.sources.scratch import Scratch
 
 Landing = DataFrame | str | os.PathLike
 
 FILE_COLUMNS = ("file_id", "site_id", "drop_date", "file_name", "landed_at")
 FOLDER = ("site_id", "drop_date")
 
+# About this much file content is turned into Python objects at a time.
+BLOCK_BYTES = 8 << 20
+
 _IN_FOLDER = r"(?s)\A(?:site_id=)?(-?\d+)/(?:drop_date=)?(\d{4}-\d\d-\d\d)/(.+)\z"
 
 
@@ -46,66 +58,122 @@ def has_extension(extension: str) -> Column:
     return F.col("file_name").endswith(f".{extension}") & ~F.col("file_name").contains("/")
 
 
-def list_files(spark: SparkSession, landing: Landing) -> DataFrame:
-    """Every landed file with its `size_bytes` but without its content."""
-    if isinstance(landing, DataFrame):
-        return landing.select(*FILE_COLUMNS, F.length("file_bytes").cast("long").alias("size_bytes"))
-    return _list_folder(spark, _uri(landing)).drop("path")
-
+def landed_files(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Every file's `FILE_COLUMNS` and `size_bytes`, with its `file_bytes` or else the `location` to fetch them from.
 
-def read_files(spark: SparkSession, landing: Landing, wanted: Column) -> DataFrame:
-    """The `wanted` files with their `file_bytes`, null if a file cannot be fetched. No other file is opened."""
-    if isinstance(landing, DataFrame):
-        return landing.where(wanted).select(*FILE_COLUMNS, "file_bytes")
-    root = _uri(landing)
-    listed = _list_folder(spark, root).where(wanted).select(*FILE_COLUMNS, "path")
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _file_system(root)
-        for batch in batches:
-            for at, path in enumerate(batch["path"].to_pylist()):
-                content = pa.array([_content(system, path)], pa.binary())
-                yield batch.slice(at, 1).drop_columns("path").append_column("file_bytes", content)
-
-    schema = listed.select(*FILE_COLUMNS, F.lit(None).cast("binary").alias("file_bytes")).schema
-    return listed.repartition(shuffle_width(spark), "file_id").mapInArrow(fetch, schema)
+    A folder is listed once and no file is opened, so every step of a job sees the same files. The result is itself a
+    `Landing`.
+    """
+    if not isinstance(landing, DataFrame):
+        return Scratch(spark, "listing").keep(_list_folder(spark, _uri(landing)))
+    if "location" in landing.columns:
+        return landing
+    return landing.select(*FILE_COLUMNS, F.length("file_bytes").cast("long").alias("size_bytes"), "file_bytes")
 
 
 def stream_feed_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed files under `root`'s site and date folders as a stream, in the order of their arrival."""
+    """The feed files under `root`'s site and date folders as a stream of `landed_files`, in order of arrival."""
     reader = spark.readStream.format("binaryFile")
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(f"{root}/*/*/{{{','.join(feed.file_name for feed in FEEDS)}}}")
-    described = _describe(F.substring_index("path", "/", -3), F.unix_millis("modificationTime"))
-    return files.select(*described, F.col("content").alias("file_bytes"))
+    names = ",".join(feed.file_name for feed in FEEDS)
+    listed = reader.load(f"{root}/*/*/{{{names}}}").select(
+        F.substring_index("path", "/", -3).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    return _describe(listed, _uri(root))
 
 
-def _describe(relative_path: Column, modified_millis: Column) -> list[Column]:
-    """`FILE_COLUMNS` for a file in a folder. A file that is dropped again under the same name gets a new id."""
-    site, day, name = (F.regexp_extract(relative_path, _IN_FOLDER, group) for group in (1, 2, 3))
-    site, day = site.try_cast("long"), day.try_cast("date")
-    placed = site.isNotNull() & day.isNotNull()
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return [
-        F.xxhash64(relative_path, modified_millis).alias("file_id"),
-        F.when(placed, site).otherwise(0).alias("site_id"),
-        F.when(placed, day).otherwise(date.today()).alias("drop_date"),
-        F.when(placed, name).otherwise(relative_path).alias("file_name"),
-        (epoch + modified_millis * F.expr("INTERVAL '0.001' SECOND")).alias("landed_at"),
-    ]
+def with_content(files: DataFrame) -> DataFrame:
+    """The `landed_files` with their whole `file_bytes`, null if a file is gone or locked. Spark allows 2 GB each."""
+    if "file_bytes" not in files.columns:
+        spread = files.repartition(shuffle_width(files.sparkSession), "file_id")
+        files = _fetch(spread.withColumn("block_numbers", F.lit([0])), lambda stream, _: stream.read())
+    return files.select(*FILE_COLUMNS, "file_bytes")
+
+
+def in_blocks(files: DataFrame, block_bytes: int, next_cut: Callable[[BinaryIO], int]) -> DataFrame:
+    """The `landed_files` cut into blocks of about `block_bytes` and spread over the cluster, numbered by `block_no`.
+
+    `next_cut` reads on from any position to the first offset at which the file may be cut. A file in a folder is
+    read by many tasks at once and may be of any size.
+    """
+
+    def read_block(stream: BinaryIO, block_no: int) -> bytes:
+        size = stream.seek(0, io.SEEK_END)
+
+        def cut(number: int) -> int:
+            stream.seek(min(number * block_bytes, size))
+            return next_cut(stream) if number else 0
+
+        start, end = cut(block_no), cut(block_no + 1)
+        stream.seek(start)
+        return stream.read(end - start)
+
+    width = shuffle_width(files.sparkSession)
+    files = files.withColumn("block_numbers", F.expr(f"sequence(0, (size_bytes - 1) DIV {block_bytes})"))
+    if "file_bytes" not in files.columns:
+        files = files.withColumn("block_no", F.explode("block_numbers")).repartition(width, "file_id", "block_no")
+        files = files.withColumn("block_numbers", F.array("block_no"))
+    return _fetch(files, read_block).repartition(width, "file_id", "block_no")
+
+
+def read_each(files: DataFrame, read: Callable[..., dict], result: pa.Schema, *arguments: str) -> DataFrame:
+    """Replace `file_bytes` by the columns of `result`, which `read` makes of those bytes and the columns `arguments`."""
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, batch.num_rows * BLOCK_BYTES // max(batch.nbytes, 1))
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                inputs = [part[name].to_pylist() for name in ("file_bytes", *arguments)]
+                kept, added = part.drop_columns("file_bytes"), pa.array(map(read, *inputs), pa.struct(result))
+                yield pa.record_batch([*kept.columns, *added.flatten()], [*kept.column_names, *result.names])
+
+    return files.mapInArrow(read_batches, StructType([*files.drop("file_bytes").schema, *from_arrow_schema(result)]))
+
+
+def _fetch(files: DataFrame, read_block: Callable[[BinaryIO, int], bytes]) -> DataFrame:
+    """One row for each of a file's `block_numbers`, with the `file_bytes` that `read_block` takes from the open file."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems = {}
+
+        def content(file: dict, block_no: int) -> bytes | None:
+            if "file_bytes" in file:
+                return read_block(io.BytesIO(file["file_bytes"]), block_no)
+            root, path = file["location"]["root"], file["location"]["path"]
+            if root not in systems:
+                systems[root] = _file_system(root)
+            try:
+                with io.BufferedReader(systems[root].open_input_file(path), buffer_size=1 << 18) as stream:
+                    return read_block(stream, block_no)
+            except (FileNotFoundError, PermissionError):
+                # Any other error may be passing, and fails the task so that Spark tries it again.
+                return None
+
+        for batch in batches:
+            for row, file in enumerate(batch.drop_columns(FILE_COLUMNS).to_pylist()):
+                described = batch.slice(row, 1).select(FILE_COLUMNS)
+                for block_no in file["block_numbers"]:
+                    numbered = described.append_column("block_no", pa.array([block_no], pa.int64()))
+                    yield numbered.append_column("file_bytes", pa.array([content(file, block_no)], pa.binary()))
+
+    schema = StructType([files.schema[name] for name in FILE_COLUMNS])
+    return files.mapInArrow(fetch, schema.add("block_no", LongType()).add("file_bytes", BinaryType()))
 
 
 def _list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Walk `root`'s subfolders in parallel. Spark's own listing would hide empty files and names like `_copy.csv`."""
-    system, base = _file_system(root)
-    if system.get_file_info(base).type != fs.FileType.Directory:
-        raise NothingLandedError(f"The landing folder {root} does not exist.")
-    tops = pa.array([entry.path for entry in system.get_file_info(fs.FileSelector(base))], pa.string())
+    """Walk `root`, each of its top-level entries in some task."""
+    try:
+        tops = [entry.path for entry in _file_system(root).get_file_info(fs.FileSelector(""))]
+    except (FileNotFoundError, NotADirectoryError) as error:
+        raise NothingLandedError(f"The landing folder {root} does not exist.") from error
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _file_system(root)
+        system = _file_system(root)
         for batch in batches:
             for top in system.get_file_info(batch["path"].to_pylist()):
                 inside = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
@@ -117,11 +185,23 @@ def _list_folder(spark: SparkSession, root: str) -> DataFrame:
                 if files:
                     yield pa.RecordBatch.from_pylist(files)
 
-    return (
-        spark.createDataFrame(pa.table({"path": tops}))
-        .repartition(shuffle_width(spark), "path")
-        .mapInArrow(walk, "path string, size_bytes long, modified long")
-        .select(*_describe(F.substr("path", F.lit(len(base) + 2)), F.col("modified")), "size_bytes", "path")
+    spread = spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())})).repartition(shuffle_width(spark))
+    return _describe(spread.mapInArrow(walk, "path string, size_bytes long, modified long"), root)
+
+
+def _describe(listed: DataFrame, root: str) -> DataFrame:
+    """`landed_files` from paths below `root`. A file that is dropped again under the same name gets a new id."""
+    site, day, name = (F.regexp_extract("path", _IN_FOLDER, group) for group in (1, 2, 3))
+    site, day = site.try_cast("long"), day.try_cast("date")
+    placed = site.isNotNull() & day.isNotNull()
+    return listed.select(
+        F.xxhash64("path", "modified").alias("file_id"),
+        F.when(placed, site).otherwise(0).alias("site_id"),
+        F.when(placed, day).otherwise(date.today()).alias("drop_date"),
+        F.when(placed, name).otherwise(F.col("path")).alias("file_name"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL '0.001' SECOND").alias("landed_at"),
+        "size_bytes",
+        F.struct(F.lit(root).alias("root"), "path").alias("location"),
     )
 
 
@@ -130,13 +210,7 @@ def _uri(folder: str | os.PathLike) -> str:
     return re.sub("^s3a://", "s3://", folder).rstrip("/") if "://" in folder else os.path.abspath(folder)
 
 
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
-
-
-def _content(system: fs.FileSystem, path: str) -> bytes | None:
-    try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except OSError:
-        return None
+def _file_system(root: str) -> fs.FileSystem:
+    """A file system in which paths are relative to `root`."""
+    system, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+    return fs.SubTreeFileSystem(base, system)

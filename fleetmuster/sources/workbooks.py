@@ -12,23 +12,24 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import NULL_TOKENS
+from fleetmuster.model import NULL_TOKENS
+from fleetmuster.sources.landing import read_each, with_content
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
-_SAMPLE = pa.struct(
-    {"header": pa.list_(pa.string()), "records": pa.list_(pa.list_(_CELL)), "reason": pa.string(), "message": pa.string()}
-)
-_SAMPLE_TYPE = (
-    "struct<header: array<string>, records: array<array<struct<kind: string, value: string>>>,"
-    " reason: string, message: string>"
+_SAMPLE = pa.schema(
+    {
+        "header": pa.list_(pa.string()),
+        "records": pa.list_(pa.list_(_CELL)),
+        "reason": pa.string(),
+        "message": pa.string(),
+    }
 )
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
@@ -38,18 +39,11 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 
 
 def sample_workbooks(files: DataFrame, records: int) -> DataFrame:
-    """Replace `file_bytes` by the `header`, the first `records` as arrays of (kind, value), `reason` and `message`.
+    """Each of the `landed_files` with its `header` and first `records`, or a `reason` and `message` if unreadable.
 
-    A cell's kind is text, number, boolean or date. An unreadable workbook has a reason and does not stop the others.
+    A record is an array of (kind, value), and a cell's kind is text, number, boolean or date.
     """
-
-    @F.arrow_udf(_SAMPLE_TYPE)
-    def sample(contents: pa.Array) -> pa.Array:
-        return pa.array([_try_sample(content.as_py(), records) for content in contents], _SAMPLE)
-
-    # Marked so that a filter on the sample is not given a second call of its own.
-    sampled = files.withColumn("_sample", sample.asNondeterministic()("file_bytes"))
-    return sampled.select("*", "_sample.*").drop("file_bytes", "_sample")
+    return read_each(with_content(files), partial(_try_sample, records=records), _SAMPLE)
 
 
 def _try_sample(content: bytes | None, records: int) -> dict:

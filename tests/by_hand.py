@@ -7,8 +7,7 @@ from collections import defaultdict
 from datetime import datetime, time
 from itertools import product
 
-from fleetmuster.functions.text import NULL_TOKENS
-from fleetmuster.model import BATCH_FIELDS, FEEDS, INTUNE, SCCM
+from fleetmuster.model import BATCH_FIELDS, FEEDS, INTUNE, NULL_TOKENS, SCCM
 
 FEED_OF = {feed.file_name: feed for feed in FEEDS}
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetmuster.reports import landing, profiling
 from fleetmuster.sources.csv_export import CsvExport
-from fleetmuster.sources.csv_files import csv_cells, csv_records, open_csv
+from fleetmuster.sources.csv_files import csv_cells, csv_records, read_csv_files
+from fleetmuster.sources.csv_text import LONGEST_RECORD_BYTES
+from fleetmuster.sources.landing import BLOCK_BYTES, landed_files
 from tests import by_hand
-from tests.support import assert_same_rows, frame, landed, settings, tuples
+from tests.support import assert_same_rows, frame, landed, settings, tuples, write_landing
 
 
 def files_of(contents):
@@ -21,7 +23,7 @@ def files_of(contents):
 
 
 def values_of(spark, content):
-    cells = csv_cells(frame(spark, "raw_files", files_of([content])))
+    cells = csv_cells(spark, frame(spark, "raw_files", files_of([content])))
     return [value for *_, value in tuples(cells, "record_no", "column_position", "cell_value")]
 
 
@@ -35,11 +37,36 @@ def test_quoting_padding_and_null_tokens(spark):
     assert values_of(spark, content) == ["x, y", 'say "hi"', "two\r\nlines", "007", None, None, " NA ", '5" disk', None]
 
 
-@pytest.mark.parametrize("records_per_block", [1, 2, 1000])
-def test_every_short_text_parses_as_by_hand(spark, records_per_block):
+@pytest.mark.parametrize("block_bytes", [3, BLOCK_BYTES])
+def test_every_short_text_parses_as_by_hand(spark, block_bytes):
     texts = ("".join(text) for size in range(7) for text in product('a,"\r\n', repeat=size))
     files = files_of([*texts, *("x,y\n" + "".join(text) for text in product('a,"\r\n', repeat=6))])
-    assert_same_rows(csv_cells(frame(spark, "raw_files", files), records_per_block), by_hand.cells(files))
+    assert_same_rows(csv_cells(spark, frame(spark, "raw_files", files), block_bytes), by_hand.cells(files))
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_files_cut_into_blocks_read_as_they_do_whole(spark, tmp_path, in_folder):
+    random = Random(0)
+    sound = [b"a", b"", b'"x,y"', b'"\n"', b'",\n,"', b'"a""\r\n""b"', b'5"', b'""', "é".encode(), codecs.BOM_UTF8]
+    fields = sound * 25 + [b"\xe9", b"\x81", b"\0", b'"', b",,"]
+    files = files_of(
+        b"\n".join(b",".join(random.choices(fields, k=2)) for _ in range(random.randrange(40))) for _ in range(300)
+    )
+    zone = write_landing(tmp_path, files) if in_folder else frame(spark, "raw_files", files)
+    ids = dict(tuples(landed_files(spark, zone), "file_name", "file_id"))
+    expected = by_hand.cells([{**file, "file_id": ids[file["file_name"]]} for file in files])
+    assert_same_rows(csv_cells(spark, zone, block_bytes=25), expected)
+
+
+def test_a_large_file_is_decoded_whole_even_if_it_is_only_sampled(spark):
+    start = "name\n".encode() + '"é"\n'.encode() * 200
+    files = landed_files(spark, frame(spark, "raw_files", files_of([start + end for end in (b'a,"', b"\xe9", b"\0")])))
+    sampled = read_csv_files(files, sample=1, block_bytes=100)
+    assert tuples(sampled, "file_id", "reason", "records") == [
+        (1, None, [["name"], ["é"]]),
+        (2, None, [["name"], ["Ã©"]]),
+        (3, "bad_encoding", None),
+    ]
 
 
 def test_sampling_ignores_faults_after_the_fifth_record(spark):
@@ -62,8 +89,8 @@ def test_any_bytes_transcode_as_by_hand(spark):
 
 def test_a_utf16_export_becomes_readable_through_its_copy(spark):
     files = frame(spark, "raw_files", files_of(["name\r\nJosé 😀\r\n".encode("utf-16")]))
-    assert csv_cells(files).isEmpty()
-    assert tuples(csv_cells(landing.utf8_copies(spark, files)), "cell_value") == [("José 😀",)]
+    assert csv_cells(spark, files).isEmpty()
+    assert tuples(csv_cells(spark, landing.utf8_copies(spark, files)), "cell_value") == [("José 😀",)]
 
 
 def test_huge_fields_and_long_runs_of_quotes_do_not_exhaust_the_stack(spark):
@@ -71,12 +98,13 @@ def test_huge_fields_and_long_runs_of_quotes_do_not_exhaust_the_stack(spark):
     assert values_of(spark, 'a\n"' + long_value.replace('"', '""') + '"' + "\n" * 300_000) == [long_value]
 
 
-def test_one_large_file_is_parsed_by_many_tasks(spark):
-    content = "n,text\n" + "".join(f'{n},"line\n{n}"\n' for n in range(1, 50_001))
-    with settings(spark, adaptive_enabled="false"):
-        records = csv_records(open_csv(frame(spark, "raw_files", files_of([content])))).where("record_no > 0")
-        in_place = F.count_if(F.col("fields")[0] == F.col("record_no").cast("string"))
-        per_task = [count for _, count in records.groupBy(F.spark_partition_id()).agg(in_place).collect()]
+@pytest.mark.parametrize("text", ['"two\nlines"', "no quotes " * (LONGEST_RECORD_BYTES // 50_000)], ids=len)
+def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, text):
+    content = "n,text\n" + "".join(f"{n},{text}\n" for n in range(1, 50_001))
+    files = landed_files(spark, write_landing(tmp_path, files_of([content])))
+    records = csv_records(read_csv_files(files, block_bytes=len(content) // 50)).where("record_no > 0")
+    in_place = F.count_if(F.col("fields")[0] == F.col("record_no").cast("string"))
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).agg(in_place).collect()]
     assert sum(per_task) == 50_000
     assert max(per_task) < 15_000
 

@@ -10,7 +10,7 @@ from fleetmuster.plans.nightly import nightly_refresh
 from fleetmuster.plans.staging import load_staging, staged_rows
 from fleetmuster.reports.landing import inventory
 from fleetmuster.sources.csv_export import CsvExport
-from fleetmuster.sources.landing import NothingLandedError, has_extension, read_files
+from fleetmuster.sources.landing import NothingLandedError, has_extension, landed_files, with_content
 from tests import by_hand
 from tests.support import (
     Stopped,
@@ -42,7 +42,7 @@ def folder_of(tmp_path, contents, name="landing"):
 def test_a_folder_reads_like_the_landing_table(spark, tmp_path, samples):
     files = [file for file in stored_rows(samples / "sf0.01", "raw_files") if file["file_bytes"] is not None]
     shown = ("site_id", "drop_date", "file_name", "landed_at", "file_bytes")
-    read = read_files(spark, write_landing(tmp_path, files), has_extension("csv"))
+    read = with_content(landed_files(spark, write_landing(tmp_path, files)).where(has_extension("csv")))
     assert tuples(read, *shown) == tuples(by_hand.csv_files(files), *shown)
 
 
