@@ -2,203 +2,79 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from datetime import date, datetime
-from inspect import getmembers, isfunction
+from inspect import Parameter, signature
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from fleetmuster.mappings import device_mapping
+from fleetmuster.commands import COMMANDS, STREAMS
 from fleetmuster.operators.constraints import ConstraintError
-from fleetmuster.operators.unify import MappingError, SourceMapping, unify
-from fleetmuster.plans import nightly
-from fleetmuster.plans.files import flat_match_extract, profile_landing
-from fleetmuster.plans.history import record_changes
-from fleetmuster.plans.replay import replay, roll_back
-from fleetmuster.plans.staging import load_staging
-from fleetmuster.plans.warehouse import Warehouse
-from fleetmuster.queries import activity, dimension, feeds, files, fleet, learned, matching, streams
-from fleetmuster.reports.dashboard import reporting_view
+from fleetmuster.operators.unify import MappingError
+from fleetmuster.queries import QUERIES
+from fleetmuster.reports.matching import MISSING_KEYS
 from fleetmuster.session import build_session
-from fleetmuster.sources.csv_export import CsvExport
-from fleetmuster.sources.dataset import Dataset
-from fleetmuster.sources.landing import NothingLandedError, stream_feed_files
-from fleetmuster.streaming import refresh
+from fleetmuster.sources.landing import NothingLandedError
 
-QUERIES = {
-    name: query
-    for module in (files, matching, dimension, fleet, feeds, activity, streams, learned)
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
-_ARGUMENTS = {
+# How to read each parameter of the functions in `commands`. One that has a default there becomes an option.
+_PARAMETERS = {
     "landing": {"help": "folder of landed files, flat or as <site_id>/<drop_date>/<file>"},
     "warehouse": {"help": "folder of the stored tables"},
     "data": {"help": "folder of the input tables, each <name>.parquet"},
     "output": {"help": "folder to write to"},
     "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
+    "stream": {"choices": STREAMS},
     "night": {"type": date.fromisoformat, "help": "date of the last run to keep"},
+    "since": {"type": datetime.fromisoformat, "help": "score the pairs queued from this time on"},
+    "url": {"help": "JDBC address of the database"},
     "mapping": {"type": Path, "help": "JSON file of the source-to-target mapping"},
     "sources": {"nargs": "+", "metavar": "source=path", "help": "Parquet table of each source in the mapping"},
-    "--reset": {"action": "store_true", "help": "empty the tables if they exist"},
-    "--dimension": {"help": "existing Parquet table to start the dimension from"},
-    "--time": {"type": datetime.fromisoformat, "help": "time of the run or audit (default: now)"},
-    "--strict": {"action": "store_true", "help": "abort on a bad row instead of quarantining it"},
-    "--compare-as": {"choices": ["text", "time"], "default": "text", "help": "how to compare activity (default: text)"},
-    "--missing-keys": {"choices": ["separate", "match"], "default": "separate", "help": "whether keyless rows pair"},
-    "--first": {"type": date.fromisoformat, "default": date.min, "help": "first night to apply"},
-    "--last": {"type": date.fromisoformat, "default": date.max, "help": "last night to apply"},
-    "--every": {"help": "keep running, with a batch so often, like '5 minutes' (default: catch up and stop)"},
-    "--view": {"action": "store_true", "help": "export the reporting view instead of the dimension"},
-    "--to": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
+    "reset": {"action": "store_true", "help": "empty the tables if they exist"},
+    "dimension": {"help": "existing Parquet table to start the dimension from"},
+    "time": {"type": datetime.fromisoformat, "help": "time of the run or audit (default: now)"},
+    "strict": {"action": "store_true", "help": "stop with exit status 1 if any rule is broken"},
+    "compare_as": {"choices": ["text", "time"], "help": "how to compare activity (default: text)"},
+    "missing_keys": {"choices": MISSING_KEYS, "help": "whether keyless rows pair (default: separate)"},
+    "first": {"type": date.fromisoformat, "help": "first night to take"},
+    "last": {"type": date.fromisoformat, "help": "last night to take"},
+    "every": {"help": "keep running, with a batch so often, like '5 minutes' (default: catch up and stop)"},
+    "view": {"action": "store_true", "help": "export the reporting view instead of the dimension"},
+    "view_name": {"help": "name of the view in the catalog (default: %(default)s)"},
+    "properties": {"type": Path, "help": "JSON file of connection properties, such as credentials"},
+    "keep": {"type": int, "help": "how many of each table's versions stay readable (default: %(default)s)"},
+    "to": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
 }
-_JOBS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {}
-
-
-def _job(*arguments: str) -> Callable:
-    def register(run: Callable) -> Callable:
-        _JOBS[run] = arguments
-        return run
-
-    return register
-
-
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(truncate=60)
-
-
-@_job("landing", "output")
-def _profile(spark: SparkSession, given: Namespace) -> None:
-    """Export a column dictionary of the landed CSV files and workbooks."""
-    _show("Unreadable files", profile_landing(spark, given.landing, given.output).errors)
-    print("Dictionary:", *CsvExport(spark, f"{given.output}/column_dictionary").folders())
-
-
-@_job("landing", "output", "--missing-keys")
-def _match(spark: SparkSession, given: Namespace) -> None:
-    """Match each folder's two feed files record by record, and export the flat extract."""
-    extract = flat_match_extract(spark, given.landing, given.output, given.missing_keys)
-    _show("Skipped folders", extract.skipped_folders)
-    _show("Counts", extract.statistics)
-    print("Extract:", *CsvExport(spark, f"{given.output}/extract").folders())
-
-
-@_job("warehouse", "--reset", "--dimension")
-def _create(spark: SparkSession, given: Namespace) -> None:
-    """Create the staging tables and the dimension."""
-    warehouse = Warehouse(spark, given.warehouse).create(given.reset)
-    if given.dimension:
-        warehouse.dimension.adopt(given.dimension)
-
-
-@_job("landing", "warehouse")
-def _load(spark: SparkSession, given: Namespace) -> None:
-    """Validate the landed feed files and refresh staging."""
-    warehouse = Warehouse(spark, given.warehouse)
-    print("Rows loaded:", load_staging(warehouse, given.landing))
-    _show("Files so far", warehouse.load_report.read().groupBy("feed", "load_status", "reason").count())
-
-
-@_job("warehouse", "--time", "--compare-as", "--strict")
-def _reconcile(spark: SparkSession, given: Namespace) -> None:
-    """Upsert what is staged into the dimension."""
-    warehouse = Warehouse(spark, given.warehouse)
-    outcome = nightly.reconcile_staging(warehouse, given.time or datetime.now(), given.compare_as, given.strict)
-    print(f"Devices offered: {outcome.batch_rows}, quarantined: {outcome.quarantined_rows}")
-
-
-@_job("warehouse", "--time")
-def _audit(spark: SparkSession, given: Namespace) -> None:
-    """Store and show the three audits and the dashboard's measures."""
-    warehouse = Warehouse(spark, given.warehouse)
-    for name, report in nightly.store_reports(warehouse, given.time or datetime.now()).items():
-        _show(name, report)
 
 
-@_job("landing", "warehouse", "--compare-as")
-def _nightly(spark: SparkSession, given: Namespace) -> None:
-    """Load, reconcile and report on every landed night that is not finished yet."""
-    warehouse = Warehouse(spark, given.warehouse)
-    nightly.nightly_refresh(warehouse, given.landing, given.compare_as)
-    _show("executive_kpis", warehouse.report("executive_kpis").read())
-
-
-@_job("landing", "warehouse", "--every")
-def _follow(spark: SparkSession, given: Namespace) -> None:
-    """Keep staging and the dimension current as feed files land in site and date folders."""
-    warehouse, landed = Warehouse(spark, given.warehouse), stream_feed_files(spark, given.landing)
-    if given.every:
-        refresh.follow_landing(warehouse, landed, given.every).awaitTermination()
-    else:
-        print("Devices:", refresh.catch_up(warehouse, landed).count())
-
-
-@_job("data", "warehouse", "--first", "--last", "--compare-as")
-def _replay(spark: SparkSession, given: Namespace) -> None:
-    """Catch the dimension up on a range of nights from the tables of staged exports."""
-    warehouse, exports = Warehouse(spark, given.warehouse), Dataset(spark, given.data).exports()
-    print("Devices:", replay(warehouse, exports, given.first, given.last, device_mapping(given.compare_as)).count())
-
-
-@_job("warehouse", "night")
-def _rollback(spark: SparkSession, given: Namespace) -> None:
-    """Restore the dimension as an earlier night left it."""
-    print("Devices:", roll_back(Warehouse(spark, given.warehouse), given.night).count())
-
-
-@_job("warehouse")
-def _history(spark: SparkSession, given: Namespace) -> None:
-    """Bring the change ledger and the device history up to date."""
-    record_changes(Warehouse(spark, given.warehouse))
-
-
-@_job("warehouse", "output", "--view")
-def _export(spark: SparkSession, given: Namespace) -> None:
-    """Export the dimension as CSV, ordered by serial."""
-    stored, export = Warehouse(spark, given.warehouse).dimension.read(), CsvExport(spark, given.output)
-    export.export(reporting_view(stored) if given.view else stored, ["serial_number"])
-    print("Export:", *export.folders())
-
-
-@_job("mapping", "output", "sources")
-def _unify(spark: SparkSession, given: Namespace) -> None:
-    """Combine any Parquet tables into one record per key, by a mapping of your own."""
-    mapping = SourceMapping.from_dict(json.loads(given.mapping.read_text()))
-    paths = dict(source.split("=", 1) for source in given.sources)
-    unify(mapping, {name: spark.read.parquet(path) for name, path in paths.items()}).write.parquet(given.output)
-
-
-@_job("name", "data", "--to")
-def _query(spark: SparkSession, given: Namespace) -> None:
-    """Run one of the ready-made queries on a folder of input tables."""
-    result = QUERIES[given.name](spark, given.data)
-    if given.to:
-        result.write.parquet(given.to)
-    else:
-        _show(QUERIES[given.name].__doc__.splitlines()[0], result)
+def build_parser() -> ArgumentParser:
+    """One subcommand per function in `commands`."""
+    parser = ArgumentParser(prog="fleetmuster", description="Reconcile device inventories with Spark.")
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for command in COMMANDS:
+        job = jobs.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        job.set_defaults(command=command)
+        _session, *parameters = signature(command).parameters.values()
+        for parameter in parameters:
+            if parameter.default is Parameter.empty:
+                job.add_argument(parameter.name, **_PARAMETERS[parameter.name])
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
+                job.add_argument(flag, default=parameter.default, **_PARAMETERS[parameter.name])
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    parser = ArgumentParser(prog="fleetmuster", description="Reconcile device inventories with Spark.")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-    for run, names in _JOBS.items():
-        job = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        job.set_defaults(run=run)
-        for name in names:
-            job.add_argument(name, **_ARGUMENTS[name])
-    given = parser.parse_args(arguments)
+    given = vars(build_parser().parse_args(arguments))
+    command = given.pop("command")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("fleetmuster").setLevel(logging.INFO)
     try:
-        given.run(SparkSession.getActiveSession() or build_session(), given)
+        command(SparkSession.getActiveSession() or build_session(), **given)
     except (NothingLandedError, ConstraintError, MappingError) as error:
         print(error, file=sys.stderr)
         return 1

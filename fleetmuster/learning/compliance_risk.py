@@ -16,9 +16,8 @@ from fleetmuster.functions.text import is_blank, says
 from fleetmuster.functions.times import activity_time, midnights_between
 from fleetmuster.learning.logistic import LogisticModel, doublings, quality
 from fleetmuster.model import INTUNE
-from fleetmuster.operators.joins import lookup
 from fleetmuster.plans.warehouse import Warehouse
-from fleetmuster.reports.audits import build_of, build_standings
+from fleetmuster.reports.audits import with_build_lag
 from fleetmuster.session import run_together
 from fleetmuster.sources.scratch import Scratch
 
@@ -35,27 +34,27 @@ def device_nights(intune: DataFrame) -> DataFrame:
         .agg(
             F.max(says("compliance", COMPLIANT)).alias("compliant"),
             F.max(says("compliance", NONCOMPLIANT)).alias("fails"),
-            F.max(build_of(INTUNE.os_name, INTUNE.os_build)).alias("build"),
+            F.max(F.struct(INTUNE.os_name, INTUNE.os_build)).alias("build"),
             F.min(idle_days).alias("idle_days"),
             F.min(is_blank(INTUNE.owner)).alias("ownerless"),
         )
     )
     in_order = Window.partitionBy("device_id").orderBy("export_date")
-    return nights.withColumns(
-        {"failures": F.count_if("fails").over(in_order), "fails_next": F.lead("fails").over(in_order)}
-    )
+    past = {"failures": F.count_if("fails").over(in_order), "fails_next": F.lead("fails").over(in_order)}
+    return nights.select("*", "build.*").drop("build").withColumns(past)
 
 
-def with_features(nights: DataFrame) -> DataFrame:
+def with_features(nights: DataFrame, scratch: Scratch) -> DataFrame:
     """The `device_nights` on which a device was compliant, with the model's features."""
-    return lookup(nights.where("compliant"), build_standings(nights), "build").select(
+    lagging = with_build_lag(nights, INTUNE.os_name, INTUNE.os_build, "left", scratch)
+    return lagging.where("compliant").select(
         "device_id",
         "export_date",
         "fails_next",
         (F.col("failures") > 0).alias("failed_before"),
         doublings(F.col("failures"), most=4).alias("earlier_failures"),
         F.least(F.coalesce("builds_behind", F.lit(0)), F.lit(6)).alias("builds_behind"),
-        F.col("build").isNull().alias("build_unknown"),
+        F.col("builds_behind").isNull().alias("build_unknown"),
         doublings(F.col("idle_days"), most=4).alias("idle"),
         "ownerless",
     )
@@ -64,22 +63,23 @@ def with_features(nights: DataFrame) -> DataFrame:
 def score_devices(warehouse: Warehouse, intune: DataFrame, as_of: date, exports_ahead: int = 3) -> DataFrame:
     """Each device that is compliant in the latest export up to `as_of`, with its risk of failing in the next ones.
 
-    Nothing after that export affects a score. The model is stored, and so is its quality on any later exports.
+    Nothing after that export affects a score. The scores and the model are stored, and so is the model's quality on
+    any later exports.
     """
-    scratch = Scratch(warehouse.spark, "risk")
     known = intune.where(F.col("export_date") <= as_of)
-    examples = scratch.keep(with_features(scratch.keep(device_nights(known))))
-    model = LogisticModel.fit(examples.where(F.col("fails_next").isNotNull()), FEATURES, "fails_next")
-    scored = examples.where(F.col("export_date") == known.agg(F.max("export_date")).scalar()).select(
-        "device_id",
-        F.col("export_date").alias("cut_date"),
-        (1 - F.pow(1 - model.probability(), exports_ahead)).alias("risk_score"),
-    )
     outcomes = (
-        intune.where(F.col("export_date") > as_of)
-        .groupBy("device_id")
-        .agg(F.max(says("compliance", NONCOMPLIANT)).alias("failed"))
+        intune.where((F.col("export_date") > as_of) & says("compliance", NONCOMPLIANT))
+        .select("device_id", F.lit(True).alias("failed"))
+        .distinct()
     )
+    with Scratch(warehouse.spark, "risk") as scratch:
+        examples = scratch.keep(with_features(scratch.keep(device_nights(known)), scratch))
+        model = LogisticModel.fit(examples.where(F.col("fails_next").isNotNull()), FEATURES, "fails_next")
+        at_cut = examples.where(F.col("export_date") == known.agg(F.max("export_date")).scalar())
+        risk = 1 - F.pow(1 - model.probability(), exports_ahead)
+        scored = warehouse.report(MODEL_NAME).replace(
+            at_cut.select("device_id", F.col("export_date").alias("cut_date"), risk.alias("risk_score"))
+        )
     checked = quality(scored.join(outcomes, "device_id", "left").fillna({"failed": False}), "risk_score", "failed")
     run_together(
         warehouse.spark,

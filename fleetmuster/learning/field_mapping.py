@@ -1,8 +1,8 @@
 """Suggest which dimension field an unfamiliar column of a landed file holds.
 
-Known columns teach what each field looks like: the dimension's own, and the feed files' columns under the device
-mapping. A value or header is described by a few traits, such as its pattern of letters, digits and punctuation, and
-each trait votes for the fields that it is typical of. Traits never seen before vote for none, so a column that
+Known columns teach what each field looks like: the dimension's own, and the landed columns whose header the device
+mapping knows. A value or header is described by a few traits, such as its pattern of letters, digits and punctuation,
+and each trait votes for the fields that it is typical of. Traits never seen before vote for none, so a column that
 resembles no field stays unmapped.
 """
 
@@ -11,115 +11,135 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmuster.functions.ratios import share
 from fleetmuster.functions.text import is_blank
 from fleetmuster.mappings import DEVICE_MAPPING
 from fleetmuster.model import FEEDS
+from fleetmuster.operators.joins import lookup
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.reports.profiling import UNMAPPED, file_samples, sampled_columns
 from fleetmuster.sources.landing import Landing
 from fleetmuster.sources.scratch import Scratch
 
 MODEL_NAME = "field_mapping"
-# Traits are hashed to this many slots per source of evidence, which bounds the broadcast model.
-TRAIT_SLOTS = 1 << 16
+# The traits of values, and those of headers, are each hashed to this many slots, which bounds the broadcast model.
+TRAIT_SLOTS = 1 << 15
 # A trait this rare in a field is as likely to be chance as evidence.
 CHANCE = 0.005
 MIN_CONFIDENCE = 0.5
 
+# Votes are whole numbers out of this many, so that their sums do not depend on the order in which they are added.
+_FULL_VOTE = 10_000
 _TARGETS = (DEVICE_MAPPING.key, *DEVICE_MAPPING.fields)
-_COLUMN = ("file_id", "column_position", "file_name", "header_name", "known_field")
+
+
+def suggest_field_mapping(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """Profile `landing`, learn from its known columns and the dimension, and store the model and its suggestions."""
+    sampled = sampled_columns(file_samples(warehouse.spark, landing))
+    with Scratch(warehouse.spark, "columns") as scratch:
+        columns = scratch.keep(sampled.withColumn("known_field", known_field(F.col("header_name"))))
+        model = warehouse.model(MODEL_NAME).replace(train(columns, warehouse.dimension.read()))
+        return warehouse.report("suggested_fields").replace(suggest(columns, model))
 
 
 def known_field(header: Column) -> Column:
     """The field that the device mapping gives a feed's `header`; UNMAPPED if it is unused, null if no feed has it."""
-    fields = {field.header: UNMAPPED for feed in FEEDS for field in feed.fields}
-    for feed in FEEDS:
-        fields[feed.header_of(DEVICE_MAPPING.sources[feed.name].key)] = DEVICE_MAPPING.key
-        for target in DEVICE_MAPPING.fields:
-            fields.update({feed.header_of(c): target for s, c in DEVICE_MAPPING.origins(target) if s == feed.name})
+    feeds = {feed.name: feed for feed in FEEDS}
+    fields = {name: UNMAPPED for feed in FEEDS for name in feed.headers}
+    for name, source in DEVICE_MAPPING.sources.items():
+        fields[feeds[name].header_of(source.key)] = DEVICE_MAPPING.key
+    for target in DEVICE_MAPPING.fields:
+        fields.update({feeds[name].header_of(column): target for name, column in DEVICE_MAPPING.origins(target)})
     return F.try_element_at(F.map_from_arrays(F.lit(list(fields)), F.lit(list(fields.values()))), header)
 
 
-def _evidence(source: str, traits: Column) -> Column:
-    return F.transform(
-        traits, lambda trait: F.struct(F.lit(source).alias("source"), F.pmod(F.hash(trait), TRAIT_SLOTS).alias("slot"))
-    )
-
-
-def _of_value(value: Column) -> Column:
-    """A value's layout, its sequence of character kinds, and how it opens."""
-    text = F.upper(F.trim(value))
-    layout = F.regexp_replace(text, r"[\p{L}\p{N}]", "x")
-    kinds = F.regexp_replace(F.regexp_replace(text, r"\p{L}[\p{L}\p{N}]*", "A"), r"\p{N}", "9")
-    opening = F.concat(F.regexp_extract(text, r"\A.{0,2}", 0), F.lit(":"), F.length(text).cast("string"))
-    tagged = [F.concat(F.lit(tag), trait) for tag, trait in (("l", layout), ("k", kinds), ("o", opening))]
-    return F.when(~is_blank(value), _evidence("values", F.array(*tagged))).otherwise(F.array())
-
-
-def _of_header(header: Column) -> Column:
-    """A header's runs of three letters, so that Seriennr. resembles Serial number."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(header), r"\P{L}+", " "), F.lit(" "))
-    return _evidence("header", F.regexp_extract_all(words, F.lit(r"(?=(.\S.))"), 1))
-
-
-def _column_evidence(columns: DataFrame) -> DataFrame:
-    values = F.flatten(F.transform("cells", lambda cell: _of_value(cell["value"])))
-    return columns.select(*_COLUMN, F.inline_outer(F.concat(_of_header(F.col("header_name")), values)))
-
-
 def train(columns: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The model: for each source of evidence and trait slot, a map from field to the vote that the trait gives it."""
-    stored = (
+    """The model: one row per trait `slot`, with a column per field that holds the trait's vote for it."""
+    known = columns.where(F.col("known_field").isNotNull())
+    values = (
         dimension.select(*[F.col(name).cast("string") for name in _TARGETS])
         .unpivot([], list(_TARGETS), "known_field", "value")
-        .select("known_field", F.inline(_of_value(F.col("value"))))
+        .union(known.select("known_field", F.explode("cells.value")))
+    )
+    # Traits are worked out once per distinct pattern and header, not once per value and file.
+    patterns = values.groupBy("known_field", _pattern("value").alias("pattern")).count()
+    headers = known.groupBy("known_field", "header_name").count()
+    traits = patterns.select("known_field", "count", F.explode(_value_slots()).alias("slot")).union(
+        headers.select("known_field", "count", F.explode(_header_slots()))
     )
-    landed = _column_evidence(columns.where(F.col("known_field").isNotNull())).select(*stored.columns).dropna()
-    frequency = F.col("count") / F.sum("count").over(Window.partitionBy("known_field", "source"))
-    vote = F.col("frequency") / (F.sum("frequency").over(Window.partitionBy("source", "slot")) + CHANCE)
+    frequency = F.col("count") / F.sum("count").over(Window.partitionBy("known_field", F.col("slot") < TRAIT_SLOTS))
+
+    def vote(field: str) -> Column:
+        in_field = F.sum(F.when(F.col("known_field") == field, F.col("frequency")).otherwise(0))
+        return F.round(_FULL_VOTE * in_field / (F.sum("frequency") + CHANCE)).cast("int").alias(field)
+
     return (
-        stored.union(landed)
-        .groupBy("known_field", "source", "slot")
-        .count()
+        traits.groupBy("known_field", "slot")
+        .agg(F.sum("count").alias("count"))
         .withColumn("frequency", frequency)
-        .withColumn("vote", vote.cast("decimal(7,6)"))
-        .groupBy("source", "slot")
-        .agg(F.map_from_entries(F.collect_list(F.struct("known_field", "vote"))).alias("votes"))
+        .groupBy("slot")
+        .agg(*map(vote, _TARGETS))
     )
 
 
 def suggest(columns: DataFrame, model: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Each sampled column with its `target_field`, a `confidence` from 0 to 1, and in `basis` how it was found."""
-
-    def mean_vote(source: str, field: str) -> Column:
-        vote = F.when(F.col("source") == source, F.coalesce(F.try_element_at("votes", F.lit(field)), F.lit(0)))
-        return F.coalesce(F.avg(vote).cast("double"), F.lit(0.0))
-
-    def candidate(field: str) -> Column:
-        # Either the values or the header can make the case alone, and together they make it stronger.
-        doubt = (1 - mean_vote("values", field)) * (1 - mean_vote("header", field))
-        return F.struct(F.round(1 - doubt, 4).alias("confidence"), F.lit(field).alias("field"))
-
-    known, convincing = F.col("known_field").isNotNull(), F.col("best.confidence") >= min_confidence
-    return (
-        _column_evidence(columns)
-        .join(F.broadcast(model), ["source", "slot"], "left")
-        .groupBy(*_COLUMN)
-        .agg(F.greatest(*map(candidate, _TARGETS)).alias("best"))
+    """Each sampled column with its `target_field`, a `confidence` from 0 to 1, and in `basis` how it was found.
+
+    A column without values, as in an empty template, is judged by the values that its header has in other files.
+    """
+    column = ("file_id", "column_position", "file_name", "header_name")
+    unfamiliar = columns.where(F.col("known_field").isNull())
+
+    def ballots(rows: DataFrame, slots: Column) -> DataFrame:
+        return rows.withColumn("slot", F.explode_outer(slots)).join(F.broadcast(model), "slot", "left")
+
+    mean_votes = F.array(*[share(F.sum(field), F.count("slot") * _FULL_VOTE) for field in _TARGETS])
+    patterns = unfamiliar.withColumn("value", F.explode_outer("cells.value")).withColumn("pattern", _pattern("value"))
+    of_values = ballots(patterns, _value_slots())
+    per_column = of_values.groupBy(*column).agg(F.when(F.count("slot") > 0, mean_votes).alias("own_votes"))
+    pooled = of_values.groupBy("header_name").agg(mean_votes.alias("pooled_votes"))
+    per_header = ballots(pooled, _header_slots()).groupBy(*pooled.columns).agg(mean_votes.alias("header_votes"))
+
+    # Either the values or the header can make the case alone, and together they make it stronger.
+    confidences = F.zip_with(F.coalesce("own_votes", "pooled_votes"), "header_votes", lambda a, b: a + b - a * b)
+    best = F.array_max(F.arrays_zip(confidences.alias("confidence"), F.lit(list(_TARGETS)).alias("field")))
+    convincing = F.col("best.confidence") >= min_confidence
+    suggested = (
+        lookup(per_column, per_header, "header_name", counts=unfamiliar.groupBy("header_name").count())
+        .withColumn("best", best)
         .select(
-            "file_id",
-            "column_position",
-            F.col("file_name").alias("source_file"),
-            F.col("header_name").alias("source_column"),
-            F.coalesce("known_field", F.when(convincing, F.col("best.field")), F.lit(UNMAPPED)).alias("target_field"),
-            F.when(known, 1.0).otherwise(F.col("best.confidence")).alias("confidence"),
-            F.when(known, "known_header").when(convincing, "learned").otherwise("no_resemblance").alias("basis"),
+            *column,
+            F.when(convincing, F.col("best.field")).otherwise(UNMAPPED).alias("target_field"),
+            F.round("best.confidence", 4).alias("confidence"),
+            F.when(convincing, "learned").otherwise("no_resemblance").alias("basis"),
         )
     )
+    known = columns.where(F.col("known_field").isNotNull())
+    return suggested.union(known.select(*column, "known_field", F.lit(1.0), F.lit("known_header"))).withColumnsRenamed(
+        {"file_name": "source_file", "header_name": "source_column"}
+    )
 
 
-def suggest_field_mapping(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Profile `landing`, learn from its known columns and the dimension, store the model, and map every column."""
-    sampled = sampled_columns(file_samples(warehouse.spark, landing))
-    columns = Scratch(warehouse.spark, "columns").keep(sampled.withColumn("known_field", known_field(F.col("header_name"))))
-    return suggest(columns, warehouse.model(MODEL_NAME).replace(train(columns, warehouse.dimension.read())))
+def _pattern(value: str) -> Column:
+    """A value with every letter as A and every digit as 9, and the two characters that it opens with; null if blank."""
+    text = F.trim(value)
+    shape = F.mask(text, F.lit("A"), F.lit("A"), F.lit("9"))
+    return F.when(~is_blank(value), F.struct(shape.alias("shape"), F.upper(F.left(text, F.lit(2))).alias("opening")))
+
+
+def _value_slots() -> Column:
+    """The traits of a `pattern`: its layout, its sequence of words and digits, and its opening and length."""
+    shape = F.col("pattern.shape")
+    traits = [
+        F.hash(F.lit("layout"), F.replace(shape, F.lit("9"), F.lit("A"))),
+        F.hash(F.lit("sequence"), F.regexp_replace(shape, "(?<!9)9*+A[A9]*+", "A")),
+        F.hash(F.lit("opening"), "pattern.opening", F.length(shape)),
+    ]
+    return F.when(shape.isNotNull(), F.array(*[F.pmod(trait, TRAIT_SLOTS) for trait in traits]))
+
+
+def _header_slots() -> Column:
+    """The traits of a `header_name`: its runs of three letters, so that Seriennr. resembles Serial number."""
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower("header_name"), r"\P{L}+", " "), F.lit(" "))
+    runs = F.regexp_extract_all(words, F.lit(r"(?=(.\S.))"), 1)
+    return F.transform(runs, lambda run: F.pmod(F.hash(run), TRAIT_SLOTS) + TRAIT_SLOTS)

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmuster.sources.scratch import Scratch
 from fleetmuster.sources.table import Table
 
 _INTERCEPT = "(intercept)"
@@ -37,7 +38,9 @@ class LogisticModel:
         prior = examples.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(features)), "id", F.lit(1))
         patterns = counted.union(prior).repartition(1).sortWithinPartitions("values", "label", "count")
         solver = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
-        fitted = solver.fit(patterns.withColumn("features", array_to_vector("values")))
+        # Stored because the solver plans its input more than once, and each time would repeat the shuffles behind it.
+        with Scratch(examples.sparkSession, "patterns") as scratch:
+            fitted = solver.fit(scratch.keep(patterns).withColumn("features", array_to_vector("values")))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()), strict=True)))
 
     def probability(self) -> Column:
@@ -66,10 +69,11 @@ def doublings(amount: Column, most: int) -> Column:
 def quality(scored: DataFrame, score: str, label: str) -> DataFrame:
     """One row on how well `score` ranks the rows whose `label` is known: both counts and the area under the ROC curve.
 
-    Scores are told apart to four decimal places, which bounds the rows to be ranked at 10,001.
+    Only distinct scores are ranked. A `LogisticModel` gives one per combination of its coarse features,
+    so their number does not grow with the data.
     """
     outcome, positives, negatives = F.col(label), F.col("positives"), F.col("negatives")
-    levels = scored.groupBy(F.round(score, 4).alias("level")).agg(
+    levels = scored.groupBy(F.col(score).alias("level")).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
     )
     outranked = positives * (F.sum(negatives).over(Window.orderBy("level")) - negatives / 2)

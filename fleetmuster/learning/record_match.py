@@ -15,7 +15,6 @@ from fleetmuster.functions.times import activity_time, midnights_between, wall_t
 from fleetmuster.learning.logistic import LogisticModel, doublings, quality
 from fleetmuster.model import FEEDS, SCCM, Feed
 from fleetmuster.operators.joins import lookup
-from fleetmuster.operators.unify import union_all
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.session import run_together
 from fleetmuster.sources.exports import Exports
@@ -88,40 +87,39 @@ def compared(pairs: DataFrame, one: str, other: str) -> tuple[DataFrame, list[st
 
 
 def queued_pairs(exports: Exports, reviews: DataFrame) -> DataFrame:
-    """Each queued pair with the traits of its two records, in columns named after the feeds; null if one is lacking."""
-
-    def record(feed: Feed, position: str) -> Column:
-        return F.struct(F.col(position).alias("position"), F.lit(feed.name).alias("feed"))
-
-    described = union_all(
-        exports[feed.name].select(record(feed, "ingest_seq").alias("record"), description(feed).alias("described"))
-        for feed in FEEDS
-    )
-    ends = reviews.withColumn("record", F.explode(F.array(*[record(feed, f"{feed.name}_seq") for feed in FEEDS])))
-    of_feed = [F.max(F.when(F.col("record.feed") == feed.name, F.col("described"))).alias(feed.name) for feed in FEEDS]
-    pairs = lookup(ends, described, "record").groupBy(*reviews.columns).agg(*of_feed)
+    """Each queued pair with its two records' traits, in columns named after the feeds. A lacking record has none."""
+    pairs = reviews
+    for feed in FEEDS:
+        position = f"{feed.name}_seq"
+        described = exports[feed.name].select(F.col("ingest_seq").alias(position), description(feed).alias(feed.name))
+        pairs = lookup(pairs, described, position, counts=reviews.groupBy(position).count())
     return pairs.withColumns({feed.name: traits(F.col(feed.name)) for feed in FEEDS})
 
 
-def train(exports: Exports, reviews: DataFrame) -> LogisticModel:
-    """Learn from every decided pair of `reviews`."""
+def train(warehouse: Warehouse, exports: Exports, reviews: DataFrame) -> LogisticModel:
+    """Learn from every decided pair of `reviews`, and store the model."""
     decided = queued_pairs(exports, reviews.where(F.col("same_device").isNotNull()))
-    return LogisticModel.fit(*compared(decided, *[feed.name for feed in FEEDS]), "same_device")
+    model = LogisticModel.fit(*compared(decided, *[feed.name for feed in FEEDS]), "same_device")
+    model.save(warehouse.model(MODEL_NAME))
+    return model
 
 
 def score_queue(warehouse: Warehouse, exports: Exports, reviews: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the verdicts on pairs queued before `learn_before`, and score every pair queued since.
 
-    The model is stored, and so is its quality on the later verdicts, which it has not seen.
+    The scores and the model are stored, and so is the model's quality on the later verdicts, which it has not seen.
     """
     pairs, features = compared(queued_pairs(exports, reviews), *[feed.name for feed in FEEDS])
-    pairs = Scratch(warehouse.spark, "pairs").keep(pairs)
     early = F.col("queued_at") < wall_time(learn_before)
-    model = LogisticModel.fit(pairs.where(early & F.col("same_device").isNotNull()), features, "same_device")
-    scored = pairs.where(~early).withColumn("match_score", model.probability())
-    run_together(
-        warehouse.spark,
-        lambda: model.save(warehouse.model(MODEL_NAME)),
-        lambda: warehouse.report(f"{MODEL_NAME}_quality").replace(quality(scored, "match_score", "same_device")),
-    )
-    return scored.select("review_id", "intune_seq", "sccm_seq", "match_score")
+    with Scratch(warehouse.spark, "pairs") as scratch:
+        pairs = scratch.keep(pairs)
+        model = LogisticModel.fit(pairs.where(early & F.col("same_device").isNotNull()), features, "same_device")
+        scored = pairs.where(~early).withColumn("match_score", model.probability())
+        scores = scored.select("review_id", "intune_seq", "sccm_seq", "match_score")
+        stored, _, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.report(MODEL_NAME).replace(scores),
+            lambda: model.save(warehouse.model(MODEL_NAME)),
+            lambda: warehouse.report(f"{MODEL_NAME}_quality").replace(quality(scored, "match_score", "same_device")),
+        )
+    return stored

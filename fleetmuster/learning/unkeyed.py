@@ -1,12 +1,13 @@
 """Give records with a blank, filler or mistyped serial the serial of the machine that they belong to.
 
 Plain reconciliation drops the blank ones, collapses all machines with the same filler into one device, and counts a
-mistyped serial as a second device. This job works in four steps:
+mistyped serial as a second device. This job works in five steps:
 
-1. A feed's records are grouped into *units*, one per enrolment and usable serial.
-2. A serial that is one edit from another feed's is corrected if the match model agrees that it is the same machine.
-3. Units without a serial are compared with the leading units of the same name or user, and joined into machines.
+1. Each feed's records are reduced to *units*, one per enrolment and usable serial.
+2. A serial that is one edit from the other feed's is corrected, if the match model agrees that they are one machine.
+3. Units without a serial are compared with units of the same enrolment, name or user, and joined into machines.
 4. A machine takes the serial that it matches best, or else a made-up one that stays the same from run to run.
+5. The units are reconciled into the dimension under those serials.
 
 Units with different serials are never joined through a unit that has none.
 """
@@ -18,56 +19,99 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import is_blank, merge_key, usable_serial
+from fleetmuster.functions.text import is_blank, merge_key, null_if, usable_serial
 from fleetmuster.learning import record_match
 from fleetmuster.learning.logistic import LogisticModel
+from fleetmuster.mappings import DEVICE_MAPPING
 from fleetmuster.model import FEEDS, INTUNE, SCCM, Feed
 from fleetmuster.operators.graphs import connected_components
 from fleetmuster.operators.joins import lookup
-from fleetmuster.operators.unify import union_all
+from fleetmuster.operators.typos import one_edit_apart
+from fleetmuster.operators.unify import recency, union_all
 from fleetmuster.plans.reconcile import reconcile
 from fleetmuster.plans.warehouse import Warehouse
-from fleetmuster.reports.identity import mistyped_serials
 from fleetmuster.session import run_together
 from fleetmuster.sources.exports import Exports
 from fleetmuster.sources.scratch import Scratch
 
 MADE_UP_PREFIX = "UNKEYED-"
 MIN_SCORE = 0.8
-# A name or user with more enrolments than this in one feed, like a factory name or a shared login, identifies none.
+# No machine is enrolled in one feed more often than this. A name on more enrolments is a factory name, which says
+# nothing about who is who; its machines are told apart by their other traits.
 MOST_ENROLMENTS = 4
 
-_ENROLMENT_ID = {INTUNE.name: "device_id", SCCM.name: "resource_id"}
+_UNIT_KEY = ("enrolment", "own_serial", "feed")
 
 
-def _enrolment(feed: Feed) -> Column:
-    own_id = F.concat(F.lit("id:"), merge_key(F.col(_ENROLMENT_ID[feed.name]).cast("string")))
-    return F.concat(F.lit(f"{feed.name}:"), F.coalesce(own_id, F.col("ingest_seq").cast("string")))
+def resolve_unkeyed(
+    warehouse: Warehouse, exports: Exports, model: LogisticModel, run_time: datetime, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Reconcile `exports` into the dimension with their serials resolved, and store a list of the records concerned.
+
+    `model` is one that `record_match` trained. `problem` is blank, filler or mistyped. `serial_number` is the
+    machine's, and `made_up` says whether no real one could be found. `device_key` is null if the machine was
+    quarantined, and `match_score` if nothing matched.
+    """
+    with Scratch(warehouse.spark, "unkeyed") as scratch:
+        units = scratch.keep(union_all(_units(feed, exports[feed.name]) for feed in FEEDS))
+        one_sided = scratch.keep(_one_sided_serials(units, warehouse.dimension.read()))
+        links = _links(_candidates(units, one_sided), units, model, min_score)
+        corrections, machines = run_together(
+            warehouse.spark,
+            lambda: scratch.keep(_corrections(one_sided, model, min_score)),
+            lambda: _machines(units, scratch.keep(links), scratch),
+        )
+        resolved = scratch.keep(_with_resolved_serials(units, machines, corrections))
+        repaired = {
+            feed.name: resolved.where(F.col("feed") == feed.name).select("serial_number", f"{feed.name}.*")
+            for feed in FEEDS
+        }
+        dimension = reconcile(warehouse, repaired, run_time).dimension
+        return warehouse.report("resolved_records").replace(_records_concerned(exports, resolved, dimension))
 
 
-def _unit(feed: Feed) -> Column:
-    return F.to_json(F.array(_enrolment(feed), usable_serial("serial_number")))
+def _with_unit_key(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Add `_UNIT_KEY`. Name and owner stand in for a missing enrolment id, and a record with neither stands alone."""
+    stand_in = F.coalesce(merge_key(F.concat_ws(" ", "device_name", feed.owner)), F.col("ingest_seq").cast("string"))
+    enrolment = F.coalesce(merge_key(F.col(feed.enrolment).cast("string")), F.concat(F.lit("no id: "), stand_in))
+    own_serial = F.coalesce(usable_serial("serial_number"), F.lit(""))
+    return rows.withColumns({"enrolment": enrolment, "own_serial": own_serial, "feed": F.lit(feed.name)})
 
 
-def _units(exports: Exports) -> DataFrame:
-    """One row per unit: when it was first exported, and the traits of its latest record."""
-    rows = union_all(
-        exports[feed.name].select(
-            _unit(feed).alias("unit"),
-            F.lit(feed.name).alias("feed"),
-            _enrolment(feed).alias("enrolment"),
-            usable_serial("serial_number").alias("serial_number"),
-            "export_date",
-            "ingest_seq",
-            record_match.description(feed).alias("described"),
+def _units(feed: Feed, rows: DataFrame) -> DataFrame:
+    """One row per unit: the `traits` of its latest record, and its winning record in a column named after the feed.
+
+    The winner among units' winners is the winner among all their records, so reconciliation needs no other record.
+    """
+    order = DEVICE_MAPPING.sources[feed.name].order
+    record = F.struct(*[step.column for step in order], *DEVICE_MAPPING.supplied_by(feed.name))
+    return (
+        _with_unit_key(feed, rows)
+        .groupBy(*_UNIT_KEY)
+        .agg(
+            F.count("*").alias("count"),
+            F.min("export_date").alias("first_seen"),
+            F.max_by(record, recency(order)).alias(feed.name),
+            F.max_by(record_match.description(feed), F.struct("export_date", "ingest_seq")).alias("traits"),
         )
-        for feed in FEEDS
+        .withColumn("unit", F.upper(F.md5(F.to_json(F.array(*_UNIT_KEY)))))
+        .withColumn("traits", record_match.traits(F.col("traits")))
     )
-    latest = F.max_by("described", F.struct("export_date", "ingest_seq"))
+
+
+def _one_sided_serials(units: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The serials that only one feed knows, each with its newest unit and whether the dimension has it `stored`."""
+    stored = dimension.select(F.col("serial_number").alias("own_serial"), F.lit(True).alias("stored"))
     return (
-        rows.groupBy("unit", "feed", "enrolment", "serial_number")
-        .agg(F.min("export_date").alias("first_seen"), latest.alias("traits"))
-        .withColumn("traits", record_match.traits(F.col("traits")))
+        units.where("own_serial <> ''")
+        .groupBy("own_serial")
+        .agg(
+            F.max(F.struct("first_seen", "unit", "feed", "traits")).alias("newest"),
+            (F.min("feed") == F.max("feed")).alias("one_sided"),
+        )
+        .where("one_sided")
+        .join(stored, "own_serial", "left")
+        .select("own_serial", "newest.*", F.col("stored").isNotNull().alias("stored"))
     )
 
 
@@ -75,169 +119,157 @@ def _scored(pairs: DataFrame, model: LogisticModel) -> DataFrame:
     return record_match.compared(pairs, "traits", "partner_traits")[0].withColumn("score", model.probability())
 
 
-def _corrections(units: DataFrame, dimension: DataFrame, model: LogisticModel, min_score: float) -> DataFrame:
-    """(`serial_number`, `resolved_serial`, `score`) for each mistyped serial.
+def _corrections(one_sided: DataFrame, model: LogisticModel, min_score: float) -> DataFrame:
+    """Each mistyped `serial_number` with its `correction`, a struct of the match's score and the right serial.
 
     Of two spellings the one that the dimension already holds is right, or else that of the preferred feed.
     """
-    keyed = units.where(F.col("serial_number").isNotNull())
-    stored = dimension.select("serial_number", F.lit(True).alias("stored"))
-    spellings = (
-        keyed.groupBy("serial_number")
-        .agg(F.max_by("traits", F.struct("first_seen", "unit")).alias("traits"))
-        .join(stored, "serial_number", "left")
+    intune, sccm = (
+        one_sided.where(F.col("feed") == feed.name).select(
+            F.col("own_serial").alias(feed.name), F.col("stored").alias(f"{feed.name}_stored"), "traits"
+        )
+        for feed in (INTUNE, SCCM)
     )
     pairs = (
-        mistyped_serials(keyed)
-        .join(spellings.toDF("intune_serial", "traits", "intune_stored"), "intune_serial")
-        .join(spellings.toDF("sccm_serial", "partner_traits", "sccm_stored"), "sccm_serial")
+        one_edit_apart(intune.select(INTUNE.name), sccm.select(SCCM.name))
+        .join(intune, INTUNE.name)
+        .join(sccm.withColumnRenamed("traits", "partner_traits"), SCCM.name)
     )
-    sccm_is_right = F.col("sccm_stored").isNotNull() & F.col("intune_stored").isNull()
-    wrong = F.when(sccm_is_right, F.col("intune_serial")).otherwise(F.col("sccm_serial"))
-    right = F.when(sccm_is_right, F.col("sccm_serial")).otherwise(F.col("intune_serial"))
+    sccm_is_right = F.col("sccm_stored") & ~F.col("intune_stored")
+    wrong = F.when(sccm_is_right, F.col(INTUNE.name)).otherwise(F.col(SCCM.name))
+    right = F.when(sccm_is_right, F.col(SCCM.name)).otherwise(F.col(INTUNE.name))
     return (
         _scored(pairs, model)
-        .where(F.col("score") >= min_score)
         .groupBy(wrong.alias("serial_number"))
-        .agg(F.max(F.struct("score", right.alias("resolved_serial"))).alias("best"))
-        .select("serial_number", "best.resolved_serial", "best.score")
+        .agg(F.max(F.struct("score", right.alias("serial"))).alias("correction"))
+        .where(F.col("correction.score") >= min_score)
     )
 
 
 def _telling_word() -> Column:
-    """The word of a name most likely to be the machine's own: one with a digit if there is any, then the longest."""
-    ranked = F.transform("traits.words", lambda word: F.struct(word.rlike(r"\p{N}"), F.length(word), word.alias("word")))
-    return F.array_max(ranked)["word"]
-
-
-def _without_common(units: DataFrame, trait: str, value: Column) -> DataFrame:
-    """`units` with the list `trait` emptied wherever its `value` is too common to identify a machine."""
-    valued = units.withColumn("value", value)
-    common = (
-        valued.groupBy("value", "feed")
-        .agg(F.count_distinct(F.when(F.col("enrolment").contains(":id:"), F.col("enrolment"))).alias("enrolments"))
-        .where(F.col("enrolments") > MOST_ENROLMENTS)
-        .select("value", F.lit(True).alias("common"))
-        .distinct()
-    )
-    cleared = F.when(F.col("common"), F.array()).otherwise(F.col("traits")[trait])
-    return lookup(valued, common, "value").withColumn("traits", F.col("traits").withField(trait, cleared)).select(
-        *units.columns
-    )
+    """The word of a name most likely to be the machine's own, rather than a site code, a remark or a domain.
+
+    That is the first long word with a digit, or else the first long word. A name without a long word counts whole.
+    """
+    long_words = F.filter("traits.words", lambda word: F.length(word) >= 4)
+    numbered = F.filter(long_words, lambda word: word.rlike("[0-9]"))
+    return F.coalesce(F.get(numbered, 0), F.get(long_words, 0), null_if(F.array_join("traits.words", " "), ""))
 
 
-def _links(units: DataFrame, model: LogisticModel, min_score: float) -> DataFrame:
-    """For each unit without a serial, the other units that are the same machine, with `partner_serial` and `score`.
+def _clues(units: DataFrame, unaccounted: DataFrame) -> DataFrame:
+    """One row per unit and `clue`, with the `most_holders` that a feed may have of it for it to be telling.
 
-    Within a block of units that share an enrolment, a name or a user, each is compared only with every feed's
-    leader: a unit with a serial if there is one. The work therefore grows with the units, not with their pairs.
+    An enrolment id or a name is telling unless more enrolments have it than one machine can. A user is telling only
+    if each feed has just one of their machines among the `unaccounted` ones, whose serial the other feed lacks.
     """
-    user, word = F.get("traits.accounts", 0), _telling_word()
-    keys = {
-        "enrolment": F.col("enrolment"),
-        "name": word,
-        "name and user": F.concat(word, F.lit(" "), user),
-        "user": user,
-        "user and build": F.concat(user, F.lit(" "), F.col("traits.build")),
-    }
-    blocks = F.array_compact(F.array(*[F.concat(F.lit(f"{kind}:"), key) for kind, key in keys.items()]))
-    blocked = units.withColumn("block", F.explode(blocks))
-    standing = F.struct(F.col("serial_number").isNotNull(), "first_seen", "unit")
+    user, name = F.get("traits.accounts", 0), _telling_word()
+
+    def clues(holders: DataFrame, most_holders: int, **kinds: Column) -> DataFrame:
+        tagged = [F.concat(value, F.lit(f":{kind}")) for kind, value in kinds.items()]
+        return holders.select(
+            F.explode(F.array(*tagged)).alias("clue"),
+            F.lit(most_holders).alias("most_holders"),
+            F.struct((F.col("own_serial") != "").alias("keyed"), "first_seen", "unit").alias("holder"),
+            "feed",
+        )
+
+    def with_user(trait: Column) -> Column:
+        return F.concat(user, F.lit(" "), trait)
+
+    strong = clues(units, MOST_ENROLMENTS, enrolment=F.col("enrolment"), name=name, user_and_name=with_user(name))
+    weak = clues(unaccounted, 1, user=user, user_and_build=with_user(F.col("traits.build")))
+    return strong.union(weak).where(F.col("clue").isNotNull())
+
+
+def _candidates(units: DataFrame, one_sided: DataFrame) -> DataFrame:
+    """(`unit`, `partner`): each unit without a serial, and the units that share a telling clue with it.
+
+    A clue's units are each paired with every feed's leader, one with a serial if there is any, so the work grows with
+    the units and not with their pairs.
+    """
+    unkeyed, feeds = units.where("own_serial = ''"), [F.col("feed") == feed.name for feed in FEEDS]
     leaders = (
-        blocked.groupBy("block", "feed")
-        .agg(F.max_by(F.struct("unit", "feed", "enrolment", "serial_number", "traits"), standing).alias("partner"))
-        .groupBy("block")
-        .agg(F.collect_list("partner").alias("leaders"))
+        _clues(units, unkeyed.unionByName(one_sided, allowMissingColumns=True))
+        .groupBy("clue", "most_holders")
+        .agg(
+            F.greatest(*map(F.count_if, feeds)).alias("holders"),
+            F.array(*[F.max(F.when(of_feed, F.col("holder")))["unit"] for of_feed in feeds]).alias("leaders"),
+        )
+        .where("holders <= most_holders")
     )
-    pairs = (
-        lookup(blocked.where(F.col("serial_number").isNull()), leaders, "block", "inner")
-        .withColumn("partner", F.explode("leaders"))
-        .where(F.col("partner.unit") != F.col("unit"))
-        .withColumn("partner_traits", F.col("partner.traits"))
+    return (
+        lookup(_clues(unkeyed, unkeyed).select("clue", "holder.unit"), leaders, "clue", "inner")
+        .select("unit", F.explode("leaders").alias("partner"))
+        .where("partner <> unit")
+        .distinct()
     )
-    same_enrolment = (F.col("partner.enrolment") == F.col("enrolment")) & ~F.col("other_name")
+
+
+def _links(candidates: DataFrame, units: DataFrame, model: LogisticModel, min_score: float) -> DataFrame:
+    """Each unit's best partner in each feed, with `score` and `partner_serial`, if it is the same machine."""
+    described = units.select("unit", "feed", "enrolment", "traits", "own_serial")
+    partners = described.toDF("partner", "partner_feed", "partner_enrolment", "partner_traits", "partner_serial")
+    # A telling clue has few holders, so no unit is in many pairs.
+    pairs = candidates.join(described.where("own_serial = ''"), "unit").join(partners, "partner")
+    same_feed = F.col("partner_feed") == F.col("feed")
+    # An enrolment id travels with a swapped disk, so it settles the matter only if name and user do not object.
+    same_enrolment = same_feed & F.expr("partner_enrolment = enrolment AND NOT (other_name OR other_user)")
     # One person's two machines look alike, so two enrolments of one feed are the same machine only under one name.
-    plausible = (F.col("partner.feed") != F.col("feed")) | F.col("same_name")
-    best = F.max(F.struct("score", F.col("partner.serial_number").alias("partner_serial"), "partner.unit"))
+    score = F.when(same_enrolment, 1.0).when(~same_feed | F.col("same_name"), F.col("score"))
     return (
         _scored(pairs, model)
-        .withColumn("score", F.when(same_enrolment, 1.0).when(plausible, F.col("score")))
+        .groupBy("unit", "partner_feed")
+        .agg(F.max(F.struct(score.alias("score"), "partner_serial", "partner")).alias("best"))
+        .select("unit", "best.*")
         .where(F.col("score") >= min_score)
-        .groupBy("unit", "partner.feed")
-        .agg(best.alias("best"))
-        .select("unit", F.col("best.unit").alias("partner"), "best.partner_serial", "best.score")
     )
 
 
 def _machines(units: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """(`unit`, `resolved_serial`, `score`) for each unit without a serial."""
-    among_unkeyed = links.where(F.col("partner_serial").isNull())
-    groups = connected_components(among_unkeyed.select(F.col("unit").alias("a"), F.col("partner").alias("b")))
-    offer = F.when(F.col("partner_serial").isNotNull(), F.struct("score", "partner_serial"))
+    """Each `unit` without a serial, with the `machine_serial` of all that `links` join to it and its best `score`."""
+    among_unkeyed = links.where("partner_serial = ''").select("unit", "partner")
+    groups = connected_components(among_unkeyed.toDF("a", "b"), scratch)
+    offer = F.when(F.col("partner_serial") != "", F.struct("score", "partner_serial"))
     members = scratch.keep(
-        units.where(F.col("serial_number").isNull())
+        units.where("own_serial = ''")
         .join(groups.toDF("unit", "machine"), "unit", "left")
         .join(links.groupBy("unit").agg(F.max(offer).alias("offer"), F.max("score").alias("score")), "unit", "left")
         .select("unit", "first_seen", F.coalesce("machine", "unit").alias("machine"), "offer", "score")
     )
-    founder = F.min(F.struct("first_seen", "unit"))["unit"]
-    serial = F.coalesce(F.max("offer")["partner_serial"], F.concat(F.lit(MADE_UP_PREFIX), F.upper(F.md5(founder))))
-    serials = members.groupBy("machine").agg(serial.alias("resolved_serial"))
-    return lookup(members, serials, "machine").select("unit", "resolved_serial", "score")
-
-
-def resolve_serials(
-    exports: Exports, dimension: DataFrame, model: LogisticModel, min_score: float = MIN_SCORE
-) -> dict[str, DataFrame]:
-    """The `exports` with `resolved_serial` and the match's `score` added; both are null where the serial is sound."""
-    spark = dimension.sparkSession
-    scratch = Scratch(spark, "unkeyed")
-    units = scratch.keep(_units(exports))
-    units = scratch.keep(_without_common(units, "words", _telling_word()))
-    units = scratch.keep(_without_common(units, "accounts", F.get("traits.accounts", 0)))
-    corrections, links = run_together(
-        spark,
-        lambda: scratch.keep(_corrections(units, dimension, model, min_score)),
-        lambda: scratch.keep(_links(units, model, min_score)),
+    made_up = F.concat(F.lit(MADE_UP_PREFIX), F.min(F.struct("first_seen", "unit"))["unit"])
+    serial = F.coalesce(F.max("offer")["partner_serial"], made_up)
+    serials = members.groupBy("machine").agg(serial.alias("machine_serial"))
+    return scratch.keep(lookup(members, serials, "machine").select("unit", "machine_serial", "score"))
+
+
+def _with_resolved_serials(units: DataFrame, machines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every unit with its machine's `serial_number` and the `match_score` that led to it."""
+    assigned = units.drop("traits").join(machines, "unit", "left")
+    assigned = assigned.withColumn("serial_number", F.coalesce("machine_serial", "own_serial"))
+    return lookup(assigned, corrections, "serial_number").select(
+        *_UNIT_KEY,
+        "count",
+        *[feed.name for feed in FEEDS],
+        F.coalesce("correction.serial", "serial_number").alias("serial_number"),
+        F.coalesce("score", "correction.score").alias("match_score"),
     )
-    respelled = corrections.select(F.col("serial_number").alias("resolved_serial"), F.col("resolved_serial").alias("right"))
-    unkeyed = lookup(scratch.keep(_machines(units, links, scratch)), respelled, "resolved_serial").select(
-        "unit", F.coalesce("right", "resolved_serial").alias("resolved_serial"), "score"
-    )
-    mistyped = lookup(units.select("unit", "serial_number"), corrections, "serial_number", "inner")
-    resolved = scratch.keep(unkeyed.unionByName(mistyped.drop("serial_number")))
-    marked = [lookup(exports[feed.name].withColumn("unit", _unit(feed)), resolved, "unit").drop("unit") for feed in FEEDS]
-    stored = run_together(spark, *[lambda rows=rows: scratch.keep(rows) for rows in marked])
-    return {feed.name: rows for feed, rows in zip(FEEDS, stored, strict=True)}
-
 
-def resolve_unkeyed(warehouse: Warehouse, exports: Exports, reviews: DataFrame, run_time: datetime) -> DataFrame:
-    """Reconcile `exports` into the dimension with their serials resolved, and list every record that this concerned.
 
-    `problem` is blank, filler or mistyped. `serial_number` is the machine's, and `made_up` says whether no real one
-    could be found. `device_key` is null if the machine was quarantined, and `match_score` if nothing matched.
-    """
-    model = record_match.train(exports, reviews)
-    model.save(warehouse.model(record_match.MODEL_NAME))
-    resolved = resolve_serials(exports, warehouse.dimension.read(), model)
-    repaired = {
-        name: rows.withColumn("serial_number", F.coalesce("resolved_serial", "serial_number"))
-        for name, rows in resolved.items()
-    }
-    dimension = reconcile(warehouse, repaired, run_time).dimension
-    raw = F.col("serial_number")
-    problem = F.when(is_blank(raw), "blank").when(usable_serial(raw).isNull(), "filler").otherwise("mistyped")
-    concerned = union_all(
-        rows.where(F.col("resolved_serial").isNotNull()).select(
-            F.lit(name).alias("feed"),
-            "ingest_seq",
-            raw.alias("raw_serial"),
-            problem.alias("problem"),
-            F.col("resolved_serial").alias("serial_number"),
-            F.col("resolved_serial").startswith(MADE_UP_PREFIX).alias("made_up"),
-            F.col("score").alias("match_score"),
-        )
-        for name, rows in resolved.items()
+def _records_concerned(exports: Exports, resolved: DataFrame, dimension: DataFrame) -> DataFrame:
+    changed = resolved.where("serial_number <> own_serial").select(*_UNIT_KEY, "count", "serial_number", "match_score")
+    devices = lookup(changed, dimension.select("serial_number", "device_key"), "serial_number")
+    records = union_all(
+        _with_unit_key(feed, exports[feed.name]).selectExpr(*_UNIT_KEY, "ingest_seq", "serial_number AS raw_serial")
+        for feed in FEEDS
+    )
+    problem = F.when(is_blank("raw_serial"), "blank").when(F.col("own_serial") == "", "filler").otherwise("mistyped")
+    return lookup(records, devices, _UNIT_KEY, "inner", counts=changed).select(
+        "feed",
+        "ingest_seq",
+        "raw_serial",
+        problem.alias("problem"),
+        "serial_number",
+        F.col("serial_number").startswith(MADE_UP_PREFIX).alias("made_up"),
+        "match_score",
+        "device_key",
     )
-    keys = dimension.select("serial_number", "device_key")
-    return lookup(concerned, keys, "serial_number").select(*concerned.columns, "device_key")

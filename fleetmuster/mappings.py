@@ -11,7 +11,9 @@ from fleetmuster.operators.upsert import DimensionLayout
 DEVICE_LAYOUT = DimensionLayout("device_key", "serial_number", ATTRIBUTES, "modified_date")
 
 
-def merge_order(activity: str, compare_as: str = "text", position: Sequence[str] = ("ingest_seq",)) -> tuple[Newest, ...]:
+def merge_order(
+    activity: str, compare_as: str = "text", position: Sequence[str] = ("ingest_seq",)
+) -> tuple[Newest, ...]:
     """Which of a serial's rows counts: the greatest activity, then the latest load, then the latest position in it.
 
     Compared as `text`, 9/30/2025 beats 10/1/2025. That is the default because existing dimensions were built so;
@@ -24,7 +26,9 @@ def device_mapping(compare_as: str = "text", position: Sequence[str] = ("ingest_
     """Both feeds into the dimension's attributes, the cloud feed first wherever both know a field."""
     return SourceMapping(
         key="serial_number",
-        sources={feed.name: Source("serial_number", merge_order(feed.activity, compare_as, position)) for feed in FEEDS},
+        sources={
+            feed.name: Source("serial_number", merge_order(feed.activity, compare_as, position)) for feed in FEEDS
+        },
         fields={
             "hostname": ["intune.device_name", "sccm.device_name"],
             "azure_ad_device_id": ["intune.azure_ad_device_id"],

@@ -66,6 +66,7 @@ class Feed:
     name: str
     file_name: str
     fields: tuple[Field, ...]
+    enrolment: str
     activity: str
     owner: str
     os_name: str
@@ -98,6 +99,7 @@ INTUNE = Feed(
         Field("serial_number", "Serial number", 255),
         Field("azure_ad_device_id", "Azure AD Device ID", 255),
     ),
+    enrolment="device_id",
     activity="last_check_in",
     owner="primary_user_email_address",
     os_name="os",
@@ -117,6 +119,7 @@ SCCM = Feed(
         Field("resource_id", "Resource ID", type=LongType()),
         Field("serial_number", "Serial Number", 255),
     ),
+    enrolment="resource_id",
     activity="last_online_time",
     owner="primary_users",
     os_name="operating_system",

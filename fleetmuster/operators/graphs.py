@@ -21,17 +21,17 @@ FINISHING_EDGES = 100_000
 def linked_by(mentions: DataFrame, node: str, link: str) -> DataFrame:
     """Edges (`a`, `b`) that connect all values of `node` sharing a value of `link`, as a star rather than pairwise."""
     mentions = mentions.select(link, F.col(node).alias("a")).distinct()
-    hubs = mentions.groupBy(link).agg(F.min("a").alias("b"), F.count("*").alias("nodes")).where(F.col("nodes") > 1)
-    return lookup(mentions, hubs, link, "inner").where(F.col("a") != F.col("b")).select("a", "b")
+    hubs = mentions.groupBy(link).agg(F.min("a").alias("b"), F.count("*").alias("count")).where(F.col("count") > 1)
+    return lookup(mentions, hubs, link, "inner", counts=hubs).where(F.col("a") != F.col("b")).select("a", "b")
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """(`node`, `component`) for every node that an edge (`a`, `b`) joins to another; `component` is one member.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every
-    node merges into the neighbour with the lowest hash, which shrinks any graph by a constant factor per pass.
+    node merges into the neighbour with the lowest hash, which shrinks any graph by a constant factor per pass. The
+    passes and the result are kept in `scratch`.
     """
-    scratch = Scratch(edges.sparkSession, "components")
     edges, remaining = scratch.keep_counting(_simple(edges), F.lit(True))
     merges = []
     while remaining > finishing_edges:
@@ -74,9 +74,9 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in "ab"])
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in ("a", "b")]
     return (
-        edges.select(lower_end.alias("offer"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
         .agg(F.min("offer")["end"].alias("component"))
     )

@@ -15,10 +15,16 @@ from fleetmuster.operators.running import running_max
 from fleetmuster.session import shuffle_width
 
 ROWS_PER_SALT = 2_000
+# Pieces are hashed to tasks, so it takes several per task to even the load out.
+SALTS_PER_TASK = 4
 # Bounds the broadcast list of keys to salt. A key beyond it holds under 1/10,000 of the rows and is joined unsalted.
 MOST_SALTED_KEYS = 10_000
 
 
+def _most_salts(rows: DataFrame) -> int:
+    return SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+
+
 def _salts(rows: Column, rows_per_salt: int, most: Column) -> Column:
     """Into how many pieces, from 1 to `most`, to cut so many `rows`."""
     return F.greatest(F.least(F.ceil(rows / rows_per_salt), most), F.lit(1)).cast("int")
@@ -34,7 +40,7 @@ def _own_salt(rows: DataFrame, keys: Sequence[str], salts: str) -> Column:
     Rows with a null key pair with nothing, and are spread as widely as possible.
     """
     keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    pieces = F.when(keyless, shuffle_width(rows.sparkSession)).otherwise(F.col(salts))
+    pieces = F.when(keyless, _most_salts(rows)).otherwise(F.col(salts))
     return F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
 
 
@@ -63,7 +69,7 @@ def lookup(
     if counts is None:
         counts = rows.groupBy(*keys).count()
     count = F.col("count")
-    salts = _salts(count, rows_per_salt, F.lit(shuffle_width(rows.sparkSession)))
+    salts = _salts(count, rows_per_salt, F.lit(_most_salts(rows)))
     hot = F.broadcast(_hottest(counts, keys, count, rows_per_salt).select(*keys, salts.alias("_salts")))
     spread = rows.join(hot, keys, "left").withColumn("_salt", _own_salt(rows, keys, "_salts")).drop("_salts")
     copied = table.join(hot, keys, "left").withColumn("_salt", _every_salt("_salts")).drop("_salts")
@@ -83,39 +89,23 @@ def outer_match(
     A hot key's pairs are laid out as a grid: a left row goes to one line of it and a right row to one column, so
     each pair meets in exactly one cell, and the cells are spread over the tasks.
     """
-    width = F.lit(shuffle_width(left.sparkSession))
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    counts = (
-        sides.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count_if("_left").alias("_m"), F.count_if(~F.col("_left")).alias("_n"))
-    )
-    m, n = F.col("_m"), F.col("_n")
-    output_rows = F.greatest(m.cast("double") * n, m + n)
-    cells = _salts(output_rows, rows_per_salt, width)
-    # Cells that are about square copy the fewest rows.
-    lines = _salts(F.sqrt(cells * m / F.greatest(n, F.lit(1))), 1, cells)
-    grids = F.broadcast(
-        _hottest(counts, keys, output_rows, rows_per_salt).select(
-            *keys,
-            lines.alias("_lines"),
-            F.ceil(cells / lines).cast("int").alias("_columns"),
-            ((m > 0) & (n > 0)).alias("_pairs"),
-        )
-    )
+    width, cell = shuffle_width(left.sparkSession), [*keys, "_lines_salt", "_columns_salt"]
+    grids = F.broadcast(_grids(left, right, keys, rows_per_salt))
 
     def placed(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-        return rows.join(grids, list(keys), "left").select(
+        in_cells = rows.join(grids, list(keys), "left").select(
             *keys,
             F.struct(*[column for column in rows.columns if column not in keys]).alias(name),
             F.col("_pairs").alias(f"_{name}_pairs"),
             _own_salt(rows, keys, own).alias(f"{own}_salt"),
             _every_salt(across).alias(f"{across}_salt"),
         )
+        # Adaptive execution would merge these tasks by their input, which says little about the pairs that they form.
+        return in_cells.repartition(width, *cell)
 
     left_name, right_name = names
     joined = placed(left, left_name, "_lines", "_columns").join(
-        placed(right, right_name, "_columns", "_lines"), [*keys, "_lines_salt", "_columns_salt"], "full"
+        placed(right, right_name, "_columns", "_lines"), cell, "full"
     )
     # A copy that is alone in its cell is not unpaired if its key has partners in other cells.
     paired = F.col(left_name).isNotNull() & F.col(right_name).isNotNull()
@@ -123,6 +113,27 @@ def outer_match(
     return joined.where(paired | ~has_partners).select(*keys, *names)
 
 
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hot keys of an `outer_match`, each with its grid's `_lines` and `_columns` and whether it forms `_pairs`."""
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counts = (
+        sides.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.count_if("_left").alias("_left_rows"), F.count_if(~F.col("_left")).alias("_right_rows"))
+    )
+    left_rows, right_rows = F.col("_left_rows"), F.col("_right_rows")
+    output_rows = F.greatest(left_rows.cast("double") * right_rows, left_rows + right_rows)
+    cells = _salts(output_rows, rows_per_salt, F.lit(_most_salts(left)))
+    # Cells that are about square copy the fewest rows.
+    lines = _salts(F.sqrt(cells * left_rows / F.greatest(right_rows, F.lit(1))), 1, cells)
+    return _hottest(counts, keys, output_rows, rows_per_salt).select(
+        *keys,
+        lines.alias("_lines"),
+        F.ceil(cells / lines).cast("int").alias("_columns"),
+        ((left_rows > 0) & (right_rows > 0)).alias("_pairs"),
+    )
+
+
 def as_of(events: DataFrame, changes: DataFrame, key: str, at: str, since: str, name: str) -> DataFrame:
     """Add to each event, as the struct `name`, its key's latest change whose `since` is not after the event's `at`.
 

@@ -26,7 +26,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _forms(texts: DataFrame, shortened: int, whole: int) -> DataFrame:
-    """Each text with the hashes of its forms. The two tags make one side's shortened text meet the other's whole one."""
+    """Each text with the hashes of its forms. The tags make one side's shortened text meet the other's whole one."""
     text, at = F.col(texts.columns[0]), F.col("_at")
     rest = F.overlay(text, F.lit(""), at, F.lit(1))
     # Dropping any letter of a run gives the same text, so only the run's first counts and no pair is found twice.

@@ -1,4 +1,4 @@
-"""Jobs that turn landed files into files for people: the column dictionary and the flat match extract."""
+"""Jobs on landed files that need no staging: the column dictionary, UTF-8 copies and the flat match extract."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetmuster.model import FEEDS, Feed
 from fleetmuster.operators.joins import lookup
-from fleetmuster.reports.landing import inventory
+from fleetmuster.plans.warehouse import Warehouse
+from fleetmuster.reports.landing import inventory, utf8_copies
 from fleetmuster.reports.matching import extract_columns, extract_fields, match_records
 from fleetmuster.reports.profiling import SAMPLE_RECORDS, column_dictionary, file_samples, unreadable_files
 from fleetmuster.session import run_together
@@ -44,6 +45,11 @@ def profile_landing(spark: SparkSession, landing: Landing, output: str, records:
     return profile
 
 
+def store_utf8_copies(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """Store a UTF-8 copy of every landed CSV file, as a landing table that the other jobs can load from."""
+    return warehouse.utf8_copies.replace(utf8_copies(warehouse.spark, landing))
+
+
 @dataclass(frozen=True)
 class Extract:
     """The stored results of `flat_match_extract`."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.reports.activity import activity_facts
@@ -15,7 +16,9 @@ def load_facts(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Append the events of `logs` that the fact table lacks, keyed to the dimension, and return the whole table."""
     stored = warehouse.facts.current()
     if stored:
-        logs = logs.join(warehouse.facts.read(stored), "log_id", "left_anti")
+        # Ids mostly grow with time, so this bound lets Parquet skip nearly all earlier loads.
+        recent = warehouse.facts.read(stored).where(F.col("log_id") >= logs.agg(F.min("log_id")).scalar())
+        logs = logs.join(recent, "log_id", "left_anti")
     warehouse.facts.put(f"load-{stored.number if stored else 0}", activity_facts(logs, warehouse.dimension.read()))
     return warehouse.facts.read()
 

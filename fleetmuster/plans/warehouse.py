@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DateType, LongType, StructType, TimestampNTZType
 
 from fleetmuster.model import DIMENSION_SCHEMA, FEEDS, Feed, Field, schema_of
+from fleetmuster.sources import filesystem
 from fleetmuster.sources.table import Table
 
 LOAD_REPORT_SCHEMA = schema_of(
@@ -50,6 +51,10 @@ class Warehouse:
         self.history = self.table("device_history")
         self.facts = self.table("activity_facts")
         self.summaries = self.table("nightly_summaries")
+        self.utf8_copies = self.table("utf8_copies")
+        self.golden_records = self.table("golden_records")
+        self.scans = self.table("compliance_scans")
+        self.alerts = self.table("compliance_alerts")
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         """The table at `name` below the root."""
@@ -63,6 +68,17 @@ class Warehouse:
         """The stored weights of the model `name`."""
         return self.table(f"models/{name}")
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written. Tables lie directly below the root, or one folder further down."""
+        tables = []
+        for name in filesystem.names_in(self.spark, self.root):
+            if self.table(name).current():
+                tables.append(self.table(name))
+            else:
+                inside = filesystem.names_in(self.spark, f"{self.root}/{name}")
+                tables += filter(Table.current, [self.table(f"{name}/{inner}") for inner in inside])
+        return tables
+
     def create(self, reset: bool = False) -> Warehouse:
         """Create the staging tables and the dimension where they are absent. Only `reset` empties existing ones."""
         for table in (*self.staging.values(), self.load_report, self.dimension):

@@ -4,3 +4,15 @@ They bind the library's reports and jobs to the tables of `sources.dataset`. A q
 new trial warehouse in the shared folder, and never changes its input. Beside each module, a `_sql` module states the
 same results in plain DuckDB SQL, as an independent check.
 """
+
+from inspect import isfunction
+
+from fleetmuster.queries import activity, dimension, feeds, files, fleet, learned, matching, streams
+
+# Every public function of those modules, by name.
+QUERIES = {
+    name: query
+    for module in (files, matching, dimension, fleet, feeds, activity, streams, learned)
+    for name, query in vars(module).items()
+    if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+}

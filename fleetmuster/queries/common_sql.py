@@ -67,7 +67,10 @@ def stated_time(column: str) -> str:
         r"\d\d?/\d\d?/\d{4} \d\d?:\d\d [AP]M": "%m/%d/%Y %I:%M %p",
         r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
     }
-    cases = (f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')" for shape, form in forms.items())
+    cases = (
+        f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')"
+        for shape, form in forms.items()
+    )
     return f"CASE {' '.join(cases)} END"
 
 

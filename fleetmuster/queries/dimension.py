@@ -55,11 +55,17 @@ def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_changes(data.table("device_dim"), acceptable(golden_record(data.exports())), DEVICE_LAYOUT)
 
 
+def retained_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored devices that a run would leave untouched, and why."""
+    data = Dataset(spark, data_dir)
+    return audits.retained_devices(data.table("device_dim"), golden_record(data.exports()))
+
+
 def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a run would shift the fleet's management distribution."""
     data = Dataset(spark, data_dir)
-    stored = data.table("device_dim")
-    return audits.baseline_drift(stored, preview_upsert(stored, acceptable(golden_record(data.exports())), DEVICE_LAYOUT))
+    stored, batch = data.table("device_dim"), acceptable(golden_record(data.exports()))
+    return audits.baseline_drift(stored, preview_upsert(stored, batch, DEVICE_LAYOUT))
 
 
 def replay_nightly_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,15 @@ New surrogate keys may be given out in any order, so the statements named `..._R
 `inserted_on` which night each new device arrived.
 """
 
-from fleetmuster.queries.common_sql import ATTRIBUTE_NAMES, ATTRIBUTES, GOLDEN, NIGHTLY_GOLDEN, STAGED, percentage, state
+from fleetmuster.queries.common_sql import (
+    ATTRIBUTE_NAMES,
+    ATTRIBUTES,
+    GOLDEN,
+    NIGHTLY_GOLDEN,
+    STAGED,
+    percentage,
+    state,
+)
 
 
 def _upserted(stored: str = "device_dim", batches: str = "accepted") -> str:
@@ -62,6 +70,13 @@ SELECT *, CASE WHEN old_value IS NULL THEN 'set' WHEN new_value IS NULL THEN 'er
 FROM ({_COMPARED}) WHERE old_value IS DISTINCT FROM new_value
 """
 
+RETAINED_DEVICES = f"""
+WITH {GOLDEN}
+SELECT device_key, serial_number, hostname, modified_date,
+    if(serial_number IN (SELECT serial_number FROM golden), 'quarantined', 'absent') AS reason
+FROM device_dim ANTI JOIN accepted USING (serial_number)
+"""
+
 BASELINE_DRIFT = f"""
 WITH {GOLDEN},
 snapshot AS ({_upserted()}),
@@ -91,7 +106,8 @@ states AS (
 CHANGE_LEDGER = f"""
 WITH {_STATES},
 held AS (
-    SELECT * FROM nights JOIN states ON since < night QUALIFY since = max(since) OVER (PARTITION BY night, serial_number)
+    SELECT * FROM nights JOIN states ON since < night
+    QUALIFY since = max(since) OVER (PARTITION BY night, serial_number)
 ),
 compared AS (
     SELECT night, serial_number, golden.in_sccm IS NOT NULL AS offered, since IS NOT NULL AS known,

@@ -64,6 +64,11 @@ def shared_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.shared_serials(Dataset(spark, data_dir).exports())
 
 
+def superseded_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old enrolments that the latest exports still carry beside the same machine's current one."""
+    return duplicates.superseded_enrolments(Dataset(spark, data_dir).exports())
+
+
 def migration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The move to cloud management, night by night."""
     return trends.migration_trend(Dataset(spark, data_dir).exports())
@@ -112,4 +117,5 @@ def database_staging_load(spark: SparkSession, data_dir: str, url: str | None =
     a database in its own process.
     """
     url = url or spark.conf.get(DATABASE_SETTING, None)
-    return load_database(Database(spark, url) if url else Database.in_process(spark), Dataset(spark, data_dir).exports())
+    database = Database(spark, url) if url else Database.in_process(spark)
+    return load_database(database, Dataset(spark, data_dir).exports())

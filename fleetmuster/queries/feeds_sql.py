@@ -231,3 +231,20 @@ SELECT source_name, serial_number, count(*) AS estimated_rows,
 FROM serials WHERE serial_number IS NOT NULL GROUP BY source_name, serial_number
 QUALIFY estimated_rows * 50 >= source_rows
 """
+
+SUPERSEDED_ENROLMENTS = f"""
+WITH {STAGED},
+latest AS (SELECT * FROM staged QUALIFY export_date = max(export_date) OVER (PARTITION BY feed)),
+enrolled AS (
+    SELECT *, {cleaned("coalesce(device_id, resource_id::TEXT)")} AS enrolment_id FROM latest
+    WHERE serial_number NOT IN ('DEFAULT SERIAL', '0000000000') AND enrolment_id IS NOT NULL
+),
+judged AS (
+    SELECT *, first(enrolment_id) OVER (
+        PARTITION BY feed, serial_number ORDER BY activity_time DESC NULLS LAST, ingested_at DESC, ingest_seq DESC
+    ) AS current_enrolment_id
+    FROM enrolled
+)
+SELECT feed, serial_number, enrolment_id, max(activity_time) AS last_activity, current_enrolment_id
+FROM judged WHERE enrolment_id <> current_enrolment_id GROUP BY ALL
+"""

@@ -47,6 +47,11 @@ def integrity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity_gaps(_dimension(spark, data_dir))
 
 
+def dimension_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass-or-fail checks of the dimension's keys, serials, hostnames and flags."""
+    return audits.dimension_health(_dimension(spark, data_dir))
+
+
 def stale_devices(spark: SparkSession, data_dir: str, audit_time: datetime = AUDIT_TIME) -> DataFrame:
     """Devices that no run has met for over a week."""
     return audits.stale_devices(_dimension(spark, data_dir), audit_time)

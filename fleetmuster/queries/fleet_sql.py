@@ -5,6 +5,7 @@ from fleetmuster.queries.common_sql import (
     PLACEHOLDER,
     accounts,
     blank,
+    cleaned,
     percentage,
     says,
     short_name,
@@ -73,6 +74,32 @@ SELECT count(*) AS total_reconciled_assets,
 FROM device_dim
 """
 
+_TOO_WIDE = " OR ".join(
+    f"length(rtrim({name}, ' ')) > {width}"
+    for width, names in {
+        100: ("hardware_manufacturer", "os_family", "os_build_version", "compliance_status"),
+        255: ("serial_number", "hostname", "azure_ad_device_id", "hardware_model", "primary_user_email"),
+    }.items()
+    for name in names
+)
+
+DIMENSION_HEALTH = f"""
+SELECT *, findings = 0 AS passed FROM (
+    UNPIVOT (
+        SELECT (SELECT count(*) FROM (SELECT 1 FROM device_dim GROUP BY device_key HAVING count(*) > 1))
+                AS repeated_device_keys,
+            (SELECT count(*) FROM (SELECT 1 FROM device_dim GROUP BY serial_number HAVING count(*) > 1))
+                AS repeated_serials,
+            count(*) FILTER ({blank("serial_number")}) AS blank_serials,
+            count(*) FILTER ({cleaned("serial_number")} <> serial_number) AS uncleaned_serials,
+            count(*) FILTER ({blank("hostname")}) AS blank_hostnames,
+            count(*) FILTER ({state("none")} = 'none') AS orphaned_devices,
+            count(*) FILTER (hostname IS NULL OR {_TOO_WIDE}) AS broken_rules
+        FROM device_dim
+    ) ON COLUMNS(*) INTO NAME check_name VALUE findings
+)
+"""
+
 STALE_DEVICES = """
 SELECT hostname, serial_number, primary_user_email,
     CASE [in_sccm, in_intune] WHEN [1, 0] THEN 'SCCM' WHEN [0, 1] THEN 'Intune' ELSE 'Co-Managed' END AS primary_source,

@@ -19,7 +19,8 @@ def learned_record_match(spark: SparkSession, data_dir: str, learn_before: datet
 
 def learned_noncompliance_risk(spark: SparkSession, data_dir: str, as_of: date = RISK_AS_OF) -> DataFrame:
     """For each compliant device, the risk that it fails compliance in the coming nights."""
-    return compliance_risk.score_devices(empty_warehouse(spark), Dataset(spark, data_dir).table("intune_exports"), as_of)
+    intune = Dataset(spark, data_dir).table("intune_exports")
+    return compliance_risk.score_devices(empty_warehouse(spark), intune, as_of)
 
 
 def suggest_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +32,6 @@ def suggest_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_unkeyed_devices(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each record with a blank, filler or mistyped serial, and the device of the dimension that it became part of."""
     data = Dataset(spark, data_dir)
-    return unkeyed.resolve_unkeyed(stocked_warehouse(data), data.exports(), data.table("match_reviews"), run_time)
+    warehouse, exports = stocked_warehouse(data), data.exports()
+    model = record_match.train(warehouse, exports, data.table("match_reviews"))
+    return unkeyed.resolve_unkeyed(warehouse, exports, model, run_time)

@@ -29,6 +29,11 @@ def field_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden.field_lineage(Dataset(spark, data_dir).exports())
 
 
+def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule of the source-to-target mapping supplies a value or is overruled."""
+    return golden.mapping_coverage(Dataset(spark, data_dir).exports())
+
+
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hostnames, builds and owners on which the two systems disagree."""
     return golden.source_conflicts(Dataset(spark, data_dir).exports())

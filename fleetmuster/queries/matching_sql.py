@@ -64,6 +64,32 @@ SELECT serial_number, 'primary_user_email', i.owner_text, s.owner_text FROM owne
 WHERE len(ours) > 0 AND len(theirs) > 0 AND NOT list_has_any(ours, theirs)
 """
 
+# The source-to-target rules: target field, priority, feed, its column, and that column in the winning row.
+_MAPPING_RULES = (
+    ("hostname", 1, "intune", "device_name", "i.device_name"),
+    ("hostname", 2, "sccm", "device_name", "s.device_name"),
+    ("azure_ad_device_id", 1, "intune", "azure_ad_device_id", "i.azure_ad_device_id"),
+    ("sccm_resource_id", 1, "sccm", "resource_id", "s.resource_id"),
+    ("hardware_manufacturer", 1, "intune", "manufacturer", "i.manufacturer"),
+    ("hardware_model", 1, "intune", "model", "i.model"),
+    ("os_family", 1, "intune", "os", "i.os_name"),
+    ("os_family", 2, "sccm", "operating_system", "s.os_name"),
+    ("os_build_version", 1, "intune", "os_version", "i.os_build"),
+    ("os_build_version", 2, "sccm", "operating_system_build", "s.os_build"),
+    ("primary_user_email", 1, "intune", "primary_user_email_address", "i.owner_text"),
+    ("primary_user_email", 2, "sccm", "primary_users", "s.owner_text"),
+    ("compliance_status", 1, "intune", "compliance", "i.compliance"),
+)
+
+MAPPING_COVERAGE = f"WITH {GOLDEN}" + " UNION ALL ".join(
+    f"""
+    SELECT '{target}' AS target_field, {priority} AS priority, '{feed}' AS source_name, '{column}' AS source_column,
+        count({offer}) AS offered, count({offer}) FILTER ({priority} = 1 OR i{offer[1:]} IS NULL) AS supplied,
+        count(*) FILTER ({offer} <> golden.{target}) AS overruled
+    FROM paired JOIN golden USING (serial_number)"""
+    for target, priority, feed, column, offer in _MAPPING_RULES
+)
+
 RECONCILE_THREE_FEEDS = f"""
 WITH {GOLDEN}, {EVENTS},
 logons AS (
@@ -81,7 +107,8 @@ FROM paired FULL JOIN logons USING (serial_number)
 
 _MATCHABLE = f"""{STAGED},
 matchable AS (
-    SELECT *, nullif({stripped("raw_serial")}, '') AS separate_key, coalesce({stripped("raw_serial")}, 'NAN') AS match_key
+    SELECT *, nullif({stripped("raw_serial")}, '') AS separate_key,
+        coalesce({stripped("raw_serial")}, 'NAN') AS match_key
     FROM staged QUALIFY count(DISTINCT feed) OVER (PARTITION BY export_date) = 2
 )"""
 
@@ -131,7 +158,8 @@ one_sided AS (
     FROM keyed GROUP BY serial_number HAVING count(DISTINCT keyed.feed) = 1
 ),
 pairs AS (
-    SELECT i.serial AS a, s.serial AS b, list_has_any(i.names, s.names) AS same_name, greatest(length(a), length(b)) AS n
+    SELECT i.serial AS a, s.serial AS b, list_has_any(i.names, s.names) AS same_name,
+        greatest(length(a), length(b)) AS n
     FROM one_sided i JOIN one_sided s ON i.feed = 'intune' AND s.feed = 'sccm'
     WHERE abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 4
 )

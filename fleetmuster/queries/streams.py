@@ -16,7 +16,7 @@ def stream_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records, kept current from both feeds' streams."""
-    table = empty_warehouse(spark).table("golden_records")
+    table = empty_warehouse(spark).golden_records
     feeds.keep_golden_records(Dataset(spark, data_dir).export_streams(), table).awaitTermination()
     return feeds.golden_records(table).read()
 
@@ -37,7 +37,6 @@ def stream_log_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_compliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that open with a failed compliance scan and close with the next passed one."""
-    warehouse = empty_warehouse(spark)
-    alerts, scans = warehouse.table("compliance_alerts"), warehouse.table("compliance_scans")
-    logs.keep_compliance_alerts(Dataset(spark, data_dir).stream("device_logs"), alerts, scans).awaitTermination()
-    return alerts.read()
+    warehouse, events = empty_warehouse(spark), Dataset(spark, data_dir).stream("device_logs")
+    logs.keep_compliance_alerts(events, warehouse.alerts, warehouse.scans).awaitTermination()
+    return warehouse.alerts.read()

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetmuster.functions.labels import AUDIT_STATE, PRIMARY_SOURCE
 from fleetmuster.functions.ratios import percentage
-from fleetmuster.functions.text import is_blank, says, short_name, version_number
+from fleetmuster.functions.text import is_blank, merge_key, says, short_name, version_number
 from fleetmuster.functions.times import midnights_between, wall_time
-from fleetmuster.model import OVERDUE_DAYS, OWNER_PLACEHOLDER
+from fleetmuster.model import BATCH_FIELDS, OVERDUE_DAYS, OWNER_PLACEHOLDER
+from fleetmuster.operators.constraints import breaks_rules, repeated_values
 from fleetmuster.operators.joins import lookup
 from fleetmuster.operators.running import running_totals
+from fleetmuster.operators.unify import union_all
+from fleetmuster.sources.scratch import Scratch
 
 
 def _percentage_of_all_states(count: str) -> Column:
@@ -71,6 +74,40 @@ def integrity_gaps(dimension: DataFrame, placeholder: str = OWNER_PLACEHOLDER) -
     )
 
 
+def dimension_health(dimension: DataFrame) -> DataFrame:
+    """Checks that a sound dimension passes, one per row, each with the number of `findings` against it.
+
+    A serial that is not in cleaned form can never be met by a run, so its device would be inserted a second time.
+    """
+    faults = {
+        "blank_serials": is_blank("serial_number"),
+        "uncleaned_serials": merge_key("serial_number") != F.col("serial_number"),
+        "blank_hostnames": is_blank("hostname"),
+        "orphaned_devices": AUDIT_STATE.of() == AUDIT_STATE.otherwise,
+        "broken_rules": breaks_rules(BATCH_FIELDS),
+    }
+    counts = (
+        repeated_values(dimension, "device_key", "serial_number").toDF("repeated_device_keys", "repeated_serials"),
+        dimension.agg(*[F.count_if(fault).alias(name) for name, fault in faults.items()]),
+    )
+    checks = union_all(row.unpivot([], row.columns, "check_name", "findings") for row in counts)
+    return checks.withColumn("passed", F.col("findings") == 0)
+
+
+def retained_devices(dimension: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored devices that a run of the golden records `batch` would leave as they are, and which so go stale.
+
+    The `reason` is absent if no feed exports the device, or quarantined if its golden record breaks a rule.
+    """
+    offered = batch.select("serial_number", breaks_rules(BATCH_FIELDS).alias("quarantined"))
+    reason = F.when(F.col("quarantined").isNull(), "absent").when(F.col("quarantined"), "quarantined")
+    return (
+        dimension.join(offered, "serial_number", "left")
+        .select("device_key", "serial_number", "hostname", "modified_date", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def stale_devices(dimension: DataFrame, audit_time: datetime, days: int = OVERDUE_DAYS) -> DataFrame:
     """Devices that no run has met for more than `days` calendar days: likely lost or retired."""
     return dimension.select(
@@ -88,36 +125,41 @@ def hostname_collisions(dimension: DataFrame) -> DataFrame:
     named = dimension.withColumn("short_name", short_name("hostname")).where(F.col("short_name").isNotNull())
     shared = (
         named.groupBy("short_name")
-        .agg(F.count("*").alias("devices_sharing"), F.max(F.struct("modified_date", "device_key")).alias("newest"))
-        .where(F.col("devices_sharing") > 1)
+        .agg(F.count("*").alias("count"), F.max(F.struct("modified_date", "device_key")).alias("newest"))
+        .where(F.col("count") > 1)
     )
     shown = ["device_key", "serial_number", "hostname", "short_name"]
-    return lookup(named.select(*shown), shared, "short_name", "inner").select(
-        *shown, "devices_sharing", (F.col("device_key") == F.col("newest.device_key")).alias("is_newest")
+    return lookup(named.select(*shown), shared, "short_name", "inner", counts=shared).select(
+        *shown,
+        F.col("count").alias("devices_sharing"),
+        (F.col("device_key") == F.col("newest.device_key")).alias("is_newest"),
     )
 
 
-def build_of(family: str, version: str) -> Column:
-    """A system and its build in comparable form; null unless the system is known and the build is a dotted number."""
-    number = version_number(version)
-    build = F.struct(F.col(family).alias("family"), number.alias("number"))
-    return F.when(F.col(family).isNotNull() & number.isNotNull(), build)
-
+def with_build_lag(devices: DataFrame, family: str, version: str, how: str, scratch: Scratch) -> DataFrame:
+    """Add how many newer builds of its system `devices` have (`builds_behind`), and how many run those.
 
-def build_standings(devices: DataFrame) -> DataFrame:
-    """Each `build` among `devices`, with how many newer builds its system has and how many devices run those."""
-    builds = devices.dropna(subset=["build"]).groupBy("build").count().withColumn("family", F.col("build.family"))
-    so_far = {"builds_so_far": F.lit(1), "devices_so_far": F.col("count")}
-    return running_totals(builds, ["family"], F.col("build.number"), so_far, descending=True).select(
-        "build",
-        (F.col("builds_so_far") - 1).alias("builds_behind"),
-        (F.col("devices_so_far") - F.col("count")).alias("devices_ahead"),
+    A device without a `family` or a dotted `version` is left out if `how` is inner, and gets nulls if it is left.
+    Versions are parsed and ranked once per distinct spelling.
+    """
+    spellings = scratch.keep(devices.groupBy(family, version).count().withColumn("number", version_number(version)))
+    builds = spellings.dropna().groupBy(family, "number").agg(F.sum("count").alias("devices"))
+    so_far = {"builds_so_far": F.lit(1), "devices_so_far": F.col("devices")}
+    standings = (
+        running_totals(builds, [family], F.col("number"), so_far, descending=True)
+        .join(spellings, [family, "number"])
+        .select(
+            family,
+            version,
+            (F.col("builds_so_far") - 1).alias("builds_behind"),
+            (F.col("devices_so_far") - F.col("devices")).alias("devices_ahead"),
+        )
     )
+    return lookup(devices, standings, [family, version], how, counts=spellings)
 
 
 def os_build_lag(dimension: DataFrame) -> DataFrame:
-    """Patch compliance: the `build_standings` of every device that has a dotted build number."""
-    devices = dimension.select(
-        "device_key", "os_family", "os_build_version", build_of("os_family", "os_build_version").alias("build")
-    )
-    return lookup(devices, build_standings(devices), "build", "inner").drop("build")
+    """Patch compliance: how far each device with a dotted build number is behind the newest build of its system."""
+    devices = dimension.select("device_key", "os_family", "os_build_version")
+    lagging = with_build_lag(devices, "os_family", "os_build_version", "inner", Scratch(devices.sparkSession, "builds"))
+    return lagging.select(*devices.columns, "builds_behind", "devices_ahead")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import is_blank, merge_key
+from fleetmuster.functions.text import is_blank, merge_key, usable_serial
 from fleetmuster.functions.times import midnights_between
 from fleetmuster.mappings import merge_order
+from fleetmuster.operators.joins import lookup
 from fleetmuster.operators.running import rank_within
 from fleetmuster.operators.unify import recency
-from fleetmuster.sources.exports import Exports, keyed_records
+from fleetmuster.sources.exports import Calendar, Exports, keyed_records, records
 
 
 def _standing(compare_as: str = "text") -> Column:
@@ -20,7 +21,8 @@ def _standing(compare_as: str = "text") -> Column:
 def recency_rank(exports: Exports) -> DataFrame:
     """Every keyed row with its rank among its feed's rows of that serial. Rank 1 is what reconciliation takes."""
     rows = keyed_records(exports).select("feed", "ingest_seq", "serial_number", "activity_text", "ingested_at")
-    return rank_within(rows, ["feed", "serial_number"], _standing(), "recency_rank", descending=True).drop("ingested_at")
+    ranked = rank_within(rows, ["feed", "serial_number"], _standing(), "recency_rank", descending=True)
+    return ranked.drop("ingested_at")
 
 
 def latest_per_serial(exports: Exports) -> DataFrame:
@@ -103,3 +105,30 @@ def shared_serials(exports: Exports) -> DataFrame:
             F.max("names").alias("most_names"),
         )
     )
+
+
+def superseded_enrolments(exports: Exports) -> DataFrame:
+    """The enrolments in each feed's latest export that a more recently active one of the same machine has replaced.
+
+    They are what makes a serial repeat, and can be retired in the management system. Filler serials name no machine.
+    """
+    calendar = Calendar.of(exports)
+    latest = {feed: rows.where(F.col("export_date") == calendar.staged_on(feed)) for feed, rows in exports.items()}
+    enrolments = (
+        records(latest)
+        .withColumns({"serial_number": usable_serial("raw_serial"), "enrolment_id": merge_key("enrolment_id")})
+        .where(F.col("serial_number").isNotNull() & F.col("enrolment_id").isNotNull())
+        .groupBy("serial_number", "feed", "enrolment_id")
+        .agg(F.max(_standing("time")).alias("standing"))
+    )
+    repeated = (
+        enrolments.groupBy("serial_number", "feed")
+        .agg(F.count("*").alias("count"), F.max_by("enrolment_id", "standing").alias("current_enrolment_id"))
+        .where(F.col("count") > 1)
+    )
+    return (
+        lookup(enrolments, repeated, ["serial_number", "feed"], "inner", counts=repeated)
+        .where(F.col("enrolment_id") != F.col("current_enrolment_id"))
+        .withColumn("last_activity", F.col("standing.activity_text"))
+        .select("feed", "serial_number", "enrolment_id", "last_activity", "current_enrolment_id")
+    )

@@ -50,11 +50,12 @@ def column_profile(exports: Exports) -> DataFrame:
 
     All figures come from one table of value counts, so the exports are read and shuffled once.
     """
-    cells = union_all(
-        rows.unpivot("export_date", [column for column, kind in rows.dtypes if kind == "string"], "column_name", "value")
-        .withColumn("feed", F.lit(name))
-        for name, rows in exports.items()
-    )
+
+    def text_cells(feed: str, rows: DataFrame) -> DataFrame:
+        columns = [column for column, kind in rows.dtypes if kind == "string"]
+        return rows.unpivot("export_date", columns, "column_name", "value").withColumn("feed", F.lit(feed))
+
+    cells = union_all(text_cells(feed, rows) for feed, rows in exports.items())
     value, times = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-times).alias("rarity"), value)))
     return (

@@ -56,6 +56,33 @@ def field_lineage(staged: Exports) -> DataFrame:
     )
 
 
+def mapping_coverage(staged: Exports, mapping: SourceMapping = DEVICE_MAPPING) -> DataFrame:
+    """How much each rule of `mapping` matters, one row per target field and origin.
+
+    Of the golden records for which the origin `offered` a value, it `supplied` some, and was `overruled` on others by
+    a different value of higher priority.
+    """
+
+    def rule(target: str, priority: int, source: str, column: str) -> Column:
+        offer = F.col(source)[column]
+        return F.struct(
+            F.lit(target).alias("target_field"),
+            F.lit(priority).alias("priority"),
+            F.lit(source).alias("source_name"),
+            F.lit(column).alias("source_column"),
+            F.count(offer).alias("offered"),
+            F.count_if(mapping.supplier(target) == source).alias("supplied"),
+            F.count_if(offer != mapping.value(target)).alias("overruled"),
+        )
+
+    rules = [
+        rule(target, priority, *origin)
+        for target in mapping.fields
+        for priority, origin in enumerate(mapping.origins(target), 1)
+    ]
+    return winners(mapping, staged).agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
+
+
 def source_conflicts(staged: Exports) -> DataFrame:
     """The hostnames, builds and owners on which the two feeds' winning rows disagree.
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmuster.functions.text import is_blank, merge_key, null_if, short_name, usable_serial
-from fleetmuster.model import FILLER_DIRECTORY_ID, INTUNE, SCCM
+from fleetmuster.model import FILLER_DIRECTORY_ID, INTUNE, SCCM, Feed
 from fleetmuster.operators.graphs import FINISHING_EDGES, connected_components, linked_by
 from fleetmuster.operators.joins import lookup
 from fleetmuster.operators.typos import one_edit_apart
-from fleetmuster.operators.unify import union_all
 from fleetmuster.sources.exports import Exports, keyed_records, records
 from fleetmuster.sources.scratch import Scratch
 
@@ -28,9 +27,16 @@ def hostname_fallback_match(exports: Exports) -> DataFrame:
         serial = F.when(F.col("feed") == feed, F.col("serial"))
         return F.struct(F.count(serial).alias("serials"), F.min(serial).alias("serial")).alias(feed)
 
-    offers = named.drop("ingest_seq").dropna().distinct().groupBy("short_name").agg(offer(INTUNE.name), offer(SCCM.name))
+    unusable = F.col("serial").isNull()
+    offers = (
+        named.groupBy("short_name", "feed", "serial")
+        .count()
+        .groupBy("short_name")
+        .agg(offer(INTUNE.name), offer(SCCM.name), F.sum(F.when(unusable, F.col("count"))).alias("count"))
+        .where(F.col("short_name").isNotNull() & (F.col("count") > 0))
+    )
     other = F.when(F.col("feed") == INTUNE.name, F.col(SCCM.name)).otherwise(F.col(INTUNE.name))
-    return lookup(named.where(F.col("serial").isNull()).drop("serial"), offers, "short_name").select(
+    return lookup(named.where(unusable).drop("serial"), offers, "short_name", counts=offers).select(
         "feed",
         "ingest_seq",
         "short_name",
@@ -39,7 +45,7 @@ def hostname_fallback_match(exports: Exports) -> DataFrame:
     )
 
 
-def mistyped_serials(serials: DataFrame) -> DataFrame:
+def _mistyped_serials(serials: DataFrame) -> DataFrame:
     """Pairs of serials, each known to one feed only, that are one edit apart. `serials` has `feed` and the serial."""
     from_intune = F.col("feed") == INTUNE.name
     one_sided = (
@@ -57,7 +63,7 @@ def near_serial_matches(exports: Exports) -> DataFrame:
     """Likely typing errors that split one device in two; `same_name` says whether a hostname backs the pair up."""
     keyed = keyed_records(exports)
     pair = ["intune_serial", "sccm_serial", "edit_kind"]
-    ends = mistyped_serials(keyed).withColumn("serial_number", F.explode(F.array("intune_serial", "sccm_serial")))
+    ends = _mistyped_serials(keyed).withColumn("serial_number", F.explode(F.array("intune_serial", "sccm_serial")))
     names = keyed.where(~is_blank("device_name")).select("serial_number", merge_key("device_name").alias("name"))
     return (
         ends.join(names.distinct(), "serial_number", "left")
@@ -74,50 +80,54 @@ def identity_clusters(exports: Exports, finishing_edges: int = FINISHING_EDGES)
     Records are first grouped by their leading id, the anchor. Most machines have one anchor whose other ids occur
     nowhere else, so only the true conflicts reach the graph.
     """
-    scratch = Scratch(exports[INTUNE.name].sparkSession, "clusters")
-    identified = _identified(exports)
+    spark, identified = exports[INTUNE.name].sparkSession, _identified(exports)
     record = F.struct("feed", "ingest_seq")
-    profiles = scratch.keep(
-        identified.where(F.col("anchor").isNotNull())
-        .groupBy("anchor", "ids")
-        .agg(F.min(record).alias("first"), F.count("*").alias("records"))
-    )
-    mentions = profiles.select("anchor", F.explode("ids").alias("id")).dropna()
-    components = connected_components(linked_by(mentions, "anchor", "id"), finishing_edges)
-    totals = [F.min("first").alias("first"), F.sum("records").alias("records")]
-    anchors = scratch.keep(
-        profiles.groupBy("anchor")
-        .agg(*totals)
-        .join(components.withColumnRenamed("node", "anchor"), "anchor", "left")
-        .withColumn("component", F.coalesce("component", "anchor"))
+    totals = [F.min("first").alias("first"), F.sum("count").alias("count")]
+    with Scratch(spark, "identity-graph") as scratch:
+        profiles = scratch.keep(
+            identified.groupBy("anchor", "feed", "enrolment", "directory")
+            .agg(F.min("ingest_seq").alias("ingest_seq"), F.count("*").alias("count"))
+            .withColumn("first", record)
+        ).where(F.col("anchor").isNotNull())
+        mentions = profiles.select("anchor", F.explode(F.array("enrolment", "directory")).alias("id")).dropna()
+        components = connected_components(linked_by(mentions, "anchor", "id"), scratch, finishing_edges)
+        anchors = Scratch(spark, "clusters").keep(
+            profiles.groupBy("anchor")
+            .agg(*totals)
+            .join(components.withColumnRenamed("node", "anchor"), "anchor", "left")
+        )
+    # An anchor that is in no component is a cluster by itself.
+    joint = anchors.dropna(subset=["component"]).groupBy("component").agg(F.struct(*totals).alias("cluster"))
+    clusters = lookup(anchors, joint, "component").select(
+        "anchor", F.coalesce("cluster", F.struct("first", "count")).alias("cluster")
     )
-    clusters = lookup(anchors.select("anchor", "component"), anchors.groupBy("component").agg(*totals), "component")
-    first = F.coalesce("first", record)
-    return lookup(identified.drop("ids"), clusters.drop("component"), "anchor").select(
+    first = F.coalesce("cluster.first", record)
+    return lookup(identified.select("anchor", "feed", "ingest_seq"), clusters, "anchor", counts=anchors).select(
         "feed",
         "ingest_seq",
         first["feed"].alias("cluster_feed"),
         first["ingest_seq"].alias("cluster_seq"),
-        F.coalesce("records", F.lit(1)).alias("cluster_records"),
+        F.coalesce("cluster.count", F.lit(1)).alias("cluster_records"),
     )
 
 
 def _identified(exports: Exports) -> DataFrame:
-    """Each record's meaningful ids, tagged by kind so that ids of different kinds never meet, and the first of them."""
-    serial = {"s": usable_serial("serial_number")}
-    kinds = {
-        INTUNE.name: {
-            **serial,
-            "e": merge_key("device_id"),
-            "d": null_if(merge_key("azure_ad_device_id"), FILLER_DIRECTORY_ID),
-        },
-        SCCM.name: {**serial, "r": F.col("resource_id").cast("string")},
-    }
-
-    def of_feed(name: str) -> DataFrame:
-        ids = [F.concat(F.lit(tag), value) for tag, value in kinds[name].items()]
-        return exports[name].select(
-            F.lit(name).alias("feed"), "ingest_seq", F.coalesce(*ids).alias("anchor"), F.array(*ids).alias("ids")
+    """Each record's meaningful ids, and as its `anchor` the first that it has of serial, enrolment and directory id.
+
+    Every id ends in its kind, so that ids of different kinds never meet.
+    """
+
+    def of_feed(feed: Feed, directory_id: Column) -> DataFrame:
+        serial = F.concat(usable_serial("serial_number"), F.lit(":serial"))
+        enrolment = F.concat(merge_key(F.col(feed.enrolment).cast("string")), F.lit(f":{feed.name}"))
+        directory = F.concat(directory_id, F.lit(":directory"))
+        return exports[feed.name].select(
+            F.lit(feed.name).alias("feed"),
+            "ingest_seq",
+            F.coalesce(serial, enrolment, directory).alias("anchor"),
+            enrolment.alias("enrolment"),
+            directory.alias("directory"),
         )
 
-    return union_all(map(of_feed, kinds))
+    directory_id = null_if(merge_key("azure_ad_device_id"), FILLER_DIRECTORY_ID)
+    return of_feed(INTUNE, directory_id).union(of_feed(SCCM, F.lit(None).cast("string")))

@@ -17,7 +17,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.session.timeZone": "UTC",
+            # Jobs build and run many similar plans: spare the bookkeeping on each, and keep their compiled code.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -30,7 +33,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle can feed, and so the most pieces worth cutting a hot key into."""
+    """How many tasks a shuffle can feed, which tells into how many pieces hot keys and large files are cut."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 

@@ -37,7 +37,8 @@ class CsvExport(Table):
         If the export already holds just these rows, it is kept and no second copy is left behind.
         """
         current, seen = self.current(), Observation()
-        digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")).cast("string").alias("digest")
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        digest = F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias("digest")
         ordered = rows.orderBy(*order_by) if order_by else rows
         folder, stored = self.draft(ordered.observe(seen, digest))
         note = {"digest": seen.get["digest"], "order": list(order_by)}

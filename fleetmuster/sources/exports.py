@@ -20,21 +20,21 @@ Exports = Mapping[str, DataFrame]
 def records(exports: Exports) -> DataFrame:
     """Every row of the given feeds under common column names. `serial_number` is cleaned, and null if blank."""
     return union_all(
-        exports[feed.name].select(
-            F.lit(feed.name).alias("feed"),
+        exports[feed.name].selectExpr(
+            f"'{feed.name}' AS feed",
             "ingest_seq",
             "export_date",
             "ingested_at",
-            F.col("serial_number").alias("raw_serial"),
-            merge_key("serial_number").alias("serial_number"),
+            "serial_number AS raw_serial",
+            f"CAST({feed.enrolment} AS STRING) AS enrolment_id",
             "device_name",
-            F.col(feed.activity).alias("activity_text"),
-            F.col(feed.owner).alias("owner_text"),
-            F.col(feed.os_build).alias("os_build"),
+            f"{feed.activity} AS activity_text",
+            f"{feed.owner} AS owner_text",
+            f"{feed.os_build} AS os_build",
         )
         for feed in FEEDS
         if feed.name in exports
-    )
+    ).withColumn("serial_number", merge_key("raw_serial"))
 
 
 def keyed_records(exports: Exports) -> DataFrame:

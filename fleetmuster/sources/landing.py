@@ -121,7 +121,7 @@ def in_blocks(files: DataFrame, block_bytes: int, next_cut: Callable[[BinaryIO],
 
 
 def read_each(files: DataFrame, read: Callable[..., dict], result: pa.Schema, *arguments: str) -> DataFrame:
-    """Replace `file_bytes` by the columns of `result`, which `read` makes of those bytes and the columns `arguments`."""
+    """Replace `file_bytes` by the columns of `result`, which `read` makes of them and the columns `arguments`."""
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +136,7 @@ def read_each(files: DataFrame, read: Callable[..., dict], result: pa.Schema, *a
 
 
 def _fetch(files: DataFrame, read_block: Callable[[BinaryIO, int], bytes]) -> DataFrame:
-    """One row for each of a file's `block_numbers`, with the `file_bytes` that `read_block` takes from the open file."""
+    """One row for each of a file's `block_numbers`, with the `file_bytes` that `read_block` takes from the file."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         systems = {}

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from fleetmuster.sources import filesystem
 
 WHOLE = "all"
+_DATA = "data"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Version:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Table:
@@ -75,13 +76,25 @@ class Table:
         version = version or self.current()
         return [self._resolve(folder) for folder in version.parts.values()] if version else []
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The table's own folders that none of its last `keep` versions needs. Ask only while no job writes to it."""
+        if keep < 1:
+            raise ValueError("The current version must be kept.")
+        newest = current.number if (current := self.current()) else 0
+        kept = [self.version(number) for number in range(max(newest - keep, 0) + 1, newest + 1)]
+        needed = {folder for version in kept for folder in self.folders(version)}
+        written = [f"{self.path}/{_DATA}/{name}" for name in filesystem.names_in(self.spark, f"{self.path}/{_DATA}")]
+        return [folder for folder in written if folder not in needed]
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. Later writes do not affect the DataFrame."""
         version = version or self.current()
         if version is None and self._declared is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         schema = StructType.fromJson(version.schema) if version else self._declared
-        return self._load(self.folders(version), schema) if version and version.parts else no_rows(self.spark, schema)
+        if version is None or not version.parts:
+            return no_rows(self.spark, schema)
+        return self._load(self.folders(version), schema)
 
     def create(self, reset: bool = False) -> None:
         """Create the table, empty, with its declared schema. An existing one is emptied only if `reset`."""
@@ -128,7 +141,7 @@ class Table:
         """Write `rows` where no reader looks yet. Returns the folder to `publish` and the rows as written."""
         if self._declared is not None:
             rows = rows.to(self._declared)
-        folder = f"data/{uuid4().hex}"
+        folder = f"{_DATA}/{uuid4().hex}"
         self._save(rows, self._resolve(folder))
         return folder, self._load([self._resolve(folder)], rows.schema)
 
@@ -142,7 +155,7 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _resolve(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+        return f"{self.path}/{folder}" if folder.startswith(f"{_DATA}/") else folder
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)

@@ -13,6 +13,9 @@ from fleetmuster.sources.scratch import Scratch
 from fleetmuster.sources.table import Table
 from fleetmuster.streaming.sink import maintain
 
+# Every micro-batch adds a folder of scans. So many of them are merged into one, in order of time.
+MOST_PARTS = 256
+
 
 def count_hourly_activity(
     logs: DataFrame, dimension: DataFrame, table: Table, every: str | None = None
@@ -40,6 +43,8 @@ def keep_compliance_alerts(logs: DataFrame, alerts: Table, scans: Table, every:
     """
 
     def add(rows: DataFrame, batch: int) -> None:
+        if len(scans.folders()) >= MOST_PARTS:
+            scans.replace(scans.read().repartitionByRange("logged_at", "log_id"))
         arrived = scans.put(str(batch), rows.distinct())
         if alerts.current() is None:
             alerts.replace(compliance_alerts(arrived), batch=batch)

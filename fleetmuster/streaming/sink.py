@@ -7,6 +7,7 @@ took, in the same step as the rows, and so can tell a repeat.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetmuster.sources.table import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Nothing in these jobs expires, so state lives in RocksDB rather than on the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_changing_settings = Lock()
 
 
 def start(
@@ -23,25 +31,26 @@ def start(
 ) -> StreamingQuery:
     """Feed `stream` to `take`, every so often (like "1 minute") or, without `every`, until it has caught up.
 
-    Nothing in these jobs expires, so their state is kept in RocksDB rather than on the heap, unless the session
-    chooses a state store itself.
+    The query gets those of `_STATE_SETTINGS` that the session leaves unset, and the session stays as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.foreachBatch(take).start()
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
-        return writer.foreachBatch(take).start()
-    finally:
-        settings.unset(_STATE_STORE)
+    with _changing_settings:
+        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, _STATE_SETTINGS[name])
+            return writer.foreachBatch(take).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
 
 def maintain(
     stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None], mode: str, every: str | None
 ) -> StreamingQuery:
-    """`start` a query that calls `write` once per micro-batch. `write` must note `batch` on `table` as its last step."""
+    """`start` a query that calls `write` once per micro-batch. `write` must end by noting `batch` on `table`."""
 
     def take(rows: DataFrame, batch: int) -> None:
         if batch == table.noted("batch"):

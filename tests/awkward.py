@@ -49,6 +49,8 @@ NIGHTS = {
     "intune": [date(2025, 9, 20), date(2025, 9, 28), date(2025, 9, 29), date(2025, 10, 1), date(2025, 10, 4)],
     "sccm": [date(2025, 9, 28), date(2025, 10, 1), date(2025, 10, 2), date(2025, 10, 3)],
 }
+# A root, its own parent, a loop, an unknown parent and a long chain.
+PARENTS = {1: None, 2: 2, 3: 4, 4: 5, 5: 3, 6: 3, 7: 99, 8: 1, **{n: n - 1 for n in range(9, 20)}}
 
 
 def tables(seed):
@@ -61,7 +63,7 @@ def tables(seed):
         "device_logs": _logs(random),
         "departments": [
             {"department_id": key, "department_name": random.choice([None, "Lab"]), "parent_department_id": parent}
-            for key, parent in {1: None, 2: 2, 3: 4, 4: 5, 5: 3, 6: 3, 7: 99, 8: 1, **{n: n - 1 for n in range(9, 20)}}.items()
+            for key, parent in PARENTS.items()
         ],
         "department_assignments": [
             {
@@ -202,4 +204,5 @@ def _files(random):
                 files.append(
                     {"site_id": site, "drop_date": night, "file_name": name, "landed_at": landed, "file_bytes": content}
                 )
-    return [{**file, "file_id": key} for file, key in zip(files, random.sample(range(-20, 500), len(files)), strict=True)]
+    ids = random.sample(range(-20, 500), len(files))
+    return [{**file, "file_id": file_id} for file, file_id in zip(files, ids, strict=True)]

@@ -186,7 +186,8 @@ def validate(file):
         if not all(fits(row[field.name], field) for field in feed.fields):
             return [], "bad_value"
         origin = {"file_id": file["file_id"], "site_id": file["site_id"], "ingested_at": file["landed_at"]}
-        rows.append({**row, **origin, "feed": feed.name, "record_no": number, "resource_id": resource and int(resource)})
+        row["resource_id"] = resource and int(resource)
+        rows.append({**row, **origin, "feed": feed.name, "record_no": number})
     return rows, None
 
 

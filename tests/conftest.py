@@ -1,11 +1,14 @@
 """Fixtures shared by all tests. TEST_DATA_DIR names the folder that holds the sample datasets."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from fleetmuster.plans.warehouse import Warehouse
+from fleetmuster.queries import QUERIES
 from fleetmuster.session import build_session
 from tests import awkward
 from tests.support import landed, write_dataset
@@ -50,3 +53,22 @@ def data_dir(request, tmp_path_factory):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
     return write_dataset(tmp_path_factory.mktemp("empty"), raw_files=landed({"Empty.csv": b""}))
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir, request):
+    """Gives a ready-made query's result on `data_dir`.
+
+    Small queries leave most cores idle, so a long test run computes all results side by side first. A query that
+    fails is not cached, and fails again in its own test.
+    """
+
+    @cache
+    def result_of(query):
+        return query(spark, data_dir).toArrow()
+
+    if len(request.session.items) > len(QUERIES):
+        with ThreadPoolExecutor(6) as pool:
+            for query in reversed(QUERIES.values()):
+                pool.submit(result_of, query)
+    return result_of

@@ -98,11 +98,11 @@ def tuples(rows, *columns):
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, by column name, with doubles compared to twelve places."""
 
+    def comparable(value):
+        return round(value, 12) if isinstance(value, float) else value
+
     def counted(rows):
-        return Counter(
-            tuple((name, round(value, 12) if isinstance(value, float) else value) for name, value in sorted(row.items()))
-            for row in dicts(rows)
-        )
+        return Counter(tuple((name, comparable(value)) for name, value in sorted(row.items())) for row in dicts(rows))
 
     actual, expected = counted(actual), counted(expected)
     surplus, lacking = list((actual - expected).elements()), list((expected - actual).elements())
@@ -113,7 +113,8 @@ def assert_same_dimension(actual, expected):
     """Equal but for new keys, which must follow the stored ones without gaps, in the order of `inserted_on`."""
     actual, expected = dicts(actual), dicts(expected)
     arrivals = {row["serial_number"]: row["inserted_on"] for row in expected if row["inserted_on"]}
-    new = sorted((row["device_key"], arrivals[row["serial_number"]]) for row in actual if row["serial_number"] in arrivals)
+    keys = tuples(actual, "device_key", "serial_number")
+    new = [(key, arrivals[serial]) for key, serial in keys if serial in arrivals]
     last_stored = max((row["device_key"] for row in expected if not row["inserted_on"]), default=0)
     assert new == list(enumerate(sorted(arrivals.values()), last_stored + 1))
     assert_same_rows(

@@ -22,7 +22,8 @@ def run(spark, capsys):
 def flat_folder(tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
-    (folder / "Intune.csv").write_text("Serial number,Device name,OS,Primary user email address\n007,café\nb,\n", "cp1252")
+    cloud = "Serial number,Device name,OS,Primary user email address\n007,café\nb,\n"
+    (folder / "Intune.csv").write_text(cloud, "cp1252")
     (folder / "SCCM.csv").write_text("Serial Number,Name,Operating System,Primary User(s)\n007,old,Win\n", "utf-8")
     return folder
 
@@ -37,7 +38,9 @@ def test_from_a_flat_folder_to_the_export_step_by_step(run, flat_folder, tmp_pat
     assert "Last Sync: 2025-01-10 03:59 PM" in run("audit", warehouse)
     exported = Path(run("export", warehouse, tmp_path / "export", "--view").split()[-1])
     assert "1,007,café,,,,,Win,,unassigned@example.invalid,1,1," in next(exported.glob("*.csv")).read_text("utf-8")
+    assert "windows-1252" in run("transcode", flat_folder, warehouse)
     run("create", warehouse, "--reset")
+    assert f"{warehouse}/staging/sccm/data/" in run("unused", warehouse, "--keep", 1)
     assert "Last Sync: Unknown" in run("audit", warehouse)
     assert "06:00 AM" in run("nightly", flat_folder, warehouse)
 
@@ -54,6 +57,38 @@ def test_replay_history_and_rollback(run, warehouse, awkward_dir):
     assert "Devices: 35" in run("rollback", warehouse.root, "2025-01-01")
 
 
+def test_a_strict_audit_fails_on_an_unsound_dimension(run, warehouse, awkward_dir):
+    run("create", warehouse.root, "--dimension", f"{awkward_dir}/device_dim.parquet")
+    assert "dimension blank_hostnames" in run("audit", warehouse.root, "--strict", status=1)
+
+
+def test_a_published_view_is_seen_by_other_sessions(spark, run, warehouse, awkward_dir):
+    run("publish", warehouse.root, "--view-name", "default.published_devices")
+    run("create", warehouse.root, "--dimension", f"{awkward_dir}/device_dim.parquet")
+    run("publish", warehouse.root, "--view-name", "published_devices")
+    assert spark.newSession().sql("SELECT count(management_state) FROM published_devices").first()[0] == 35
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (["backfill"], "reports/last_seen"),
+        (["facts"], "activity_facts"),
+        (["summarize", "--first", "2025-10-01"], "nightly_summaries"),
+        (["watch", "golden-records"], "golden_records"),
+        (["watch", "load-monitor"], "reports/load_monitor"),
+        (["watch", "log-activity"], "reports/hourly_activity"),
+        (["watch", "compliance-alerts"], "compliance_alerts"),
+        (["score-risk"], "reports/noncompliance_risk"),
+    ],
+    ids=str,
+)
+def test_jobs_on_the_input_tables_fill_the_warehouse(run, warehouse, awkward_dir, job, table):
+    run("create", warehouse.root, "--dimension", f"{awkward_dir}/device_dim.parquet")
+    run(*job, awkward_dir, warehouse.root)
+    assert not warehouse.table(table).read().isEmpty()
+
+
 def test_queries_and_own_mappings(spark, run, awkward_dir, tmp_path):
     assert "total_endpoints" in run("query", "executive_kpis", awkward_dir)
     source = {"key": "serial_number", "order": [{"column": "log_id"}]}

@@ -2,7 +2,8 @@
 
 import codecs
 import csv
-from itertools import product
+import io
+from itertools import pairwise, product
 from pathlib import Path
 from random import Random
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from fleetmuster.reports import landing, profiling
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.csv_files import csv_cells, csv_records, read_csv_files
-from fleetmuster.sources.csv_text import LONGEST_RECORD_BYTES
-from fleetmuster.sources.landing import BLOCK_BYTES, landed_files
+from fleetmuster.sources.csv_text import LONGEST_RECORD_BYTES, next_record_start, parse
+from fleetmuster.sources.landing import landed_files
 from tests import by_hand
 from tests.support import assert_same_rows, frame, landed, settings, tuples, write_landing
 
@@ -37,11 +38,23 @@ def test_quoting_padding_and_null_tokens(spark):
     assert values_of(spark, content) == ["x, y", 'say "hi"', "two\r\nlines", "007", None, None, " NA ", '5" disk', None]
 
 
-@pytest.mark.parametrize("block_bytes", [3, BLOCK_BYTES])
-def test_every_short_text_parses_as_by_hand(spark, block_bytes):
+def test_every_short_text_is_cut_only_between_records():
+    for content in (bytes(text) for size in range(8) for text in product(b'a,"\r\n', repeat=size)):
+        stream, cuts = io.BytesIO(content), [0]
+        for position in range(1, len(content) + 1):
+            stream.seek(position)
+            cuts.append(next_record_start(stream))
+        assert cuts == sorted(cuts) and cuts[-1] == len(content)
+        blocks = [parse(content[start:end], "utf-8", starts_file=False) for start, end in pairwise(cuts) if start < end]
+        records, fault = parse(content, "utf-8", starts_file=False)
+        assert [record for block, _ in blocks for record in block] == records
+        assert [found for _, found in blocks if found] == ([fault] if fault else [])
+
+
+def test_every_short_text_parses_as_by_hand(spark):
     texts = ("".join(text) for size in range(7) for text in product('a,"\r\n', repeat=size))
     files = files_of([*texts, *("x,y\n" + "".join(text) for text in product('a,"\r\n', repeat=6))])
-    assert_same_rows(csv_cells(spark, frame(spark, "raw_files", files), block_bytes), by_hand.cells(files))
+    assert_same_rows(csv_cells(spark, frame(spark, "raw_files", files)), by_hand.cells(files))
 
 
 @pytest.mark.parametrize("in_folder", [False, True])
@@ -84,7 +97,8 @@ def test_any_bytes_transcode_as_by_hand(spark):
     bodies = [bytes(body) for size in range(5) for body in product(tricky, repeat=size)]
     files = files_of(mark + body for mark in marks for body in [*bodies, *marks, *(bytes([n]) for n in range(256))])
     copies = landing.utf8_copies(spark, frame(spark, "raw_files", files))
-    assert_same_rows(copies.select("file_id", "source_encoding", "text_length", "text_sha256"), by_hand.transcoded(files))
+    described = copies.select("file_id", "source_encoding", "text_length", "text_sha256")
+    assert_same_rows(described, by_hand.transcoded(files))
 
 
 def test_a_utf16_export_becomes_readable_through_its_copy(spark):
@@ -112,7 +126,8 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, text):
 def test_any_text_survives_an_export(spark, tmp_path):
     letters = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", "￿", "😀", "NULL"]
     texts = ["".join(text) for size in (1, 2, 3) for text in product(letters, repeat=size)]
-    rows = spark.createDataFrame([(text, at, text) for at, text in enumerate([None, *texts])], "a string, n int, z string")
+    values = [(text, at, text) for at, text in enumerate([None, *texts])]
+    rows = spark.createDataFrame(values, "a string, n int, z string")
     assert_same_rows(CsvExport(spark, tmp_path).export(rows, ["a"]), rows)
 
 

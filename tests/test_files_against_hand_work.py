@@ -1,11 +1,10 @@
 """The queries that parse landed files, compared with working through the same files by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetmuster.queries import files, streams
 from tests import by_hand
-from tests.support import assert_same_dimension, assert_same_rows, stored_rows
+from tests.support import assert_same_dimension, assert_same_rows, dicts, stored_rows
 
 
 @pytest.fixture
@@ -13,43 +12,44 @@ def landing(data_dir):
     return stored_rows(data_dir, "raw_files")
 
 
-def test_cells(spark, data_dir, landing):
-    assert_same_rows(files.read_export_cells(spark, data_dir), by_hand.cells(landing))
+def test_cells(result_of, landing):
+    assert_same_rows(result_of(files.read_export_cells), by_hand.cells(landing))
 
 
-def test_dictionary_of_csv_files(spark, data_dir, landing):
-    dictionary = files.profile_columns(spark, data_dir).where(F.col("source_file").endswith(".csv"))
+def test_dictionary_of_csv_files(result_of, landing):
+    dictionary = [row for row in dicts(result_of(files.profile_columns)) if row["source_file"].endswith(".csv")]
     assert_same_rows(dictionary, by_hand.dictionary(landing))
 
 
-def test_errors_of_csv_files(spark, data_dir, landing):
-    errors = files.profile_errors(spark, data_dir).where(F.col("file_name").endswith(".csv") & (F.col("message") != ""))
-    assert_same_rows(errors.drop("message"), by_hand.sampling_errors(landing))
+def test_errors_of_csv_files(result_of, landing):
+    errors = [row for row in dicts(result_of(files.profile_errors)) if row["file_name"].endswith(".csv")]
+    assert all(row.pop("message") for row in errors)
+    assert_same_rows(errors, by_hand.sampling_errors(landing))
 
 
-def test_header_drift(spark, data_dir, landing):
-    assert_same_rows(files.header_drift(spark, data_dir), by_hand.header_drift(landing))
+def test_header_drift(result_of, landing):
+    assert_same_rows(result_of(files.header_drift), by_hand.header_drift(landing))
 
 
-def test_transcoding(spark, data_dir, landing):
-    assert_same_rows(files.transcode_exports(spark, data_dir), by_hand.transcoded(landing))
+def test_transcoding(result_of, landing):
+    assert_same_rows(result_of(files.transcode_exports), by_hand.transcoded(landing))
 
 
-def test_staging_and_its_report(spark, data_dir, landing):
+def test_staging_and_its_report(result_of, landing):
     rows, report = by_hand.load(landing)
-    assert_same_rows(files.load_staging(spark, data_dir), rows)
-    assert_same_rows(files.staging_load_report(spark, data_dir), report)
+    assert_same_rows(result_of(files.load_staging), rows)
+    assert_same_rows(result_of(files.staging_load_report), report)
 
 
-def test_flat_extract(spark, data_dir, landing):
-    assert_same_rows(files.flat_match_extract(spark, data_dir), by_hand.flat_extract(landing))
+def test_flat_extract(result_of, landing):
+    assert_same_rows(result_of(files.flat_match_extract), by_hand.flat_extract(landing))
 
 
-def test_streamed_dimension(spark, data_dir, landing):
-    assert_same_dimension(streams.stream_incremental_refresh(spark, data_dir), by_hand.dimension(landing))
+def test_streamed_dimension(result_of, landing):
+    assert_same_dimension(result_of(streams.stream_incremental_refresh), by_hand.dimension(landing))
 
 
-def test_nightly_view(spark, data_dir, landing):
+def test_nightly_view(result_of, landing):
     states = {(1, 1): "Co-Managed (Both)", (1, 0): "SCCM-Only (Legacy)", (0, 1): "Intune-Only (Cloud)"}
     expected = by_hand.dimension(landing)
     for row in expected:
@@ -62,4 +62,4 @@ def test_nightly_view(spark, data_dir, landing):
             "clean_compliance_status": by_hand.first(row.pop("compliance_status"), "Unknown/Not Enrolled"),
             "last_sync_timestamp": row.pop("modified_date"),
         }
-    assert_same_dimension(files.nightly_refresh(spark, data_dir), expected)
+    assert_same_dimension(result_of(files.nightly_refresh), expected)

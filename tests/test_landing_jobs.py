@@ -7,7 +7,7 @@ import pytest
 
 from fleetmuster.plans.files import flat_match_extract, profile_landing
 from fleetmuster.plans.nightly import nightly_refresh
-from fleetmuster.plans.staging import load_staging, staged_rows
+from fleetmuster.plans.staging import REPORT_COLUMNS, load_staging, staged_rows
 from fleetmuster.reports.landing import inventory
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.landing import NothingLandedError, has_extension, landed_files, with_content
@@ -71,7 +71,10 @@ def test_profiling_stops_if_there_is_nothing_to_profile(spark, tmp_path):
 def test_profiling_exports_the_dictionary_and_the_errors(spark, tmp_path):
     profile_landing(spark, folder_of(tmp_path, {"a.csv": "n,ok\n007,true\n", "b.xlsx": "junk"}), f"{tmp_path}/out")
     dictionary = CsvExport(spark, f"{tmp_path}/out/column_dictionary").read()
-    assert tuples(dictionary, "source_column", "data_type", "sample_value") == [("n", "int64", "007"), ("ok", "bool", "true")]
+    assert tuples(dictionary, "source_column", "data_type", "sample_value") == [
+        ("n", "int64", "007"),
+        ("ok", "bool", "true"),
+    ]
     errors = CsvExport(spark, f"{tmp_path}/out/unreadable_files").read()
     assert tuples(errors, "file_name", "reason") == [("b.xlsx", "bad_workbook")]
 
@@ -91,7 +94,8 @@ def test_the_extract_reports_the_folders_that_it_skips(spark, tmp_path):
         (3, "intune", "missing"),
         (3, "sccm", "bad_header"),
     ]
-    assert dict(tuples(extract.statistics)) == {"Co-Managed": 1, "Intune-Only": 2, "intune records": 3, "sccm records": 1}
+    counts = dict(tuples(extract.statistics))
+    assert counts == {"Co-Managed": 1, "Intune-Only": 2, "intune records": 3, "sccm records": 1}
 
 
 def test_loads_replace_a_site_keep_the_others_and_never_go_back(warehouse, tmp_path):
@@ -108,6 +112,18 @@ def test_loads_replace_a_site_keep_the_others_and_never_go_back(warehouse, tmp_p
     assert staged_rows(warehouse).where("feed = 'sccm'").count() == 2
 
 
+@pytest.mark.parametrize("publication", [2, 3])
+def test_a_stopped_load_leaves_both_feeds_as_they_were(warehouse, tmp_path, publication):
+    load_staging(warehouse, folder_of(tmp_path, TWO_NIGHTS))
+    before = tuples(staged_rows(warehouse))
+    later = folder_of(tmp_path, {"1/2025-01-12/Intune.csv": CLOUD, "1/2025-01-12/SCCM.csv": LEGACY}, "later")
+    with stopped_at(publication), pytest.raises(Stopped):
+        load_staging(warehouse, later)
+    assert tuples(staged_rows(warehouse)) == before
+    load_staging(warehouse, later)
+    assert set(tuples(staged_rows(warehouse), "site_id")) == {(2,)}
+
+
 @pytest.mark.parametrize("publication", [6, 7, 10, 12, 16, 17])
 def test_a_stopped_night_is_finished_by_running_again(spark, warehouse, tmp_path, publication):
     folder = folder_of(tmp_path, TWO_NIGHTS)
@@ -117,7 +133,7 @@ def test_a_stopped_night_is_finished_by_running_again(spark, warehouse, tmp_path
     view = nightly_refresh(warehouse, folder)
     assert set(published) <= set(tuples(view, "serial_number", "device_key"))
     assert_same_dimension(warehouse.dimension.read(), by_hand.dimension(landed(TWO_NIGHTS)))
-    assert_same_rows(warehouse.load_report.read().drop("file_id", "landed_at"), by_hand.load(landed(TWO_NIGHTS))[1])
+    assert_same_rows(warehouse.load_report.read().select(*REPORT_COLUMNS), by_hand.load(landed(TWO_NIGHTS))[1])
     assert warehouse.dimension.current().number == 3
     assert tuples(warehouse.quarantine.read(), "serial_number") == [("NAMELESS",)]
     assert tuples(warehouse.report("executive_kpis").read(), "total_endpoints") == [(4,)]

@@ -14,6 +14,7 @@ from fleetmuster.operators.joins import as_of, lookup, outer_match
 from fleetmuster.operators.running import rank_within, running_max, running_totals
 from fleetmuster.operators.typos import one_edit_apart
 from fleetmuster.operators.upsert import number_rows
+from fleetmuster.sources.scratch import Scratch
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -32,7 +33,8 @@ def skewed(spark, rows):
 
 
 def busiest_share(rows):
-    counts = [count for _, count, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    counts = [count for _, count, _ in per_task.collect()]
     return max(counts) / sum(counts)
 
 
@@ -115,7 +117,8 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, finishing_edges):
     for a, b in edges:
         touched = [group for group in groups if a in group or b in group]
         groups = [group for group in groups if group not in touched] + [{a, b}.union(*touched)]
-    labelled = connected_components(spark.createDataFrame(edges, "a long, b long"), finishing_edges)
+    graph = spark.createDataFrame(edges, "a long, b long")
+    labelled = connected_components(graph, Scratch(spark, "components"), finishing_edges)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert tuples(found, "nodes") == sorted((sorted(group),) for group in groups if len(group) > 1)
 

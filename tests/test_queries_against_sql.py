@@ -40,8 +40,8 @@ EXACT = [
 
 
 @pytest.mark.parametrize(("query", "sql"), EXACT)
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
+def test_query_equals_its_sql(result_of, data_dir, query, sql):
+    actual, expected = result_of(query).toArrow(), run_sql(data_dir, sql)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
@@ -55,17 +55,17 @@ def test_query_equals_its_sql(spark, data_dir, query, sql):
         pytest.param(dimension.rollback_dimension, dimension_sql.RESTORED_ROWS, id="restored"),
     ],
 )
-def test_dimension_equals_its_sql_with_keys_in_any_order(spark, data_dir, query, sql):
-    assert_same_dimension(query(spark, data_dir), run_sql(data_dir, sql))
+def test_dimension_equals_its_sql_with_keys_in_any_order(result_of, data_dir, query, sql):
+    assert_same_dimension(result_of(query), run_sql(data_dir, sql))
 
 
-def test_small_fleets_are_counted_exactly(spark, data_dir):
-    assert_same_rows(feeds.approx_fleet_size(spark, data_dir), run_sql(data_dir, feeds_sql.EXACT_FLEET_SIZE))
-    assert_same_rows(feeds.approx_feed_overlap(spark, data_dir), run_sql(data_dir, feeds_sql.EXACT_FEED_OVERLAP))
+def test_small_fleets_are_counted_exactly(result_of, data_dir):
+    assert_same_rows(result_of(feeds.approx_fleet_size), run_sql(data_dir, feeds_sql.EXACT_FLEET_SIZE))
+    assert_same_rows(result_of(feeds.approx_feed_overlap), run_sql(data_dir, feeds_sql.EXACT_FEED_OVERLAP))
 
 
-def test_checkin_quantiles_are_real_ages_near_their_rank(spark, data_dir):
-    estimated = tuples(feeds.approx_checkin_age(spark, data_dir))
+def test_checkin_quantiles_are_real_ages_near_their_rank(result_of, data_dir):
+    estimated = tuples(result_of(feeds.approx_checkin_age))
     exact = tuples(run_sql(data_dir, feeds_sql.SORTED_CHECKIN_AGES))
     assert [row[:3] for row in estimated] == [(feed, night, len(ages)) for feed, night, ages in exact]
     for (_, _, count, *quantiles), (_, _, ages) in zip(estimated, exact, strict=True):

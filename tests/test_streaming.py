@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetmuster.plans.staging import REPORT_COLUMNS
 from fleetmuster.queries import streams_sql
 from fleetmuster.sources.dataset import SCHEMAS, Dataset
 from fleetmuster.sources.landing import stream_feed_files
@@ -92,13 +93,15 @@ def test_hourly_activity(spark, arrivals, warehouse, awkward_dir, tmp_path):
     assert_same_rows(table.read(), run_sql(awkward_dir, streams_sql.STREAM_LOG_ACTIVITY))
 
 
-def test_alerts_are_split_and_moved_by_late_scans(arrivals, warehouse, awkward_dir, tmp_path):
-    alerts, scans = warehouse.table("alerts"), warehouse.table("scans")
+def test_alerts_are_split_and_moved_by_late_scans(arrivals, warehouse, awkward_dir, tmp_path, monkeypatch):
+    alerts, scans = warehouse.alerts, warehouse.scans
+    monkeypatch.setattr(logs, "MOST_PARTS", PIECES - 1)
     for piece in arrivals.pieces("device_logs"):
         run_roughly(
             lambda: logs.keep_compliance_alerts(arrivals.data.stream("device_logs"), alerts, scans), piece, tmp_path
         )
     assert_same_rows(alerts.read(), run_sql(awkward_dir, streams_sql.STREAM_COMPLIANCE_ALERTS))
+    assert len(scans.folders()) == 2
 
 
 def test_only_complete_nights_reach_the_dimension(arrivals, warehouse, awkward_dir, tmp_path):
@@ -112,7 +115,7 @@ def test_only_complete_nights_reach_the_dimension(arrivals, warehouse, awkward_d
     dimension = refresh.catch_up(warehouse, arrivals.data.stream("raw_files"))
     assert_same_dimension(dimension, by_hand.dimension(files))
     assert keys and keys <= set(tuples(dimension, "serial_number", "device_key"))
-    assert_same_rows(warehouse.load_report.read().drop("file_id", "landed_at"), by_hand.load(files)[1])
+    assert_same_rows(warehouse.load_report.read().select(*REPORT_COLUMNS), by_hand.load(files)[1])
 
 
 def test_a_real_folder_can_be_followed(spark, warehouse, tmp_path):

@@ -65,6 +65,18 @@ def test_adopted_files_are_never_changed(spark, table, tmp_path):
     assert sorted((tmp_path / "theirs").iterdir()) == listing
 
 
+def test_unused_folders_are_listed_but_not_removed(spark, table):
+    table.replace(spark.range(1))
+    oldest = table.folders()
+    table.replace(spark.range(2))
+    table.put("more", spark.range(3))
+    assert table.unused_folders(keep=3) == []
+    assert table.unused_folders(keep=2) == table.unused_folders(keep=1) == oldest
+    abandoned, _ = table.draft(spark.range(4))
+    assert table.unused_folders(keep=9) == [f"{table.path}/{abandoned}"]
+    assert table.read(table.version(1)).count() == 1
+
+
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
     shared = Path(shared_folder(spark))
     lasting = Scratch(spark, "lasting").keep(spark.range(2))

@@ -19,7 +19,7 @@ STRINGS = "<si><t>shared</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hin
 
 
 def links(*targets):
-    listed = (f'<Relationship Id="r{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets))
+    listed = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
     return f"<Relationships>{''.join(listed)}</Relationships>"
 
 
