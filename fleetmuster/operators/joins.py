@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmuster.operators.running import running_max
-from fleetmuster.session import shuffle_width
+from fleetmuster.session import fits_broadcast, shuffle_width
 
 ROWS_PER_SALT = 2_000
 # Pieces are hashed to tasks, so it takes several per task to even the load out.
@@ -59,13 +59,15 @@ def lookup(
 ) -> DataFrame:
     """A `left` or `inner` join of `rows` to a `table` that has at most one row per value of the key `on`.
 
-    The rows of a hot key are spread over several tasks by their content, and its one table row is sent to each.
-    Finding the hot keys takes a pass over `rows`, unless `counts` gives each key, once, with its `count` of rows.
-    Wrong counts cost balance, never rows.
+    A table that Spark will broadcast is simply joined. Otherwise the rows of a hot key are spread over several tasks by
+    their content, and its one table row is sent to each. Finding the hot keys takes a pass over `rows`, unless `counts`
+    gives each key, once, with its `count` of rows. Wrong counts cost balance, never rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how}.")
     keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
     if counts is None:
         counts = rows.groupBy(*keys).count()
     count = F.col("count")

@@ -82,8 +82,10 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
             for feed in FEEDS
         }
         pairs = lookup(match_records(staged, FOLDER, missing_keys), complete.select(*FOLDER), FOLDER, "inner", complete)
+        position = F.array(*[f"{feed.name}.record_no" for feed in FEEDS])
         # Stored because sorting reads its input twice, and the statistics read it once more.
-        matched = scratch.keep(pairs.select(*FOLDER, *extract_fields()))
+        matched = scratch.keep(pairs.select(*FOLDER, *extract_fields(), position.alias("position")))
+        order = [*FOLDER, "serial_number", "position"]
 
         skipped = feed_files.where(F.col("problem").isNotNull()).drop("records")
         statistics = (
@@ -96,7 +98,7 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
         return Extract(
             *run_together(
                 spark,
-                lambda: CsvExport(spark, f"{output}/extract").export(matched, [*FOLDER, "serial_number"]),
+                lambda: CsvExport(spark, f"{output}/extract").export(matched, order, omit=["position"]),
                 lambda: CsvExport(spark, f"{output}/skipped_folders").export(skipped),
                 lambda: CsvExport(spark, f"{output}/statistics").export(statistics),
             )

@@ -31,15 +31,16 @@ class CsvExport(Table):
     CSV cannot tell empty text from null; both read back as null.
     """
 
-    def export(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    def export(self, rows: DataFrame, order_by: Sequence[str] = (), omit: Sequence[str] = ()) -> DataFrame:
         """Replace the export by `rows`, ascending across the files in name order, and return them as read back.
 
+        Rows that tie in `order_by` go to one task, so end it with a unique column, and `omit` that if it is not wanted.
         If the export already holds just these rows, it is kept and no second copy is left behind.
         """
         current, seen = self.current(), Observation()
-        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        ordered = (rows.orderBy(*order_by) if order_by else rows).drop(*omit)
+        row_hash = F.xxhash64(*ordered.columns, *map(F.isnull, ordered.columns))
         digest = F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias("digest")
-        ordered = rows.orderBy(*order_by) if order_by else rows
         folder, stored = self.draft(ordered.observe(seen, digest))
         note = {"digest": seen.get["digest"], "order": list(order_by)}
         if current and current.note == note and current.schema == stored.schema.jsonValue():

@@ -17,14 +17,28 @@ from fleetmuster.streaming.sink import maintain
 MOST_PARTS = 256
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of `stream` once, in the micro-batch in which it first comes. Needs output mode `update`.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before the shuffle.
+    Within a stream the clock shows the micro-batch's own time, so a row is new while it has been seen at one time only.
+    """
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def count_hourly_activity(
     logs: DataFrame, dimension: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of events and failures per hour and management state. The state is the event ids seen."""
-    new_events = (
-        logs.where(F.col("logged_at").isNotNull())
-        .select("log_id", merge_key("serial_number").alias("serial_number"), "logged_at", "outcome")
-        .dropDuplicates(["log_id"])
+    """Keep the number of events and failures per hour and management state. The state is the events seen."""
+    timed = logs.where(F.col("logged_at").isNotNull())
+    new_events = first_arrivals(
+        timed.select("log_id", merge_key("serial_number").alias("serial_number"), "logged_at", "outcome")
     )
 
     def add(events: DataFrame, batch: int) -> None:
@@ -32,7 +46,7 @@ def count_hourly_activity(
             counts = hourly_activity(scratch.keep(events.drop("log_id")), dimension)
             table.replace(add_up_hours(counts.unionByName(table.read())) if table.current() else counts, batch=batch)
 
-    return maintain(new_events, table, add, "append", every)
+    return maintain(new_events, table, add, "update", every)
 
 
 def keep_compliance_alerts(logs: DataFrame, alerts: Table, scans: Table, every: str | None = None) -> StreamingQuery:

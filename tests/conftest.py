@@ -56,16 +56,20 @@ def data_dir(request, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, data_dir, request):
+def result_of(spark, data_dir, awkward_dir, request):
     """Gives a ready-made query's result on `data_dir`.
 
     Small queries leave most cores idle, so a long test run computes all results side by side first. A query that
-    fails is not cached, and fails again in its own test.
+    fails is not cached, and fails again in its own test. The awkward tables are treated as too large to broadcast, so
+    that the plans a cluster would run are checked too.
     """
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     @cache
     def result_of(query):
-        return query(spark, data_dir).toArrow()
+        return query(session, data_dir).toArrow()
 
     if len(request.session.items) > len(QUERIES):
         with ThreadPoolExecutor(6) as pool:
