@@ -22,6 +22,7 @@ from fleetmuster.plans.files import flat_match_extract, profile_landing, store_u
 from fleetmuster.plans.history import record_changes
 from fleetmuster.plans.nightly import nightly_refresh, publish_to_catalog, reconcile_staging, store_reports
 from fleetmuster.plans.reconcile import backfill_last_seen
+from fleetmuster.plans.reconcile import reconcile as reconcile_exports
 from fleetmuster.plans.replay import replay as replay_exports
 from fleetmuster.plans.replay import roll_back
 from fleetmuster.plans.staging import load_staging
@@ -88,10 +89,19 @@ def load(spark: SparkSession, landing: str, warehouse: str) -> None:
 
 
 def reconcile(
-    spark: SparkSession, warehouse: str, time: datetime | None = None, compare_as: str = "text", strict: bool = False
+    spark: SparkSession,
+    warehouse: str,
+    data: str | None = None,
+    time: datetime | None = None,
+    compare_as: str = "text",
+    strict: bool = False,
 ) -> None:
-    """Upsert what is staged into the dimension."""
-    outcome = reconcile_staging(Warehouse(spark, warehouse), time or datetime.now(), compare_as, strict)
+    """Upsert what is staged, or else all exports among the given input tables, into the dimension."""
+    tables, time = Warehouse(spark, warehouse), time or datetime.now()
+    if data:
+        outcome = reconcile_exports(tables, Dataset(spark, data).exports(), time, device_mapping(compare_as), strict)
+    else:
+        outcome = reconcile_staging(tables, time, compare_as, strict)
     print(f"Devices offered: {outcome.batch_rows}, quarantined: {outcome.quarantined_rows}")
 
 

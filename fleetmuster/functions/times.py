@@ -7,7 +7,7 @@ a daylight-saving gap, so they are avoided.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,20 +28,14 @@ def date_list(days: Iterable[date | None]) -> Column:
     return F.array_remove(F.split(listed, ","), "").try_cast("array<date>")
 
 
-def at_time(day: Column, clock: time) -> Column:
-    """The moment on `day` at which the clock shows `clock`."""
-    since_midnight = F.make_dt_interval(F.lit(0), F.lit(clock.hour), F.lit(clock.minute), F.lit(clock.second))
-    return day.cast("timestamp_ntz") + since_midnight
-
-
 def activity_time(text: Column | str) -> Column:
     """The time that activity text states; null if it is blank, junk or an impossible date."""
     stated = F.trim(text)
-    on_the_dial = F.regexp_replace(stated, _US_TIME, "$3-$1-$2$4").try_cast("timestamp_ntz")
+    # A US time is reordered so that a cast reads it. PM then adds half a day, and the hour 12 takes one away.
+    as_written = F.regexp_replace(stated, _US_TIME, "$3-$1-$2$4").try_cast("timestamp_ntz")
     half_days = stated.endswith("PM").cast("int") - stated.contains(" 12:").cast("int")
-    return F.when(stated.rlike(_ISO_TIME), stated.try_cast("timestamp_ntz")).when(
-        stated.rlike(_US_TIME), on_the_dial + F.make_dt_interval(hours=half_days * 12)
-    )
+    us_time = as_written + F.make_dt_interval(hours=half_days * 12)
+    return F.when(stated.rlike(_ISO_TIME), stated.try_cast("timestamp_ntz")).when(stated.rlike(_US_TIME), us_time)
 
 
 def hour_start(moment: Column) -> Column:

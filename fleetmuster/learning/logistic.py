@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmuster.session import small_table
 from fleetmuster.sources.scratch import Scratch
 from fleetmuster.sources.table import Table
 
@@ -35,7 +36,8 @@ class LogisticModel:
         counted = examples.groupBy(*features, label).count()
         counted = counted.select(values.alias("values"), F.col(label).cast("double").alias("label"), "count")
         # One featureless example of each outcome keeps the fit defined when an outcome, or all data, is lacking.
-        prior = examples.sparkSession.range(0, 2, 1, 1).select(F.lit([0.0] * len(features)), "id", F.lit(1))
+        featureless = [([0.0] * len(features), outcome, 1) for outcome in (0.0, 1.0)]
+        prior = small_table(examples.sparkSession, "values array<double>, label double, count long", featureless)
         patterns = counted.union(prior).repartition(1).sortWithinPartitions("values", "label", "count")
         solver = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-5)
         # Stored because the solver plans its input more than once, and each time would repeat the shuffles behind it.
@@ -51,8 +53,7 @@ class LogisticModel:
     def save(self, table: Table) -> None:
         """Store the model as one row per feature."""
         weights = {_INTERCEPT: self.intercept, **self.weights}
-        rows = F.explode(F.create_map(*[F.lit(part) for item in weights.items() for part in item]))
-        table.replace(table.spark.range(0, 1, 1, 1).select(rows.alias("feature", "weight")))
+        table.replace(small_table(table.spark, "feature string, weight double", weights.items()).coalesce(1))
 
     @classmethod
     def load(cls, table: Table) -> LogisticModel:

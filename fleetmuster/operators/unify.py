@@ -86,11 +86,14 @@ class SourceMapping:
     @classmethod
     def from_dict(cls, spec: Mapping[str, Any]) -> SourceMapping:
         """Build a mapping from parsed JSON of the same shape as these classes."""
-        sources = {
-            name: Source(source["key"], tuple(Newest(**step) for step in source["order"]))
-            for name, source in spec["sources"].items()
-        }
-        return cls(spec["key"], sources, spec["fields"])
+        try:
+            sources = {
+                name: Source(source["key"], tuple(Newest(**step) for step in source["order"]))
+                for name, source in spec["sources"].items()
+            }
+            return cls(spec["key"], sources, spec["fields"])
+        except (KeyError, TypeError) as error:
+            raise MappingError(f"The mapping has a missing or unknown entry: {error}") from error
 
     def origins(self, target: str) -> list[tuple[str, str]]:
         """The (source, column) pairs that can supply `target`, best first."""
@@ -105,9 +108,13 @@ class SourceMapping:
         origins = [origin for target in self.fields for origin in self.origins(target)]
         return list(dict.fromkeys(column for source, column in origins if source == name))
 
+    def offers(self, target: str) -> list[Column]:
+        """What each of the `origins` of `target` holds, over the result of `winners`."""
+        return [F.col(source)[column] for source, column in self.origins(target)]
+
     def value(self, target: str) -> Column:
-        """The value of `target`, over the result of `winners`."""
-        return F.coalesce(*[F.col(source)[column] for source, column in self.origins(target)])
+        """The value of `target`: the first of its `offers` that is not null."""
+        return F.coalesce(*self.offers(target))
 
     def supplier(self, target: str) -> Column:
         """The name of the source that `value` comes from; null if there is no value."""

@@ -56,8 +56,9 @@ def update_history(history: Table, before: DataFrame, runs: Runs) -> DataFrame:
 def record_changes(warehouse: Warehouse) -> None:
     """Bring the ledger and the history up to date with the dimension, from the batches that its runs stored."""
     covered = min(_covered(warehouse.ledger), _covered(warehouse.history))
-    made_by_runs = filter(run_times, lineage(warehouse))
-    for version in reversed(list(takewhile(lambda v: run_times(v)[-1].date() > covered, made_by_runs))):
+    newest_first = (version for version in lineage(warehouse) if run_times(version))
+    unrecorded = list(takewhile(lambda version: run_times(version)[-1].date() > covered, newest_first))
+    for version in reversed(unrecorded):
         before, runs = inputs_of(warehouse, version)
         append_to_ledger(warehouse.ledger, before, runs)
         update_history(warehouse.history, before, runs)

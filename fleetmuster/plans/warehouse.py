@@ -81,10 +81,15 @@ class Warehouse:
 
     def create(self, reset: bool = False) -> Warehouse:
         """Create the staging tables and the dimension where they are absent. Only `reset` empties existing ones."""
-        for table in (*self.staging.values(), self.load_report, self.dimension):
+        for table in (*self.staging.values(), self.dimension):
             table.create(reset)
+        self.load_report.create(reset, staging=self.staging_versions())
         return self
 
+    def staging_versions(self) -> dict[str, int]:
+        """The newest version of each staging table. They take effect once the load report notes them as `staging`."""
+        return {feed: table.current().number for feed, table in self.staging.items()}
+
     def staged(self) -> dict[str, DataFrame]:
         """What the last finished load left staged, by feed name."""
         versions = self.load_report.noted("staging", {})

@@ -10,7 +10,7 @@ from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.sources.dataset import Dataset
 from fleetmuster.sources.scratch import new_folder
 
-# Defaults only: no job reads the clock, so that every result can be reproduced.
+# Fixed rather than read from the clock, so that a query gives the same result whenever it is run.
 RUN_TIME = datetime(2025, 10, 6, 6)
 AUDIT_TIME = datetime(2025, 10, 1, 0, 1)
 RESTORE_DATE = date(2025, 10, 2)

@@ -13,7 +13,9 @@ from fleetmuster.functions.times import activity_time, hour_start, midnights_bet
 from fleetmuster.model import OVERDUE_DAYS
 from fleetmuster.operators.joins import lookup
 from fleetmuster.operators.running import running_totals
-from fleetmuster.sources.exports import Exports, keyed_records
+from fleetmuster.session import fits_broadcast
+from fleetmuster.sources.exports import Calendar, Exports, keyed_records
+from fleetmuster.sources.scratch import Scratch
 
 UNKNOWN_DEVICE = "Unknown Device"
 
@@ -33,12 +35,8 @@ def silent_devices(exports: Exports, audit_time: datetime, days: int = OVERDUE_D
 
     Every run restamps them, so the audit of stale devices cannot see them.
     """
-    flags = [
-        F.col(name).eqNullSafe(F.coalesce(rows.agg(F.max("export_date")).scalar(), F.lit(audit_time.date())))
-        .cast("int")
-        .alias(f"in_{name}")
-        for name, rows in exports.items()
-    ]
+    calendar = Calendar.of(exports)
+    flags = [F.when(F.col(name) == calendar.staged_on(name), 1).otherwise(0).alias(f"in_{name}") for name in exports]
     silence = midnights_between(F.col("last_activity"), wall_time(audit_time))
     return (
         with_seen_at(keyed_records(exports))
@@ -87,20 +85,30 @@ def activity_facts(logs: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def unmanaged_devices(logs: DataFrame, exports: Exports, dimension: DataFrame) -> DataFrame:
-    """Machines that write logs although no feed exports them and the dimension has never held them."""
-    per_user = (
-        events(logs.where(~is_blank("serial_number")), "logged_at", user_key("user_email").alias("account"))
-        .groupBy("serial_number", "account")
-        .agg(F.count("*").alias("events"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
-    )
-    reporting = per_user.groupBy("serial_number").agg(
-        F.sum("events").alias("event_count"),
-        F.min("first").alias("first_logged_at"),
-        F.max("last").alias("last_logged_at"),
-        F.count("account").alias("user_count"),
+    """Machines that write logs although no feed exports them and the dimension has never held them.
+
+    Their serials are found first. Usually they are few, and then only their events are shuffled.
+    """
+    keyed = logs.where(~is_blank("serial_number")).select(
+        merge_key("serial_number").alias("serial_number"),
+        "log_id",
+        "logged_at",
+        user_key("user_email").alias("account"),
     )
     known = keyed_records(exports).select("serial_number").union(dimension.select("serial_number")).distinct()
-    return reporting.join(known, "serial_number", "left_anti")
+    unknown = Scratch(logs.sparkSession, "unmanaged").keep(
+        keyed.groupBy("serial_number").count().join(known, "serial_number", "left_anti")
+    )
+    if fits_broadcast(unknown):
+        theirs = keyed.join(unknown, "serial_number", "left_semi").distinct()
+    else:
+        theirs = lookup(keyed.distinct(), unknown, "serial_number", "inner", counts=unknown)
+    return theirs.groupBy("serial_number").agg(
+        F.count("*").alias("event_count"),
+        F.min("logged_at").alias("first_logged_at"),
+        F.max("logged_at").alias("last_logged_at"),
+        F.count_distinct("account").alias("user_count"),
+    )
 
 
 def hourly_activity(timed_events: DataFrame, dimension: DataFrame) -> DataFrame:

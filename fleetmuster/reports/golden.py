@@ -38,16 +38,13 @@ def winning_positions() -> list[Column]:
     return [F.col(name)["ingest_seq"].alias(f"{name}_seq") for name in DEVICE_MAPPING.sources]
 
 
-def _offers(field: str) -> list[Column]:
-    return [F.col(source)[column] for source, column in DEVICE_MAPPING.origins(field)]
-
-
 def field_lineage(staged: Exports) -> DataFrame:
     """Each golden record's source rows, and the feed behind each contested field.
 
     `masked_fields` counts the fields in which blank text from the preferred feed hides a real value of the other.
     """
-    masked = [(F.trim(first) == "").eqNullSafe(True) & ~is_blank(second) for first, second in map(_offers, _CONTESTED)]
+    offers = map(DEVICE_MAPPING.offers, _CONTESTED)
+    masked = [first.isNotNull() & is_blank(first) & ~is_blank(second) for first, second in offers]
     return winners(DEVICE_MAPPING.only(*_CONTESTED), staged).select(
         "serial_number",
         *winning_positions(),
@@ -65,14 +62,15 @@ def mapping_coverage(staged: Exports, mapping: SourceMapping = DEVICE_MAPPING) -
 
     def rule(target: str, priority: int, source: str, column: str) -> Column:
         offer = F.col(source)[column]
+        better = F.coalesce(F.lit(None), *mapping.offers(target)[: priority - 1])
         return F.struct(
             F.lit(target).alias("target_field"),
             F.lit(priority).alias("priority"),
             F.lit(source).alias("source_name"),
             F.lit(column).alias("source_column"),
             F.count(offer).alias("offered"),
-            F.count_if(mapping.supplier(target) == source).alias("supplied"),
-            F.count_if(offer != mapping.value(target)).alias("overruled"),
+            F.count_if(offer.isNotNull() & better.isNull()).alias("supplied"),
+            F.count_if(offer != better).alias("overruled"),
         )
 
     rules = [
@@ -97,7 +95,7 @@ def source_conflicts(staged: Exports) -> DataFrame:
         return ~F.arrays_overlap(ours, theirs) & (F.size(ours) > 0) & (F.size(theirs) > 0)
 
     def finding(field: str, differ: Callable[[Column, Column], Column]) -> Column:
-        intune, sccm = _offers(field)
+        intune, sccm = DEVICE_MAPPING.offers(field)
         values = F.struct(F.lit(field).alias("field_name"), intune.alias("intune_value"), sccm.alias("sccm_value"))
         return F.when(differ(intune, sccm), values)
 

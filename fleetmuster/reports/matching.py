@@ -77,29 +77,33 @@ def match_status_counts(exports: Exports) -> DataFrame:
         records(exports)
         .groupBy("export_date", _lenient_key("raw_serial"))
         .agg(
-            F.count_if(from_intune).alias("m"),
-            F.count_if(~from_intune).alias("n"),
-            F.count_if(from_intune & keyed).alias("keyed_m"),
-            F.count_if(~from_intune & keyed).alias("keyed_n"),
+            F.count_if(from_intune).alias("intune"),
+            F.count_if(~from_intune).alias("sccm"),
+            F.count_if(from_intune & keyed).alias("keyed_intune"),
+            F.count_if(~from_intune & keyed).alias("keyed_sccm"),
         )
     )
 
-    def outcomes(setting: str, pairing_m: Column, pairing_n: Column) -> list[Column]:
+    def outcomes(setting: str, intune_pairing: Column, sccm_pairing: Column) -> list[Column]:
+        """Rows per status, if so many of each serial's rows in either feed are allowed to pair."""
         rows = {
-            MATCH_STATUS.both: pairing_m * pairing_n,
-            MATCH_STATUS.intune_only: F.col("m") - F.when(pairing_n > 0, pairing_m).otherwise(0),
-            MATCH_STATUS.sccm_only: F.col("n") - F.when(pairing_m > 0, pairing_n).otherwise(0),
+            MATCH_STATUS.both: intune_pairing * sccm_pairing,
+            MATCH_STATUS.intune_only: F.col("intune") - F.when(sccm_pairing > 0, intune_pairing).otherwise(0),
+            MATCH_STATUS.sccm_only: F.col("sccm") - F.when(intune_pairing > 0, sccm_pairing).otherwise(0),
         }
         return [
             F.struct(F.lit(setting).alias("missing_keys"), F.lit(status).alias("match_status"), F.sum(n).alias("rows"))
             for status, n in rows.items()
         ]
 
-    counts = outcomes("separate", F.col("keyed_m"), F.col("keyed_n")) + outcomes("match", F.col("m"), F.col("n"))
+    counts = [
+        *outcomes("separate", F.col("keyed_intune"), F.col("keyed_sccm")),
+        *outcomes("match", F.col("intune"), F.col("sccm")),
+    ]
     largest_first = Window.partitionBy("missing_keys").orderBy(F.desc("row_count"), "match_status")
     return (
         per_serial.groupBy("export_date")
-        .agg(F.array(*counts).alias("counts"), F.least(F.sum("m"), F.sum("n")).alias("smaller_export"))
+        .agg(F.array(*counts).alias("counts"), F.least(F.sum("intune"), F.sum("sccm")).alias("smaller_export"))
         .where(F.col("smaller_export") > 0)
         .select(F.inline("counts"))
         .groupBy("missing_keys", "match_status")

@@ -1,13 +1,16 @@
-"""Spark sessions and the few session settings that the jobs depend on."""
+"""Building a Spark session, and the few things that jobs ask of one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +46,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few `rows` from this process as a DataFrame. Sent as Arrow, they become part of the plan and need no task."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the slots that another leaves idle.
 

@@ -96,11 +96,11 @@ class Table:
             return no_rows(self.spark, schema)
         return self._load(self.folders(version), schema)
 
-    def create(self, reset: bool = False) -> None:
+    def create(self, reset: bool = False, **note: Any) -> None:
         """Create the table, empty, with its declared schema. An existing one is emptied only if `reset`."""
         current = self.current()
         if current is None or reset:
-            self.publish({}, self._declared, after=current)
+            self.publish({}, self._declared, after=current, **note)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet files the table's content, without copying or ever changing them."""

@@ -72,6 +72,7 @@ def test_a_published_view_is_seen_by_other_sessions(spark, run, warehouse, awkwa
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (["reconcile", "--data"], "batches"),
         (["backfill"], "reports/last_seen"),
         (["facts"], "activity_facts"),
         (["summarize", "--first", "2025-10-01"], "nightly_summaries"),

@@ -114,6 +114,10 @@ def test_loads_replace_a_site_keep_the_others_and_never_go_back(warehouse, tmp_p
 
 @pytest.mark.parametrize("publication", [2, 3])
 def test_a_stopped_load_leaves_both_feeds_as_they_were(warehouse, tmp_path, publication):
+    warehouse.create()
+    with stopped_at(publication), pytest.raises(Stopped):
+        load_staging(warehouse, folder_of(tmp_path, TWO_NIGHTS))
+    assert staged_rows(warehouse).isEmpty()
     load_staging(warehouse, folder_of(tmp_path, TWO_NIGHTS))
     before = tuples(staged_rows(warehouse))
     later = folder_of(tmp_path, {"1/2025-01-12/Intune.csv": CLOUD, "1/2025-01-12/SCCM.csv": LEGACY}, "later")

@@ -41,7 +41,7 @@ EXACT = [
 
 @pytest.mark.parametrize(("query", "sql"), EXACT)
 def test_query_equals_its_sql(result_of, data_dir, query, sql):
-    actual, expected = result_of(query).toArrow(), run_sql(data_dir, sql)
+    actual, expected = result_of(query), run_sql(data_dir, sql)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 

@@ -1,6 +1,6 @@
 """Reconciliation on a small worked example, and the guarantees that it gives. All people and machines are made up."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -16,7 +16,7 @@ from fleetmuster.operators.unify import MappingError, SourceMapping, unify
 from fleetmuster.operators.upsert import upsert
 from fleetmuster.plans.reconcile import Runs, apply_runs, backfill_last_seen, last_run, reconcile
 from fleetmuster.reports import audits, dashboard, matching
-from fleetmuster.reports.golden import golden_record
+from fleetmuster.reports.golden import golden_record, mapping_coverage
 from tests.support import Stopped, assert_same_rows, dicts, exports, frame, stopped_at, tuples
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 1, 10, 23, 59), datetime(2025, 1, 18, 0, 1)
@@ -202,6 +202,16 @@ def test_a_mapping_can_describe_any_sources(people):
     assert tuples(unify(people_mapping(), people)) == [("P1", "New", "3", 1, 1), ("P2", "Two", None, 0, 1)]
 
 
+def test_coverage_tells_two_origins_in_one_source_apart(people):
+    coverage = mapping_coverage(people, people_mapping(origin="hr.name")).where("target_field = 'phone'")
+    assert tuples(coverage, "priority", "offered", "supplied", "overruled") == [(1, 1, 1, 0), (2, 1, 0, 1)]
+
+
+def test_an_incomplete_mapping_is_refused():
+    with pytest.raises(MappingError, match="order"):
+        SourceMapping.from_dict({"key": "person", "sources": {"hr": {"key": "badge"}}, "fields": {}})
+
+
 @pytest.mark.parametrize(
     "mistake",
     [{"key": "nope"}, {"order": "nope"}, {"compare_as": "nope"}, {"origin": "crm.nope"}, {"origin": "nope.phone"}],
