@@ -252,9 +252,30 @@ def _show(title: str, rows: DataFrame) -> None:
 
 
 COMMANDS = (
-    *(profile, transcode, match),
-    *(create, load, reconcile, audit, nightly, follow),
-    *(replay, rollback, history, backfill, facts, summarize, watch),
-    *(suggest_fields, score_matches, score_risk, resolve),
-    *(publish, export, database, unused, unify, query),
+    profile,
+    transcode,
+    match,
+    create,
+    load,
+    reconcile,
+    audit,
+    nightly,
+    follow,
+    replay,
+    rollback,
+    history,
+    backfill,
+    facts,
+    summarize,
+    watch,
+    suggest_fields,
+    score_matches,
+    score_risk,
+    resolve,
+    publish,
+    export,
+    database,
+    unused,
+    unify,
+    query,
 )

@@ -256,14 +256,14 @@ def _with_resolved_serials(units: DataFrame, machines: DataFrame, corrections: D
 
 
 def _records_concerned(exports: Exports, resolved: DataFrame, dimension: DataFrame) -> DataFrame:
-    changed = resolved.where("serial_number <> own_serial").select(*_UNIT_KEY, "count", "serial_number", "match_score")
+    changed = resolved.where("serial_number <> own_serial").select(*_UNIT_KEY, "serial_number", "match_score")
     devices = lookup(changed, dimension.select("serial_number", "device_key"), "serial_number")
     records = union_all(
         _with_unit_key(feed, exports[feed.name]).selectExpr(*_UNIT_KEY, "ingest_seq", "serial_number AS raw_serial")
         for feed in FEEDS
     )
     problem = F.when(is_blank("raw_serial"), "blank").when(F.col("own_serial") == "", "filler").otherwise("mistyped")
-    return lookup(records, devices, _UNIT_KEY, "inner", counts=changed).select(
+    return lookup(records, devices, _UNIT_KEY, "inner", counts=resolved).select(
         "feed",
         "ingest_seq",
         "raw_serial",

@@ -61,7 +61,7 @@ def lookup(
 
     A table that Spark will broadcast is simply joined. Otherwise the rows of a hot key are spread over several tasks by
     their content, and its one table row is sent to each. Finding the hot keys takes a pass over `rows`, unless `counts`
-    gives each key, once, with its `count` of rows. Wrong counts cost balance, never rows.
+    gives each key, once, with its `count` of rows, also keys that `table` lacks. Wrong counts cost balance, never rows.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how}.")

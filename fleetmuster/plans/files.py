@@ -69,19 +69,19 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
     with Scratch(spark, "flat-match") as scratch:
         records = scratch.keep(_extract_records(files), "feed")
         feed_files = scratch.keep(_feed_files(files, records))
-        complete = (
-            feed_files.where(F.col("problem").isNull())
-            .groupBy(*FOLDER)
-            .agg(F.collect_list(F.struct("feed", "records")).alias("files"), F.sum("records").alias("count"))
-            .where(F.size("files") == len(FEEDS))
+        usable = F.when(F.col("problem").isNull(), F.struct("feed", "records"))
+        folders = feed_files.groupBy(*FOLDER).agg(
+            F.collect_list(usable).alias("files"), F.sum("records").alias("count")
         )
+        complete = folders.where(F.size("files") == len(FEEDS))
         staged = {
             feed.name: records.where((F.col("feed") == feed.name) & (F.col("record_no") > 0)).select(
                 *FOLDER, "record_no", *_needed(feed)
             )
             for feed in FEEDS
         }
-        pairs = lookup(match_records(staged, FOLDER, missing_keys), complete.select(*FOLDER), FOLDER, "inner", complete)
+        pairs = match_records(staged, FOLDER, missing_keys)
+        pairs = lookup(pairs, complete.select(*FOLDER), FOLDER, "inner", counts=folders)
         position = F.array(*[f"{feed.name}.record_no" for feed in FEEDS])
         # Stored because sorting reads its input twice, and the statistics read it once more.
         matched = scratch.keep(pairs.select(*FOLDER, *extract_fields(), position.alias("position")))

@@ -14,12 +14,12 @@ from fleetmuster.sources.exports import Calendar, Exports
 
 def load_facts(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Append the events of `logs` that the fact table lacks, keyed to the dimension, and return the whole table."""
-    stored = warehouse.facts.current()
+    stored, facts = warehouse.facts.current(), activity_facts(logs, warehouse.dimension.read())
     if stored:
         # Ids mostly grow with time, so this bound lets Parquet skip nearly all earlier loads.
         recent = warehouse.facts.read(stored).where(F.col("log_id") >= logs.agg(F.min("log_id")).scalar())
-        logs = logs.join(recent, "log_id", "left_anti")
-    warehouse.facts.put(f"load-{stored.number if stored else 0}", activity_facts(logs, warehouse.dimension.read()))
+        facts = facts.join(recent, "log_id", "left_anti")
+    warehouse.facts.put(f"load-{stored.number if stored else 0}", facts)
     return warehouse.facts.read()
 
 

@@ -97,12 +97,12 @@ def unmanaged_devices(logs: DataFrame, exports: Exports, dimension: DataFrame) -
     )
     known = keyed_records(exports).select("serial_number").union(dimension.select("serial_number")).distinct()
     unknown = Scratch(logs.sparkSession, "unmanaged").keep(
-        keyed.groupBy("serial_number").count().join(known, "serial_number", "left_anti")
+        keyed.select("serial_number").distinct().join(known, "serial_number", "left_anti")
     )
     if fits_broadcast(unknown):
         theirs = keyed.join(unknown, "serial_number", "left_semi").distinct()
     else:
-        theirs = lookup(keyed.distinct(), unknown, "serial_number", "inner", counts=unknown)
+        theirs = lookup(keyed.distinct(), unknown, "serial_number", "inner")
     return theirs.groupBy("serial_number").agg(
         F.count("*").alias("event_count"),
         F.min("logged_at").alias("first_logged_at"),

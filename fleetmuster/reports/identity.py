@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import is_blank, merge_key, null_if, short_name, usable_serial
+from fleetmuster.functions.text import merge_key, null_if, short_name, usable_serial
 from fleetmuster.model import FILLER_DIRECTORY_ID, INTUNE, SCCM, Feed
 from fleetmuster.operators.graphs import FINISHING_EDGES, connected_components, linked_by
 from fleetmuster.operators.joins import lookup
@@ -45,32 +45,32 @@ def hostname_fallback_match(exports: Exports) -> DataFrame:
     )
 
 
-def _mistyped_serials(serials: DataFrame) -> DataFrame:
-    """Pairs of serials, each known to one feed only, that are one edit apart. `serials` has `feed` and the serial."""
-    from_intune = F.col("feed") == INTUNE.name
-    one_sided = (
-        serials.groupBy("serial_number")
-        .agg(F.max(from_intune).alias("in_intune"), F.max(~from_intune).alias("in_sccm"))
-        .where(F.col("in_intune") != F.col("in_sccm"))
+def near_serial_matches(exports: Exports) -> DataFrame:
+    """Likely typing errors that split one device in two: serials, each known to one feed only, that are one edit apart.
+
+    `same_name` says whether a hostname backs the pair up.
+    """
+    keyed, from_intune = keyed_records(exports), F.col("feed") == INTUNE.name
+    presence = [F.max(from_intune).alias("in_intune"), F.max(~from_intune).alias("in_sccm")]
+    serials = keyed.groupBy("serial_number").agg(*presence)
+    pairs = one_edit_apart(
+        serials.where("in_intune AND NOT in_sccm").select(F.col("serial_number").alias("intune_serial")),
+        serials.where("in_sccm AND NOT in_intune").select(F.col("serial_number").alias("sccm_serial")),
     )
-    return one_edit_apart(
-        one_sided.where("in_intune").select(F.col("serial_number").alias("intune_serial")),
-        one_sided.where("in_sccm").select(F.col("serial_number").alias("sccm_serial")),
+    # A serial's length and the alphabet limit its pairs, whereas a filler may go by any number of names.
+    pairs_by_serial = Scratch(keyed.sparkSession, "near-serials").keep(
+        pairs.withColumn("serial_number", F.explode(F.array("intune_serial", "sccm_serial")))
+        .groupBy("serial_number")
+        .agg(F.collect_list(F.struct(*pairs.columns)).alias("pairs"))
     )
-
-
-def near_serial_matches(exports: Exports) -> DataFrame:
-    """Likely typing errors that split one device in two; `same_name` says whether a hostname backs the pair up."""
-    keyed = keyed_records(exports)
-    pair = ["intune_serial", "sccm_serial", "edit_kind"]
-    ends = _mistyped_serials(keyed).withColumn("serial_number", F.explode(F.array("intune_serial", "sccm_serial")))
-    names = keyed.where(~is_blank("device_name")).select("serial_number", merge_key("device_name").alias("name"))
+    named = keyed.select("serial_number", "feed", "ingest_seq", "device_name")
     return (
-        ends.join(names.distinct(), "serial_number", "left")
-        .groupBy(*pair, "name")
-        .agg((F.count("name") == 2).alias("at_both_ends"))
-        .groupBy(*pair)
-        .agg(F.max("at_both_ends").alias("same_name"))
+        lookup(named, pairs_by_serial, "serial_number", "inner")
+        .select(F.inline("pairs"), "feed", merge_key("device_name").alias("name"))
+        .groupBy(*pairs.columns, "name")
+        .agg(*presence)
+        .groupBy(*pairs.columns)
+        .agg(F.expr("max(in_intune AND in_sccm AND name IS NOT NULL)").alias("same_name"))
     )
 
 

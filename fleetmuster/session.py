@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's preferred settings. Every job also runs in a session of your own."""
@@ -27,7 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -37,7 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle can feed, which tells into how many pieces hot keys and large files are cut."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

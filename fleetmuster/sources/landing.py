@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from fleetmuster.model import FEEDS
-from fleetmuster.session import shuffle_width
+from fleetmuster.session import shuffle_width, small_table
 from fleetmuster.sources.scratch import Scratch
 
 Landing = DataFrame | str | os.PathLike
@@ -168,7 +168,7 @@ def _fetch(files: DataFrame, read_block: Callable[[BinaryIO, int], bytes]) -> Da
 def _list_folder(spark: SparkSession, root: str) -> DataFrame:
     """Walk `root`, each of its top-level entries in some task."""
     try:
-        tops = [entry.path for entry in _file_system(root).get_file_info(fs.FileSelector(""))]
+        tops = [(entry.path,) for entry in _file_system(root).get_file_info(fs.FileSelector(""))]
     except (FileNotFoundError, NotADirectoryError) as error:
         raise NothingLandedError(f"The landing folder {root} does not exist.") from error
 
@@ -185,7 +185,7 @@ def _list_folder(spark: SparkSession, root: str) -> DataFrame:
                 if files:
                     yield pa.RecordBatch.from_pylist(files)
 
-    spread = spark.createDataFrame(pa.table({"path": pa.array(tops, pa.string())})).repartition(shuffle_width(spark))
+    spread = small_table(spark, "path string", tops).repartition(min(len(tops) or 1, shuffle_width(spark)))
     return _describe(spread.mapInArrow(walk, "path string, size_bytes long, modified long"), root)
 
 

@@ -65,6 +65,12 @@ def test_lookup_equals_a_join_but_spreads_the_hot_key(spark, no_shortcuts, how):
     assert busiest_share(found) < 0.25
 
 
+def test_lookup_loses_no_rows_to_wrong_counts(spark, no_shortcuts):
+    rows, keys = skewed(spark, 5_000), ["key", "v"]
+    table = rows.select(*keys).distinct().withColumn("count", F.pmod(F.hash(*keys), F.lit(50_000)))
+    assert_same_rows(lookup(rows, table, keys, counts=table), rows.join(table, keys, "left"))
+
+
 @pytest.mark.parametrize(("m", "n"), [(300, 300), (9_000, 1), (2, 4_000), (9_000, 0), (0, 9_000)])
 def test_outer_match_equals_a_full_join_but_spreads_the_pairs(spark, no_shortcuts, m, n):
     def side(hot, others):

@@ -54,6 +54,10 @@ def test_duplicates_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_each_task_keeps_only_its_own_top_duplicates(plan_of):
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of("duplicate_keys"))
+
+
 def test_slices_are_found_in_the_generated_code_of_their_join(plan_of):
     searches = re.findall(r"^\(\d+\) Project(.*)\nOutput.*_cuts", plan_of("recency_rank"), re.MULTILINE)
     assert searches and all("codegen id" in search for search in searches)
