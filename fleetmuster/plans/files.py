@@ -69,38 +69,16 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
     with Scratch(spark, "flat-match") as scratch:
         records = scratch.keep(_extract_records(files), "feed")
         feed_files = scratch.keep(_feed_files(files, records))
-        usable = F.when(F.col("problem").isNull(), F.struct("feed", "records"))
-        folders = feed_files.groupBy(*FOLDER).agg(
-            F.collect_list(usable).alias("files"), F.sum("records").alias("count")
-        )
-        complete = folders.where(F.size("files") == len(FEEDS))
-        staged = {
-            feed.name: records.where((F.col("feed") == feed.name) & (F.col("record_no") > 0)).select(
-                *FOLDER, "record_no", *_needed(feed)
-            )
-            for feed in FEEDS
-        }
-        pairs = match_records(staged, FOLDER, missing_keys)
-        pairs = lookup(pairs, complete.select(*FOLDER), FOLDER, "inner", counts=folders)
-        position = F.array(*[f"{feed.name}.record_no" for feed in FEEDS])
         # Stored because sorting reads its input twice, and the statistics read it once more.
-        matched = scratch.keep(pairs.select(*FOLDER, *extract_fields(), position.alias("position")))
+        matched = scratch.keep(_matched(records, feed_files, missing_keys))
         order = [*FOLDER, "serial_number", "position"]
-
         skipped = feed_files.where(F.col("problem").isNotNull()).drop("records")
-        statistics = (
-            complete.select(F.inline("files"))
-            .select(F.concat("feed", F.lit(" records")).alias("measure"), "records")
-            .union(matched.select("match_status", F.lit(1)))
-            .groupBy("measure")
-            .agg(F.sum("records").alias("count"))
-        )
         return Extract(
             *run_together(
                 spark,
                 lambda: CsvExport(spark, f"{output}/extract").export(matched, order, omit=["position"]),
                 lambda: CsvExport(spark, f"{output}/skipped_folders").export(skipped),
-                lambda: CsvExport(spark, f"{output}/statistics").export(statistics),
+                lambda: CsvExport(spark, f"{output}/statistics").export(_statistics(feed_files, matched)),
             )
         )
 
@@ -128,3 +106,36 @@ def _feed_files(files: DataFrame, records: DataFrame) -> DataFrame:
             F.max("records").alias("records"),
         )
     )
+
+
+def _folders(feed_files: DataFrame) -> DataFrame:
+    """Each folder with its usable `files`, its `count` of records, and whether it is `complete` with every feed."""
+    usable = F.when(F.col("problem").isNull(), F.struct("feed", "records"))
+    return feed_files.groupBy(*FOLDER).agg(
+        F.collect_list(usable).alias("files"),
+        F.sum("records").alias("count"),
+        (F.count(usable) == len(FEEDS)).alias("complete"),
+    )
+
+
+def _matched(records: DataFrame, feed_files: DataFrame, missing_keys: str) -> DataFrame:
+    """The extract of the complete folders, with the `position` of each row's records in their files."""
+    data = records.where(F.col("record_no") > 0)
+    staged = {
+        feed.name: data.where(F.col("feed") == feed.name).select(*FOLDER, "record_no", *_needed(feed)) for feed in FEEDS
+    }
+    pairs, folders = match_records(staged, FOLDER, missing_keys), _folders(feed_files)
+    kept = lookup(pairs, folders.where("complete").select(*FOLDER), FOLDER, "inner", counts=folders)
+    position = F.array(*[f"{feed.name}.record_no" for feed in FEEDS])
+    return kept.select(*FOLDER, *extract_fields(), position.alias("position"))
+
+
+def _statistics(feed_files: DataFrame, matched: DataFrame) -> DataFrame:
+    """The records per feed that went into the extract, and its rows per match status."""
+    files = _folders(feed_files).where("complete").select(F.inline("files"))
+    return (
+        files.select(F.concat("feed", F.lit(" records")).alias("measure"), "records")
+        .union(matched.select("match_status", F.lit(1)))
+        .groupBy("measure")
+        .agg(F.sum("records").alias("count"))
+    )
