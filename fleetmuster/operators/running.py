@@ -64,7 +64,10 @@ def _slice_groups(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFr
     for bit in reversed(range(wanted.bit_length())):
         further = f"_slice + {1 << bit}"
         sliced = sliced.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) <= _order, {further}, _slice)"))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    sliced = sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    # The optimizer traces a join key back through projections, which here would triple it at every step. It stops at
+    # a generated column.
+    return sliced.withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _accumulate(

@@ -1,6 +1,7 @@
 """The shape of the physical plans: what is read, how often rows are shuffled, and what stays in the JVM."""
 
 import re
+import time
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_slices_are_found_in_the_generated_code_of_their_join(plan_of):
     assert searches and all("codegen id" in search for search in searches)
 
 
+@pytest.mark.parametrize("name", ["recency_rank", "department_daily_activity"])
+def test_slices_are_planned_quickly_for_a_large_cluster(spark, plan_of, name):
+    started = time.monotonic()
+    with settings(spark, shuffle_partitions="8000"):
+        plan_of(name)
+    assert time.monotonic() - started < 60
+
+
 def test_small_files_are_parsed_without_a_shuffle(plan_of):
     assert "Exchange" not in plan_of("read_export_cells")
 
