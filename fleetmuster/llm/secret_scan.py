@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -89,23 +90,27 @@ def _confirmed(content: str, layers: int) -> Iterator[Finding]:
     for match in _TOKEN.finditer(content):
         if is_signed_token(*match.groups()):
             yield "signed_token", match.start(), match.end(3)
-    for start, end, data in _decoded(content):
-        if kind := private_key_kind(data):
-            yield kind, start, end
-        elif layers > 1 and data.isascii():
-            yield from ((kind, start, end) for kind, _, _ in _confirmed(data.decode(), layers - 1))
+    for readings in _candidates(content):
+        confirmed = ((kind, start, end) for start, end, data in readings if (kind := _kind_of(data, layers)))
+        yield from islice(confirmed, 1)
 
 
-def _decoded(content: str) -> Iterator[tuple[int, int, bytes]]:
+def _kind_of(data: bytes, layers: int) -> str | None:
+    inner = _confirmed(data.decode(), layers - 1) if layers > 1 and data.isascii() else ()
+    return private_key_kind(data) or next((kind for kind, _, _ in inner), None)
+
+
+def _candidates(content: str) -> Iterator[list[tuple[int, int, bytes]]]:
+    """For each run of digits, the ways to read it, shortest first: each a start, an end and the decoded bytes."""
     for match in _ARMOURED.finditer(content):
-        yield *match.span(), from_base64(_LINE_BREAKS.sub("", match[2]))
+        yield [(*match.span(), from_base64(_LINE_BREAKS.sub("", match[2])))]
     for match in _BASE64.finditer(content):
         # The last line may be the first word of what follows.
-        for run in {match[0].rstrip(), match[0].rpartition("\n")[0].rstrip()}:
-            yield match.start(), match.start() + len(run), from_base64(_LINE_BREAKS.sub("", run))
+        runs = match[0].rpartition("\n")[0].rstrip(), match[0].rstrip()
+        yield [(match.start(), match.start() + len(run), from_base64(_LINE_BREAKS.sub("", run))) for run in runs]
     for match in _HEX_BYTES.finditer(content):
         if len(match[0]) % 2 == 0:
-            yield *match.span(), bytes.fromhex(match[0])
+            yield [(*match.span(), bytes.fromhex(match[0]))]
 
 
 def _redact(content: str, mask: str) -> str:
