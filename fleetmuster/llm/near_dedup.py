@@ -30,7 +30,7 @@ from fleetmuster.operators.joins import lookup
 from fleetmuster.session import shuffle_width
 from fleetmuster.sources.scratch import Scratch
 
-# A bucket whose unsettled documents fill more blocks than this is thinned out before its blocks are paired.
+# A pool of buckets whose strays fill more blocks than this is thinned out before its blocks are paired.
 _CROWDED_BLOCKS = 4
 
 
@@ -39,7 +39,7 @@ class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
     With the defaults, a pair right at the threshold shares a bucket with probability 0.997, and one at 0.85 with
-    0.99996. A tile holds two blocks of about `block_bytes` of text, which affects memory but not the result.
+    0.99996. A tile holds two blocks of about `block_bytes` of text.
     """
 
     shingle_words: int = 5
@@ -135,35 +135,40 @@ def _tiles_around_hubs(
 def _tiles_of_unsettled(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Tiles in which each stray of a bucket, a document outside its largest class, meets every other member.
 
-    Members are dealt to blocks, strays to the first few only. A tile is a pair of blocks of which one may hold strays.
+    Buckets with the same largest class hold much the same documents in different bands, so they are pooled. A pool's
+    members are dealt to blocks, strays to the first few only. A tile is a pair of blocks of which one may hold strays.
     """
-    unsettled, crowded = _unsettled(members, similarity, scratch)
+    by_class = members.groupBy("bucket", "class").count()
+    pool = F.when(F.count("*") > 1, F.max(F.struct("count", "class"))["class"])
+    mixed = scratch.keep(by_class.groupBy("bucket").agg(F.sum("count").alias("count"), pool.alias("pool")).dropna())
+    pooled = lookup(members.drop("count"), mixed, "bucket", "inner", counts=mixed).drop("bucket", "count").distinct()
+    unsettled, crowded = _laid_out(scratch.keep(pooled), similarity, scratch)
     if crowded:
-        unsettled, _ = _unsettled(_without_loners(unsettled, texts, similarity, scratch), similarity, scratch)
+        unsettled, _ = _laid_out(_without_loners(unsettled, texts, similarity, scratch), similarity, scratch)
     return (
         unsettled.withColumn("block", F.expr("pmod(hash(doc_id), IF(class = largest, blocks, stray_blocks))"))
         .withColumn("other", F.expr("explode(sequence(0, IF(block < stray_blocks, blocks, stray_blocks) - 1))"))
         .where("block != other OR blocks = 1")
-        .selectExpr("xxhash64(bucket, least(block, other), greatest(block, other)) AS tile", "doc_id", "class")
+        .selectExpr("xxhash64(pool, least(block, other), greatest(block, other)) AS tile", "doc_id", "class")
     )
 
 
-def _unsettled(members: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The members of buckets with several classes, with their bucket's layout, and the number of crowded buckets."""
-    members = members.select("bucket", "doc_id", "class", "bytes")
-    by_class = members.groupBy("bucket", "class").agg(F.count("*").alias("count"), _load(similarity).alias("load"))
-    layouts = by_class.groupBy("bucket").agg(
+def _laid_out(members: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The members of pools with several classes, with their pool's blocks, and the number of crowded pools."""
+    members = members.select("pool", "doc_id", "class", "bytes")
+    by_class = members.groupBy("pool", "class").agg(F.count("*").alias("count"), _load(similarity).alias("load"))
+    layouts = by_class.groupBy("pool").agg(
         F.sum("count").alias("count"),
-        F.max_by("class", "load").alias("largest"),
+        F.max(F.struct("load", "class"))["class"].alias("largest"),
         F.ceil(F.sum("load") / similarity.block_bytes).alias("blocks"),
         F.ceil((F.sum("load") - F.max("load")) / similarity.block_bytes).alias("stray_blocks"),
     )
     layouts, crowded = scratch.keep_counting(layouts.where("stray_blocks > 0"), F.col("stray_blocks") > _CROWDED_BLOCKS)
-    return lookup(members, layouts, "bucket", "inner", counts=layouts), crowded
+    return lookup(members, layouts, "pool", "inner", counts=layouts), crowded
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Take from crowded buckets each document that has too little in common with all their other classes together.
+    """Take from crowded pools each document that has too little in common with all their other classes together.
 
     A passage that millions of documents share fills buckets with documents that are otherwise unlike. A similarity
     never exceeds the share that a document has in common with the other, so this loses no link, and it is linear.
