@@ -16,6 +16,7 @@ from fleetmuster.sources.landing import (
     is_feed_file,
     landed_files,
     with_content,
+    with_digest,
 )
 
 
@@ -57,10 +58,8 @@ def resent_exports(spark: SparkSession, landing: Landing) -> DataFrame:
 
     Only digests are shuffled, and a site has one file per feed and night.
     """
-    files = with_content(landed_files(spark, landing).where(is_feed_file()))
-    digests = files.where(F.col("file_bytes").isNotNull()).select(
-        "file_id", "site_id", feed_of_file().alias("feed"), "drop_date", F.sha2("file_bytes", 256).alias("digest")
-    )
+    files = with_digest(landed_files(spark, landing).where(is_feed_file()))
+    digests = files.where(F.col("digest").isNotNull()).withColumn("feed", feed_of_file())
     by_night = Window.partitionBy("site_id", "feed").orderBy("drop_date")
     original = F.last(F.when(~F.col("resent"), F.struct("file_id", "drop_date")), ignorenulls=True)
     return (

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmuster.sources.csv_files import read_csv_files
+from fleetmuster.functions.text import null_if
+from fleetmuster.model import NULL_TOKENS
+from fleetmuster.sources.csv_files import cell, csv_records, read_csv_files
 from fleetmuster.sources.landing import Landing, has_extension, landed_files
-from fleetmuster.sources.workbooks import sample_workbooks
+from fleetmuster.sources.workbooks import ALL_RECORDS, sample_workbooks
 
 SAMPLE_RECORDS = 5
 UNMAPPED = "UNMAPPED"
@@ -25,7 +27,8 @@ def workbook_samples(spark: SparkSession, landing: Landing, records: int = SAMPL
 def file_samples(spark: SparkSession, landing: Landing, records: int = SAMPLE_RECORDS) -> DataFrame:
     """The same as `workbook_samples`, for workbooks and CSV files alike."""
 
-    def as_cell(value: Column) -> Column:
+    def as_cell(field: Column) -> Column:
+        value = null_if(field, *NULL_TOKENS)
         return F.struct(F.when(value.isNotNull(), "text").alias("kind"), value.alias("value"))
 
     files = landed_files(spark, landing)
@@ -34,6 +37,26 @@ def file_samples(spark: SparkSession, landing: Landing, records: int = SAMPLE_RE
     return csv.drop("first_record_no").unionByName(workbook_samples(spark, files, records))
 
 
+def all_records(csv_files: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The `csv_records` of some `landed_files`, and likewise all rows of the first sheets of others."""
+    sheets = sample_workbooks(workbooks, ALL_RECORDS).withColumns(
+        {"first_record_no": F.lit(0), "records": F.expr("array_prepend(transform(records, row -> row.value), header)")}
+    )
+    return csv_records(read_csv_files(csv_files).unionByName(sheets))
+
+
+def all_values(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Every `value` of every readable CSV file and workbook, with its file and column."""
+    files = landed_files(spark, landing)
+    return (
+        all_records(files.where(has_extension("csv")), files.where(has_extension("xlsx")))
+        .where(F.col("record_no") > 0)
+        .select("file_id", "file_name", "fields", F.posexplode("header").alias("index", "header_name"))
+        .withColumns({"column_position": F.col("index") + 1, "value": cell("fields", "index")})
+        .drop("fields", "index")
+    )
+
+
 def sampled_columns(samples: DataFrame) -> DataFrame:
     """One row per column of each readable file, with its sampled `cells`."""
 

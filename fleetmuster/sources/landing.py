@@ -10,11 +10,14 @@ files and names like `_copy.csv`, and cannot read a part of a binary file.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
+from functools import cache
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from fleetmuster.model import FEEDS
 from fleetmuster.session import shuffle_width, small_table
@@ -37,6 +40,7 @@ FOLDER = ("site_id", "drop_date")
 BLOCK_BYTES = 8 << 20
 
 _IN_FOLDER = r"(?s)\A(?:site_id=)?(-?\d+)/(?:drop_date=)?(\d{4}-\d\d-\d\d)/(.+)\z"
+_IN_SITE_FOLDER = r"(?s)\A(?:(?:site_id=)?(-?\d{1,18})/)?(.+)\z"
 
 
 class NothingLandedError(FileNotFoundError):
@@ -58,14 +62,14 @@ def has_extension(extension: str) -> Column:
     return F.col("file_name").endswith(f".{extension}") & ~F.col("file_name").contains("/")
 
 
-def landed_files(spark: SparkSession, landing: Landing) -> DataFrame:
+def landed_files(spark: SparkSession, landing: Landing, scratch: Scratch | None = None) -> DataFrame:
     """Every file's `FILE_COLUMNS` and `size_bytes`, with its `file_bytes` or else the `location` to fetch them from.
 
-    A folder is listed once and no file is opened, so every step of a job sees the same files. The result is itself a
-    `Landing`.
+    A folder is listed once, into `scratch`, and no file is opened, so every step of a job sees the same files. The
+    result is itself a `Landing`.
     """
     if not isinstance(landing, DataFrame):
-        return Scratch(spark, "listing").keep(_list_folder(spark, _uri(landing)))
+        return (scratch or Scratch(spark, "listing")).keep(_list_folder(spark, _uri(landing)))
     if "location" in landing.columns:
         return landing
     return landing.select(*FILE_COLUMNS, F.length("file_bytes").cast("long").alias("size_bytes"), "file_bytes")
@@ -86,83 +90,88 @@ def stream_feed_files(spark: SparkSession, root: str, files_per_batch: int | Non
     return _describe(listed, _uri(root))
 
 
+def by_arrival(files: DataFrame) -> DataFrame:
+    """The `landed_files` of undated folders, `<root>/<site_id>/` or the root itself, dated by the day they landed."""
+    if "location" in files.columns:
+        site, name = (F.regexp_extract("location.path", _IN_SITE_FOLDER, group) for group in (1, 2))
+        files = files.withColumns({"site_id": F.coalesce(site.try_cast("long"), F.lit(0)), "file_name": name})
+    return files.withColumn("drop_date", F.col("landed_at").cast("date"))
+
+
 def with_content(files: DataFrame) -> DataFrame:
     """The `landed_files` with their whole `file_bytes`, null if a file is gone or locked. Spark allows 2 GB each."""
     if "file_bytes" not in files.columns:
-        spread = files.repartition(shuffle_width(files.sparkSession), "file_id")
-        files = _fetch(spread.withColumn("block_numbers", F.lit([0])), lambda stream, _: stream.read())
+        files = read_each(files, lambda stream: [{"file_bytes": stream and stream.read()}], {"file_bytes": pa.binary()})
     return files.select(*FILE_COLUMNS, "file_bytes")
 
 
-def in_blocks(files: DataFrame, block_bytes: int, next_cut: Callable[[BinaryIO], int]) -> DataFrame:
-    """The `landed_files` cut into blocks of about `block_bytes` and spread over the cluster, numbered by `block_no`.
+def with_digest(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The `landed_files` with a `digest` that only files of equal content share, null if a file is gone or locked.
 
-    `next_cut` reads on from any position to the first offset at which the file may be cut. A file in a folder is
-    read by many tasks at once and may be of any size.
+    A file in a folder is hashed by many tasks, block by block, and may be of any size.
     """
 
-    def read_block(stream: BinaryIO, block_no: int) -> bytes:
-        size = stream.seek(0, io.SEEK_END)
+    def hash_block(stream: BinaryIO | None, block_no: int) -> Iterator[dict]:
+        if stream:
+            stream.seek(block_no * block_bytes)
+        yield {"digest": stream and hashlib.sha256(stream.read(block_bytes)).hexdigest()}
 
-        def cut(number: int) -> int:
-            stream.seek(min(number * block_bytes, size))
-            return next_cut(stream) if number else 0
+    if "file_bytes" in files.columns:
+        return files.select(*FILE_COLUMNS, F.sha2("file_bytes", 256).alias("digest"))
+    blocks = read_each(in_blocks(files, block_bytes), hash_block, {"digest": pa.string()}, "block_no")
+    chained = F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("block_no", "digest")))["digest"], ""), 256)
+    return blocks.groupBy(*FILE_COLUMNS).agg(F.when(F.count("digest") == F.count("*"), chained).alias("digest"))
 
-        start, end = cut(block_no), cut(block_no + 1)
-        stream.seek(start)
-        return stream.read(end - start)
 
-    width = shuffle_width(files.sparkSession)
-    files = files.withColumn("block_numbers", F.expr(f"sequence(0, (size_bytes - 1) DIV {block_bytes})"))
-    if "file_bytes" not in files.columns:
-        files = files.withColumn("block_no", F.explode("block_numbers")).repartition(width, "file_id", "block_no")
-        files = files.withColumn("block_numbers", F.array("block_no"))
-    return _fetch(files, read_block).repartition(width, "file_id", "block_no")
+def in_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The listed `files` once for each `block_no` of so many bytes, at least once."""
+    return files.withColumn("block_no", F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0) DIV {block_bytes}))"))
 
 
-def read_each(files: DataFrame, read: Callable[..., dict], result: pa.Schema, *arguments: str) -> DataFrame:
-    """Replace `file_bytes` by the columns of `result`, which `read` makes of them and the columns `arguments`."""
+def read_each(
+    files: DataFrame, read: Callable[..., Iterable[dict]], result: Mapping[str, pa.DataType], *arguments: str
+) -> DataFrame:
+    """Call `read` with each row's open file and its columns `arguments`, and add the `result` of each row it gives.
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, batch.num_rows * BLOCK_BYTES // max(batch.nbytes, 1))
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
-                inputs = [part[name].to_pylist() for name in ("file_bytes", *arguments)]
-                kept, added = part.drop_columns("file_bytes"), pa.array(map(read, *inputs), pa.struct(result))
-                yield pa.record_batch([*kept.columns, *added.flatten()], [*kept.column_names, *result.names])
-
-    return files.mapInArrow(read_batches, StructType([*files.drop("file_bytes").schema, *from_arrow_schema(result)]))
-
-
-def _fetch(files: DataFrame, read_block: Callable[[BinaryIO, int], bytes]) -> DataFrame:
-    """One row for each of a file's `block_numbers`, with the `file_bytes` that `read_block` takes from the file."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        systems = {}
-
-        def content(file: dict, block_no: int) -> bytes | None:
-            if "file_bytes" in file:
-                return read_block(io.BytesIO(file["file_bytes"]), block_no)
-            root, path = file["location"]["root"], file["location"]["path"]
-            if root not in systems:
-                systems[root] = _file_system(root)
-            try:
-                with io.BufferedReader(systems[root].open_input_file(path), buffer_size=1 << 18) as stream:
-                    return read_block(stream, block_no)
-            except (FileNotFoundError, PermissionError):
-                # Any other error may be passing, and fails the task so that Spark tries it again.
-                return None
+    The file is None if it is gone or locked. Listed files are first spread evenly, which moves their names only.
+    """
+    kept = files.drop("file_bytes").schema
+    source = "file_bytes" if "file_bytes" in files.columns else "location"
+
+    def extended(batch: pa.RecordBatch, rows: list[int], made: list[dict]) -> pa.RecordBatch:
+        added = pa.array(made, pa.struct(result)).flatten()
+        return pa.record_batch([*batch.select(kept.names).take(rows).columns, *added], [*kept.names, *result])
 
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system_of = cache(_file_system)
         for batch in batches:
-            for row, file in enumerate(batch.drop_columns(FILE_COLUMNS).to_pylist()):
-                described = batch.slice(row, 1).select(FILE_COLUMNS)
-                for block_no in file["block_numbers"]:
-                    numbered = described.append_column("block_no", pa.array([block_no], pa.int64()))
-                    yield numbered.append_column("file_bytes", pa.array([content(file, block_no)], pa.binary()))
-
-    schema = StructType([files.schema[name] for name in FILE_COLUMNS])
-    return files.mapInArrow(fetch, schema.add("block_no", LongType()).add("file_bytes", BinaryType()))
+            rows, made, pending_bytes = [], [], 0
+            inputs = zip(batch[source], *[batch[name].to_pylist() for name in ("size_bytes", *arguments)], strict=True)
+            for row, (file, size, *values) in enumerate(inputs):
+                with _open(file.as_py(), system_of) as stream:
+                    for found in read(stream, *values):
+                        rows.append(row)
+                        made.append(found)
+                        if (pending_bytes := pending_bytes + (size or 0)) >= BLOCK_BYTES:
+                            yield extended(batch, rows, made)
+                            rows, made, pending_bytes = [], [], 0
+            if rows:
+                yield extended(batch, rows, made)
+
+    if source == "location":
+        files = files.repartition(shuffle_width(files.sparkSession), "file_id", *arguments)
+    return files.mapInArrow(read_batches, StructType([*kept, *from_arrow_schema(pa.schema(result))]))
+
+
+def _open(file: bytes | dict | None, system_of: Callable[[str], fs.FileSystem]) -> AbstractContextManager:
+    """A stream over a file's bytes or its location."""
+    if not isinstance(file, dict):
+        return nullcontext() if file is None else io.BytesIO(file)
+    try:
+        return io.BufferedReader(system_of(file["root"]).open_input_file(file["path"]), buffer_size=1 << 18)
+    except (FileNotFoundError, PermissionError):
+        # Any other error may be passing, and fails the task so that Spark tries it again.
+        return nullcontext()
 
 
 def _list_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from functools import cache
 from itertools import count
@@ -31,33 +32,38 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """A path that nothing has used yet, `within` a folder or by default in the shared one."""
+    return f"{within or shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 class Scratch:
     """A fresh folder for one job's intermediate tables.
 
-    As a context manager it removes that folder, and only that, at the end. Use it without `with` when the
-    DataFrame handed back to the caller still reads from it.
+    As a context manager it removes that folder, and only that, at the end. Use it without `with` when the DataFrame
+    handed back to the caller still reads from it; the folder then goes when the process ends.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = new_folder(spark, purpose)
-        self._numbers = count()
+    def __init__(self, spark: SparkSession, purpose: str, within: str | None = None):
+        self.folder = new_folder(spark, purpose, within)
+        self._spark, self._numbers = spark, count()
+        self._system, self._located = filesystem.locate(spark, self.folder)
+        atexit.register(self.release)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        system, folder = filesystem.locate(self._spark, self._folder)
-        system.delete(folder, True)
+        self.release()
+        atexit.unregister(self.release)
+
+    def release(self) -> None:
+        """Remove the folder. DataFrames that read from it no longer work."""
+        self._system.delete(self._located, True)
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `rows` once and return them as a table with no lineage."""
-        path = f"{self._folder}/{next(self._numbers)}"
+        path = f"{self.folder}/{next(self._numbers)}"
         rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -12,7 +12,8 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
+from typing import BinaryIO
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -20,17 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetmuster.model import NULL_TOKENS
-from fleetmuster.sources.landing import read_each, with_content
+from fleetmuster.sources.landing import FILE_COLUMNS, read_each
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
-_SAMPLE = pa.schema(
-    {
-        "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(_CELL)),
-        "reason": pa.string(),
-        "message": pa.string(),
-    }
-)
+_RESULT = {
+    "header": pa.list_(pa.string()),
+    "reason": pa.string(),
+    "message": pa.string(),
+    "records": pa.list_(pa.list_(_CELL)),
+}
+# No sheet has more rows than this, so a sample of this size is the whole sheet.
+ALL_RECORDS = 1 << 20
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -43,14 +44,14 @@ def sample_workbooks(files: DataFrame, records: int) -> DataFrame:
 
     A record is an array of (kind, value), and a cell's kind is text, number, boolean or date.
     """
-    return read_each(with_content(files), partial(_try_sample, records=records), _SAMPLE)
+    return read_each(files, lambda stream: [_try_sample(stream, records)], _RESULT).select(*FILE_COLUMNS, *_RESULT)
 
 
-def _try_sample(content: bytes | None, records: int) -> dict:
-    if not content:
+def _try_sample(stream: BinaryIO | None, records: int) -> dict:
+    if not (stream and stream.seek(0, io.SEEK_END)):
         return {"reason": "no_content", "message": "The file is empty or could not be fetched."}
     try:
-        with ZipFile(io.BytesIO(content)) as archive:
+        with ZipFile(stream) as archive:
             return _FirstSheet(archive).sample(records)
     except Exception as error:
         # A damaged archive can fail in the zip, compression or XML layer, each with errors of its own.

@@ -72,8 +72,12 @@ def test_slices_are_planned_quickly_for_a_large_cluster(spark, plan_of, name):
     assert time.monotonic() - started < 60
 
 
-def test_small_files_are_parsed_without_a_shuffle(plan_of):
-    assert "Exchange" not in plan_of("read_export_cells")
+def test_landed_files_are_scanned_once_without_a_shuffle_and_planned_without_a_job(spark, plan_of):
+    spark.sparkContext.setJobGroup("planning", "No job is expected.")
+    plan = plan_of("read_export_cells")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert "Exchange" not in plan and plan.count("ReadSchema") == 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
 
 
 def test_the_age_limit_reaches_the_scan(plan_of):
