@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import os
 from collections.abc import Sequence
+from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetmuster.sources import filesystem
-from fleetmuster.sources.table import WHOLE, Table
+from fleetmuster.sources.scratch import Scratch
 
 # Standard CSV that loses nothing. Left to itself Spark trims values, escapes with backslashes and drops microseconds.
 _DIALECT = {
@@ -23,35 +26,41 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_DIGITS = 6
 
 
-class CsvExport(Table):
-    """A `Table` of UTF-8 CSV files with a header each. `folders()` tells where the current files lie.
+class CsvExport:
+    """The UTF-8 files `export-000000.csv`, `export-000001.csv` and so on in the folder `path`, each with a header.
 
-    CSV cannot tell empty text from null; both read back as null.
+    A new export takes the place of the last under the same names, so any tool that reads the folder sees it alone.
+    Spark's overwrite mode would empty the whole folder, whatever it holds; this touches only files of those names.
+    CSV cannot tell empty text from null, and both read back as null.
     """
 
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self.spark = spark
+        self.path = os.fspath(path).rstrip("/")
+
     def export(self, rows: DataFrame, order_by: Sequence[str] = (), omit: Sequence[str] = ()) -> DataFrame:
         """Replace the export by `rows`, ascending across the files in name order, and return them as read back.
 
         Rows that tie in `order_by` go to one task, so end it with a unique column, and `omit` that if it is not wanted.
-        If the export already holds just these rows, it is kept and no second copy is left behind.
+        The files change only once all rows are written. Those that a smaller export does not need keep just a header.
         """
-        current, seen = self.current(), Observation()
         ordered = (rows.orderBy(*order_by) if order_by else rows).drop(*omit)
-        row_hash = F.xxhash64(*ordered.columns, *map(F.isnull, ordered.columns))
-        digest = F.sum(row_hash.cast("decimal(38,0)")).cast("string").alias("digest")
-        folder, stored = self.draft(ordered.observe(seen, digest))
-        note = {"digest": seen.get["digest"], "order": list(order_by)}
-        if current and current.note == note and current.schema == stored.schema.jsonValue():
-            system, own_draft = filesystem.locate(self.spark, self._resolve(folder))
-            system.delete(own_draft, True)
-            return self.read(current)
-        self.publish({WHOLE: folder}, stored.schema, after=current, **note)
-        return stored
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_DIALECT).csv(folder)
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folders)
+        names = (f"{self.path}/export-{number:0{_DIGITS}d}.csv" for number in count())
+        with Scratch(self.spark, "_draft", within=self.path) as draft:
+            ordered.write.options(**_DIALECT).csv(draft.folder)
+            for part in filesystem.names_in(self.spark, draft.folder):
+                if part.endswith(".csv"):
+                    filesystem.put_in_place(self.spark, f"{draft.folder}/{part}", next(names))
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(ordered.columns)
+        for spare in takewhile(lambda name: filesystem.exists(self.spark, name), names):
+            filesystem.write_text(self.spark, spare, header.getvalue())
+        return self.read(ordered.schema)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The exported rows, as text unless a `schema` is given."""
+        own_files = f"export-{'[0-9]' * _DIGITS}.csv"
+        return self.spark.read.options(**_DIALECT, multiLine=True, pathGlobFilter=own_files).csv(self.path, schema)

@@ -41,14 +41,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small UTF-8 file."""
     system, located = locate(spark, path)
-    draft = located.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(located, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(draft, located):
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
+    (system, located), draft = locate(spark, path), f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    if system.exists(located) or not system.rename(locate(spark, draft)[1], located):
         raise FileExistsError(path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make the finished file `draft` the content of the file `path` in one step, without copying it."""
+    java, (system, located) = spark.sparkContext._jvm, locate(spark, path)
+    mode = getattr(java, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(mode, 1)
+    options[0] = mode.OVERWRITE
+    context = getattr(java, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(locate(spark, draft)[1]), system.makeQualified(located), options)

@@ -3,18 +3,17 @@
 import codecs
 import csv
 import io
-from itertools import pairwise, product
-from pathlib import Path
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmuster.reports import landing, profiling
+from fleetmuster.sources import csv_text
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.csv_files import csv_cells, csv_records, read_csv_files
-from fleetmuster.sources.csv_text import LONGEST_RECORD_BYTES, next_record_start, parse
-from fleetmuster.sources.landing import landed_files
+from fleetmuster.sources.landing import BLOCK_BYTES, landed_files, with_digest
 from tests import by_hand
 from tests.support import assert_same_rows, frame, landed, settings, tuples, write_landing
 
@@ -38,17 +37,49 @@ def test_quoting_padding_and_null_tokens(spark):
     assert values_of(spark, content) == ["x, y", 'say "hi"', "two\r\nlines", "007", None, None, " NA ", '5" disk', None]
 
 
-def test_every_short_text_is_cut_only_between_records():
-    for content in (bytes(text) for size in range(8) for text in product(b'a,"\r\n', repeat=size)):
-        stream, cuts = io.BytesIO(content), [0]
-        for position in range(1, len(content) + 1):
-            stream.seek(position)
-            cuts.append(next_record_start(stream))
-        assert cuts == sorted(cuts) and cuts[-1] == len(content)
-        blocks = [parse(content[start:end], "utf-8", starts_file=False) for start, end in pairwise(cuts) if start < end]
-        records, fault = parse(content, "utf-8", starts_file=False)
-        assert [record for block, _ in blocks for record in block] == records
-        assert [found for _, found in blocks if found] == ([fault] if fault else [])
+def spans_of(content, block_bytes, width):
+    stream, blocks = io.BytesIO(content), range(-(-len(content) // block_bytes))
+    try:
+        return csv_text.record_spans([csv_text.outline_block(stream, n, block_bytes) for n in blocks], "utf-8", width)
+    except csv_text.UnreadableError as error:
+        return str(error)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3])
+def test_every_short_text_is_cut_only_between_records(block_bytes):
+    for content in (b"a" + bytes(text) for size in range(8) for text in product(b'a,"\r\n', repeat=size)):
+        records, is_open = csv_text.parse(content, "utf-8")
+        spans = spans_of(content, block_bytes, width=2)
+        if is_open or max(map(len, records)) > 2:
+            assert spans == ("open_quote" if is_open else "long_record")
+            continue
+        read = []
+        for span in spans:
+            assert span["first_record_no"] == len(read)
+            read += csv_text.parse(content[span["start"] : span["stop"]], "utf-8")[0]
+        assert read == records
+
+
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_records_of_any_length_may_cross_the_cuts_of_a_large_file(spark, tmp_path, in_folder):
+    def zone(*records):
+        files = files_of(["n,text\n" + "".join(records)])
+        return write_landing(tmp_path, files) if in_folder else frame(spark, "raw_files", files)
+
+    texts = [*["x" * (BLOCK_BYTES // 8)] * 7, "a, b\n" * 600_000, "last"]
+    cells = csv_cells(spark, zone(*[f'{n},"{text}"\n' for n, text in enumerate(texts)])).where("column_position = 2")
+    assert tuples(cells, "record_no", "cell_value") == list(enumerate(texts, 1))
+
+    huge = [f"{n},{'x' * 5_000_000}\n" for n in range(4)]
+    dictionary = profiling.column_dictionary(profiling.file_samples(spark, zone(*huge, "five,x\n")))
+    assert tuples(dictionary, "source_column", "data_type") == [("n", "object"), ("text", "object")]
+    assert tuples(profiling.file_samples(spark, zone(*huge, "5,x,too many\n")), "reason") == [("bad_csv",)]
+
+
+def test_files_in_a_folder_are_hashed_block_by_block(spark, tmp_path):
+    files = landed_files(spark, write_landing(tmp_path, files_of(["abcdefgh", "abcdefgh", "defabcgh", "", ""])))
+    digests = [digest for _, digest in tuples(with_digest(files, block_bytes=3), "file_name", "digest")]
+    assert all(digests) and [digests.index(digest) for digest in digests] == [0, 0, 2, 3, 3]
 
 
 def test_every_short_text_parses_as_by_hand(spark):
@@ -112,7 +143,7 @@ def test_huge_fields_and_long_runs_of_quotes_do_not_exhaust_the_stack(spark):
     assert values_of(spark, 'a\n"' + long_value.replace('"', '""') + '"' + "\n" * 300_000) == [long_value]
 
 
-@pytest.mark.parametrize("text", ['"two\nlines"', "no quotes " * (LONGEST_RECORD_BYTES // 50_000)], ids=len)
+@pytest.mark.parametrize("text", ['"two\nlines"', "no quotes " * 20], ids=len)
 def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, text):
     content = "n,text\n" + "".join(f"{n},{text}\n" for n in range(1, 50_001))
     files = landed_files(spark, write_landing(tmp_path, files_of([content])))
@@ -136,16 +167,28 @@ def test_an_export_is_standard_csv_in_order_across_its_files(spark, tmp_path):
     export = CsvExport(spark, tmp_path / "new" / "folder")
     with settings(spark, adaptive_enabled="false"):
         export.export(rows, ["serial"])
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(Path(*export.folders()).glob("*.csv"))]
+    parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(tmp_path.glob("new/folder/*.csv"))]
     assert len(parts) > 1 and all(part[0] == ["serial"] for part in parts)
     assert [tuple(line) for part in parts for line in part[1:]] == tuples(rows)
 
 
 def test_exporting_again_leaves_one_copy_and_new_rows_replace_it(spark, tmp_path):
     export = CsvExport(spark, tmp_path)
-    export.export(spark.range(5), ["id"])
-    written = sorted(tmp_path.rglob("*.csv"))
-    assert export.export(spark.range(5), ["id"]).count() == 5
-    assert sorted(tmp_path.rglob("*.csv")) == written
-    export.export(spark.range(2), ["id"])
-    assert tuples(export.read()) == [(0,), (1,)]
+    with settings(spark, adaptive_enabled="false"):
+        export.export(spark.range(50), ["id"])
+        written = sorted(tmp_path.rglob("*"))
+        assert export.export(spark.range(50), ["id"]).count() == 50
+    assert sorted(tmp_path.rglob("*")) == written
+    export.export(spark.range(2).toDF("n"), ["n"])
+    assert tuples(spark.read.csv(str(tmp_path), header=True), "n") == [("0",), ("1",)]
+    assert export.export(spark.range(0)).isEmpty()
+
+
+def test_an_export_spares_other_files_and_a_failed_one_changes_nothing(spark, tmp_path):
+    (tmp_path / "mine.csv").write_text("id\n77\n")
+    export = CsvExport(spark, tmp_path)
+    export.export(spark.range(2))
+    with pytest.raises(Exception, match="broken"):
+        export.export(spark.range(9).selectExpr("IF(id < 8, id, raise_error('broken')) AS id"))
+    assert tuples(export.read()) == [("0",), ("1",)]
+    assert (tmp_path / "mine.csv").read_text() == "id\n77\n"
