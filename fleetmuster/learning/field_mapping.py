@@ -17,8 +17,8 @@ from fleetmuster.mappings import DEVICE_MAPPING
 from fleetmuster.model import FEEDS
 from fleetmuster.operators.joins import lookup
 from fleetmuster.plans.warehouse import Warehouse
-from fleetmuster.reports.profiling import UNMAPPED, file_samples, sampled_columns
-from fleetmuster.sources.landing import Landing
+from fleetmuster.reports.profiling import UNMAPPED, all_values, file_samples, sampled_columns
+from fleetmuster.sources.landing import Landing, landed_files
 from fleetmuster.sources.scratch import Scratch
 
 MODEL_NAME = "field_mapping"
@@ -30,14 +30,21 @@ MIN_CONFIDENCE = 0.5
 
 # Votes are whole numbers out of this many, so that their sums do not depend on the order in which they are added.
 _FULL_VOTE = 10_000
+_COLUMN = ("file_id", "column_position", "file_name", "header_name")
 _TARGETS = (DEVICE_MAPPING.key, *DEVICE_MAPPING.fields)
 
 
 def suggest_field_mapping(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Profile `landing`, learn from its known columns and the dimension, and store the model and its suggestions."""
-    sampled = sampled_columns(file_samples(warehouse.spark, landing))
+    """Learn from the dimension and the known columns of `landing`, and store the model and its suggestions.
+
+    Every column that can be profiled gets a suggestion, and all values of all readable files count.
+    """
     with Scratch(warehouse.spark, "columns") as scratch:
-        columns = scratch.keep(sampled.withColumn("known_field", known_field(F.col("header_name"))))
+        files = landed_files(warehouse.spark, landing, scratch)
+        profiled = sampled_columns(file_samples(warehouse.spark, files)).drop("cells")
+        values = all_values(warehouse.spark, files).unionByName(profiled, allowMissingColumns=True)
+        patterns = values.groupBy(*_COLUMN, _pattern("value").alias("pattern")).count()
+        columns = scratch.keep(patterns.withColumn("known_field", known_field(F.col("header_name"))))
         model = warehouse.model(MODEL_NAME).replace(train(columns, warehouse.dimension.read()))
         return warehouse.report("suggested_fields").replace(suggest(columns, model))
 
@@ -54,16 +61,21 @@ def known_field(header: Column) -> Column:
 
 
 def train(columns: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The model: one row per trait `slot`, with a column per field that holds the trait's vote for it."""
+    """The model: one row per trait `slot`, with a column per field that holds the trait's vote for it.
+
+    `columns` has each landed column once per `pattern` of its values, with their `count`, and once without a pattern.
+    """
     known = columns.where(F.col("known_field").isNotNull())
-    values = (
+    # Traits are worked out once per distinct pattern and header, not once per value and file.
+    patterns = (
         dimension.select(*[F.col(name).cast("string") for name in _TARGETS])
         .unpivot([], list(_TARGETS), "known_field", "value")
-        .union(known.select("known_field", F.explode("cells.value")))
+        .select("known_field", _pattern("value").alias("pattern"), F.lit(1).alias("count"))
+        .union(known.select("known_field", "pattern", "count"))
+        .groupBy("known_field", "pattern")
+        .agg(F.sum("count").alias("count"))
     )
-    # Traits are worked out once per distinct pattern and header, not once per value and file.
-    patterns = values.groupBy("known_field", _pattern("value").alias("pattern")).count()
-    headers = known.groupBy("known_field", "header_name").count()
+    headers = known.where(F.col("pattern").isNull()).groupBy("known_field", "header_name").count()
     traits = patterns.select("known_field", "count", F.explode(_value_slots()).alias("slot")).union(
         headers.select("known_field", "count", F.explode(_header_slots()))
     )
@@ -83,22 +95,24 @@ def train(columns: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def suggest(columns: DataFrame, model: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Each sampled column with its `target_field`, a `confidence` from 0 to 1, and in `basis` how it was found.
+    """Each landed column with its `target_field`, a `confidence` from 0 to 1, and in `basis` how it was found.
 
     A column without values, as in an empty template, is judged by the values that its header has in other files.
     """
-    column = ("file_id", "column_position", "file_name", "header_name")
     unfamiliar = columns.where(F.col("known_field").isNull())
 
     def ballots(rows: DataFrame, slots: Column) -> DataFrame:
         return rows.withColumn("slot", F.explode_outer(slots)).join(F.broadcast(model), "slot", "left")
 
-    mean_votes = F.array(*[share(F.sum(field), F.count("slot") * _FULL_VOTE) for field in _TARGETS])
-    patterns = unfamiliar.withColumn("value", F.explode_outer("cells.value")).withColumn("pattern", _pattern("value"))
-    of_values = ballots(patterns, _value_slots())
-    per_column = of_values.groupBy(*column).agg(F.when(F.count("slot") > 0, mean_votes).alias("own_votes"))
-    pooled = of_values.groupBy("header_name").agg(mean_votes.alias("pooled_votes"))
-    per_header = ballots(pooled, _header_slots()).groupBy(*pooled.columns).agg(mean_votes.alias("header_votes"))
+    def mean_votes(weight: Column) -> Column:
+        cast = F.sum(F.when(F.col("slot").isNotNull(), weight * _FULL_VOTE))
+        return F.array(*[share(F.sum(weight * F.col(field)), cast) for field in _TARGETS])
+
+    of_values, by_values = ballots(unfamiliar, _value_slots()), mean_votes(F.col("count"))
+    per_column = of_values.groupBy(*_COLUMN).agg(F.when(F.count("slot") > 0, by_values).alias("own_votes"))
+    pooled = of_values.groupBy("header_name").agg(by_values.alias("pooled_votes"))
+    by_header = mean_votes(F.lit(1)).alias("header_votes")
+    per_header = ballots(pooled, _header_slots()).groupBy(*pooled.columns).agg(by_header)
 
     # Either the values or the header can make the case alone, and together they make it stronger.
     confidences = F.zip_with(F.coalesce("own_votes", "pooled_votes"), "header_votes", lambda a, b: a + b - a * b)
@@ -108,14 +122,14 @@ def suggest(columns: DataFrame, model: DataFrame, min_confidence: float = MIN_CO
         lookup(per_column, per_header, "header_name", counts=unfamiliar.groupBy("header_name").count())
         .withColumn("best", best)
         .select(
-            *column,
+            *_COLUMN,
             F.when(convincing, F.col("best.field")).otherwise(UNMAPPED).alias("target_field"),
             F.round("best.confidence", 4).alias("confidence"),
             F.when(convincing, "learned").otherwise("no_resemblance").alias("basis"),
         )
     )
-    known = columns.where(F.col("known_field").isNotNull())
-    return suggested.union(known.select(*column, "known_field", F.lit(1.0), F.lit("known_header"))).withColumnsRenamed(
+    known = columns.where(F.col("known_field").isNotNull() & F.col("pattern").isNull())
+    return suggested.union(known.select(*_COLUMN, "known_field", F.lit(1.0), F.lit("known_header"))).withColumnsRenamed(
         {"file_name": "source_file", "header_name": "source_column"}
     )
 
