@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,15 +77,16 @@ def require_rules(rows: DataFrame, fields: Iterable[Field]) -> None:
         raise ConstraintError({(rule.column, rule.name): n for rule, n in zip(rules, cases, strict=True) if n})
 
 
-def repeated_values(rows: DataFrame, *keys: str) -> DataFrame:
+def repeated_values(rows: DataFrame, *keys: str, within: Sequence[str] = ()) -> DataFrame:
     """One row with a column per key, which counts that key's values that are null or occur more than once."""
-    values = rows.select(F.posexplode(F.array(*[F.col(key).cast("string") for key in keys])).alias("key_no", "value"))
-    offending = values.groupBy("value", "key_no").count().where("count > 1 OR value IS NULL")
+    each_key = F.posexplode(F.array(*[F.col(key).cast("string") for key in keys])).alias("key_no", "value")
+    counted = rows.select(*within, each_key).groupBy(*within, "value", "key_no").count()
+    offending = counted.where("count > 1 OR value IS NULL")
     return offending.agg(*[F.count_if(F.col("key_no") == key_no).alias(key) for key_no, key in enumerate(keys)])
 
 
-def require_unique(rows: DataFrame, *keys: str) -> None:
-    """Raise `ConstraintError` unless each of `keys`, on its own, is never null and never repeated."""
-    cases = repeated_values(rows, *keys).first()
+def require_unique(rows: DataFrame, *keys: str, within: Sequence[str] = ()) -> None:
+    """Raise `ConstraintError` unless each of `keys`, on its own, is never null and never repeated `within` a group."""
+    cases = repeated_values(rows, *keys, within=within).first()
     if any(cases):
         raise ConstraintError({(key, "unique"): n for key, n in cases.asDict().items() if n})

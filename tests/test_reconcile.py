@@ -129,11 +129,17 @@ def test_a_strict_run_writes_nothing_if_one_row_is_bad(spark, warehouse, first,
     assert sorted(tmp_path.rglob("*")) == written
 
 
-def test_a_batch_that_repeats_a_serial_is_refused(warehouse, staged, first):
-    batch = golden_record(staged)
+def test_a_repeated_key_is_refused_before_anything_is_written(warehouse, staged, first, tmp_path):
+    batch, written = golden_record(staged), sorted(tmp_path.rglob("*"))
     with pytest.raises(ConstraintError, match="serial_number unique"):
         apply_runs(warehouse, Runs.single(batch.union(batch), SECOND_RUN))
-    assert_same_rows(warehouse.dimension.read(), first)
+    assert sorted(tmp_path.rglob("*")) == written
+
+    warehouse.dimension.replace(first.withColumn("device_key", F.lit(1)))
+    written = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ConstraintError, match="device_key unique"):
+        apply_runs(warehouse, Runs.single(batch, SECOND_RUN))
+    assert sorted(tmp_path.rglob("*")) == written
 
 
 @pytest.mark.parametrize("publication", [1, 2, 3])
