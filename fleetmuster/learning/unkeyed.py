@@ -3,11 +3,13 @@
 Plain reconciliation drops the blank ones, collapses all machines with the same filler into one device, and counts a
 mistyped serial as a second device. This job works in five steps:
 
-1. Each feed's records are reduced to *units*, one per enrolment and usable serial.
+1. Each feed's records are reduced to *units*, one per enrolment and usable serial. The units without a serial that
+   earlier runs met are added from the warehouse, with the serials that they were given.
 2. A serial that is one edit from the other feed's is corrected, if the match model agrees that they are one machine.
 3. Units without a serial are compared with units of the same enrolment, name or user, and joined into machines.
-4. A machine takes the serial that it matches best, or else a made-up one that stays the same from run to run.
-5. The units are reconciled into the dimension under those serials.
+4. A machine takes the serial that it matches best, or else the one that it had before, or else a made-up one.
+5. The units are reconciled into the dimension under those serials. A device whose real serial has turned up is renamed
+   first, so that it keeps its row and key, and the made-up serial is stored as an alias.
 
 Units with different serials are never joined through a unit that has none.
 """
@@ -28,19 +30,20 @@ from fleetmuster.operators.graphs import connected_components
 from fleetmuster.operators.joins import lookup
 from fleetmuster.operators.typos import one_edit_apart
 from fleetmuster.operators.unify import recency, union_all
-from fleetmuster.plans.reconcile import reconcile
+from fleetmuster.plans.reconcile import reconcile, rename_devices
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.session import run_together
 from fleetmuster.sources.exports import Exports
 from fleetmuster.sources.scratch import Scratch
+from fleetmuster.sources.table import Table
 
 MADE_UP_PREFIX = "UNKEYED-"
 MIN_SCORE = 0.8
-# No machine is enrolled in one feed more often than this. A name on more enrolments is a factory name, which says
-# nothing about who is who; its machines are told apart by their other traits.
-MOST_ENROLMENTS = 4
 
 _UNIT_KEY = ("enrolment", "own_serial", "feed")
+_REMEMBERED = (*_UNIT_KEY, "first_seen", "traits")
+# The serial that a unit was given, and the made-up one that it had at any time.
+_ASSIGNMENT = ("serial_number", "alias")
 
 
 def resolve_unkeyed(
@@ -53,17 +56,22 @@ def resolve_unkeyed(
     quarantined, and `match_score` if nothing matched.
     """
     with Scratch(warehouse.spark, "unkeyed") as scratch:
-        units = scratch.keep(union_all(_units(feed, exports[feed.name]) for feed in FEEDS))
+        met = union_all(_units(feed, exports[feed.name]) for feed in FEEDS)
+        units = scratch.keep(_with_remembered(met, warehouse.units))
         one_sided = scratch.keep(_one_sided_serials(units, warehouse.dimension.read()))
-        links = _links(_candidates(units, one_sided), units, model, min_score)
+        links = _links(scratch.keep(_candidates(units, one_sided)), units, model, min_score)
         corrections, machines = run_together(
             warehouse.spark,
             lambda: scratch.keep(_corrections(one_sided, model, min_score)),
             lambda: _machines(units, scratch.keep(links), scratch),
         )
         resolved = scratch.keep(_with_resolved_serials(units, machines, corrections))
+        aliases = warehouse.report("serial_aliases").replace(_aliases(resolved))
+        rename_devices(warehouse, aliases)
+        warehouse.units.replace(resolved.where("own_serial = ''").select("unit", *_REMEMBERED, *_ASSIGNMENT))
+        exported = resolved.where(F.col("count") > 0)
         repaired = {
-            feed.name: resolved.where(F.col("feed") == feed.name).select("serial_number", f"{feed.name}.*")
+            feed.name: exported.where(F.col("feed") == feed.name).select("serial_number", f"{feed.name}.*")
             for feed in FEEDS
         }
         dimension = reconcile(warehouse, repaired, run_time).dimension
@@ -99,6 +107,19 @@ def _units(feed: Feed, rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_remembered(units: DataFrame, memory: Table) -> DataFrame:
+    """`units` with the serials that they were given `before`, and with a `count` of 0 those that were not met again."""
+    nothing = units.limit(0).withColumns(dict.fromkeys(_ASSIGNMENT, F.col("own_serial")))
+    before = (memory.read() if memory.current() else nothing).select("unit", F.struct("*").alias("before"))
+    return units.join(before, "unit", "full").withColumns(
+        {
+            **{name: F.coalesce(name, f"before.{name}") for name in _REMEMBERED},
+            "count": F.coalesce("count", F.lit(0)),
+            "before": F.struct(*[f"before.{name}" for name in _ASSIGNMENT]),
+        }
+    )
+
+
 def _one_sided_serials(units: DataFrame, dimension: DataFrame) -> DataFrame:
     """The serials that only one feed knows, each with its newest unit and whether the dimension has it `stored`."""
     stored = dimension.select(F.col("serial_number").alias("own_serial"), F.lit(True).alias("stored"))
@@ -146,62 +167,57 @@ def _corrections(one_sided: DataFrame, model: LogisticModel, min_score: float) -
     )
 
 
-def _telling_word() -> Column:
-    """The word of a name most likely to be the machine's own, rather than a site code, a remark or a domain.
-
-    That is the first long word with a digit, or else the first long word. A name without a long word counts whole.
-    """
-    long_words = F.filter("traits.words", lambda word: F.length(word) >= 4)
-    numbered = F.filter(long_words, lambda word: word.rlike("[0-9]"))
-    return F.coalesce(F.get(numbered, 0), F.get(long_words, 0), null_if(F.array_join("traits.words", " "), ""))
-
-
 def _clues(units: DataFrame, unaccounted: DataFrame) -> DataFrame:
-    """One row per unit and `clue`, with the `most_holders` that a feed may have of it for it to be telling.
+    """One row per unit and `clue`, with the `guise` by which the machines that hold a clue are counted.
 
-    An enrolment id or a name is telling unless more enrolments have it than one machine can. A user is telling only
-    if each feed has just one of their machines among the `unaccounted` ones, whose serial the other feed lacks.
+    Clues are the enrolment id, the name and each of its words. Each name also comes with each user, and with user and
+    build, which splits a crowded clue. A user alone is a clue only among the `unaccounted` units, whose serial the
+    other feed lacks. Units are one guise if they have the same name and users, unless nothing in those is personal.
     """
-    user, name = F.get("traits.accounts", 0), _telling_word()
+    words, users, build = (F.col(f"traits.{name}") for name in ("words", "accounts", "build"))
+    name = null_if(F.array_join(words, " "), "")
+    personal = name.isNotNull() & (name.rlike("[0-9]") | (F.size(users) > 0))
+    guise = F.when(personal, F.xxhash64(words, users)).otherwise(F.xxhash64("enrolment"))
 
-    def clues(holders: DataFrame, most_holders: int, **kinds: Column) -> DataFrame:
-        tagged = [F.concat(value, F.lit(f":{kind}")) for kind, value in kinds.items()]
+    def clues(holders: DataFrame, *lists: Column) -> DataFrame:
         return holders.select(
-            F.explode(F.array(*tagged)).alias("clue"),
-            F.lit(most_holders).alias("most_holders"),
+            F.explode(F.array_distinct(F.array_compact(F.concat(*lists)))).alias("clue"),
             F.struct((F.col("own_serial") != "").alias("keyed"), "first_seen", "unit").alias("holder"),
+            guise.alias("guise"),
+            "own_serial",
             "feed",
         )
 
-    def with_user(trait: Column) -> Column:
-        return F.concat(user, F.lit(" "), trait)
+    def with_each_user(trait: Column) -> Column:
+        both = F.transform(users, lambda user: F.concat(trait, F.lit("/"), user))
+        return F.concat(both, F.transform(both, lambda clue: F.concat(clue, F.lit("/"), build)))
 
-    strong = clues(units, MOST_ENROLMENTS, enrolment=F.col("enrolment"), name=name, user_and_name=with_user(name))
-    weak = clues(unaccounted, 1, user=user, user_and_build=with_user(F.col("traits.build")))
-    return strong.union(weak).where(F.col("clue").isNotNull())
+    enrolments, names = F.array(F.concat(F.lit("#"), "enrolment")), F.array_append(words, name)
+    strong = clues(units, enrolments, names, F.flatten(F.transform(names, with_each_user)))
+    return strong.union(clues(unaccounted, with_each_user(F.lit(""))))
 
 
 def _candidates(units: DataFrame, one_sided: DataFrame) -> DataFrame:
-    """(`unit`, `partner`): each unit without a serial, and the units that share a telling clue with it.
+    """(`unit`, `partner`, `machines`): each unit without a serial, and the units that share a clue with it.
 
     A clue's units are each paired with every feed's leader, one with a serial if there is any, so the work grows with
-    the units and not with their pairs.
+    the units and not with their pairs. `machines` is how many different ones hold the rarest clue that made the pair.
     """
-    unkeyed, feeds = units.where("own_serial = ''"), [F.col("feed") == feed.name for feed in FEEDS]
+    unkeyed = units.where("own_serial = ''")
+    machines = F.greatest(F.count_distinct("guise"), F.count_distinct(null_if(F.col("own_serial"), "")))
     leaders = (
-        _clues(units, unkeyed.unionByName(one_sided, allowMissingColumns=True))
-        .groupBy("clue", "most_holders")
-        .agg(
-            F.greatest(*map(F.count_if, feeds)).alias("holders"),
-            F.array(*[F.max(F.when(of_feed, F.col("holder")))["unit"] for of_feed in feeds]).alias("leaders"),
-        )
-        .where("holders <= most_holders")
+        _clues(units, unkeyed.unionByName(one_sided.withColumn("enrolment", F.col("unit")), allowMissingColumns=True))
+        .groupBy("clue", "feed")
+        .agg(machines.alias("machines"), F.max("holder")["unit"].alias("leader"))
+        .groupBy("clue")
+        .agg(F.max("machines").alias("machines"), F.collect_list("leader").alias("leaders"))
     )
     return (
         lookup(_clues(unkeyed, unkeyed).select("clue", "holder.unit"), leaders, "clue", "inner")
-        .select("unit", F.explode("leaders").alias("partner"))
+        .select("unit", F.explode("leaders").alias("partner"), "machines")
         .where("partner <> unit")
-        .distinct()
+        .groupBy("unit", "partner")
+        .agg(F.min("machines").alias("machines"))
     )
 
 
@@ -209,13 +225,14 @@ def _links(candidates: DataFrame, units: DataFrame, model: LogisticModel, min_sc
     """Each unit's best partner in each feed, with `score` and `partner_serial`, if it is the same machine."""
     described = units.select("unit", "feed", "enrolment", "traits", "own_serial")
     partners = described.toDF("partner", "partner_feed", "partner_enrolment", "partner_traits", "partner_serial")
-    # A telling clue has few holders, so no unit is in many pairs.
-    pairs = candidates.join(described.where("own_serial = ''"), "unit").join(partners, "partner")
+    pairs = lookup(candidates.join(described.where("own_serial = ''"), "unit"), partners, "partner")
     same_feed = F.col("partner_feed") == F.col("feed")
     # An enrolment id travels with a swapped disk, so it settles the matter only if name and user do not object.
     same_enrolment = same_feed & F.expr("partner_enrolment = enrolment AND NOT (other_name OR other_user)")
+    # If k machines hold a clue, its leader is a given unit's machine once in k times.
+    discounted = F.col("score") / F.col("machines")
     # One person's two machines look alike, so two enrolments of one feed are the same machine only under one name.
-    score = F.when(same_enrolment, 1.0).when(~same_feed | F.col("same_name"), F.col("score"))
+    score = F.when(same_enrolment, 1.0).when(~same_feed | F.col("same_name"), discounted)
     return (
         _scored(pairs, model)
         .groupBy("unit", "partner_feed")
@@ -234,27 +251,37 @@ def _machines(units: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame
         units.where("own_serial = ''")
         .join(groups.toDF("unit", "machine"), "unit", "left")
         .join(links.groupBy("unit").agg(F.max(offer).alias("offer"), F.max("score").alias("score")), "unit", "left")
-        .select("unit", "first_seen", F.coalesce("machine", "unit").alias("machine"), "offer", "score")
+        .select("unit", "first_seen", F.coalesce("machine", "unit").alias("machine"), "offer", "score", "before")
     )
     made_up = F.concat(F.lit(MADE_UP_PREFIX), F.min(F.struct("first_seen", "unit"))["unit"])
-    serial = F.coalesce(F.max("offer")["partner_serial"], made_up)
+    given = F.col("before.serial_number")
+    real_before = F.min(F.when(~given.startswith(MADE_UP_PREFIX), given))
+    serial = F.coalesce(F.max("offer")["partner_serial"], real_before, F.min(given), made_up)
     serials = members.groupBy("machine").agg(serial.alias("machine_serial"))
     return scratch.keep(lookup(members, serials, "machine").select("unit", "machine_serial", "score"))
 
 
 def _with_resolved_serials(units: DataFrame, machines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every unit with its machine's `serial_number` and the `match_score` that led to it."""
-    assigned = units.drop("traits").join(machines, "unit", "left")
+    """Every unit with its machine's `serial_number`, the `match_score` that led to it, and its made-up `alias`."""
+    assigned = units.join(machines, "unit", "left")
     assigned = assigned.withColumn("serial_number", F.coalesce("machine_serial", "own_serial"))
+    made_up = F.when(F.col("machine_serial").startswith(MADE_UP_PREFIX), F.col("machine_serial"))
     return lookup(assigned, corrections, "serial_number").select(
-        *_UNIT_KEY,
+        "unit",
+        *_REMEMBERED,
         "count",
         *[feed.name for feed in FEEDS],
         F.coalesce("correction.serial", "serial_number").alias("serial_number"),
+        F.coalesce("before.alias", made_up).alias("alias"),
         F.coalesce("score", "correction.score").alias("match_score"),
     )
 
 
+def _aliases(resolved: DataFrame) -> DataFrame:
+    """Each made-up serial that is no longer in use, as `alias`, with the `serial_number` that took its place."""
+    return resolved.where("alias <> serial_number").groupBy("alias").agg(F.min("serial_number").alias("serial_number"))
+
+
 def _records_concerned(exports: Exports, resolved: DataFrame, dimension: DataFrame) -> DataFrame:
     changed = resolved.where("serial_number <> own_serial").select(*_UNIT_KEY, "serial_number", "match_score")
     devices = lookup(changed, dimension.select("serial_number", "device_key"), "serial_number")
