@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DateType, LongType, StructType, TimestampNTZType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import DateType, LongType, StructType, TimestampNTZType
 
 from fleetmuster.model import DIMENSION_SCHEMA, FEEDS, Feed, Field, schema_of
 from fleetmuster.sources import filesystem
 from fleetmuster.sources.table import Table
 
-LOAD_REPORT_SCHEMA = schema_of(
+LOADS_SCHEMA = schema_of(
     (
         Field("site_id", type=LongType()),
         Field("drop_date", type=DateType()),
@@ -19,19 +19,16 @@ LOAD_REPORT_SCHEMA = schema_of(
         Field("load_status"),
         Field("reason"),
         Field("rows_loaded", type=LongType()),
-        Field("staged_from", type=DateType()),
-        Field("rows_staged", type=LongType()),
         Field("file_id", type=LongType()),
         Field("landed_at", type=TimestampNTZType()),
         Field("load_no", type=LongType()),
-        Field("is_staged", type=BooleanType()),
     )
 )
 
 
 def staging_schema(feed: Feed) -> StructType:
     """The feed's columns, with where each row came from and when."""
-    origin = [Field(name, type=LongType()) for name in ("file_id", "record_no", "site_id")]
+    origin = [Field(name, type=LongType()) for name in ("load_no", "file_id", "record_no", "site_id")]
     return schema_of((*origin, *feed.fields, Field("ingested_at", type=TimestampNTZType())))
 
 
@@ -42,7 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
         self.staging = {feed.name: self.table(f"staging/{feed.name}", staging_schema(feed)) for feed in FEEDS}
-        self.load_report = self.table("staging/load_report", LOAD_REPORT_SCHEMA)
+        self.loads = self.table("staging/load_report", LOADS_SCHEMA)
         self.dimension = self.table("dimension", DIMENSION_SCHEMA)
         self.batches = self.table("batches")
         self.quarantine = self.table("quarantine/golden_records")
@@ -53,6 +50,7 @@ class Warehouse:
         self.summaries = self.table("nightly_summaries")
         self.utf8_copies = self.table("utf8_copies")
         self.golden_records = self.table("golden_records")
+        self.units = self.table("unkeyed_units")
         self.scans = self.table("compliance_scans")
         self.alerts = self.table("compliance_alerts")
 
@@ -83,17 +81,6 @@ class Warehouse:
         """Create the staging tables and the dimension where they are absent. Only `reset` empties existing ones."""
         for table in (*self.staging.values(), self.dimension):
             table.create(reset)
-        self.load_report.create(reset, staging=self.staging_versions())
+        # A version of a staging table takes effect once `loads` notes it.
+        self.loads.create(reset, staging={feed: table.current().number for feed, table in self.staging.items()})
         return self
-
-    def staging_versions(self) -> dict[str, int]:
-        """The newest version of each staging table. They take effect once the load report notes them as `staging`."""
-        return {feed: table.current().number for feed, table in self.staging.items()}
-
-    def staged(self) -> dict[str, DataFrame]:
-        """What the last finished load left staged, by feed name."""
-        versions = self.load_report.noted("staging", {})
-        return {
-            feed: table.read(table.version(versions[feed]) if feed in versions else None)
-            for feed, table in self.staging.items()
-        }
