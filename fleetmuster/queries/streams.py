@@ -14,6 +14,11 @@ def stream_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.catch_up(empty_warehouse(spark), Dataset(spark, data_dir).stream("raw_files"))
 
 
+def stream_flat_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension, kept current from undated files that replace each other in order of arrival."""
+    return refresh.catch_up_by_arrival(empty_warehouse(spark), Dataset(spark, data_dir).stream("raw_files"))
+
+
 def stream_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records, kept current from both feeds' streams."""
     table = empty_warehouse(spark).golden_records
@@ -39,4 +44,4 @@ def stream_compliance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that open with a failed compliance scan and close with the next passed one."""
     warehouse, events = empty_warehouse(spark), Dataset(spark, data_dir).stream("device_logs")
     logs.keep_compliance_alerts(events, warehouse.alerts, warehouse.scans).awaitTermination()
-    return warehouse.alerts.read()
+    return logs.current_alerts(warehouse.alerts)

@@ -139,8 +139,11 @@ def compliance_scans(logs: DataFrame) -> DataFrame:
     )
 
 
-def compliance_alerts(scans: DataFrame) -> DataFrame:
-    """One alert per unbroken run of failures among distinct `compliance_scans`, closed by the next passed one."""
+def compliance_alerts(scans: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """One alert per unbroken run of failures among distinct `compliance_scans`, closed by the next passed one.
+
+    A failure may stand for several, as many as its `weight`.
+    """
     passed, position = F.col("passed"), F.struct("logged_at", "log_id")
     counted = running_totals(scans, ["serial_number"], position, {"passes": passed.cast("int")})
     opening = F.min(F.when(~passed, position))
@@ -150,9 +153,10 @@ def compliance_alerts(scans: DataFrame) -> DataFrame:
         .agg(
             opening["log_id"].alias("opened_log_id"),
             opening["logged_at"].alias("opened_at"),
-            F.count_if(~passed).alias("failed_scans"),
+            F.sum(F.when(~passed, weight)).alias("failed_scans"),
             F.max(F.when(passed, F.col("logged_at"))).alias("closed_at"),
+            F.max(F.when(passed, F.col("log_id"))).alias("closed_log_id"),
         )
         .where(F.col("failed_scans") > 0)
-        .select("opened_log_id", "serial_number", "opened_at", "failed_scans", "closed_at")
+        .select("opened_log_id", "serial_number", "opened_at", "failed_scans", "closed_at", "closed_log_id")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +13,9 @@ from fleetmuster.operators.joins import lookup
 from fleetmuster.reports.activity import add_up_hours, compliance_alerts, compliance_scans, hourly_activity
 from fleetmuster.sources.scratch import Scratch
 from fleetmuster.sources.table import Table
-from fleetmuster.streaming.sink import maintain
+from fleetmuster.streaming.sink import LatestRows, append_batch, maintain
 
-# Every micro-batch adds a folder of scans. So many of them are merged into one, in order of time.
+# Every micro-batch adds a folder of scans. At so many, the newest are merged, in order of time.
 MOST_PARTS = 256
 
 
@@ -53,41 +55,65 @@ def keep_compliance_alerts(logs: DataFrame, alerts: Table, scans: Table, every:
     """Keep one alert per unbroken run of a device's failed compliance scans.
 
     A late scan can split or move an old alert, so all scans are kept. They go to the table `scans` rather than into
-    per-device state, which a filler serial would make too large for one task.
+    per-device state, which a filler serial would make too large for one task. A micro-batch writes only its own scans
+    and the alerts that they touch; read the table with `current_alerts`.
     """
+    kept = LatestRows(alerts, "opened_log_id")
 
     def add(rows: DataFrame, batch: int) -> None:
-        if len(scans.folders()) >= MOST_PARTS:
-            scans.replace(scans.read().repartitionByRange("logged_at", "log_id"))
-        arrived = scans.put(str(batch), rows.distinct())
+        if scans.noted("batch") != batch:
+            append_batch(scans, rows.distinct(), batch, MOST_PARTS, lambda old: old.orderBy("logged_at", "log_id"))
+        stored = scans.current()
+        *older, newest = stored.parts.items()
+        earlier, arrived = (scans.read(replace(stored, parts=dict(parts))) for parts in (older, [newest]))
         if alerts.current() is None:
-            alerts.replace(compliance_alerts(arrived), batch=batch)
+            kept.upsert(compliance_alerts(arrived), batch)
         else:
             with Scratch(alerts.spark, "alerts") as scratch:
-                alerts.replace(_revised(alerts.read(), scans.read(), arrived, scratch), batch=batch)
+                kept.upsert(_changes(kept, earlier, arrived, scratch), batch)
 
     return maintain(compliance_scans(logs), alerts, add, "append", every)
 
 
-def _revised(alerts: DataFrame, scans: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
-    """`alerts` after the `arrived` scans, which are among `scans` already.
+def current_alerts(alerts: Table) -> DataFrame:
+    """The alerts as the last micro-batch of `keep_compliance_alerts` left them."""
+    return LatestRows(alerts, "opened_log_id").read().where("failed_scans > 0").drop("closed_log_id")
+
+
+def _position(time: str, log_id: str) -> Column:
+    return F.struct(F.col(time).alias("logged_at"), F.col(log_id).alias("log_id"))
+
+
+def _changes(alerts: LatestRows, earlier: DataFrame, arrived: DataFrame, scratch: Scratch) -> DataFrame:
+    """The alerts that the `arrived` scans touch; one that they do away with has no `failed_scans`.
 
-    A device's alerts are worked out again from its earliest new scan on, or from the opening of the alert that was
-    open at that moment. Everything before that, and every other device, stays as it is.
+    A device's alerts are worked out again from its earliest new scan on. The alert that was open at that moment is
+    continued from its stored count, so no scan before that moment is read, however old the alert is.
     """
-    position, since = F.struct("logged_at", "log_id"), F.col("since")
-    opening = F.struct(F.col("opened_at").alias("logged_at"), F.col("opened_log_id").alias("log_id"))
-    earliest = arrived.groupBy("serial_number").agg(F.min(position).alias("since"))
-    reopened = lookup(alerts, earliest, "serial_number", "inner").where(
-        F.col("closed_at").isNull() | (F.col("closed_at") >= since["logged_at"])
-    )
-    redo = scratch.keep(
-        earliest.union(reopened.select("serial_number", opening))
-        .groupBy("serial_number")
-        .agg(F.min(since).alias("since"))
-    )
+    position, since = _position("logged_at", "log_id"), F.col("since")
+    opening, closing = _position("opened_at", "opened_log_id"), _position("closed_at", "closed_log_id")
+    earliest = scratch.keep(arrived.groupBy("serial_number").agg(F.min(position).alias("since")))
+
+    def open_at(moment: Column) -> Column:
+        return (F.col("failed_scans") > 0) & (F.col("closed_at").isNull() | (moment <= closing))
+
+    theirs = alerts.read(lambda rows: lookup(rows, earliest, "serial_number", "inner"))
+    touched = scratch.keep(theirs.where(open_at(since)))
     # The bound on time lets Parquet skip the scans of all batches that lie wholly before it.
-    recent = scans.where(F.col("logged_at") >= redo.agg(F.min(since["logged_at"])).scalar())
-    affected = lookup(recent, redo, "serial_number", "inner").where(position >= since).drop("since").distinct()
-    kept = lookup(alerts, redo, "serial_number").where(since.isNull() | (opening < since)).drop("since")
-    return compliance_alerts(scratch.keep(affected)).unionByName(kept)
+    recent = earlier.where(F.col("logged_at") >= earliest.agg(F.min(since["logged_at"])).scalar())
+    overtaken = lookup(recent, earliest, "serial_number", "inner").where(position >= since).drop("since").distinct()
+    overtaken, running = scratch.keep(overtaken), touched.where(opening < since)
+
+    recounted = lookup(overtaken.where("NOT passed"), running, "serial_number", "inner").where(open_at(position))
+    beginnings = running.join(recounted.groupBy("serial_number").count(), "serial_number", "left").selectExpr(
+        "serial_number",
+        "opened_log_id AS log_id",
+        "opened_at AS logged_at",
+        "false AS passed",
+        "failed_scans - coalesce(count, 0) AS weight",
+    )
+    redone = overtaken.unionByName(arrived).distinct().withColumn("weight", F.lit(1)).unionByName(beginnings)
+    revised = compliance_alerts(scratch.keep(redone), F.col("weight"))
+    voided = touched.withColumn("failed_scans", F.lit(0)).select(*revised.columns)
+    outcome = F.max_by(F.struct(*revised.columns), "failed_scans")
+    return revised.union(voided).groupBy("opened_log_id").agg(outcome.alias("alert")).select("alert.*")

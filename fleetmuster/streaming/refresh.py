@@ -7,51 +7,85 @@ and reconciling a night again both change nothing, so a micro-batch can safely b
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetmuster.plans.nightly import reconcile_staging, run_time_of
-from fleetmuster.plans.staging import Delivery, refresh_staging
+from fleetmuster.plans.staging import LOADED, Delivery, compact_staging, refresh_staging, staged_through
 from fleetmuster.plans.warehouse import Warehouse
+from fleetmuster.sources.landing import by_arrival, is_feed_file, landed_files
+from fleetmuster.sources.scratch import Scratch
 from fleetmuster.streaming.sink import start
 
+# Gives the time of a night's run, or None if the night has no run.
+Clock = Callable[[Warehouse, date], datetime | None]
 
-def open_night(warehouse: Warehouse) -> date | None:
-    """The latest night of which files have been staged."""
-    return warehouse.load_report.read().agg(F.max("drop_date")).first()[0]
 
+def on_schedule(_: Warehouse, night: date) -> datetime:
+    """The clock of dated folders: every night has its run, at the usual hour."""
+    return run_time_of(night)
 
-def close_night(warehouse: Warehouse) -> None:
-    """Declare the `open_night` complete and reconcile it."""
-    if night := open_night(warehouse):
-        reconcile_staging(warehouse, run_time_of(night))
 
+def at_last_arrival(warehouse: Warehouse, day: date) -> datetime | None:
+    """The clock of flat folders: a day's run bears the time of its last accepted file."""
+    accepted = warehouse.loads.read().where((F.col("drop_date") == day) & (F.col("load_status") == LOADED))
+    return accepted.agg(F.max("landed_at")).first()[0]
 
-def follow_landing(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Stage the stream of landed `files`, and reconcile each night as soon as a later one appears.
 
-    Stopping the query leaves the last night open. A straggler of an earlier night is staged unless its site has
-    sent a newer file, and takes part in the next run.
-    """
-    warehouse.create()
+def close_night(warehouse: Warehouse, clock: Clock = on_schedule) -> None:
+    """Declare the latest staged night complete and reconcile it."""
+    night = staged_through(warehouse)
+    if night and (run_time := clock(warehouse, night)):
+        compact_staging(warehouse)
+        reconcile_staging(warehouse, run_time)
 
-    def take(batch: DataFrame, _: int) -> None:
-        unfinished = open_night(warehouse)
-        with Delivery.of(warehouse.spark, batch).parsed_once() as delivery:
-            for night in delivery.nights():
-                if unfinished and unfinished < night:
-                    reconcile_staging(warehouse, run_time_of(unfinished))
-                refresh_staging(warehouse, delivery.on(night))
-                unfinished = max(night, unfinished or night)
 
-    return start(files, f"{warehouse.root}/staging/_checkpoint", take, "append", every)
+def follow_landing(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None, clock: Clock = on_schedule
+) -> StreamingQuery:
+    """Stage the stream of landed `files`, and reconcile each night as soon as a later one appears.
 
+    A micro-batch writes only the rows of its own files. Stopping the query leaves the last night open. A straggler of
+    an earlier night is staged unless its site has sent a newer file, and takes part in the next run.
+    """
+    checkpoint = f"{warehouse.create().root}/staging/_checkpoint"
+    return start(files, checkpoint, lambda batch, _: _take(warehouse, batch, clock), "append", every)
 
-def catch_up(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+
+def catch_up(warehouse: Warehouse, files: DataFrame, clock: Clock = on_schedule) -> DataFrame:
     """Follow the stream of landed `files` to its present end, close the last night, and return the dimension."""
-    follow_landing(warehouse, files).awaitTermination()
-    close_night(warehouse)
+    follow_landing(warehouse, files, clock=clock).awaitTermination()
+    close_night(warehouse, clock)
     return warehouse.dimension.read()
+
+
+def catch_up_by_arrival(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Like `catch_up`, for files that carry no date: each replaces the last that landed from its site."""
+    return catch_up(warehouse, by_arrival(files).where(is_feed_file()), at_last_arrival)
+
+
+def take_flat_folder(warehouse: Warehouse, root: str) -> None:
+    """Stage the feed files in `root`, or in its folders `<site_id>`, that are new or were overwritten."""
+    with Scratch(warehouse.create().spark, "listing") as scratch:
+        listed = by_arrival(landed_files(warehouse.spark, root, scratch)).where(is_feed_file())
+        unseen = scratch.keep(listed.join(warehouse.loads.read(), "file_id", "anti"))
+        _take(warehouse, unseen, at_last_arrival)
+
+
+def follow_flat_folder(warehouse: Warehouse, root: str, every: str) -> StreamingQuery:
+    """`take_flat_folder` every so often. Spark's file source would overlook a file that keeps its name."""
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    checkpoint = f"{warehouse.root}/staging/_ticks"
+    return start(ticks, checkpoint, lambda *_: take_flat_folder(warehouse, root), "append", every)
+
+
+def _take(warehouse: Warehouse, files: DataFrame, clock: Clock) -> None:
+    with Delivery.of(warehouse.spark, files).parsed_once() as delivery:
+        for night in delivery.nights():
+            if (staged_through(warehouse) or night) < night:
+                close_night(warehouse, clock)
+            refresh_staging(warehouse, delivery.on(night), compact=False)

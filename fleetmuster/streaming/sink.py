@@ -7,6 +7,7 @@ took, in the same step as the rows, and so can tell a repeat.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -62,10 +63,31 @@ def maintain(
     return start(stream, f"{table.path}/_checkpoint", take, mode, every)
 
 
+def append_batch(
+    table: Table, rows: DataFrame, batch: int, most_parts: int, tidy: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add a micro-batch's `rows` as a part of `table`, which is kept to `most_parts`, at least two.
+
+    To make room the newest parts are merged, through `tidy`. An older part joins them only if it covers no more batches
+    than they do together, so a row is rewritten ever more rarely as it ages.
+    """
+    stored = table.current()
+    parts = dict(stored.parts if stored else {})
+    if len(parts) >= most_parts:
+        # A part is labelled with the last batch that it covers.
+        bounds, first = [-1, *map(int, parts)], len(parts) - 2
+        while first and bounds[first] - bounds[first - 1] <= bounds[-1] - bounds[first]:
+            first -= 1
+        merged = {label: parts.pop(label) for label in list(parts)[first:]}
+        parts[str(bounds[-1])] = table.draft(tidy(table.read(replace(stored, parts=merged))))[0]
+    folder, written = table.draft(rows)
+    table.publish({**parts, str(batch): folder}, written.schema, after=stored, batch=batch)
+
+
 class LatestRows:
     """A table with one current row per `key`, changed by appending rows rather than by rewriting it for every batch.
 
-    Readers get each key's newest row. Every `parts` batches the table is rewritten without the outdated ones.
+    Readers get each key's newest row, from at most so many `parts`.
     """
 
     def __init__(self, table: Table, key: str, parts: int = 16):
@@ -73,16 +95,12 @@ class LatestRows:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Make `rows` the current ones of their keys."""
-        rows, stored = rows.withColumn("_batch", F.lit(batch).cast("long")), self.table.current()
-        if stored and len(stored.parts) >= self._parts:
-            self.table.replace(self._newest(rows.unionByName(self.table.read(stored))), batch=batch)
-        else:
-            self.table.put(str(batch), rows, batch=batch)
+        append_batch(self.table, rows.withColumn("_batch", F.lit(batch).cast("long")), batch, self._parts, self._newest)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of those whose rows `narrow` keeps, which then alone are shuffled."""
         stored = self.table.current()
-        rows = self.table.read(stored)
+        rows = narrow(self.table.read(stored))
         return (self._newest(rows) if len(stored.parts) > 1 else rows).drop("_batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

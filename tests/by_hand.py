@@ -246,18 +246,49 @@ def golden(rows):
         }
 
 
-def dimension(files):
-    """The dimension after one run per night, without keys but with the night on which each device was inserted."""
+def after_runs(runs):
+    """The dimension after runs of (time, staged rows), without keys but with the day on which each device came."""
     devices = {}
-    for night in sorted({file["drop_date"] for file in files}):
-        for record in golden(load([file for file in files if file["drop_date"] <= night])[0]):
+    for moment, rows in runs:
+        for record in golden(rows):
             if all(fits(record[field.name], field) for field in BATCH_FIELDS):
-                new = {"device_key": None, "last_seen_date": None, "inserted_on": night}
-                stamp = {"modified_date": datetime.combine(night, time(6))}
+                new = {"device_key": None, "last_seen_date": None, "inserted_on": moment.date()}
+                stamp = {"modified_date": moment}
                 devices[record["serial_number"]] = devices.get(record["serial_number"], new) | record | stamp
     return list(devices.values())
 
 
+def dimension(files):
+    return after_runs(
+        (datetime.combine(night, time(6)), load([file for file in files if file["drop_date"] <= night])[0])
+        for night in sorted({file["drop_date"] for file in files})
+    )
+
+
+def dimension_by_arrival(files):
+    staged, runs = {}, {}
+    for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
+        rows, reason = validate(file) if file["file_name"] in FEED_OF else ([], "no feed")
+        if not reason:
+            staged[file["site_id"], file["file_name"]] = rows
+            runs[file["landed_at"].date()] = file["landed_at"], [row for held in staged.values() for row in held]
+    return after_runs(runs.values())
+
+
+def reporting_view(files):
+    states = {(1, 1): "Co-Managed (Both)", (1, 0): "SCCM-Only (Legacy)", (0, 1): "Intune-Only (Cloud)"}
+    for row in dimension(files):
+        owner, status, stamp = row["primary_user_email"], row.pop("compliance_status"), row.pop("modified_date")
+        del row["last_seen_date"]
+        yield row | {
+            "primary_user_email": first(owner, "unassigned@example.invalid"),
+            "management_state": states[row["in_sccm"], row["in_intune"]],
+            "identity_assignment_status": "Assigned to User" if (owner or "").strip(" ") else "Unassigned Device",
+            "clean_compliance_status": first(status, "Unknown/Not Enrolled"),
+            "last_sync_timestamp": stamp,
+        }
+
+
 def flat_extract(files):
     for (night, site), named in folders(files):
         sides = {}

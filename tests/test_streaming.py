@@ -1,16 +1,20 @@
 """The streams must end with the batch result, however their input is cut up and wherever they are stopped."""
 
+import os
 from contextlib import suppress
+from datetime import UTC, datetime
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetmuster.plans.staging import REPORT_COLUMNS
+from fleetmuster.plans.staging import load_report, staged_rows, staged_through
 from fleetmuster.queries import streams_sql
 from fleetmuster.sources.dataset import SCHEMAS, Dataset
-from fleetmuster.sources.landing import stream_feed_files
+from fleetmuster.sources.landing import by_arrival, stream_feed_files
 from fleetmuster.streaming import feeds, logs, refresh
 from fleetmuster.streaming.sink import LatestRows
 from tests import by_hand
@@ -100,7 +104,7 @@ def test_alerts_are_split_and_moved_by_late_scans(arrivals, warehouse, awkward_d
         run_roughly(
             lambda: logs.keep_compliance_alerts(arrivals.data.stream("device_logs"), alerts, scans), piece, tmp_path
         )
-    assert_same_rows(alerts.read(), run_sql(awkward_dir, streams_sql.STREAM_COMPLIANCE_ALERTS))
+    assert_same_rows(logs.current_alerts(alerts), run_sql(awkward_dir, streams_sql.STREAM_COMPLIANCE_ALERTS))
     assert len(scans.folders()) == 2
 
 
@@ -108,14 +112,14 @@ def test_only_complete_nights_reach_the_dimension(arrivals, warehouse, awkward_d
     files, keys = stored_rows(awkward_dir, "raw_files"), set()
     for piece in arrivals.pieces("raw_files", order="drop_date"):
         run_roughly(lambda: refresh.follow_landing(warehouse, arrivals.data.stream("raw_files")), piece, tmp_path)
-        unfinished = refresh.open_night(warehouse)
+        unfinished = staged_through(warehouse)
         complete = [file for file in files if file["drop_date"] < unfinished]
         assert_same_dimension(warehouse.dimension.read(), by_hand.dimension(complete))
         keys |= set(tuples(warehouse.dimension.read(), "serial_number", "device_key"))
     dimension = refresh.catch_up(warehouse, arrivals.data.stream("raw_files"))
     assert_same_dimension(dimension, by_hand.dimension(files))
     assert keys and keys <= set(tuples(dimension, "serial_number", "device_key"))
-    assert_same_rows(warehouse.load_report.read().select(*REPORT_COLUMNS), by_hand.load(files)[1])
+    assert_same_rows(load_report(warehouse.loads.read()), by_hand.load(files)[1])
 
 
 def test_a_real_folder_can_be_followed(spark, warehouse, tmp_path):
@@ -130,6 +134,65 @@ def test_a_real_folder_can_be_followed(spark, warehouse, tmp_path):
     assert_same_dimension(refresh.catch_up(warehouse, stream), by_hand.dimension(files))
 
 
+def rows_written(warehouse, arrivals, name, batches, start):
+    """Run a stream over each batch of rows in turn, and return all rows that the last one wrote to the warehouse."""
+    for number, rows in enumerate(batches):
+        before = set(Path(warehouse.root).rglob("*.parquet"))
+        pq.write_table(arrow_table(name, rows), arrivals.folder / f"{name}.parquet" / f"{number}.parquet")
+        start(arrivals.data.stream(name)).awaitTermination()
+    added = set(Path(warehouse.root).rglob("*.parquet")) - before
+    return [row for path in added for row in pq.read_table(path).to_pylist()]
+
+
+def test_a_batch_of_one_file_writes_nothing_of_other_sites(arrivals, warehouse):
+    files = landed({f"{site}/2025-01-10/SCCM.csv": f"Serial Number,Name\ns{site},n\n" for site in (1, 2, 3)})
+    resent = {**files[2], "file_id": 9, "file_bytes": b"Serial Number,Name\nnew,n\n"}
+    start = partial(refresh.follow_landing, warehouse)
+    assert {row["site_id"] for row in rows_written(warehouse, arrivals, "raw_files", [files, [resent]], start)} == {3}
+    assert tuples(staged_rows(warehouse), "serial_number") == [("new",), ("s1",), ("s2",)]
+
+
+def test_a_batch_of_one_scan_writes_nothing_of_other_devices(arrivals, warehouse):
+    scan = {"event_type": "compliance_scan", "outcome": "failure"}
+    *old, new = (
+        {**scan, "log_id": hour, "serial_number": serial, "logged_at": datetime(2025, 1, 1, hour)}
+        for hour, serial in enumerate("ABAA")
+    )
+    start = partial(logs.keep_compliance_alerts, alerts=warehouse.alerts, scans=warehouse.scans)
+    written = rows_written(warehouse, arrivals, "device_logs", [old, [new]], start)
+    assert [row["serial_number"] for row in written] == ["A", "A"]
+    assert tuples(logs.current_alerts(warehouse.alerts), "serial_number", "failed_scans") == [("A", 3), ("B", 1)]
+
+
+def test_flat_files_count_in_order_of_arrival_however_they_are_batched(arrivals, warehouse, awkward_dir):
+    for _ in arrivals.pieces("raw_files", order="landed_at"):
+        stream = by_arrival(arrivals.data.stream("raw_files"))
+        refresh.follow_landing(warehouse, stream, clock=refresh.at_last_arrival).awaitTermination()
+    dimension = refresh.catch_up_by_arrival(warehouse, arrivals.data.stream("raw_files"))
+    assert_same_dimension(dimension, by_hand.dimension_by_arrival(stored_rows(awkward_dir, "raw_files")))
+
+
+def test_a_flat_folder_is_followed_although_its_files_keep_their_names(warehouse, tmp_path):
+    def land(path, serial, day):
+        (tmp_path / "flat" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "flat" / path).write_text(f"Serial Number,Name\n{serial},n\n")
+        os.utime(tmp_path / "flat" / path, (0, datetime(2025, 1, day, 9, tzinfo=UTC).timestamp()))
+
+    land("SCCM.csv", "A", 10)
+    land("7/SCCM.csv", "B", 10)
+    query = refresh.follow_flat_folder(warehouse, str(tmp_path / "flat"), "1 hour")
+    while not (query.lastProgress or query.awaitTermination(1)):
+        continue
+    query.stop()
+    land("SCCM.csv", "C", 11)
+    for _ in range(2):
+        refresh.take_flat_folder(warehouse, str(tmp_path / "flat"))
+    assert warehouse.loads.read().where("load_status = 'loaded'").count() == 3
+    refresh.close_night(warehouse, refresh.at_last_arrival)
+    stamps = tuples(warehouse.dimension.read(), "serial_number", "modified_date")
+    assert [(serial, moment.day) for serial, moment in stamps] == [("A", 10), ("B", 11), ("C", 11)]
+
+
 def test_latest_rows_stay_right_across_compactions(spark, warehouse):
     latest = LatestRows(warehouse.table("latest"), "id", parts=3)
     for batch in range(8):
