@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from fleetmuster.commands import COMMANDS, STREAMS
 from fleetmuster.operators.constraints import ConstraintError
 from fleetmuster.operators.unify import MappingError
+from fleetmuster.plans.staging import StagingAheadError
 from fleetmuster.queries import QUERIES
 from fleetmuster.reports.matching import MISSING_KEYS
 from fleetmuster.session import build_session
@@ -42,6 +43,8 @@ _PARAMETERS = {
     "first": {"type": date.fromisoformat, "help": "first night to take"},
     "last": {"type": date.fromisoformat, "help": "last night to take"},
     "every": {"help": "keep running, with a batch so often, like '5 minutes' (default: catch up and stop)"},
+    "flat": {"action": "store_true", "help": "each site has one undated folder, where exports overwrite each other"},
+    "staging_only": {"action": "store_true", "help": "load the staging tables, but leave the dimension as it is"},
     "view": {"action": "store_true", "help": "export the reporting view instead of the dimension"},
     "view_name": {"help": "name of the view in the catalog (default: %(default)s)"},
     "properties": {"type": Path, "help": "JSON file of connection properties, such as credentials"},
@@ -75,7 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetmuster").setLevel(logging.INFO)
     try:
         command(SparkSession.getActiveSession() or build_session(), **given)
-    except (NothingLandedError, ConstraintError, MappingError) as error:
+    except (NothingLandedError, ConstraintError, MappingError, StagingAheadError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

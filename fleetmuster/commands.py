@@ -14,24 +14,33 @@ from fleetmuster.learning.field_mapping import suggest_field_mapping
 from fleetmuster.learning.record_match import score_queue, train
 from fleetmuster.learning.unkeyed import resolve_unkeyed
 from fleetmuster.mappings import device_mapping
+from fleetmuster.model import FEEDS
 from fleetmuster.operators.constraints import ConstraintError
 from fleetmuster.operators.unify import SourceMapping
 from fleetmuster.operators.unify import unify as unify_sources
+from fleetmuster.plans.database_nightly import load_landing, refresh_database
 from fleetmuster.plans.database_staging import load_database
-from fleetmuster.plans.files import flat_match_extract, profile_landing, store_utf8_copies
+from fleetmuster.plans.files import check_stocktakes, flat_match_extract, profile_landing, store_utf8_copies
 from fleetmuster.plans.history import record_changes
-from fleetmuster.plans.nightly import nightly_refresh, publish_to_catalog, reconcile_staging, store_reports
+from fleetmuster.plans.nightly import (
+    keep_kpi_history,
+    nightly_refresh,
+    publish_to_catalog,
+    reconcile_staging,
+    store_reports,
+)
 from fleetmuster.plans.reconcile import backfill_last_seen
 from fleetmuster.plans.reconcile import reconcile as reconcile_exports
 from fleetmuster.plans.replay import replay as replay_exports
 from fleetmuster.plans.replay import roll_back
-from fleetmuster.plans.staging import load_staging
+from fleetmuster.plans.staging import load_report, load_staging
 from fleetmuster.plans.upkeep import account_for_rows, load_facts, summarize_nights
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.queries import QUERIES
 from fleetmuster.reports.audits import dimension_health
 from fleetmuster.reports.dashboard import VIEW_NAME, reporting_view
 from fleetmuster.reports.estimates import fleet_size
+from fleetmuster.sources import filesystem
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.database import Database
 from fleetmuster.sources.dataset import Dataset
@@ -58,7 +67,7 @@ STREAMS = {
 def profile(spark: SparkSession, landing: str, output: str) -> None:
     """Export a column dictionary of the landed CSV files and workbooks."""
     _show("Unreadable files", profile_landing(spark, landing, output).errors)
-    print("Dictionary:", *CsvExport(spark, f"{output}/column_dictionary").folders())
+    print(f"Dictionary: {output}/column_dictionary")
 
 
 def transcode(spark: SparkSession, landing: str, warehouse: str) -> None:
@@ -71,7 +80,7 @@ def match(spark: SparkSession, landing: str, output: str, missing_keys: str = "s
     extract = flat_match_extract(spark, landing, output, missing_keys)
     _show("Skipped folders", extract.skipped_folders)
     _show("Counts", extract.statistics.orderBy("count", ascending=False))
-    print("Extract:", *CsvExport(spark, f"{output}/extract").folders())
+    print(f"Extract: {output}/extract")
 
 
 def create(spark: SparkSession, warehouse: str, reset: bool = False, dimension: str | None = None) -> None:
@@ -85,7 +94,7 @@ def load(spark: SparkSession, landing: str, warehouse: str) -> None:
     """Validate the landed feed files and refresh staging."""
     tables = Warehouse(spark, warehouse)
     print("Rows loaded:", load_staging(tables, landing))
-    _show("Files so far", tables.load_report.read().groupBy("feed", "load_status", "reason").count())
+    _show("Files so far", load_report(tables.loads.read()).groupBy("feed", "load_status", "reason").count())
 
 
 def reconcile(
@@ -116,20 +125,42 @@ def audit(spark: SparkSession, warehouse: str, time: datetime | None = None, str
         raise ConstraintError({("dimension", check.check_name): check.findings for check in failed})
 
 
-def nightly(spark: SparkSession, landing: str, warehouse: str, compare_as: str = "text") -> None:
-    """Load, reconcile and report on every landed night that is not finished yet."""
+def nightly(
+    spark: SparkSession, landing: str, warehouse: str, compare_as: str = "text", view_name: str = VIEW_NAME
+) -> None:
+    """Load, reconcile, publish and report on every landed night that is not finished yet."""
     tables = Warehouse(spark, warehouse)
-    nightly_refresh(tables, landing, compare_as)
+    nightly_refresh(tables, landing, compare_as, view_name)
     _show("executive_kpis", tables.report("executive_kpis").read())
 
 
-def follow(spark: SparkSession, landing: str, warehouse: str, every: str | None = None) -> None:
-    """Keep staging and the dimension current as feed files land in site and date folders."""
-    tables, landed = Warehouse(spark, warehouse), stream_feed_files(spark, landing)
-    if every:
-        refresh.follow_landing(tables, landed, every).awaitTermination()
+def kpi_history(spark: SparkSession, landing: str, warehouse: str, view_name: str = VIEW_NAME) -> None:
+    """Run the unfinished nights, and record the dashboard's measures after each."""
+    measures = keep_kpi_history(Warehouse(spark, warehouse), landing, view_name)
+    _show("Measures", measures.orderBy("run_date", ascending=False))
+
+
+def stocktake(spark: SparkSession, landing: str, warehouse: str) -> None:
+    """Set each site's hand-counted stocktake lists against what its systems export."""
+    checked = check_stocktakes(Warehouse(spark, warehouse), landing)
+    _show("Unreadable files", checked.errors)
+    _show("Findings", checked.gaps.groupBy("finding").count())
+
+
+def follow(spark: SparkSession, landing: str, warehouse: str, every: str | None = None, flat: bool = False) -> None:
+    """Keep staging and the dimension current as feed files land, in dated folders or in flat ones."""
+    tables = Warehouse(spark, warehouse)
+    flat = flat or any(filesystem.exists(spark, f"{landing}/{feed.file_name}") for feed in FEEDS)
+    if flat and every:
+        refresh.follow_flat_folder(tables, landing, every).awaitTermination()
+    elif flat:
+        refresh.take_flat_folder(tables, landing)
+        refresh.close_night(tables, refresh.at_last_arrival)
+    elif every:
+        refresh.follow_landing(tables, stream_feed_files(spark, landing), every).awaitTermination()
     else:
-        print("Devices:", refresh.catch_up(tables, landed).count())
+        refresh.catch_up(tables, stream_feed_files(spark, landing))
+    print("Devices:", tables.dimension.read().count())
 
 
 def replay(
@@ -215,7 +246,7 @@ def export(spark: SparkSession, warehouse: str, output: str, view: bool = False)
     """Export the dimension as CSV, ordered by serial."""
     stored, target = Warehouse(spark, warehouse).dimension.read(), CsvExport(spark, output)
     target.export(reporting_view(stored) if view else stored, ["serial_number"])
-    print("Export:", *target.folders())
+    print("Export:", target.path)
 
 
 def database(spark: SparkSession, data: str, url: str, properties: Path | None = None) -> None:
@@ -224,6 +255,14 @@ def database(spark: SparkSession, data: str, url: str, properties: Path | None =
     _show("Attempts", load_database(target, Dataset(spark, data).exports()).orderBy("export_date", ascending=False))
 
 
+def database_nightly(
+    spark: SparkSession, landing: str, url: str, properties: Path | None = None, staging_only: bool = False
+) -> None:
+    """Carry the landed nights into a relational database: staging, the dimension and the reporting view."""
+    target = Database(spark, url, json.loads(properties.read_text()) if properties else {})
+    print("Rows loaded:", (load_landing if staging_only else refresh_database)(target, landing))
+
+
 def unused(spark: SparkSession, warehouse: str, keep: int = 14) -> None:
     """List the folders that only older table versions or failed runs use. Nothing is removed."""
     for table in Warehouse(spark, warehouse).stored_tables():
@@ -260,6 +299,8 @@ COMMANDS = (
     reconcile,
     audit,
     nightly,
+    kpi_history,
+    stocktake,
     follow,
     replay,
     rollback,
@@ -275,6 +316,7 @@ COMMANDS = (
     publish,
     export,
     database,
+    database_nightly,
     unused,
     unify,
     query,

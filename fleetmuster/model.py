@@ -146,11 +146,10 @@ ATTRIBUTE_FIELDS = (
 ATTRIBUTES = tuple(field.name for field in ATTRIBUTE_FIELDS)
 BATCH_FIELDS = (SERIAL, *ATTRIBUTE_FIELDS)
 
-DIMENSION_SCHEMA = schema_of(
-    (
-        Field("device_key", type=LongType(), required=True),
-        *BATCH_FIELDS,
-        Field("last_seen_date", type=TimestampNTZType()),
-        Field("modified_date", type=TimestampNTZType()),
-    )
+DIMENSION_FIELDS = (
+    Field("device_key", type=LongType(), required=True),
+    *BATCH_FIELDS,
+    Field("last_seen_date", type=TimestampNTZType()),
+    Field("modified_date", type=TimestampNTZType()),
 )
+DIMENSION_SCHEMA = schema_of(DIMENSION_FIELDS)

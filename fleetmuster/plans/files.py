@@ -1,4 +1,4 @@
-"""Jobs on landed files that need no staging: the column dictionary, UTF-8 copies and the flat match extract."""
+"""Jobs on landed files beside the nightly run: the column dictionary, UTF-8 copies, stocktakes and the extract."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetmuster.model import FEEDS, Feed
 from fleetmuster.operators.joins import lookup
+from fleetmuster.plans.staging import load_staging, staged_rows
 from fleetmuster.plans.warehouse import Warehouse
 from fleetmuster.reports.landing import inventory, utf8_copies
 from fleetmuster.reports.matching import extract_columns, extract_fields, match_records
 from fleetmuster.reports.profiling import SAMPLE_RECORDS, column_dictionary, file_samples, unreadable_files
+from fleetmuster.reports.stocktake import list_entries, stocktake_gaps
 from fleetmuster.session import run_together
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.feed_files import feed_records, per_feed
@@ -50,6 +52,27 @@ def store_utf8_copies(warehouse: Warehouse, landing: Landing) -> DataFrame:
     return warehouse.utf8_copies.replace(utf8_copies(warehouse.spark, landing))
 
 
+@dataclass(frozen=True)
+class Stocktake:
+    """The stored results of `check_stocktakes`."""
+
+    gaps: DataFrame
+    errors: DataFrame
+
+
+def check_stocktakes(warehouse: Warehouse, landing: Landing) -> Stocktake:
+    """Load the landed exports, set the landed stocktake lists against them, and store the gaps and unreadable files."""
+    with Scratch(warehouse.spark, "stocktake") as scratch:
+        files = landed_files(warehouse.spark, landing, scratch)
+        _, entries = run_together(
+            warehouse.spark, lambda: load_staging(warehouse, files), lambda: scratch.keep(list_entries(files))
+        )
+        return Stocktake(
+            warehouse.report("stocktake_gaps").replace(stocktake_gaps(entries, staged_rows(warehouse))),
+            warehouse.report("unreadable_lists").replace(unreadable_files(entries)),
+        )
+
+
 @dataclass(frozen=True)
 class Extract:
     """The stored results of `flat_match_extract`."""
@@ -65,8 +88,8 @@ def flat_match_extract(spark: SparkSession, landing: Landing, output: str, missi
     It needs no staging and no dimension. A folder gives nothing if one of its files is missing, unreadable or without
     the headers that the extract uses; those folders are exported too, and so are the counts by feed and match status.
     """
-    files = landed_files(spark, landing)
     with Scratch(spark, "flat-match") as scratch:
+        files = landed_files(spark, landing, scratch)
         records = scratch.keep(_extract_records(files), "feed")
         feed_files = scratch.keep(_feed_files(files, records))
         # Stored because sorting reads its input twice, and the statistics read it once more.
@@ -120,14 +143,13 @@ def _folders(feed_files: DataFrame) -> DataFrame:
 
 def _matched(records: DataFrame, feed_files: DataFrame, missing_keys: str) -> DataFrame:
     """The extract of the complete folders, with the `position` of each row's records in their files."""
-    data = records.where(F.col("record_no") > 0)
+    folders = _folders(feed_files).where("complete")
+    data = lookup(records.where(F.col("record_no") > 0), folders.select(*FOLDER), FOLDER, "inner", counts=folders)
     staged = {
         feed.name: data.where(F.col("feed") == feed.name).select(*FOLDER, "record_no", *_needed(feed)) for feed in FEEDS
     }
-    pairs, folders = match_records(staged, FOLDER, missing_keys), _folders(feed_files)
-    kept = lookup(pairs, folders.where("complete").select(*FOLDER), FOLDER, "inner", counts=folders)
     position = F.array(*[f"{feed.name}.record_no" for feed in FEEDS])
-    return kept.select(*FOLDER, *extract_fields(), position.alias("position"))
+    return match_records(staged, FOLDER, missing_keys).select(*FOLDER, *extract_fields(), position.alias("position"))
 
 
 def _statistics(feed_files: DataFrame, matched: DataFrame) -> DataFrame:

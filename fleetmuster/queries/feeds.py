@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmuster.plans.database_staging import load_database
 from fleetmuster.plans.upkeep import account_for_rows, summarize_nights
-from fleetmuster.queries.trial import empty_warehouse
+from fleetmuster.queries.trial import empty_warehouse, trial_database
 from fleetmuster.reports import duplicates, estimates, feed_quality, trends
-from fleetmuster.sources.database import Database
 from fleetmuster.sources.dataset import Dataset
 
-DATABASE_SETTING = "spark.fleetmuster.database.url"
-
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw serial with its merge key and its match key."""
@@ -116,6 +113,4 @@ def database_staging_load(spark: SparkSession, data_dir: str, url: str | None =
     The JDBC address is `url` or the session's `spark.fleetmuster.database.url`. Without either, a local session uses
     a database in its own process.
     """
-    url = url or spark.conf.get(DATABASE_SETTING, None)
-    database = Database(spark, url) if url else Database.in_process(spark)
-    return load_database(database, Dataset(spark, data_dir).exports())
+    return load_database(trial_database(spark, url), Dataset(spark, data_dir).exports())

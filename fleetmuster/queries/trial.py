@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from fleetmuster.plans.warehouse import Warehouse
+from fleetmuster.reports.dashboard import VIEW_NAME
+from fleetmuster.sources.database import Database
 from fleetmuster.sources.dataset import Dataset
 from fleetmuster.sources.scratch import new_folder
 
@@ -17,6 +20,19 @@ RESTORE_DATE = date(2025, 10, 2)
 RISK_AS_OF = date(2025, 10, 1)
 VERDICTS_BEFORE = datetime(2025, 10, 13)
 
+DATABASE_SETTING = "spark.fleetmuster.database.url"
+
+
+def trial_view_name() -> str:
+    """A name in the catalog that no dashboard and no other trial uses."""
+    return f"{VIEW_NAME}_{uuid4().hex}"
+
+
+def trial_database(spark: SparkSession, url: str | None) -> Database:
+    """The database at `url` or at the session's `DATABASE_SETTING`; without either, a new one in this process."""
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    return Database(spark, url) if url else Database.in_process(spark)
+
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse that holds nothing."""

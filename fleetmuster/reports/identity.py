@@ -63,10 +63,10 @@ def near_serial_matches(exports: Exports) -> DataFrame:
         .groupBy("serial_number")
         .agg(F.collect_list(F.struct(*pairs.columns)).alias("pairs"))
     )
-    named = keyed.select("serial_number", "feed", "ingest_seq", "device_name")
+    named = keyed.select("serial_number", "feed", merge_key("device_name").alias("name")).distinct()
     return (
         lookup(named, pairs_by_serial, "serial_number", "inner")
-        .select(F.inline("pairs"), "feed", merge_key("device_name").alias("name"))
+        .select(F.inline("pairs"), "feed", "name")
         .groupBy(*pairs.columns, "name")
         .agg(*presence)
         .groupBy(*pairs.columns)

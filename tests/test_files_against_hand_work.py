@@ -1,5 +1,7 @@
 """The queries that parse landed files, compared with working through the same files by hand."""
 
+from collections import defaultdict
+
 import pytest
 
 from fleetmuster.queries import files, streams
@@ -49,17 +51,53 @@ def test_streamed_dimension(result_of, landing):
     assert_same_dimension(result_of(streams.stream_incremental_refresh), by_hand.dimension(landing))
 
 
+def test_dimension_from_flat_folders(result_of, landing):
+    assert_same_dimension(result_of(streams.stream_flat_landing), by_hand.dimension_by_arrival(landing))
+
+
 def test_nightly_view(result_of, landing):
-    states = {(1, 1): "Co-Managed (Both)", (1, 0): "SCCM-Only (Legacy)", (0, 1): "Intune-Only (Cloud)"}
-    expected = by_hand.dimension(landing)
-    for row in expected:
-        owner = row["primary_user_email"]
-        del row["last_seen_date"]
-        row |= {
-            "primary_user_email": by_hand.first(owner, "unassigned@example.invalid"),
-            "management_state": states[row["in_sccm"], row["in_intune"]],
-            "identity_assignment_status": "Assigned to User" if (owner or "").strip(" ") else "Unassigned Device",
-            "clean_compliance_status": by_hand.first(row.pop("compliance_status"), "Unknown/Not Enrolled"),
-            "last_sync_timestamp": row.pop("modified_date"),
-        }
-    assert_same_dimension(result_of(files.nightly_refresh), expected)
+    assert_same_dimension(result_of(files.nightly_refresh), by_hand.reporting_view(landing))
+
+
+def test_measures_after_each_night(result_of, landing):
+    expected = []
+    for night in sorted({file["drop_date"] for file in landing}):
+        view = list(by_hand.reporting_view([file for file in landing if file["drop_date"] <= night]))
+        compliant = sum(row["clean_compliance_status"].rstrip(" ").lower() == "compliant" for row in view)
+        last = max((row["last_sync_timestamp"] for row in view), default=None)
+        expected.append(
+            {
+                "run_date": night,
+                "total_endpoints": len(view),
+                "modern_management_rate": sum(row["in_intune"] for row in view) / max(len(view), 1),
+                "os_compliance_rate": compliant / max(len(view), 1),
+                "unassigned_devices_count": sum(row["identity_assignment_status"][0] == "U" for row in view),
+                "last_sync_display": f"Last Sync: {last:%Y-%m-%d %I:%M %p}" if last else "Last Sync: Unknown",
+            }
+        )
+    assert_same_rows(result_of(files.dashboard_kpi_history), expected)
+
+
+def test_view_in_the_database(result_of, landing):
+    def without_padding(rows):
+        return [{name: v.rstrip(" ") if len(str(v)) >= 100 else v for name, v in row.items()} for row in dicts(rows)]
+
+    times = defaultdict(list)
+    for row in by_hand.load(landing)[0]:
+        times[(row["serial_number"] or "").strip(" ").upper()].append(row["ingested_at"])
+    expected = [
+        row | {"staged_rows": len(staged), "last_ingested_at": max(staged, default=None)}
+        for row in by_hand.reporting_view(landing)
+        for staged in [times[row["serial_number"]]]
+    ]
+    assert_same_dimension(without_padding(result_of(files.landing_to_database)), without_padding(expected))
+
+
+def test_stocktake_findings_agree_with_staging(result_of, landing):
+    sites = defaultdict(set)
+    for row in by_hand.load(landing)[0]:
+        sites[(row["serial_number"] or "").strip(" ").upper()].add(row["site_id"])
+    for row in dicts(result_of(files.stocktake_gaps)):
+        staging = sites[row["serial_number"]]
+        assert (row["finding"] in ("confirmed", "not_counted")) == (row["site_id"] in staging)
+        assert row["other_site_id"] == (None if row["site_id"] in staging else min(staging, default=None))

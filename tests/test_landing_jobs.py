@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from fleetmuster.plans.files import flat_match_extract, profile_landing
-from fleetmuster.plans.nightly import nightly_refresh
-from fleetmuster.plans.staging import REPORT_COLUMNS, load_staging, staged_rows
+from fleetmuster.plans.files import check_stocktakes, flat_match_extract, profile_landing
+from fleetmuster.plans.nightly import keep_kpi_history, nightly_refresh
+from fleetmuster.plans.replay import roll_back
+from fleetmuster.plans.staging import StagingAheadError, load_report, load_staging, staged_rows
 from fleetmuster.reports.landing import inventory
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.landing import NothingLandedError, has_extension, landed_files, with_content
@@ -22,6 +23,7 @@ from tests.support import (
     tuples,
     write_landing,
 )
+from tests.test_workbooks import text, workbook
 
 CLOUD = "Serial number,Device name,OS,Primary user email address\n"
 LEGACY = "Name,Serial Number,Operating System,Primary User(s)\n"
@@ -137,11 +139,58 @@ def test_a_stopped_night_is_finished_by_running_again(spark, warehouse, tmp_path
     view = nightly_refresh(warehouse, folder)
     assert set(published) <= set(tuples(view, "serial_number", "device_key"))
     assert_same_dimension(warehouse.dimension.read(), by_hand.dimension(landed(TWO_NIGHTS)))
-    assert_same_rows(warehouse.load_report.read().select(*REPORT_COLUMNS), by_hand.load(landed(TWO_NIGHTS))[1])
+    assert_same_rows(load_report(warehouse.loads.read()), by_hand.load(landed(TWO_NIGHTS))[1])
     assert warehouse.dimension.current().number == 3
     assert tuples(warehouse.quarantine.read(), "serial_number") == [("NAMELESS",)]
     assert tuples(warehouse.report("executive_kpis").read(), "total_endpoints") == [(4,)]
-    assert spark.table("device_reporting").count() == 4
+    assert spark.newSession().table("device_reporting").count() == 4
+
+
+@pytest.mark.parametrize("ahead_by", ["rollback", "load"])
+def test_nights_are_never_reconciled_from_later_staging(warehouse, tmp_path, ahead_by):
+    nights = {f"1/2025-01-1{n}/Intune.csv": f"{CLOUD}{serial},{serial}\n" for n, serial in enumerate("ABC")}
+    folder = folder_of(tmp_path, nights)
+    if ahead_by == "rollback":
+        nightly_refresh(warehouse, folder)
+        roll_back(warehouse, date(2025, 1, 10))
+        assert tuples(staged_rows(warehouse), "serial_number") == [("A",)]
+    else:
+        load_staging(warehouse, folder)
+    assert tuples(nightly_refresh(warehouse, folder), "serial_number", "device_key") == [("A", 1), ("B", 2), ("C", 3)]
+
+
+def test_a_night_is_refused_if_redoing_the_loads_would_lose_a_file(warehouse, tmp_path):
+    load_staging(warehouse, folder_of(tmp_path, {"7/2025-01-20/SCCM.csv": LEGACY + "z,z\n"}, "elsewhere"))
+    with pytest.raises(StagingAheadError, match="site 7"):
+        nightly_refresh(warehouse, folder_of(tmp_path, TWO_NIGHTS))
+    assert tuples(staged_rows(warehouse), "serial_number") == [("z",)] and warehouse.dimension.read().isEmpty()
+
+
+def test_the_history_of_measures_misses_no_night_after_a_stop_and_repeats_none(warehouse, tmp_path):
+    folder = folder_of(tmp_path, TWO_NIGHTS)
+    with stopped_at(11), pytest.raises(Stopped):
+        keep_kpi_history(warehouse, folder)
+    assert warehouse.dimension.read().count() == 3 and warehouse.report("kpi_history").current() is None
+    for _ in range(2):
+        history = keep_kpi_history(warehouse, folder)
+        assert tuples(history, "run_date", "total_endpoints") == [(date(2025, 1, 10), 3), (date(2025, 1, 11), 4)]
+
+
+def test_stocktakes_are_read_whole_in_any_form(warehouse, tmp_path):
+    sheet = "".join(f"<row>{text(value)}</row>" for value in ["Serial", *["N/A"] * 8, "c"])
+    lists = {
+        "1/2025-01-10/count.csv": "Room,S/N,Serial\n1, d ,x\n2,DEFAULT SERIAL\n3,stray\n".encode("utf-16"),
+        "1/2025-01-11/count.xlsx": workbook(sheet),
+        "1/2025-01-11/broken.xlsx": "junk",
+    }
+    checked = check_stocktakes(warehouse, folder_of(tmp_path, TWO_NIGHTS | lists))
+    assert tuples(checked.gaps) == [
+        (1, "A", "not_counted", None, None),
+        (1, "C", "other_site", date(2025, 1, 11), 2),
+        (1, "D", "confirmed", date(2025, 1, 10), None),
+        (1, "STRAY", "unmanaged", date(2025, 1, 10), None),
+    ]
+    assert tuples(checked.errors, "file_name", "reason") == [("Intune.csv", "bad_csv"), ("broken.xlsx", "bad_workbook")]
 
 
 def test_finished_nights_are_not_read_again(warehouse, tmp_path):
