@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from fleetmuster.llm.arrays import per_segment
 from fleetmuster.llm.bloom import without
 from fleetmuster.llm.prefix_index import Passages, PrefixIndex
-from fleetmuster.llm.tasks import doc_id, share, text, text_key, with_texts
+from fleetmuster.llm.tasks import doc_id, share, text, text_key, with_start, with_texts
 from fleetmuster.llm.texts import WORDLIKE, Texts
-from fleetmuster.operators.running import running_totals
 from fleetmuster.sources.scratch import Scratch
 
 # Bounds each broadcast: a block has this much item text, and at most one item more.
@@ -78,10 +77,10 @@ def drop_contaminated(
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items, one block at a time. There is always at least one block."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    items, size = benchmark.select(item_id, text(), F.lit(0).alias("all")).distinct(), F.octet_length("text") + 1
-    placed = running_totals(items, ["all"], F.xxhash64("item_id", "text"), {"end": size})
+    items = benchmark.select(item_id, text()).distinct()
+    placed = with_start(items, F.xxhash64("item_id", "text"), F.octet_length("text") + 1)
     with Scratch(benchmark.sparkSession, "benchmark") as scratch:
-        placed = scratch.keep(placed.withColumn("block", F.floor((F.col("end") - size) / block_bytes)))
+        placed = scratch.keep(placed.withColumn("block", F.floor(F.col("start") / block_bytes)))
         for (block,) in placed.select("block").distinct().collect() or [(0,)]:
             yield placed.where(F.col("block") == block).toArrow()
 

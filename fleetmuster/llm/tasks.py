@@ -9,11 +9,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmuster.llm.arrays import runs
 from fleetmuster.llm.texts import Texts
+from fleetmuster.operators.running import running_totals
 
 
 def doc_id() -> Column:
@@ -64,6 +65,14 @@ def score_of_text(score: Callable[[Texts], np.ndarray]) -> Column:
     return score_texts(text())
 
 
+def with_start(rows: DataFrame, order: Column, size: Column) -> DataFrame:
+    """Add `start`, the sum of `size` over the rows that come earlier in the unique `order`, without using one task."""
+    # All rows are one group. A constant as its key would be folded away, and the join on that key with it.
+    grouped = rows.withColumn("_all", F.coalesce(size, F.lit(0)) >= 0)
+    ends = running_totals(grouped, ["_all"], order, {"_end": size})
+    return ends.withColumn("start", F.col("_end") - size).drop("_all", "_end")
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from fleetmuster.llm.arrays import offsets_of
 from fleetmuster.llm.grammar import Grammar
-from fleetmuster.llm.tasks import doc_id, text, text_key, with_texts
+from fleetmuster.llm.tasks import doc_id, text, text_key, with_start, with_texts
 from fleetmuster.llm.texts import cut_at
 from fleetmuster.llm.tokenizing import shared_encoder
-from fleetmuster.operators.running import running_totals
 from fleetmuster.session import shuffle_width
 
 SHARD_TOKENS = 1 << 19
@@ -54,9 +53,7 @@ def write_token_shards(
     sizes = _shards(spark, folder).select(
         "shard", "n_tokens", F.array_min("doc_ids").alias("first_doc_id"), F.array_max("doc_ids").alias("last_doc_id")
     )
-    ends = running_totals(sizes.withColumn("stream", F.lit(0)), ["stream"], F.col("shard"), {"end": F.col("n_tokens")})
-    start = (F.col("end") - F.col("n_tokens")).alias("start")
-    ends.select("shard", start, "n_tokens", "first_doc_id", "last_doc_id").write.parquet(f"{folder}/index")
+    with_start(sizes, F.col("shard"), F.col("n_tokens")).write.parquet(f"{folder}/index")
 
 
 def read_documents(spark: SparkSession, folder: str, between: tuple[int, int] | None = None) -> DataFrame:
