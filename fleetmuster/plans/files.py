@@ -19,7 +19,7 @@ from fleetmuster.session import run_together
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.feed_files import feed_records, per_feed
 from fleetmuster.sources.landing import FOLDER, Landing, landed_files
-from fleetmuster.sources.scratch import Scratch
+from fleetmuster.sources.scratch import Scratch, new_folder
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ def profile_landing(spark: SparkSession, landing: Landing, output: str, records:
 
 def store_utf8_copies(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Store a UTF-8 copy of every landed CSV file, as a landing table that the other jobs can load from."""
-    return warehouse.utf8_copies.replace(utf8_copies(warehouse.spark, landing))
+    folder = new_folder(warehouse.spark, "files", within=warehouse.utf8_copies.path)
+    return warehouse.utf8_copies.replace(utf8_copies(warehouse.spark, landing, folder))
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def check_stocktakes(warehouse: Warehouse, landing: Landing) -> Stocktake:
     with Scratch(warehouse.spark, "stocktake") as scratch:
         files = landed_files(warehouse.spark, landing, scratch)
         _, entries = run_together(
-            warehouse.spark, lambda: load_staging(warehouse, files), lambda: scratch.keep(list_entries(files))
+            warehouse.spark, lambda: load_staging(warehouse, files), lambda: scratch.keep(list_entries(files, scratch))
         )
         return Stocktake(
             warehouse.report("stocktake_gaps").replace(stocktake_gaps(entries, staged_rows(warehouse))),

@@ -15,9 +15,10 @@ from fleetmuster.sources.landing import (
     has_extension,
     is_feed_file,
     landed_files,
-    with_content,
     with_digest,
 )
+from fleetmuster.sources.scratch import Scratch
+from fleetmuster.sources.transcoding import copy_as_utf8
 
 
 def inventory(spark: SparkSession, landing: Landing) -> DataFrame:
@@ -77,15 +78,18 @@ def resent_exports(spark: SparkSession, landing: Landing) -> DataFrame:
     )
 
 
-def utf8_copies(spark: SparkSession, landing: Landing) -> DataFrame:
+def utf8_copies(spark: SparkSession, landing: Landing, folder: str | None = None) -> DataFrame:
     """Every fetched CSV file again, as UTF-8 without a byte-order mark, with its encoding, length and digest.
 
     The result is itself a landing table, so UTF-16 exports can be loaded from it. A file that decodes in no known
-    encoding has no content there.
+    encoding has no content there. Copies of files in a folder, which may be of any size, are written to the new
+    `folder`, by default a scratch one, whenever the result is computed.
     """
+    files = landed_files(spark, landing).where(has_extension("csv"))
+    if "location" in files.columns:
+        return copy_as_utf8(files, folder or Scratch(spark, "utf8-copies").folder)
     content, text = F.col("file_bytes"), F.col("text")
-    files = with_content(landed_files(spark, landing).where(has_extension("csv"))).where(content.isNotNull())
-    return files.withColumn("text", any_text(content)).select(
+    return files.where(content.isNotNull()).withColumn("text", any_text(content)).select(
         *FILE_COLUMNS,
         text.cast("binary").alias("file_bytes"),
         F.when(text.isNull(), "unknown").otherwise(encoding_name(content)).alias("source_encoding"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +11,33 @@ from fleetmuster.operators.unify import union_all
 from fleetmuster.reports.landing import utf8_copies
 from fleetmuster.reports.profiling import all_records
 from fleetmuster.sources.csv_files import cell
-from fleetmuster.sources.landing import has_extension, landed_files
+from fleetmuster.sources.csv_text import FAULTS
+from fleetmuster.sources.landing import FILE_COLUMNS, has_extension, landed_files
+from fleetmuster.sources.scratch import Scratch
 
 # The headers under which stocktake lists give the serial.
 SERIAL_HEADERS = ("S/N", "Serial", "Seriennr.")
 
 
-def list_entries(files: DataFrame) -> DataFrame:
+def list_entries(files: DataFrame, scratch: Scratch) -> DataFrame:
     """The usable `serial_number`s that the CSV files and workbooks among `landed_files` count, UTF-16 ones included.
 
     They stand under a list's leftmost serial header. An unreadable file has one row, with its `reason` and `message`.
     """
     spark = files.sparkSession
-    # The reader drops one byte-order mark, and takes a NUL for a sign of an unknown encoding.
-    marked = F.coalesce(F.concat(F.lit(codecs.BOM_UTF8), "file_bytes"), F.lit(b"\0"))
-    copies = landed_files(spark, utf8_copies(spark, files).withColumn("file_bytes", marked))
+    copies = scratch.keep(utf8_copies(spark, files, f"{scratch.folder}/copies"))
+    reason, message = map(F.lit, FAULTS["undecodable"])
+    undecodable = copies.where("source_encoding = 'unknown'").withColumns({"reason": reason, "message": message})
+    decoded = landed_files(spark, copies.where("source_encoding <> 'unknown'"))
     position = F.least(*[F.nullifzero(F.array_position("header", name)) for name in SERIAL_HEADERS])
     serial = F.when(F.col("record_no") > 0, cell("fields", (position - 1).cast("int")))
     return (
-        all_records(copies, files.where(has_extension("xlsx")))
+        all_records(decoded, files.where(has_extension("xlsx")))
         .withColumn("serial_number", serial)
         .withColumn("serial_number", usable_serial("serial_number"))
         .where("serial_number IS NOT NULL OR reason IS NOT NULL")
         .drop("header", "fields")
+        .unionByName(undecodable.select(*FILE_COLUMNS, "reason", "message"), allowMissingColumns=True)
     )
 
 

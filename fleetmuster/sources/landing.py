@@ -69,7 +69,7 @@ def landed_files(spark: SparkSession, landing: Landing, scratch: Scratch | None
     result is itself a `Landing`.
     """
     if not isinstance(landing, DataFrame):
-        return (scratch or Scratch(spark, "listing")).keep(_list_folder(spark, _uri(landing)))
+        return (scratch or Scratch(spark, "listing")).keep(_list_folder(spark, folder_uri(landing)))
     if "location" in landing.columns:
         return landing
     return landing.select(*FILE_COLUMNS, F.length("file_bytes").cast("long").alias("size_bytes"), "file_bytes")
@@ -87,7 +87,7 @@ def stream_feed_files(spark: SparkSession, root: str, files_per_batch: int | Non
         F.col("length").alias("size_bytes"),
         F.unix_millis("modificationTime").alias("modified"),
     )
-    return _describe(listed, _uri(root))
+    return _describe(listed, folder_uri(root))
 
 
 def by_arrival(files: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def read_each(
         return pa.record_batch([*batch.select(kept.names).take(rows).columns, *added], [*kept.names, *result])
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system_of = cache(_file_system)
+        system_of = cache(file_system)
         for batch in batches:
             rows, made, pending_bytes = [], [], 0
             inputs = zip(batch[source], *[batch[name].to_pylist() for name in ("size_bytes", *arguments)], strict=True)
@@ -177,12 +177,12 @@ def _open(file: bytes | dict | None, system_of: Callable[[str], fs.FileSystem])
 def _list_folder(spark: SparkSession, root: str) -> DataFrame:
     """Walk `root`, each of its top-level entries in some task."""
     try:
-        tops = [(entry.path,) for entry in _file_system(root).get_file_info(fs.FileSelector(""))]
+        tops = [(entry.path,) for entry in file_system(root).get_file_info(fs.FileSelector(""))]
     except (FileNotFoundError, NotADirectoryError) as error:
         raise NothingLandedError(f"The landing folder {root} does not exist.") from error
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = _file_system(root)
+        system = file_system(root)
         for batch in batches:
             for top in system.get_file_info(batch["path"].to_pylist()):
                 inside = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
@@ -214,12 +214,13 @@ def _describe(listed: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _uri(folder: str | os.PathLike) -> str:
+def folder_uri(folder: str | os.PathLike) -> str:
+    """`folder` as `file_system` takes it, independent of the working directory."""
     folder = os.fspath(folder)
     return re.sub("^s3a://", "s3://", folder).rstrip("/") if "://" in folder else os.path.abspath(folder)
 
 
-def _file_system(root: str) -> fs.FileSystem:
+def file_system(root: str) -> fs.FileSystem:
     """A file system in which paths are relative to `root`."""
     system, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
     return fs.SubTreeFileSystem(base, system)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import atexit
 import tempfile
+from contextlib import suppress
 from functools import cache
 from itertools import count
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,24 @@ class Scratch:
         self.folder = new_folder(spark, purpose, within)
         self._spark, self._numbers = spark, count()
         self._system, self._located = filesystem.locate(spark, self.folder)
-        atexit.register(self.release)
+        atexit.register(self._release_at_exit)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
         self.release()
-        atexit.unregister(self.release)
+        atexit.unregister(self._release_at_exit)
 
     def release(self) -> None:
         """Remove the folder. DataFrames that read from it no longer work."""
         self._system.delete(self._located, True)
 
+    def _release_at_exit(self) -> None:
+        # If the JVM has gone first, the folder stays.
+        with suppress(Py4JError, ConnectionError):
+            self.release()
+
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `rows` once and return them as a table with no lineage."""
         path = f"{self.folder}/{next(self._numbers)}"

@@ -14,6 +14,7 @@ from fleetmuster.sources import csv_text
 from fleetmuster.sources.csv_export import CsvExport
 from fleetmuster.sources.csv_files import csv_cells, csv_records, read_csv_files
 from fleetmuster.sources.landing import BLOCK_BYTES, landed_files, with_digest
+from fleetmuster.sources.transcoding import copy_as_utf8
 from tests import by_hand
 from tests.support import assert_same_rows, frame, landed, settings, tuples, write_landing
 
@@ -132,6 +133,18 @@ def test_any_bytes_transcode_as_by_hand(spark):
     assert_same_rows(described, by_hand.transcoded(files))
 
 
+def test_files_in_a_folder_are_transcoded_chunk_by_chunk(spark, tmp_path):
+    text = "name\r\nJosé €\r\n"
+    sound = [text.encode(encoding) for encoding in ("utf-8", "utf-8-sig", "utf-16", "cp1252")]
+    sound.append(codecs.BOM_UTF16_BE + text.encode("utf-16be"))
+    files = files_of([*sound, b"", b"\x81", b"\xff\xfea", b"\xef\xbb"])
+    listed = landed_files(spark, write_landing(tmp_path / "landing", files))
+    copies = copy_as_utf8(listed, str(tmp_path / "copies"), chunk_bytes=2)
+    described = ("source_encoding", "text_length", "text_sha256")
+    assert tuples(copies, *described) == tuples(by_hand.transcoded(files), *described)
+    assert tuples(csv_cells(spark, copies), "cell_value") == [("José €",)] * len(sound)
+
+
 def test_a_utf16_export_becomes_readable_through_its_copy(spark):
     files = frame(spark, "raw_files", files_of(["name\r\nJosé 😀\r\n".encode("utf-16")]))
     assert csv_cells(spark, files).isEmpty()
@@ -155,7 +168,7 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, text):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    letters = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", "￿", "😀", "NULL"]
+    letters = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\uffff", "😀", "NULL"]
     texts = ["".join(text) for size in (1, 2, 3) for text in product(letters, repeat=size)]
     values = [(text, at, text) for at, text in enumerate([None, *texts])]
     rows = spark.createDataFrame(values, "a string, n int, z string")

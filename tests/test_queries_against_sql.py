@@ -20,6 +20,8 @@ from fleetmuster.queries import (
     streams,
     streams_sql,
 )
+from fleetmuster.reports.identity import identity_clusters
+from fleetmuster.sources.dataset import Dataset
 from tests.support import assert_same_dimension, assert_same_rows, run_sql, tuples
 
 STATEMENTS = {
@@ -59,6 +61,11 @@ def test_dimension_equals_its_sql_with_keys_in_any_order(result_of, data_dir, qu
     assert_same_dimension(result_of(query), run_sql(data_dir, sql))
 
 
+def test_clusters_are_the_same_if_the_whole_graph_is_contracted_by_the_cluster(spark, awkward_dir):
+    clusters = identity_clusters(Dataset(spark, awkward_dir).exports(), finishing_edges=0)
+    assert_same_rows(clusters, run_sql(awkward_dir, matching_sql.DEVICE_IDENTITY_CLUSTERS))
+
+
 def test_small_fleets_are_counted_exactly(result_of, data_dir):
     assert_same_rows(result_of(feeds.approx_fleet_size), run_sql(data_dir, feeds_sql.EXACT_FLEET_SIZE))
     assert_same_rows(result_of(feeds.approx_feed_overlap), run_sql(data_dir, feeds_sql.EXACT_FEED_OVERLAP))
