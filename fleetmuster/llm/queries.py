@@ -20,7 +20,7 @@ from fleetmuster.llm.token_shards import read_documents, write_token_shards
 from fleetmuster.llm.tokenizing import tokenizer_path
 from fleetmuster.llm.toxicity import calibrate, fit_toxicity, flag_toxic, score_toxicity
 from fleetmuster.llm.unigram import unigram_scores
-from fleetmuster.sources.scratch import Scratch, new_folder
+from fleetmuster.sources.scratch import Scratch
 
 LANGUAGE_MODEL_FOLDS = 10
 QUALITY_THRESHOLD = 0.3
@@ -62,7 +62,7 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_shard_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as compressed token shards, and report each one's place and checksum as read back."""
-    folder = new_folder(spark, "token-shards")
+    folder = Scratch(spark, "token-shards").folder
     write_token_shards(table(spark, sf_dir, "documents"), folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return _with_checksum(read_documents(spark, folder))
 

@@ -36,7 +36,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
-    (9004, "ÄÖ İ ſ K  😀  x  \u0085 it's 12.5%, \0 中文。 <|endoftext|>é "),
+    (9004, "ÄÖ İ ſ \u212a  😀\u00a0 x\u2003 \u0085 it's 12.5%, \0 中文。 <|endoftext|>e\u0301 "),
     (9005, "x" * 3000),
     (9006, LONG_TEXT),
     (9007, prose(9007)),

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 ROWS = [
     *[(number, prose(number % 200 if number % 3 else "hot", 12)) for number in range(400)],
-    *[(500, "a b"), (501, "a \t\r\nb"), (502, "a\nb"), (503, " a b"), (504, "A b"), (505, "a b")],
+    *[(500, "a b"), (501, "a \t\r\nb"), (502, "a\nb"), (503, " a b"), (504, "A b"), (505, "a\u00a0b")],
     *ODD_ROWS,
 ]
 

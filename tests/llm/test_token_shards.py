@@ -17,7 +17,7 @@ from fleetmuster.llm.token_shards import read_documents, read_span, write_token_
 from fleetmuster.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
-FRAGMENTS = [*"aZ9é.,!'  \n\t\r\x1c \u0085   　́Σ中", "'s", "'ll", "<|endoftext|>", " the"]
+FRAGMENTS = [*"aZ9é.,!'  \n\t\r\x1c\u00a0\u0085\u1680\u2003\u2028\u3000\u0301Σ中", "'s", "'ll", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20), max_size=5)
 
 
