@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: `corpus_pipeline.py FOLDER OUTPUT`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds `labels` and
 `benchmark`. The first four return the rows that they keep with all columns unchanged, extra ones included. A null
@@ -7,6 +7,8 @@ text counts as empty, and no rows give no rows. The operators in `fleetmuster.ll
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmuster.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from fleetmuster.llm.queries import packing_manifest
 from fleetmuster.llm.sampling import possibly_labelled
 from fleetmuster.llm.tables import table, training_labels
 from fleetmuster.llm.toxicity import calibrate, drop_toxic, fit_toxicity, score_toxicity
+from fleetmuster.session import build_session
 from fleetmuster.sources.scratch import Scratch
 
 
@@ -65,3 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
