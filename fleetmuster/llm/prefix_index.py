@@ -107,7 +107,7 @@ class PrefixIndex:
     def _windows_around(
         self, probes: np.ndarray, passage: np.ndarray, offsets: np.ndarray, known: np.ndarray
     ) -> np.ndarray:
-        """Three rows, passage, start and number of shingles, of the windows that the length and position bounds allow."""
+        """The passage, start and number of shingles of each window that the length and position bounds allow."""
         text = np.searchsorted(offsets, probes, "right") - 1
         first, stop = offsets[text], offsets[text + 1] - self.passages.size + 1
         span = np.minimum(self._spans[passage], stop - first)

@@ -28,7 +28,8 @@ def scores_by_text(scored):
     """Every text's score, which must be the same wherever the text stands."""
     scores = {}
     for row in scored.collect():
-        assert 0 <= row.score <= 1 and scores.setdefault(row.text or "", row.score) == pytest.approx(row.score, abs=1e-6)
+        assert 0 <= row.score <= 1
+        assert scores.setdefault(row.text or "", row.score) == pytest.approx(row.score, abs=1e-6)
     return scores
 
 
@@ -46,7 +47,8 @@ def test_pair_tables_learn_what_single_features_cannot():
 
 def test_text_features_by_hand():
     measured = text_features(Texts.of(pa.array(["No no no ###\nIt is 42.", None])))
-    expected = {"digits": 2 / 22, "symbols": 3 / 22, "commonest_word": 3 / 7, "echoed_words": 2 / 7, "finished_lines": 0.5}
+    expected = {"digits": 2 / 22, "symbols": 3 / 22, "finished_lines": 0.5}
+    expected |= {"commonest_word": 3 / 7, "echoed_words": 2 / 7}
     assert {name: measured[0, FEATURES.index(name)] for name in expected} == pytest.approx(expected)
     assert not measured[1].any()
 

@@ -49,7 +49,7 @@ def test_hits_equal_those_of_sliding_windows(spark, overlap, block_bytes):
     draw = random.Random(1)
 
     def babble(count):
-        return "".join(draw.choice(["a", "B", "b", "é", "É"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(draw.choice("aBbéÉ") + draw.choice([" ", ", ", "_", "\n"]) for _ in range(count))
 
     items = [(n, babble(length)) for n, length in enumerate([4, 5, 9, 10, 11, 14, 18, 20, 25, 12, 7])]
     items += [(20, "rare"), (21, "rare pair"), (22, None), (23, "..."), (None, babble(10)), (3, "a " * 15), items[4]]

@@ -48,7 +48,7 @@ def weighted_scorer(texts, depth):
         return max(own, below) + math.log1p(math.exp(-abs(own - below))) - math.log(2)
 
     def score(text):
-        gains = (log_weighted(p, b"", context, bit) - log_weighted(p, b"") for p, context, bit in decisions(text, depth))
+        gains = (log_weighted(p, b"", *seen) - log_weighted(p, b"") for p, *seen in decisions(text, depth))
         return sum(gains) / math.log(10)
 
     return score

@@ -39,7 +39,8 @@ def classes_of(members, links):
 
 def all_pairs(texts, size=5, threshold=0.8):
     bags = {key: bag(text, size) for key, text in texts.items()}
-    return classes_of(bags, [(a, b) for a, b in combinations(bags, 2) if similarity(bags[a], bags[b]) >= threshold - 1e-9])
+    links = [(a, b) for a, b in combinations(bags, 2) if similarity(bags[a], bags[b]) >= threshold - 1e-9]
+    return classes_of(bags, links)
 
 
 def edited(text, seed, edits):

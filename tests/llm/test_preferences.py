@@ -47,7 +47,8 @@ def test_nulls_ties_and_repeats_have_defined_results(spark):
     shared = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "lost")]
     chosen = turns_table(spark, [*shared, *shared, (1, 1, "assistant", None)])
     (row,) = format_preferences(chosen, turns_table(spark, [*shared, (1, 7, "assistant", "no")]), TEMPLATE).collect()
-    assert (row.prompt, row.chosen, row.rejected) == ("<unknown>$|<user>a$|<user>b$|", "<assistant>$|", "<assistant>no$|")
+    assert row.prompt == "<unknown>$|<user>a$|<user>b$|"
+    assert (row.chosen, row.rejected) == ("<assistant>$|", "<assistant>no$|")
 
 
 def test_no_rows_give_no_rows(spark):

@@ -16,7 +16,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_and_texts, in_o
 
 def der(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*values):
@@ -46,14 +47,16 @@ def token(header, signature_bytes):
 
 P, Q, FILLER = 2**127 - 1, 2**521 - 1, bytes(range(32))
 ED25519 = der(0x30, der(6, bytes.fromhex("2b6570")))
+OPENSSH_HEADER = b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + (1).to_bytes(4)
 KEYS = {
     "rsa_private_key": der(0x30, integers(0, P * Q, 65537, 5, P, Q, 1, 1, 1)),
     "dsa_private_key": der(0x30, integers(0, 2 * Q + 1, Q, 4, 5, 6)),
     "ec_private_key": der(0x30, integers(1), der(4, FILLER)),
     "pkcs8_private_key": der(0x30, integers(0), ED25519, der(4, der(4, FILLER))),
     "encrypted_private_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, FILLER)),
-    "openssh_private_key": b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + b"\0\0\0\1" + prefixed(FILLER, b"same" * 8),
+    "openssh_private_key": OPENSSH_HEADER + prefixed(FILLER, b"same" * 8),
 }
+FRAGMENTS = [*"=: '\"\né", "ToKen", "api_key", "ſecret", "AKIA", "ABC123", "0123456789abcdef", "x"]
 LOOKALIKES = [
     armoured(der(0x30, ED25519, der(3, b"\0" + FILLER))),
     armoured(der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 1, 1, 1))),
@@ -96,12 +99,17 @@ def test_damaged_keys_never_raise(key, at, removed, inserted):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"=: '\"\né", "ToKen", "api_key", "ſecret", "AKIA", "ABC123", "0123456789abcdef", "x"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_pattern_matches_are_leftmost_and_short_ones_are_dropped(fragments):
     text = "".join(fragments)
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-    expected = [(k, *m.span()) for k, rule, part, least in rules for m in re.finditer(rule, text) if len(m[part]) >= least]
+    expected = [
+        (kind, *match.span())
+        for kind, rule, group, least in rules
+        for match in re.finditer(rule, text)
+        if len(match[group]) >= least
+    ]
     assert find_secrets(text) == sorted(expected, key=lambda finding: finding[1])
 
 

@@ -33,7 +33,8 @@ def test_shingles_stop_at_the_end_of_their_text(values):
     _, counts, offsets = count_within_texts(shingle_hashes(words.hashes(), words.remaining(), 2), words.offsets)
     for value, (start, stop) in zip(values, pairwise(offsets), strict=True):
         split = (value or "").encode().split()
-        assert sorted(counts[start:stop]) == sorted(Counter(tuple(split[i : i + 2]) for i in range(len(split))).values())
+        expected = Counter(tuple(split[at : at + 2]) for at in range(len(split)))
+        assert sorted(counts[start:stop]) == sorted(expected.values())
 
 
 def test_portions_cover_everything_within_the_budget():
