@@ -1,15 +1,22 @@
 """Preference pairs for training: the turns that two conversations share become a prompt, the rest two completions.
 
-Written in DataFrame functions only. Each turn's text is shuffled once.
+`format_preferences` uses DataFrame functions only, and shuffles each turn's text once. `tokenize_preferences` adds
+token ids and loss masks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmuster.llm.arrays import offsets_of, ranges
+from fleetmuster.llm.texts import Texts
+from fleetmuster.llm.tokenizing import shared_encoder
+
 # Bounds a row, and the group behind it. A longer conversation goes on in further rows.
 TURNS_PER_ROW = 1024
 UNKNOWN_ROLE = "unknown"
@@ -95,3 +102,34 @@ def format_preferences(
         *[template.render(F.col(name)).alias(name) for name in ("prompt", *sides)],
         *[template.mask(F.col(name)).alias(f"{name}_mask") for name in sides],
     ).withColumn("usable", F.least(*[F.size(f"{name}_mask") for name in sides]) > 0)
+
+
+def tokenize_preferences(pairs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Formatted `pairs` with `prompt_ids`, and with `chosen_tokens` and `rejected_tokens`, each of `ids` and `loss`.
+
+    The stretches inside and outside a mask are tokenized apart, so no token is partly trained on, and both completions
+    follow the very same prompt ids. An empty string has no ids.
+    """
+    encoder = shared_encoder(pairs.sparkSession, tokenizer_file, end_id=0)
+
+    @F.arrow_udf("struct<ids: array<int>, loss: array<boolean>>")
+    def encode(stretches: pa.Array) -> pa.Array:
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for _, texts in Texts.in_portions(stretches.flatten()):
+            ended, offsets = encoder.value.encode(texts)
+            ids.append(np.delete(ended, offsets[1:] - 1).astype(np.int32))
+            sizes.append(np.diff(offsets) - 1)
+        counts, sizes = stretches.value_lengths().to_numpy(), np.concatenate(sizes)
+        tokens = np.concatenate(ids), np.repeat(ranges(np.zeros_like(counts), counts) % 2 == 1, sizes)
+        offsets = offsets_of(sizes)[offsets_of(counts)]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in tokens], ["ids", "loss"])
+
+    completions = {f"{side}_tokens": encode(_stretches(side, f"{side}_mask")) for side in ("chosen", "rejected")}
+    return pairs.withColumns({"prompt_ids": encode(F.array("prompt"))["ids"], **completions})
+
+
+def _stretches(text: str, mask: str) -> Column:
+    """`text` cut at both ends of each span of `mask`, so that every second stretch is trained on."""
+    cuts = F.flatten(F.transform(mask, lambda span: F.array(span.start, span.end))).cast("array<int>")
+    starts, ends = F.array_prepend(cuts, 0), F.array_append(cuts, F.length(text))
+    return F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))

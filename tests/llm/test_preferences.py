@@ -1,8 +1,10 @@
 """Preference formatting. All chat turns here are made up for the test."""
 
 import pytest
+from tokenizers import Tokenizer
 
-from fleetmuster.llm.preferences import Template, format_preferences
+from fleetmuster.llm.preferences import Template, format_preferences, tokenize_preferences
+from fleetmuster.llm.tokenizing import tokenizer_path
 
 TEMPLATE = Template(opening="<", separator=">", closing="$", gap="|")
 HELLO, LONG = [("system", "Be kind 😀"), ("user", "Hi")], "word " * 300_000
@@ -25,13 +27,17 @@ def rendered(turns):
     return "".join(f"<{role}>{text}$|" for role, text in turns)
 
 
-@pytest.mark.parametrize("turns_per_row", [1024, 3, 1])
-def test_the_common_prefix_is_the_prompt_and_only_replies_are_trained_on(spark, turns_per_row):
-    chosen, rejected = (
+@pytest.fixture
+def sides(spark):
+    return [
         turns_table(spark, [(i, n, *turn) for i, pair in PAIRS.items() for n, turn in enumerate(pair[0] + pair[side])])
         for side in (1, 2)
-    )
-    rows = format_preferences(chosen, rejected, TEMPLATE, turns_per_row).orderBy("part").collect()
+    ]
+
+
+@pytest.mark.parametrize("turns_per_row", [1024, 3, 1])
+def test_the_common_prefix_is_the_prompt_and_only_replies_are_trained_on(sides, turns_per_row):
+    rows = format_preferences(*sides, TEMPLATE, turns_per_row).orderBy("part").collect()
     for conv_id, (prompt, *completions) in PAIRS.items():
         parts = [row for row in rows if row.conv_id == conv_id]
         assert "".join(row.prompt for row in parts) == rendered(prompt)
@@ -43,6 +49,19 @@ def test_the_common_prefix_is_the_prompt_and_only_replies_are_trained_on(spark,
     assert turns_per_row == 1 or {row.conv_id for row in rows if row.usable} == {1, 2, 5}
 
 
+def test_the_loss_falls_on_exactly_the_tokens_of_the_masked_spans(sides):
+    path = tokenizer_path("byte_bpe_50k.json")
+    decode, rows = Tokenizer.from_file(path).decode, tokenize_preferences(format_preferences(*sides), path).collect()
+    assert len(rows) == len(PAIRS)
+    for row in rows:
+        assert decode(row.prompt_ids) == row.prompt
+        for side in ("chosen", "rejected"):
+            ids, loss = row[f"{side}_tokens"]
+            trained = [token for token, counts in zip(ids, loss, strict=True) if counts]
+            assert decode(ids) == row[side]
+            assert decode(trained) == "".join(row[side][start:end] for start, end in row[f"{side}_mask"])
+
+
 def test_nulls_ties_and_repeats_have_defined_results(spark):
     shared = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "lost")]
     chosen = turns_table(spark, [*shared, *shared, (1, 1, "assistant", None)])
