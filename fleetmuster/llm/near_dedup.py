@@ -64,12 +64,12 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity =
             )
         )
         prints = ["print_a", "print_b"]
-        originals = interim.keep(sketches.groupBy(*prints).agg(F.min("doc_id").alias("b"), F.count("*").alias("count")))
-        sketches = interim.keep(lookup(sketches, originals, prints, "inner", counts=originals))
-        is_original = F.col("doc_id") == F.col("b")
-        copies = sketches.where(~is_original).select(F.col("doc_id").alias("a"), "b")
-        links = _links(texts, sketches.where(is_original), similarity, interim)
-        classes = scratch.keep(_by_smallest_member(connected_components(copies.union(links), interim)))
+        original = F.min_by(F.struct("doc_id", "bytes", "buckets"), "doc_id").alias("original")
+        groups = interim.keep(sketches.groupBy(*prints).agg(original, F.count("*").alias("count")))
+        repeated = groups.where(F.col("count") > 1).select(*prints, "count", F.col("original.doc_id").alias("b"))
+        copies = lookup(sketches.select(*prints, F.col("doc_id").alias("a")), repeated, prints, "inner", repeated)
+        links = copies.select("a", "b").union(_links(texts, groups.select("original.*"), similarity, interim))
+        classes = scratch.keep(_by_smallest_member(connected_components(links, interim)))
     class_id = F.coalesce("class_id", "doc_id")
     return (
         docs.select(doc_id())
@@ -95,17 +95,18 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Verified pairs (`a`, `b`) that span the classes of the documents with these `sketches`."""
+    """Pairs of ids that span the classes of the documents with these `sketches`."""
     entries = sketches.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
-    shared = scratch.keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared, count = scratch.keep_counting(entries.groupBy("bucket").count().where(F.col("count") > 1), F.lit(True))
+    entries = entries.where(possibly_among(shared.select("bucket"), count)(F.col("bucket")))
     members = scratch.keep(lookup(entries, shared, "bucket", "inner", counts=shared))
     mates, count = scratch.keep_counting(members.groupBy("doc_id").agg(F.sum("count").alias("mates")), F.lit(True))
     texts = scratch.keep(texts.where(possibly_among(mates.select("doc_id"), count)(F.col("doc_id"))))
 
-    first = scratch.keep(_verified(_tiles_around_hubs(members, mates, shared, similarity, scratch), texts, similarity))
-    classes = connected_components(first, scratch).toDF("doc_id", "class")
+    around_hubs = _verified(_tiles_around_hubs(members, mates, shared, similarity, scratch), texts, similarity)
+    classes = connected_components(around_hubs, scratch).toDF("doc_id", "class")
     members = members.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    return first.union(_verified(_tiles_of_unsettled(members, texts, similarity, scratch), texts, similarity))
+    return classes.union(_verified(_tiles_of_unsettled(members, texts, similarity, scratch), texts, similarity))
 
 
 def _load(similarity: Similarity) -> Column:
