@@ -18,7 +18,7 @@ from fleetmuster.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from fleetmuster.llm.tables import LABEL_FOLDS, held_out, table, training_labels
 from fleetmuster.llm.token_shards import read_documents, write_token_shards
 from fleetmuster.llm.tokenizing import tokenizer_path
-from fleetmuster.llm.toxicity import calibrate, fit_toxicity, flag_toxic, score_toxicity
+from fleetmuster.llm.toxicity import fit_toxicity, judge_toxicity
 from fleetmuster.llm.unigram import unigram_scores
 from fleetmuster.sources.scratch import Scratch
 
@@ -86,9 +86,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, with the verdicts of `TOXICITY_THRESHOLD` and of its language's own `threshold`."""
     docs, labels = table(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic")
-    scratch = Scratch(spark, "toxicity")
-    scored = scratch.keep(score_toxicity(docs, fit_toxicity(docs, labels)).select("doc_id", "lang", "score"))
-    return flag_toxic(scored, scratch.keep(calibrate(scored, labels))).select(
+    return judge_toxicity(docs, fit_toxicity(docs, labels), labels, Scratch(spark, "toxicity")).select(
         "doc_id", held_out(LABEL_FOLDS), "score", _predicted(TOXICITY_THRESHOLD), "threshold", "rejected"
     )
 

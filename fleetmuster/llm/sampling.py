@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.llm.bloom import possibly_among
 from fleetmuster.llm.tasks import doc_id, text
 
 _DRAWS = 1 << 53
@@ -21,11 +20,6 @@ def known_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All `docs` that have a label and few others, found without a shuffle."""
-    return docs.where(possibly_among(labels.select(doc_id()), labels.count())(doc_id()))
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The `text` and `label` of at most `max_rows` ids with `known_labels`, up to half of them from each class.
 

@@ -6,10 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABEL_FOLDS = 5
+# Spark's batch sizes suit narrow rows. Batches of whole documents take tens of megabytes, in several copies.
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session those of `_BATCH_SETTINGS` that it leaves unset. They change memory use, not results."""
+    for name, value in _BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of `documents`, `labels`, `benchmark` or `conversations`."""
+    """All rows of `documents`, `labels`, `benchmark` or `conversations`, to be read in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

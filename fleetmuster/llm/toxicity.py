@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmuster.llm.arrays import per_segment
+from fleetmuster.llm.bloom import without
 from fleetmuster.llm.convnet import ROWS_PER_WORD, ConvNet, hashed_words
 from fleetmuster.llm.sampling import known_labels, labelled_sample
-from fleetmuster.llm.tasks import doc_id, score_of_text, share
+from fleetmuster.llm.tasks import doc_id, score_of_text, share, text_key
 from fleetmuster.llm.texts import Texts, shingle_hashes
 from fleetmuster.operators.joins import lookup
 from fleetmuster.sources.scratch import Scratch
@@ -57,7 +58,8 @@ def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
     Repeated rows and null ids are scored like any other. A null text is empty, and gets the score of a text without
     words. No rows give no rows.
     """
-    return docs.withColumn("score", _score(docs, model))
+    shared = share(docs.sparkSession, model)
+    return docs.withColumn("score", score_of_text(lambda texts: shared.value.predict(texts)))
 
 
 def calibrate(scored: DataFrame, labels: DataFrame) -> DataFrame:
@@ -89,35 +91,33 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     A language that `thresholds` lacks has the default one.
     """
-    judged = _judged(scored.drop("threshold", "rejected"), F.col("score"), thresholds)
-    return judged.select("row.*", "threshold", "rejected")
+    boxed = scored.drop("threshold", "rejected").select(F.struct("*").alias("row"), _lang())
+    return (
+        lookup(boxed, thresholds, "lang")
+        .select("row.*", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"))
+        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+    )
 
 
-def drop_toxic(docs: DataFrame, model: ConvNet, thresholds: DataFrame) -> DataFrame:
-    """The rows of `docs` that score below their language's threshold, with all their columns unchanged.
+def judge_toxicity(docs: DataFrame, model: ConvNet, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Score all `docs` once, into `scratch`, then `calibrate` on the labelled ones and `flag_toxic` all.
 
-    Store `thresholds` first: Spark then sees that they are small, and does not shuffle the documents.
+    Returns each row's `doc_id`, `text_key`, `lang`, `score`, `threshold` and `rejected`.
     """
-    return _judged(docs, _score(docs, model), thresholds).where(~F.col("rejected")).select("row.*")
+    scored = scratch.keep(score_toxicity(docs, model).select(doc_id(), text_key(), _lang(), "score"))
+    return flag_toxic(scored, scratch.keep(calibrate(scored, labels)))
 
 
-def _judged(docs: DataFrame, score: Column, thresholds: DataFrame) -> DataFrame:
-    return (
-        lookup(docs.select(F.struct("*").alias("row"), _lang(), score.alias("score")), thresholds, "lang")
-        .fillna(DEFAULT_THRESHOLD, "threshold")
-        .withColumn("rejected", F.col("score") >= F.col("threshold"))
-    )
+def drop_toxic(docs: DataFrame, model: ConvNet, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of `docs` that `judge_toxicity` does not reject, with all their columns unchanged."""
+    rejected = judge_toxicity(docs, model, labels, scratch).where("rejected")
+    return without(docs, rejected, {"doc_id": doc_id(), "text_key": text_key(), "lang": _lang()}, scratch)
 
 
 def _lang() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
 
 
-def _score(docs: DataFrame, model: ConvNet) -> Column:
-    shared = share(docs.sparkSession, model)
-    return score_of_text(lambda texts: shared.value.predict(texts))
-
-
 def _encoded(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """By portion: the hashed words, their number in each text, and each text's least shingle, which copies share."""
     yield np.zeros((0, ROWS_PER_WORD), np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)

@@ -63,7 +63,7 @@ def test_quality_is_right_on_unseen_documents(spark):
     assert [scores[text] > 0.5 for _, text in rows[400:]] == [n % 4 > 0 for n in range(400, 600)]
 
 
-def test_toxicity_is_right_on_unseen_documents_and_reads_to_the_end(spark):
+def test_toxicity_is_right_on_unseen_documents_and_reads_to_the_end(spark, scratch):
     rows = [(n, prose(n) if n % 5 else insulting(n)) for n in range(700)]
     late = (8000, f"{LONG_TEXT} {insulting(8000)}")
     docs, labels = documents(spark, [*rows, late, *ODD_ROWS]), [(n, int(n % 5 == 0)) for n in range(500)]
@@ -73,7 +73,7 @@ def test_toxicity_is_right_on_unseen_documents_and_reads_to_the_end(spark):
     scores = scores_by_text(scored)
     assert [scores[text] > 0.5 for _, text in [*rows[500:], late]] == [n % 5 == 0 for n, _ in [*rows[500:], late]]
 
-    kept = drop_toxic(docs, model, calibrate(scored, labels))
+    kept = drop_toxic(docs, model, labels, scratch)
     assert kept.dtypes == docs.dtypes
     assert ids_and_texts(kept) == in_order(r for r in rows + ODD_ROWS if not set(INSULTS) & set((r[1] or "").split()))
 
