@@ -15,9 +15,8 @@ from fleetmuster.llm.decontamination import drop_contaminated
 from fleetmuster.llm.exact_dedup import drop_exact_duplicates
 from fleetmuster.llm.near_dedup import drop_near_duplicates
 from fleetmuster.llm.queries import packing_manifest
-from fleetmuster.llm.sampling import possibly_labelled
 from fleetmuster.llm.tables import table, training_labels
-from fleetmuster.llm.toxicity import calibrate, drop_toxic, fit_toxicity, score_toxicity
+from fleetmuster.llm.toxicity import drop_toxic, fit_toxicity
 from fleetmuster.session import build_session
 from fleetmuster.sources.scratch import Scratch
 
@@ -28,9 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Where no document is labelled toxic there is nothing to learn, and all stay.
     """
     labels = training_labels(spark, sf_dir, "toxic")
-    model = fit_toxicity(docs, labels)
-    thresholds = calibrate(score_toxicity(possibly_labelled(docs, labels), model), labels)
-    return drop_toxic(docs, model, Scratch(spark, "thresholds").keep(thresholds))
+    return drop_toxic(docs, fit_toxicity(docs, labels), labels, Scratch(spark, "toxic"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
