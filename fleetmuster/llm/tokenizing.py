@@ -87,15 +87,26 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        first, sizes = len(self._ids), np.zeros(len(strings), np.int32)
-        for some in portions(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode(strings[some], is_pretokenized=True, add_special_tokens=False)
-            self._ids.extend(encoded.ids)
-            sizes[some] = np.bincount(np.array(encoded.word_ids, np.int64), minlength=some.stop - some.start)
+        plain = np.array([self._by_word and word[0] == " " and word[1:].isalpha() for word in strings], bool)
+        starts, sizes, lengths = *np.zeros((2, len(strings)), np.int32), pc.binary_length(words).to_numpy()
+        for group in (np.flatnonzero(plain), np.flatnonzero(~plain)):
+            for numbers in (group[some] for some in portions(lengths[group], _BYTES_PER_CALL)):
+                ids, sizes[numbers] = self._tokenize([strings[n] for n in numbers.tolist()], plain[numbers[0]])
+                starts[numbers] = len(self._ids) + offsets_of(sizes[numbers])[:-1]
+                self._ids.fromlist(ids)
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, first + offsets_of(sizes)[:-1])
-        self._sizes = np.insert(self._sizes, places, sizes)
+        self._starts, self._sizes = np.insert(self._starts, places, starts), np.insert(self._sizes, places, sizes)
+
+    def _tokenize(self, words: list[str], plain: bool) -> tuple[list[int], np.ndarray]:
+        """The ids of `words` and their number for each.
+
+        `plain` words, each a space and letters, go faster as one text, which the tokenizer splits into the same words.
+        """
+        given = "".join(words) if plain else words
+        encoded = self._tokenizer.encode(given, is_pretokenized=not plain, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return (encoded.ids, sizes) if len(sizes) == len(words) else self._tokenize(words, plain=False)
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
