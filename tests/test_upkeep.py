@@ -12,7 +12,7 @@ from fleetmuster.plans.upkeep import account_for_rows, load_facts, summarize_nig
 from fleetmuster.queries import activity_sql, feeds_sql
 from fleetmuster.queries.trial import stocked_warehouse
 from fleetmuster.reports import estimates
-from fleetmuster.sources.database import Database
+from fleetmuster.sources.database import Database, Replacement
 from fleetmuster.sources.dataset import Dataset
 from tests.support import assert_same_rows, exports, run_sql, tuples
 
@@ -69,7 +69,7 @@ def database(spark):
     database = Database.in_process(spark)
     database.create_table("names", FIELDS)
     rows = spark.createDataFrame([(1, "abc" + " " * 9), (2, ""), (3, None)], "id long, name string")
-    database.replace_rows("names", FIELDS, rows, "id", 3)
+    database.apply(Replacement("names", FIELDS, rows))
     return database
 
 
@@ -77,14 +77,14 @@ def test_a_failed_load_leaves_the_database_table_and_nothing_else(spark, databas
     database.create_table("names", FIELDS)
     other = [Field("unknown", width=3)]
     with pytest.raises(Py4JJavaError):
-        database.replace_rows("names", other, spark.createDataFrame([(1, "x")], "id long, unknown string"), "id", 1)
+        database.apply(Replacement("names", other, spark.createDataFrame([(1, "x")], "id long, unknown string")))
     assert tuples(database.read("names").select(F.rtrim("name"))) == [(None,), ("",), ("abc",)]
     assert database.ask("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'") == [1]
 
 
 def test_rows_that_a_repeated_task_wrote_twice_arrive_once(spark, database):
     written = spark.createDataFrame([(1, "x"), (2, "x"), (2, "x")], "id long, name string")
-    database.replace_rows("names", FIELDS, written, "id", 2)
+    database.apply(Replacement("names", FIELDS, written))
     assert tuples(database.read("names")) == [("x",), ("x",)]
 
 
