@@ -6,19 +6,17 @@ that saw few examples of a language is less sure of itself there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.llm.arrays import per_segment
+from fleetmuster.llm.arrays import offsets_of, per_segment
 from fleetmuster.llm.bloom import without
 from fleetmuster.llm.convnet import ROWS_PER_WORD, ConvNet, hashed_words
 from fleetmuster.llm.sampling import known_labels, labelled_sample
-from fleetmuster.llm.tasks import doc_id, score_of_text, share, text_key
-from fleetmuster.llm.texts import Texts, shingle_hashes
+from fleetmuster.llm.tasks import doc_id, score_of_text, share, text_key, with_texts
+from fleetmuster.llm.texts import shingle_hashes
 from fleetmuster.operators.joins import lookup
 from fleetmuster.sources.scratch import Scratch
 
@@ -46,10 +44,9 @@ def fit_toxicity(
         last_draw = sizes["draw"].to_numpy()[sizes["bytes"].to_numpy().cumsum() <= max_bytes].max(initial=-1.0)
         examples = sample.where(F.col("draw") <= float(last_draw)).select("draw", "text", "label").toArrow()
     examples = examples.sort_by([("draw", "ascending"), ("text", "ascending")])
-    rows, sizes, families = map(np.concatenate, zip(*_encoded(examples["text"].combine_chunks()), strict=True))
-    labels = examples["label"].to_numpy()
+    labels, (rows, offsets, families) = examples["label"].to_numpy(), _encoded(examples)
     _, family, family_sizes = np.unique(families + labels.astype(np.uint64), return_inverse=True, return_counts=True)
-    return ConvNet.fit(rows, np.append(0, sizes.cumsum()), labels, 1 / family_sizes[family])
+    return ConvNet.fit(rows, offsets, labels, 1 / family_sizes[family])
 
 
 def score_toxicity(docs: DataFrame, model: ConvNet) -> DataFrame:
@@ -118,10 +115,12 @@ def _lang() -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
 
 
-def _encoded(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """By portion: the hashed words, their number in each text, and each text's least shingle, which copies share."""
-    yield np.zeros((0, ROWS_PER_WORD), np.int32), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    for _, texts in Texts.in_portions(column):
-        (rows, offsets), words = hashed_words(texts), texts.words()
-        shingles = shingle_hashes(words.hashes(), words.remaining(), 5)
-        yield rows, np.diff(offsets), per_segment(np.minimum, shingles, words.offsets)
+def _encoded(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `hashed_words` of all examples, their offsets, and each text's least shingle, which its copies share."""
+    rows, sizes, families = bytearray(), [], []
+    for _, texts in with_texts(examples.to_batches()):
+        (hashed, offsets), words = hashed_words(texts), texts.words()
+        rows += hashed.tobytes()
+        sizes.extend(np.diff(offsets))
+        families.extend(per_segment(np.minimum, shingle_hashes(words.hashes(), words.remaining(), 5), words.offsets))
+    return np.frombuffer(rows, np.int32).reshape(-1, ROWS_PER_WORD), offsets_of(sizes), np.array(families, np.uint64)
