@@ -7,7 +7,7 @@ from collections import defaultdict
 from datetime import datetime, time
 from itertools import product
 
-from fleetmuster.model import BATCH_FIELDS, FEEDS, INTUNE, NULL_TOKENS, SCCM
+from fleetmuster.model import BATCH_FIELDS, FEEDS, FILLER_SERIALS, INTUNE, NULL_TOKENS, SCCM
 
 FEED_OF = {feed.file_name: feed for feed in FEEDS}
 
@@ -289,6 +289,38 @@ def reporting_view(files):
         }
 
 
+def without_utf16(files):
+    for file in files:
+        content = file["file_bytes"] or b""
+        try:
+            marked = content[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)
+            yield {**file, "file_bytes": content.decode("utf-16").encode() if marked else content}
+        except UnicodeDecodeError:
+            continue
+
+
+def stocktake_gaps(files, workbooks):
+    def cleaned(serial):
+        return {(serial or "").strip(" ").upper()} - {"", *FILLER_SERIALS}
+
+    counted = defaultdict(list)
+    for file, header, records in [*readable(without_utf16(files)), *workbooks]:
+        columns = [at for at, name in enumerate(header) if name in ("S/N", "Serial", "Seriennr.")]
+        for at, record in product(columns[:1], records):
+            for serial in cleaned(record[at]):
+                counted[file["site_id"], serial].append(file["drop_date"])
+    staged = {(row["site_id"], serial) for row in load(files)[0] for serial in cleaned(row["serial_number"])}
+    counting = {site for site, _ in counted}
+    for site, serial in {key for key in (*counted, *staged) if key[0] in counting}:
+        last = max(counted[site, serial], default=None)
+        if (site, serial) in staged:
+            other, finding = None, "confirmed" if last else "not_counted"
+        else:
+            other = min((home for home, known in staged if known == serial), default=None)
+            finding = "unmanaged" if other is None else "other_site"
+        yield dict(site_id=site, serial_number=serial, finding=finding, last_counted=last, other_site_id=other)
+
+
 def flat_extract(files):
     for (night, site), named in folders(files):
         sides = {}

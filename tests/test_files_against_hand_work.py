@@ -5,8 +5,10 @@ from collections import defaultdict
 import pytest
 
 from fleetmuster.queries import files, streams
+from fleetmuster.reports.profiling import workbook_samples
+from fleetmuster.sources.workbooks import ALL_RECORDS
 from tests import by_hand
-from tests.support import assert_same_dimension, assert_same_rows, dicts, stored_rows
+from tests.support import assert_same_dimension, assert_same_rows, dicts, frame, stored_rows
 
 
 @pytest.fixture
@@ -93,11 +95,7 @@ def test_view_in_the_database(result_of, landing):
     assert_same_dimension(without_padding(result_of(files.landing_to_database)), without_padding(expected))
 
 
-def test_stocktake_findings_agree_with_staging(result_of, landing):
-    sites = defaultdict(set)
-    for row in by_hand.load(landing)[0]:
-        sites[(row["serial_number"] or "").strip(" ").upper()].add(row["site_id"])
-    for row in dicts(result_of(files.stocktake_gaps)):
-        staging = sites[row["serial_number"]]
-        assert (row["finding"] in ("confirmed", "not_counted")) == (row["site_id"] in staging)
-        assert row["other_site_id"] == (None if row["site_id"] in staging else min(staging, default=None))
+def test_stocktake_gaps(spark, result_of, landing):
+    sheets = dicts(workbook_samples(spark, frame(spark, "raw_files", landing), ALL_RECORDS).dropna(subset="header"))
+    lists = [(one, one["header"], [[cell and cell["value"] for cell in r] for r in one["records"]]) for one in sheets]
+    assert_same_rows(result_of(files.stocktake_gaps), by_hand.stocktake_gaps(landing, lists))
