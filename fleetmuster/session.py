@@ -47,8 +47,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of `rows` is within the session's limit for broadcasting a side of a join."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of `rows` is within what the session lets one task read from files."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.filesMaxPartitionBytes()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
