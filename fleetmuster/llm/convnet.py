@@ -29,7 +29,9 @@ BATCH_TEXTS = 32
 STEPS = 200
 # Step sizes: of Adam for the filters and the output unit, and of plain descent for the embeddings.
 DENSE_RATE = 0.01
-EMBEDDING_RATE = 0.5
+EMBEDDING_RATE = 0.1
+# A table row that so many texts have starts from half of its log ratio.
+HALF_TRUST_TEXTS = 4
 
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 14
@@ -76,14 +78,14 @@ class ConvNet:
         if not class_weights.all():
             net.output_bias[0] = np.log((class_weights[1] + 0.5) / (class_weights[0] + 1))
             return net
-        net.embeddings[:, 0] = _evidence(rows, offsets, labels, weights)
+        net.embeddings[:, 0], own_evidence = _evidence(rows, offsets, labels, weights)
         dense = [net.filters, net.filter_biases, net.output, net.output_bias]
         means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
         sizes = np.diff(offsets)
         batches = random.choice(len(labels), (STEPS, BATCH_TEXTS), p=weights / class_weights[labels] / 2)
         for step, batch in enumerate(batches, start=1):
-            words = rows[ranges(offsets[batch], sizes[batch])]
-            gradients = net._descend(words, offsets_of(sizes[batch]), labels[batch])
+            words = ranges(offsets[batch], sizes[batch])
+            gradients = net._descend(rows[words], offsets_of(sizes[batch]), labels[batch], own_evidence[words])
             for values, gradient, mean, square in zip(dense, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -108,7 +110,9 @@ class ConvNet:
         activations = np.maximum(maxima + self.filter_biases, 0)
         return activations, (activations * self.output).sum(axis=(1, 2)) + self.output_bias
 
-    def _windows(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _windows(
+        self, rows: np.ndarray, offsets: np.ndarray, own_evidence: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The vectors of every `_SPAN` consecutive places, the bounds of each text's places, and each word's place.
 
         Every text is padded with zero vectors on both sides, so no window sees two texts.
@@ -118,11 +122,14 @@ class ConvNet:
         places = np.arange(len(rows)) + margin * (2 * owners(offsets) + 1)
         vectors = np.zeros((bounds[-1] + margin, DIMENSIONS), np.float32)
         vectors[places] = sum(self.embeddings.take(column, axis=0) for column in rows.T)
+        vectors[places, 0] -= own_evidence
         return sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS], bounds, places
 
-    def _descend(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def _descend(
+        self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, own_evidence: np.ndarray
+    ) -> list[np.ndarray]:
         """Move the embeddings down the log loss of one batch, and return the gradients of the other weights."""
-        windows, bounds, places = self._windows(rows, offsets)
+        windows, bounds, places = self._windows(rows, offsets, own_evidence)
         responses = self.filters @ np.ascontiguousarray(windows).T
         last = range(-MAXIMA_PER_FILTER, 0)
         winners = np.stack([low + responses[:, low:high].argpartition(last)[:, last] for low, high in pairwise(bounds)])
@@ -143,15 +150,30 @@ class ConvNet:
         ]
 
 
-def _evidence(rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _evidence(
+    rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each table row, the log ratio of its share of texts in the two classes, shrunk to 0 where it is rare.
 
     Max pooling passes gradients to a few words per text. Starting from these ratios, it finds the telling ones at
-    once instead of memorising rare ones.
+    once instead of memorising rare ones. Also returns, for each word, the part of its ratios that is owed to its own
+    text. Training leaves that out, or the network would come to expect more evidence than any unseen text can have.
     """
+    spans = [slice(start, stop) for start, stop in pairwise(offsets)]
     texts = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    for start, stop, label, weight in zip(offsets, offsets[1:], labels, weights, strict=False):
-        texts[label, rows[start:stop]] += weight
+    for span, label, weight in zip(spans, labels, weights, strict=True):
+        texts[label, rows[span]] += weight
     prior = (texts.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
-    shares, seen = (texts + 4 * prior) / prior, texts.sum(axis=0)
-    return np.log(shares[1] / shares[0]) * seen / (seen + 4) / ROWS_PER_WORD
+
+    def ratios(counts: np.ndarray) -> np.ndarray:
+        shares, seen = counts / prior + 1, counts[0] + counts[1]
+        return np.log(shares[1] / shares[0]) * seen / (seen + HALF_TRUST_TEXTS) / ROWS_PER_WORD
+
+    evidence, own = ratios(texts), np.zeros(len(rows), np.float32)
+    for span, label in zip(spans, labels, strict=True):
+        for column in rows[span].T:
+            # A text is left out together with its copies, which weigh one in all.
+            others = texts.take(column, axis=1)
+            others[label] = np.maximum(others[label] - 1, 0)
+            own[span] += evidence.take(column) - ratios(others)
+    return evidence, own

@@ -1,10 +1,13 @@
 """The quality and toxicity models, judged on documents that they have not seen."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetmuster.llm.additive import AdditiveModel
+from fleetmuster.llm.convnet import ConvNet, hashed_words
 from fleetmuster.llm.quality import FEATURES, fit_quality, score_quality, text_features
 from fleetmuster.llm.sampling import labelled_sample
 from fleetmuster.llm.texts import Texts
@@ -78,6 +81,18 @@ def test_toxicity_is_right_on_unseen_documents_and_reads_to_the_end(spark, scrat
     assert ids_and_texts(kept) == in_order(r for r in rows + ODD_ROWS if not set(INSULTS) & set((r[1] or "").split()))
 
 
+def test_many_rare_insults_are_learned_from_few_labels():
+    draw = random.Random(0)
+    # The insults are random letters, made up for the test. Each occurs in about three training texts.
+    insults = ["".join(draw.choices("cjqxyz", k=8)) for _ in range(60)]
+    labels = (np.arange(1000) % 10 == 0).astype(int)
+    texts = [prose(n).split() + draw.sample(insults, 6 * label) for n, label in enumerate(labels)]
+    texts = pa.array([" ".join(draw.sample(words, len(words))) for words in texts])
+    model = ConvNet.fit(*hashed_words(Texts.of(texts[:300])), labels[:300], np.ones(300))
+    flagged, toxic = model.predict(Texts.of(texts[300:])) >= 0.5, labels[300:] == 1
+    assert flagged[toxic].mean() >= 0.9 and flagged[~toxic].mean() <= 0.01
+
+
 def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
     bands = {("timid", 0): 0.105, ("timid", 1): 0.305, ("bold", 0): 0.705, ("bold", 1): 1.0, (None, 0): 0.0}
     rows = [(100 * at + n, *band, bands[band]) for at, band in enumerate(bands) for n in range(20)]
