@@ -9,7 +9,7 @@ the rest become cheaper. The work depends on the capacity alone, not on the numb
 from __future__ import annotations
 
 from collections import Counter
-from math import exp
+from math import exp, inf
 
 import numpy as np
 
@@ -28,7 +28,8 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill by each configuration, so that they hold exactly `histogram[n]` pieces of length n.
 
     The capacity is the histogram's last length. Fractional uses are rounded down, and the few pieces that are left in
-    the end are placed by best fit, longest first.
+    the end are placed by best fit, longest first. Sequences with unused room are taken apart and placed with them,
+    if that needs fewer in all.
     """
     left, plan = histogram.astype(np.int64), Counter()
     for _ in range(ROUNDINGS):
@@ -38,25 +39,27 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
             count = int(min(uses[configuration] + _SLACK, (left[lengths] // copies).min()))
             left[lengths] -= count * copies
             plan[configuration] += count
-    return _best_fit(+plan, left)
+    return min(_best_fit(+plan, left), _best_fit(*_full_only(+plan, left)), key=Counter.total)
 
 
 def solve_fractionally(demand: np.ndarray) -> Counter[Configuration]:
     """Fractional uses of configurations that cover `demand` with nearly the fewest sequences."""
     capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
-    prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0.0)
-    covered, uses = np.zeros(capacity + 1), Counter()
+    # A length of which no more pieces are wanted has the price of minus infinity.
+    prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, -inf)
+    wanted, covered, uses = demand.tolist(), [0.0] * (capacity + 1), Counter()
     for step in range(1, STEPS + 1):
-        worth = knapsack(prices)
+        worth = knapsack(np.maximum(prices, 0))
         for length in lengths[::-1].tolist():
             while covered[length] < step - _SLACK:
                 configuration = _dearest_with(length, prices, worth)
-                gains = {part: STEPS * count / demand[part] for part, count in Counter(configuration).items()}
+                gains = {part: STEPS * count / wanted[part] for part, count in Counter(configuration).items()}
                 amount = min(min(1, STEPS - covered[part]) / gain for part, gain in gains.items())
                 uses[configuration] += amount
                 for part, gain in gains.items():
                     covered[part] += amount * gain
-                    prices[part] *= exp(-PRICE_RATE * amount * gain) if covered[part] < STEPS - _SLACK else 0
+                    is_wanted = covered[part] < STEPS - _SLACK
+                    prices[part] = prices[part] * exp(-PRICE_RATE * amount * gain) if is_wanted else -inf
     return uses
 
 
@@ -71,15 +74,23 @@ def knapsack(prices: np.ndarray) -> np.ndarray:
 def _dearest_with(length: int, prices: np.ndarray, worth: np.ndarray) -> Configuration:
     lengths, room = [length], len(prices) - 1 - length
     while room:
-        offers = np.where(prices[1 : room + 1] > 0, prices[1 : room + 1] + worth[room - 1 :: -1], 0)
-        best = int(offers.argmax()) + 1
-        if not prices[best]:
+        best = int((prices[1 : room + 1] + worth[room - 1 :: -1]).argmax()) + 1
+        if prices[best] == -inf:
             break
         lengths.append(best)
         room -= best
     return tuple(sorted(lengths, reverse=True))
 
 
+def _full_only(plan: Counter[Configuration], left: np.ndarray) -> tuple[Counter[Configuration], np.ndarray]:
+    """The sequences of `plan` that have no unused room, and `left` with the pieces of all others added."""
+    full = Counter({lengths: count for lengths, count in plan.items() if sum(lengths) == len(left) - 1})
+    left = left.copy()
+    for lengths, count in (plan - full).items():
+        np.add.at(left, list(lengths), count)
+    return full, left
+
+
 def _best_fit(plan: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
     """`plan` with the pieces `left` added, each to the fullest sequence that has room for it, or to a new one."""
     capacity = len(left) - 1

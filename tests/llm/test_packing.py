@@ -36,6 +36,12 @@ def test_the_program_beats_best_fit_decreasing_on_its_worst_case():
     assert 9000 <= plan_sequences(demand).total() <= 9100
 
 
+def test_rounding_wastes_next_to_nothing_on_billions_of_pieces():
+    lengths = np.random.default_rng(0).lognormal(6.3, 1, 200_000).astype(int) % 2048 + 1
+    demand = np.bincount(lengths, minlength=2049) * 10**5
+    assert plan_sequences(demand).total() <= 1.0002 * lengths.sum() * 10**5 / 2048
+
+
 def test_the_knapsack_table_is_optimal():
     assert knapsack(np.array([0, 0, 1.0, 1.8, 0, 0, 0, 0])).tolist() == pytest.approx([0, 0, 1, 1.8, 2, 2.8, 3.6, 3.8])
 
