@@ -22,7 +22,14 @@ _KEY_ALGORITHMS = (
 )
 # How the identifiers of password-based encryption begin, in PKCS #5 and PKCS #12.
 _PASSWORD_SCHEMES = ("2a864886f70d0105", "2a864886f70d010c01")
+# The identifier of plain content in PKCS #7, and those of the PKCS #12 bags that hold a plain or an encrypted key.
+_PLAIN_CONTENT = "2a864886f70d010701"
+_KEY_BAGS = ("2a864886f70d010c0a0101", "2a864886f70d010c0a0102")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# From RFC 9580: the tag of a secret-key packet, its versions, and the numbers of the public-key algorithms.
+_OPENPGP_SECRET_KEY = 5
+_OPENPGP_VERSIONS = (4, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The lengths in bytes that a signature can have, by the algorithm names of RFC 7518, 8037 and 8812.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -56,9 +63,14 @@ def private_key_kind(data: bytes) -> str | None:
         if data[:1] == bytes([_SEQUENCE]):
             ((_, fields),) = _der_elements(data, _MAX_NESTING)
             return _der_kind(fields)
+        return _openpgp_kind(data)
     except ValueError:
         return None
-    return None
+
+
+def is_enciphered_key(initial_vector: bytes, data: bytes) -> bool:
+    """Whether `data` could be a key enciphered in blocks as long as the `initial_vector` of its PEM header."""
+    return len(initial_vector) in (8, 16) and len(data) >= 48 and len(data) % len(initial_vector) == 0
 
 
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
@@ -102,9 +114,21 @@ def _der_kind(fields: list[Element]) -> str | None:
         return "pkcs8_private_key" if _der_elements(values[2], _MAX_NESTING) else None
     if tags == [_SEQUENCE, _OCTETS] and _algorithm(values[0]).startswith(_PASSWORD_SCHEMES):
         return "encrypted_private_key"
+    if tags[:2] == [_INTEGER, _SEQUENCE] and values[0] == b"\3":
+        bags = [bag for part in _plain_content(values[1]) for bag in _plain_content(part)]
+        return "pkcs12_private_key" if any(_algorithm(bag) in _KEY_BAGS for bag in bags) else None
     return None
 
 
+def _plain_content(fields: list[Element]) -> list[list[Element]]:
+    """The fields of each entry that a PKCS #7 content holds; none if it is encrypted."""
+    match fields:
+        case [_, (_, [(_, bytes(content))])] if _algorithm(fields) == _PLAIN_CONTENT:
+            ((tag, entries),) = _der_elements(content, _MAX_NESTING)
+            return [entry for inner, entry in entries if inner == _SEQUENCE] if tag == _SEQUENCE else []
+    return []
+
+
 def _algorithm(fields: list[Element]) -> str:
     return fields[0][1].hex() if fields and fields[0][0] == _IDENTIFIER else ""
 
@@ -118,6 +142,34 @@ def _openssh_kind(data: bytes) -> str | None:
     return "openssh_private_key" if public_keys and consistent and len(spare) in (0, 16) else None
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    (tag, key), *_ = _openpgp_packets(data)
+    # A version, four bytes of time and an algorithm come before the key's public and secret halves.
+    is_key = len(key) > 64 and key[0] in _OPENPGP_VERSIONS and key[5] in _OPENPGP_ALGORITHMS
+    return "openpgp_private_key" if tag == _OPENPGP_SECRET_KEY and is_key else None
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """Each packet's tag and body, in the current or the legacy format. Raises `ValueError` unless lengths add up."""
+    packets, at = [], 0
+    while at < len(data):
+        header, first = data[at : at + 2]
+        if header < 0xC0:
+            start = at + 1 + (1 << (header & 3))
+            length = int.from_bytes(data[at + 1 : start])
+        elif first < 192:
+            start, length = at + 2, first
+        elif first < 224:
+            start, length = at + 3, int.from_bytes(data[at + 1 : at + 3]) - (192 << 8) + 192
+        else:
+            start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+        at = start + length
+        if header < 0x80 or at > len(data):
+            raise ValueError("A packet has no header, or is longer than what holds it.")
+        packets.append((header & 0x3F if header >= 0xC0 else header >> 2 & 0xF, data[start:at]))
+    return packets
+
+
 def _length_prefixed(data: bytes, count: int) -> tuple[list[bytes], bytes]:
     strings, at = [], 0
     for _ in range(count):

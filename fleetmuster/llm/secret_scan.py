@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.llm.key_formats import from_base64, is_signed_token, private_key_kind
+from fleetmuster.llm.key_formats import from_base64, is_enciphered_key, is_signed_token, private_key_kind
 from fleetmuster.llm.tasks import doc_id, text
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -27,7 +27,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _TOKEN = re.compile(r"(?<![\w-])(?=([\w-]{16,}+)\.([\w-]++)\.([\w-]{40,}+))", re.A)
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[A-Za-z0-9+/=\s]|\\[rn])++)-----END \1-----", re.A)
+# Armour may open with header lines and close with a checksum. Its line breaks may be escaped, as in a JSON string.
+_ARMOURED = re.compile(
+    r"""-----BEGIN\ (?P<label>[A-Z0-9 ]++)-----
+    (?P<headers>(?:(?:\s|\\[rn])++[A-Za-z][\w-]*+:\ [^\r\n\\]*+){0,16}+)
+    (?P<digits>(?:[A-Za-z0-9+/\s]|\\[rn])++)(?:=(?:[A-Za-z0-9+/]{4})?|\s|\\[rn])*+
+    -----END\ (?P=label)-----""",
+    re.A | re.X,
+)
+_INITIAL_VECTOR = re.compile(r"DEK-Info: [\w-]++,((?:[0-9A-Fa-f]{2})++)", re.A)
 _LINE_BREAKS = re.compile(r"\s+|\\[rn]")
 # A run of base64 digits, which may go on over further lines if those before are as long as encoders make them.
 _BASE64 = re.compile(r"(?<![\w+/-])(?:(?:[\w+/-]{60,}+\r?\n)+[\w+/-]*+|[\w+/-]{40,}+)={0,2}", re.A)
@@ -90,11 +98,21 @@ def _confirmed(content: str, layers: int) -> Iterator[Finding]:
     for match in _TOKEN.finditer(content):
         if is_signed_token(*match.groups()):
             yield "signed_token", match.start(), match.end(3)
+    for match in _ARMOURED.finditer(content):
+        if kind := _armoured_kind(match, layers):
+            yield kind, *match.span()
     for readings in _candidates(content):
         confirmed = ((kind, start, end) for start, end, data in readings if (kind := _kind_of(data, layers)))
         yield from islice(confirmed, 1)
 
 
+def _armoured_kind(armour: re.Match, layers: int) -> str | None:
+    data, vector = from_base64(_LINE_BREAKS.sub("", armour["digits"])), _INITIAL_VECTOR.search(armour["headers"])
+    if vector and armour["label"].endswith("PRIVATE KEY") and is_enciphered_key(bytes.fromhex(vector[1]), data):
+        return "encrypted_private_key"
+    return _kind_of(data, layers)
+
+
 def _kind_of(data: bytes, layers: int) -> str | None:
     inner = _confirmed(data.decode(), layers - 1) if layers > 1 and data.isascii() else ()
     return private_key_kind(data) or next((kind for kind, _, _ in inner), None)
@@ -102,8 +120,6 @@ def _kind_of(data: bytes, layers: int) -> str | None:
 
 def _candidates(content: str) -> Iterator[list[tuple[int, int, bytes]]]:
     """For each run of digits, the ways to read it, shortest first: each a start, an end and the decoded bytes."""
-    for match in _ARMOURED.finditer(content):
-        yield [(*match.span(), from_base64(_LINE_BREAKS.sub("", match[2])))]
     for match in _BASE64.finditer(content):
         # The last line may be the first word of what follows.
         runs = match[0].rpartition("\n")[0].rstrip(), match[0].rstrip()

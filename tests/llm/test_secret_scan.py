@@ -40,6 +40,17 @@ def armoured(data, line_end="\n"):
     return line_end.join(["-----BEGIN MADE UP KEY-----", wrapped(data, line_end), "-----END MADE UP KEY-----"])
 
 
+def with_headers(label, headers, data, *checksum):
+    return "\n".join([f"-----BEGIN {label}-----", *headers, "", wrapped(data), *checksum, f"-----END {label}-----"])
+
+
+def key_store(bag):
+    def plain(entry):
+        return der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, der(0x30, entry))))
+
+    return der(0x30, integers(3), plain(plain(der(0x30, der(6, bytes.fromhex(f"2a864886f70d010c0a01{bag:02x}"))))))
+
+
 def token(header, signature_bytes):
     parts = json.dumps(header).encode(), b'{"sub":"nobody"}', bytes(signature_bytes)
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -48,6 +59,8 @@ def token(header, signature_bytes):
 P, Q, FILLER = 2**127 - 1, 2**521 - 1, bytes(range(32))
 ED25519 = der(0x30, der(6, bytes.fromhex("2b6570")))
 OPENSSH_HEADER = b"openssh-key-v1\0" + prefixed(b"none", b"none", b"") + (1).to_bytes(4)
+OPENPGP_KEY, OPENPGP_USER = b"\4time\x16" + FILLER * 7, b"\xcd\6nobody"
+CIPHER_HEADERS = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC," + "0A" * 16]
 KEYS = {
     "rsa_private_key": der(0x30, integers(0, P * Q, 65537, 5, P, Q, 1, 1, 1)),
     "dsa_private_key": der(0x30, integers(0, 2 * Q + 1, Q, 4, 5, 6)),
@@ -55,6 +68,8 @@ KEYS = {
     "pkcs8_private_key": der(0x30, integers(0), ED25519, der(4, der(4, FILLER))),
     "encrypted_private_key": der(0x30, der(0x30, der(6, bytes.fromhex("2a864886f70d01050d"))), der(4, FILLER)),
     "openssh_private_key": OPENSSH_HEADER + prefixed(FILLER, b"same" * 8),
+    "openpgp_private_key": b"\xc5\xc0\x26" + OPENPGP_KEY + OPENPGP_USER,
+    "pkcs12_private_key": key_store(bag=2),
 }
 FRAGMENTS = [*"=: '\"\né", "ToKen", "api_key", "ſecret", "AKIA", "ABC123", "0123456789abcdef", "x"]
 LOOKALIKES = [
@@ -62,6 +77,10 @@ LOOKALIKES = [
     armoured(der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 1, 1, 1))),
     *[armoured(key[:-1]) for key in KEYS.values()],
     b64(bytes(range(256))),
+    b64(key_store(bag=3)),
+    armoured(b"\xc6\xc0\x26" + OPENPGP_KEY + OPENPGP_USER),
+    with_headers("MADE UP PRIVATE KEY", CIPHER_HEADERS, FILLER * 3 + b"odd"),
+    with_headers("MADE UP MESSAGE", CIPHER_HEADERS, FILLER * 3),
     token({"alg": "HS256"}, 40),
     token({"typ": "nothing"}, 32),
     token(["alg", "HS256"], 32),
@@ -73,6 +92,12 @@ SECRETS = [
         for encode in (armoured, b64, wrapped, lambda k: armoured(k, "\\n"), lambda k: k.hex().upper())
     ],
     ("rsa_private_key", b64(armoured(KEYS["rsa_private_key"]).encode())),
+    ("encrypted_private_key", with_headers("MADE UP PRIVATE KEY", CIPHER_HEADERS, FILLER * 3)),
+    ("encrypted_private_key", with_headers("MADE UP PRIVATE KEY", CIPHER_HEADERS, FILLER * 3).replace("\n", "\\r\\n")),
+    *[
+        ("openpgp_private_key", with_headers("MADE UP BLOCK", ["Comment: made up"], header + OPENPGP_KEY, "=AbC1"))
+        for header in (b"\x94\xe6", b"\x95\0\xe6", b"\xc5\xff\0\0\0\xe6")
+    ],
     ("signed_token", token({"alg": "HS256", "typ": "JWT"}, 32)),
     ("signed_token", token({"alg": "RS256"}, 256)),
 ]
