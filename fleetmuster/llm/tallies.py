@@ -19,7 +19,8 @@ from fleetmuster.llm.tasks import doc_id, text, text_key, with_texts
 from fleetmuster.llm.texts import Texts
 
 MAX_BROADCAST_KEYS = 1_000_000
-_LONGEST_BROADCAST_KEY = 64
+# A longer key counts as several, so that the broadcast is bounded in bytes too.
+_KEY_BYTES = 64
 # A task adds up its counts whenever it holds so many, and passes them on if that leaves more than half.
 _HELD_COUNTS = 1_500_000
 
@@ -57,7 +58,7 @@ def totals(
 
     `table` is stored, and has a row with `uses` and the `values` for every `key` of `docs`.
     """
-    is_frequent = _most_used(table, max_broadcast_keys)
+    is_frequent = most_used(table, max_broadcast_keys)
     frequent = table.where(is_frequent).select("key", *[F.col(name).cast("double") for name in values]).toArrow()
     # The last cell of each column stands for the keys that the broadcast lacks.
     columns = [np.append(frequent[name].to_numpy(), 0.0) for name in values]
@@ -108,12 +109,13 @@ def _added_up(keys: pa.Array, uses: pa.Array | None, counts: pa.Array | np.ndarr
     return pa.record_batch([coded.dictionary, *sums], ["key", "uses", "count"])
 
 
-def _most_used(table: DataFrame, limit: int) -> Column:
-    """A condition that at most `limit` short keys meet, the most used ones."""
+def most_used(table: DataFrame, limit: int) -> Column:
+    """A condition that the most used keys meet: at most `limit`, with `limit` times `_KEY_BYTES` bytes in all."""
     level = F.floor(4 * F.log2("uses"))
+    size = F.floor(F.octet_length(F.col("key").cast("string")) / _KEY_BYTES) + 1
     least, taken = float("inf"), 0
-    for value, count in sorted(table.groupBy(level).count().collect(), reverse=True):
+    for value, count in sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
         taken += count
         if taken <= limit:
             least = value
-    return (level >= least) & (F.octet_length(F.col("key").cast("string")) <= _LONGEST_BROADCAST_KEY)
+    return level >= least

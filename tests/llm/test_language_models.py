@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetmuster.llm.context_tree import context_tree_scores
+from fleetmuster.llm.tallies import most_used
 from fleetmuster.llm.unigram import unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
@@ -98,3 +99,9 @@ def test_with_nothing_to_learn_from(spark, scratch, rows):
     by_bytes, by_words = context_tree_scores(docs, never, scratch), unigram_scores(docs, never, scratch)
     assert [row.bits_per_byte for row in by_bytes.collect()] == pytest.approx([8] * len(rows))
     assert [(row.n_tokens, row.n_known, row.train_tokens) for row in by_words.collect()] == [(3, 0, 0)] * len(rows)
+
+
+@pytest.mark.parametrize(("limit", "uses"), [(3, []), (4, [1000]), (5, [1000, 100]), (6, [1000, 100, 1])])
+def test_a_long_frequent_word_is_broadcast_and_charged_for_its_length(spark, limit, uses):
+    table = spark.createDataFrame([(b"x" * 200, 1000), (b"often", 100), (b"once", 1)], "key binary, uses long")
+    assert sorted((row.uses for row in table.where(most_used(table, limit)).collect()), reverse=True) == uses
