@@ -15,7 +15,7 @@ from fleetmuster.llm.near_dedup import near_duplicates
 from fleetmuster.llm.packing import cut_pieces, pack
 from fleetmuster.llm.quality import fit_quality, score_quality
 from fleetmuster.llm.secret_scan import PATTERN_KINDS, scan_secrets
-from fleetmuster.llm.tables import LABEL_FOLDS, held_out, table, training_labels
+from fleetmuster.llm.tables import LABEL_FOLDS, held_out, spread_documents, table, training_labels
 from fleetmuster.llm.token_shards import read_documents, write_token_shards
 from fleetmuster.llm.tokenizing import tokenizer_path
 from fleetmuster.llm.toxicity import fit_toxicity, judge_toxicity
@@ -37,7 +37,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability by context-tree weighting (`score`) and by word frequencies (`base_score`)."""
-    docs, learn_from = table(spark, sf_dir, "documents"), ~held_out(LANGUAGE_MODEL_FOLDS)
+    docs, learn_from = spread_documents(spark, sf_dir), ~held_out(LANGUAGE_MODEL_FOLDS)
     scratch = Scratch(spark, "language-model")
     by_words = scratch.keep(unigram_scores(docs, learn_from, scratch)).alias("words")
     by_bytes = context_tree_scores(docs, learn_from, scratch).alias("bytes")
@@ -69,7 +69,7 @@ def token_shard_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of `SEQUENCE_TOKENS` tokens."""
-    return packing_manifest(table(spark, sf_dir, "documents"))
+    return packing_manifest(spread_documents(spark, sf_dir))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
-    return near_duplicates(table(spark, sf_dir, "documents"), Scratch(spark, "near-duplicates"))
+    return near_duplicates(spread_documents(spark, sf_dir), Scratch(spark, "near-duplicates"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmuster.session import fits_one_task
+
 LABEL_FOLDS = 5
 # Spark's batch sizes suit narrow rows. Batches of whole documents take tens of megabytes, in several copies.
 _BATCH_SETTINGS = {
@@ -26,6 +28,18 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All `documents`, for operators whose work on a text costs far more than moving it.
+
+    One task reads a Parquet row group, and a small file seldom has two. Such a file is dealt to all cores by id.
+    Any other table is read where it lies, so what is shuffled here never exceeds the input of one task.
+    """
+    docs = table(spark, folder, "documents")
+    if fits_one_task(docs) and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one of so many `folds` that is never learned from. A null id is held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True)).alias("held_out")

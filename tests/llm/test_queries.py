@@ -9,7 +9,8 @@ import pytest
 import corpus_pipeline
 from fleetmuster.llm import queries, queries_sql
 from fleetmuster.llm.secret_scan import find_secrets
-from tests.llm.corpus import ODD_ROWS, documents, in_order, insulting, prose
+from fleetmuster.llm.tables import spread_documents
+from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, in_order, insulting, prose
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,16 @@ def test_secret_findings_list_and_digest_the_spans(spark, folder, sql):
         assert [row.n_assign, row.n_access, row.n_hex] == [row.spans.count(k) for k in ("assign", "access", "hex")]
 
 
+@pytest.mark.parametrize(("files", "task_bytes", "shuffled"), [(1, "128m", True), (3, "128m", False), (1, "1m", False)])
+def test_only_a_lone_small_file_is_dealt_to_all_cores(spark, tmp_path, files, task_bytes, shuffled):
+    documents(spark, ODD_ROWS, files).write.parquet(f"{tmp_path}/documents.parquet", compression="none")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    docs = spread_documents(session, str(tmp_path))
+    assert ("Exchange" in docs._jdf.queryExecution().executedPlan().toString()) == shuffled
+    assert ids_and_texts(docs) == in_order(ODD_ROWS)
+
+
 def write_corpus(spark, folder, rows, toxic_ids):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, int(doc_id in toxic_ids)) for doc_id, _ in rows[:400]]
