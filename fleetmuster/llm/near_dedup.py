@@ -32,6 +32,8 @@ from fleetmuster.sources.scratch import Scratch
 
 # A pool of buckets whose strays fill more blocks than this is thinned out before its blocks are paired.
 _CROWDED_BLOCKS = 4
+# A tile's work can grow with the square of its texts, so about this many fill a block however short they are.
+TEXTS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,9 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratc
 
 
 def _load(similarity: Similarity) -> Column:
-    """The bytes of a group's texts. One that is larger than a block counts as a full block."""
-    return F.sum(F.least("bytes", F.lit(similarity.block_bytes)))
+    """The bytes of a group's texts. Each counts as at least its share of a block, and at most as a full block."""
+    share = similarity.block_bytes // TEXTS_PER_BLOCK
+    return F.sum(F.least(F.greatest("bytes", F.lit(share)), F.lit(similarity.block_bytes)))
 
 
 def _tiles_around_hubs(

@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetmuster.llm import near_dedup
 from fleetmuster.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from fleetmuster.llm.probminhash import Bags, spanning_links
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_and_texts, in_order, words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, ids_and_texts, in_order, prose, words
 
 
 def bag(text, size=5):
@@ -101,3 +102,19 @@ def test_a_tile_finds_every_class_with_the_fewest_links(texts, threshold):
     expected = all_pairs(dict(enumerate(texts)), 1, threshold)
     assert classes_of(range(len(texts)), links) == expected
     assert len(links) == len(texts) - len(set(expected.values()))
+
+
+def test_a_large_group_of_short_texts_is_verified_in_many_tiles(spark, scratch, monkeypatch):
+    verified, sizes = near_dedup._verified, []
+
+    def measured(tiles, *others):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return verified(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", measured)
+    copies = [(number, f"{prose('short', 40)} copy{number}") for number in range(1500)]
+    # It shares buckets with the copies but is just too unlike them, and so has to meet every one.
+    stray = (2000, f"{prose('short', 40)} {prose('tail', 10)}")
+    found = near_duplicates(documents(spark, [*copies, stray]), scratch).collect()
+    assert Counter(row.class_id for row in found) == {0: 1500, 2000: 1}
+    assert sum(sizes) > 2 * len(copies) and max(sizes) < 3 * near_dedup.TEXTS_PER_BLOCK
