@@ -48,21 +48,29 @@ def traits(described: Column) -> Column:
     )
 
 
+def look(one: Column) -> Column:
+    """A hash of all that `comparison` sees of a record's `traits`, apart from the words and users that it shares."""
+    present = [F.size(one[part]) > 0 for part in ("words", "accounts")]
+    plain = [one[part] for part in ("system", "build", "idle_days")]
+    return F.xxhash64(F.to_json(F.struct(*present, _named_after_user(one, one), *plain)))
+
+
+def _named_after_user(named: Column, used: Column) -> Column:
+    user_words = F.regexp_extract_all(F.array_join(used["accounts"], " "), F.lit(r"[\p{L}\p{N}]{4,}"), 0)
+    return F.arrays_overlap(named["words"], user_words)
+
+
 def comparison(one: Column, other: Column) -> dict[str, Column]:
     """The model's features for two records' `traits`. What either record lacks is evidence neither way."""
 
     def both_have(part: str) -> Column:
         return (F.size(one[part]) > 0) & (F.size(other[part]) > 0)
 
-    def named_after_user(named: Column, used: Column) -> Column:
-        user_words = F.regexp_extract_all(F.array_join(used["accounts"], " "), F.lit(r"[\p{L}\p{N}]{4,}"), 0)
-        return F.arrays_overlap(named["words"], user_words)
-
     shared_words = F.size(F.array_intersect(one["words"], other["words"]))
     name_within = shared_words == F.least(F.size(one["words"]), F.size(other["words"]))
     shared_user = F.arrays_overlap(one["accounts"], other["accounts"])
-    named_after_other = named_after_user(one, other) | named_after_user(other, one)
-    personal_name = named_after_other | named_after_user(one, one) | named_after_user(other, other)
+    named_after_other = _named_after_user(one, other) | _named_after_user(other, one)
+    personal_name = named_after_other | _named_after_user(one, one) | _named_after_user(other, other)
     flags = {
         "same_name": both_have("words") & name_within,
         "other_name": both_have("words") & ~name_within & ~personal_name,

@@ -6,7 +6,8 @@ mistyped serial as a second device. This job works in five steps:
 1. Each feed's records are reduced to *units*, one per enrolment and usable serial. The units without a serial that
    earlier runs met are added from the warehouse, with the serials that they were given.
 2. A serial that is one edit from the other feed's is corrected, if the match model agrees that they are one machine.
-3. Units without a serial are compared with units of the same enrolment, name or user, and joined into machines.
+3. Units without a serial are compared with units of the same enrolment, name or user, and joined into machines
+   where the match is likely and clearly better than that with any other machine.
 4. A machine takes the serial that it matches best, or else the one that it had before, or else a made-up one.
 5. The units are reconciled into the dimension under those serials. A device whose real serial has turned up is renamed
    first, so that it keeps its row and key, and the made-up serial is stored as an alias.
@@ -18,10 +19,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import is_blank, merge_key, null_if, usable_serial
+from fleetmuster.functions.text import is_blank, merge_key, usable_serial
 from fleetmuster.learning import record_match
 from fleetmuster.learning.logistic import LogisticModel
 from fleetmuster.mappings import DEVICE_MAPPING
@@ -44,6 +45,8 @@ _UNIT_KEY = ("enrolment", "own_serial", "feed")
 _REMEMBERED = (*_UNIT_KEY, "first_seen", "traits")
 # The serial that a unit was given, and the made-up one that it had at any time.
 _ASSIGNMENT = ("serial_number", "alias")
+# Machines that look the same to the model tie. It takes three to show that: a unit's own, a partner and its rival.
+_TIE_WITNESSES = 3
 
 
 def resolve_unkeyed(
@@ -59,12 +62,13 @@ def resolve_unkeyed(
         met = union_all(_units(feed, exports[feed.name]) for feed in FEEDS)
         units = scratch.keep(_with_remembered(met, warehouse.units))
         one_sided = scratch.keep(_one_sided_serials(units, warehouse.dimension.read()))
-        links = _links(scratch.keep(_candidates(units, one_sided)), units, model, min_score)
-        corrections, machines = run_together(
+        corrections, clues = run_together(
             warehouse.spark,
             lambda: scratch.keep(_corrections(one_sided, model, min_score)),
-            lambda: _machines(units, scratch.keep(links), scratch),
+            lambda: scratch.keep(_clues(units, _names(units, scratch), one_sided)),
         )
+        links = _links(clues, scratch.keep(_described(units, corrections)), model, min_score, scratch)
+        machines = _machines(units, scratch.keep(links), scratch)
         resolved = scratch.keep(_with_resolved_serials(units, machines, corrections))
         aliases = warehouse.report("serial_aliases").replace(_aliases(resolved))
         rename_devices(warehouse, aliases)
@@ -167,78 +171,188 @@ def _corrections(one_sided: DataFrame, model: LogisticModel, min_score: float) -
     )
 
 
-def _clues(units: DataFrame, unaccounted: DataFrame) -> DataFrame:
-    """One row per unit and `clue`, with the `guise` by which the machines that hold a clue are counted.
+def _names(units: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `name`, as its sorted words, with its `rarest` word and the hashes of all names `within` it, itself too.
 
-    Clues are the enrolment id, the name and each of its words. Each name also comes with each user, and with user and
-    build, which splits a crowded clue. A user alone is a clue only among the `unaccounted` units, whose serial the
-    other feed lacks. Units are one guise if they have the same name and users, unless nothing in those is personal.
+    A name can lie only within names that have its rarest word, so no others are tried.
     """
-    words, users, build = (F.col(f"traits.{name}") for name in ("words", "accounts", "build"))
-    name = null_if(F.array_join(words, " "), "")
-    personal = name.isNotNull() & (name.rlike("[0-9]") | (F.size(users) > 0))
-    guise = F.when(personal, F.xxhash64(words, users)).otherwise(F.xxhash64("enrolment"))
-
-    def clues(holders: DataFrame, *lists: Column) -> DataFrame:
-        return holders.select(
-            F.explode(F.array_distinct(F.array_compact(F.concat(*lists)))).alias("clue"),
-            F.struct((F.col("own_serial") != "").alias("keyed"), "first_seen", "unit").alias("holder"),
-            guise.alias("guise"),
-            "own_serial",
+    names = units.select(F.sort_array("traits.words").alias("name")).distinct()
+    words = names.select("name", F.explode("name").alias("word"))
+    counts = scratch.keep(words.groupBy("word").count())
+    rarest = scratch.keep(
+        lookup(words, counts, "word", counts=counts)
+        .groupBy(F.col("name").alias("part"))
+        .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+    )
+    return (
+        words.join(rarest, "word")
+        .where(F.size(F.array_except("part", "name")) == 0)
+        .groupBy("name")
+        .agg(F.max_by("word", F.size("part")).alias("rarest"), F.collect_list(F.xxhash64("part")).alias("within"))
+    )
+
+
+def _clues(units: DataFrame, names: DataFrame, one_sided: DataFrame) -> DataFrame:
+    """Each unit with the clues that it `holds` and those by which it `seeks` partners, its `look` and its `guise`.
+
+    Units meet by their enrolment id, by a name that lies within the other's, by the rarest word of a name, and by a
+    user together with such a name or with any word. A user alone is a clue only among the units whose serial the other
+    feed lacks. The look is what the model sees of a unit beyond its clues. Units are one guise if they have the same
+    serial, or none and the same name and users, unless nothing in those is personal.
+    """
+    name, users, keyed = F.col("name"), F.col("traits.accounts"), F.col("own_serial") != ""
+    own, within = F.array_compact(F.array(F.when(F.size(name) > 0, F.xxhash64(name)))), F.coalesce("within", F.array())
+    shorter = F.array_except(within, own)
+
+    def marked(kind: str, values: Column) -> Column:
+        return F.transform(F.array_compact(values), lambda value: F.xxhash64(F.lit(kind), value))
+
+    def with_each_user(clues: Column) -> Column:
+        return F.flatten(F.transform(clues, lambda clue: F.transform(users, lambda user: F.xxhash64(clue, user))))
+
+    def clues(wholes: Column, parts: Column, words: Column) -> Column:
+        by_name = F.concat(marked("whole", wholes), marked("part", parts))
+        return F.concat(
+            marked("enrolment", F.array("enrolment")),
+            by_name,
+            marked("word", words),
+            with_each_user(F.concat(by_name, marked("word", name))),
+            marked("user", F.when(~keyed | F.col("unaccounted"), users).otherwise(F.array())),
+        )
+
+    personal = _numbered(F.col("traits")) | ((F.size(name) > 0) & (F.size(users) > 0))
+    guise = F.when(keyed, F.xxhash64("own_serial")).when(personal, F.xxhash64(name, F.sort_array(users)))
+    named = units.select("unit", *_REMEMBERED, F.sort_array("traits.words").alias("name"))
+    return (
+        lookup(named, names, "name")
+        .join(one_sided.select("unit", F.lit(True).alias("unaccounted")), "unit", "left")
+        .select(
+            "unit",
             "feed",
+            keyed.alias("keyed"),
+            record_match.look(F.col("traits")).alias("look"),
+            guise.otherwise(F.xxhash64("enrolment")).alias("guise"),
+            clues(own, shorter, name).alias("holds"),
+            clues(within, own, F.array("rarest")).alias("seeks"),
         )
+    )
 
-    def with_each_user(trait: Column) -> Column:
-        both = F.transform(users, lambda user: F.concat(trait, F.lit("/"), user))
-        return F.concat(both, F.transform(both, lambda clue: F.concat(clue, F.lit("/"), build)))
 
-    enrolments, names = F.array(F.concat(F.lit("#"), "enrolment")), F.array_append(words, name)
-    strong = clues(units, enrolments, names, F.flatten(F.transform(names, with_each_user)))
-    return strong.union(clues(unaccounted, with_each_user(F.lit(""))))
+def _numbered(traits: Column) -> Column:
+    return F.array_join(traits["words"], " ").rlike("[0-9]")
 
 
-def _candidates(units: DataFrame, one_sided: DataFrame) -> DataFrame:
-    """(`unit`, `partner`, `machines`): each unit without a serial, and the units that share a clue with it.
+def _representatives(clues: DataFrame) -> DataFrame:
+    """Each `clue` with a `partner` for every guise that holds it, but for further ones that only repeat a tie.
 
-    A clue's units are each paired with every feed's leader, one with a serial if there is any, so the work grows with
-    the units and not with their pairs. `machines` is how many different ones hold the rarest clue that made the pair.
+    So the work on a crowded clue grows with its units times its looks, and not with the pairs of its units.
     """
-    unkeyed = units.where("own_serial = ''")
-    machines = F.greatest(F.count_distinct("guise"), F.count_distinct(null_if(F.col("own_serial"), "")))
-    leaders = (
-        _clues(units, unkeyed.unionByName(one_sided.withColumn("enrolment", F.col("unit")), allowMissingColumns=True))
-        .groupBy("clue", "feed")
-        .agg(machines.alias("machines"), F.max("holder")["unit"].alias("leader"))
-        .groupBy("clue")
-        .agg(F.max("machines").alias("machines"), F.collect_list("leader").alias("leaders"))
-    )
+    crowd = ["clue", "feed", "look", "keyed"]
     return (
-        lookup(_clues(unkeyed, unkeyed).select("clue", "holder.unit"), leaders, "clue", "inner")
-        .select("unit", F.explode("leaders").alias("partner"), "machines")
-        .where("partner <> unit")
-        .groupBy("unit", "partner")
-        .agg(F.min("machines").alias("machines"))
+        clues.withColumn("clue", F.explode("holds"))
+        .groupBy(*crowd, "guise")
+        .agg(F.max(F.xxhash64("unit")).alias("partner"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*crowd).orderBy("guise")))
+        .where(F.col("place") <= _TIE_WITNESSES)
+        .select("clue", "partner")
     )
 
 
-def _links(candidates: DataFrame, units: DataFrame, model: LogisticModel, min_score: float) -> DataFrame:
-    """Each unit's best partner in each feed, with `score` and `partner_serial`, if it is the same machine."""
-    described = units.select("unit", "feed", "enrolment", "traits", "own_serial")
-    partners = described.toDF("partner", "partner_feed", "partner_enrolment", "partner_traits", "partner_serial")
-    pairs = lookup(candidates.join(described.where("own_serial = ''"), "unit"), partners, "partner")
-    same_feed = F.col("partner_feed") == F.col("feed")
+def _described(units: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each unit's `handle`, and as `one` struct all that it is compared by, with its corrected `serial`."""
+    own = units.selectExpr("unit", "feed", "enrolment", "own_serial AS serial_number", "count", "traits")
+    corrected = lookup(own, corrections, "serial_number")
+    serial = F.coalesce("correction.serial", "serial_number").alias("serial")
+    described = F.struct("unit", "feed", "enrolment", serial, "count", "traits")
+    return corrected.select(F.xxhash64("unit").alias("handle"), described.alias("one"))
+
+
+def _compared(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """`pairs` of described units with the model's features, and whether one feed has both as the `same_machine`."""
+    one, other = F.col(first), F.col(second)
+    same_feed, numbered = one["feed"] == other["feed"], _numbered(one["traits"]) & _numbered(other["traits"])
     # An enrolment id travels with a swapped disk, so it settles the matter only if name and user do not object.
-    same_enrolment = same_feed & F.expr("partner_enrolment = enrolment AND NOT (other_name OR other_user)")
-    # If k machines hold a clue, its leader is a given unit's machine once in k times.
-    discounted = F.col("score") / F.col("machines")
+    same_enrolment = same_feed & (one["enrolment"] == other["enrolment"]) & F.expr("NOT (other_name OR other_user)")
     # One person's two machines look alike, so two enrolments of one feed are the same machine only under one name.
-    score = F.when(same_enrolment, 1.0).when(~same_feed | F.col("same_name"), discounted)
+    equally_long = F.size(one["traits"]["words"]) == F.size(other["traits"]["words"])
+    one_name = F.col("same_name") & (equally_long | ~F.col("named_after_user"))
+    # Names are given twice, so where only one of the two has a user, the build must not object.
+    userless = F.size(F.concat(one["traits"]["accounts"], other["traits"]["accounts"])) == 0
+    unopposed = numbered & (userless | F.expr("NOT (other_user OR other_build)"))
+    alike = same_feed & one_name & (F.col("same_user") | unopposed)
+    edits = F.levenshtein(*[F.regexp_replace(side["serial"], r"(?U)\s", "") for side in (one, other)])
+    keyless = (one["serial"] == "") | (other["serial"] == "")
+    respelled = (edits == 0) | ((edits == 1) & alike & F.expr("same_user AND NOT other_build"))
+    return pairs.withColumns(record_match.comparison(one["traits"], other["traits"])).withColumns(
+        {"same_enrolment": same_enrolment, "same_machine": same_enrolment | F.when(keyless, alike).otherwise(respelled)}
+    )
+
+
+def _matches(seekers: DataFrame, representatives: DataFrame, described: DataFrame, model: LogisticModel) -> DataFrame:
+    """Each `one` of `seekers` and each `other` unit that its clues lead to, with the `score` of their being one."""
+    pairs = (
+        seekers.select(F.xxhash64("unit").alias("handle"), F.explode("seeks").alias("clue"))
+        .join(representatives, "clue")
+        .where("partner <> handle")
+        .select("handle", "partner")
+        .distinct()
+        .join(described, "handle")
+        .join(described.toDF("partner", "other"), "partner")
+    )
     return (
-        _scored(pairs, model)
-        .groupBy("unit", "partner_feed")
-        .agg(F.max(F.struct(score.alias("score"), "partner_serial", "partner")).alias("best"))
-        .select("unit", "best.*")
+        _compared(pairs, "one", "other")
+        .select("one", "other", "same_enrolment", "same_machine", model.probability().alias("score"))
+        .where("same_machine OR one.feed <> other.feed")
+        .select("one", "other", F.when(F.col("same_enrolment"), 1.0).otherwise(F.col("score")).alias("score"))
+    )
+
+
+def _links(
+    clues: DataFrame, described: DataFrame, model: LogisticModel, min_score: float, scratch: Scratch
+) -> DataFrame:
+    """Each `unit` without a serial and each `partner` that is the same machine, with `score` and `partner_serial`.
+
+    In each feed a unit has a best partner with a serial and one without. A rival of that match is one of either unit
+    with another machine, unless it is weaker and the build tells the machines apart. The score is the model's, or the
+    match's share of the odds against its best rival if that is lower, so a tie scores a half.
+    """
+    representatives = scratch.keep(_representatives(clues))
+
+    def matches(seekers: DataFrame) -> DataFrame:
+        found = _matches(seekers, representatives, described, model)
+        # What is too unlikely to be a link, or to lower the score of any link, need not be stored.
+        return scratch.keep(found.where(F.col("score") >= min(min_score, 0.5)))
+
+    sought = matches(clues.where("NOT keyed"))
+    best = scratch.keep(
+        sought.where(F.col("score") >= min_score)
+        .groupBy("one.unit", "other.feed", F.col("other.serial") == "")
+        .agg(F.max(F.struct(F.col("score").alias("best"), F.col("other").alias("chosen"), "one")).alias("match"))
+        .select("unit", F.col("match.chosen.unit").alias("partner"), "match.*")
+    )
+    answered = sought.union(matches(clues.where("keyed").join(best.selectExpr("partner AS unit"), "unit", "semi")))
+    beside = ["unit", "partner", "best", "other", "score", "one.traits.build = chosen.traits.build AS builds_agree"]
+    of_unit = (
+        best.join(sought.selectExpr("one.unit", "other", "score"), "unit")
+        .where("other.feed = chosen.feed")
+        .selectExpr(*beside, "chosen AS own", "(other.serial = '') = (chosen.serial = '') AS offered")
+    )
+    of_partner = (
+        best.join(answered.selectExpr("one.unit AS partner", "other", "score"), "partner")
+        .where("other.feed = one.feed")
+        .selectExpr(*beside, "one AS own", "false AS offered")
+    )
+    same = F.col("same_machine")
+    rival = F.when(~same & ~F.expr("(builds_agree AND other_build AND score < best) <=> true"), F.col("score"))
+    linked = F.when(same & F.col("offered") & (F.col("score") >= min_score), F.col("other").dropFields("traits"))
+    share = F.expr("try_divide(best * (1 - rival), best * (1 - rival) + rival * (1 - best))")
+    return (
+        _compared(of_unit.union(of_partner), "own", "other")
+        .groupBy("unit", "partner", "best")
+        .agg(F.max(rival).alias("rival"), F.collect_list(linked).alias("linked"))
+        .select("unit", F.least("best", F.round(share, 9)).alias("score"), F.explode("linked").alias("link"))
         .where(F.col("score") >= min_score)
+        .selectExpr("unit", "score", "link.unit AS partner", "link.serial AS partner_serial", "link.count AS records")
     )
 
 
@@ -246,7 +360,8 @@ def _machines(units: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame
     """Each `unit` without a serial, with the `machine_serial` of all that `links` join to it and its best `score`."""
     among_unkeyed = links.where("partner_serial = ''").select("unit", "partner")
     groups = connected_components(among_unkeyed.toDF("a", "b"), scratch)
-    offer = F.when(F.col("partner_serial") != "", F.struct("score", "partner_serial"))
+    # Of two spellings of one machine's serial, that of more records is taken.
+    offer = F.when(F.col("partner_serial") != "", F.struct("score", "records", "partner_serial"))
     members = scratch.keep(
         units.where("own_serial = ''")
         .join(groups.toDF("unit", "machine"), "unit", "left")
