@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds `labels` and
 `benchmark`. The first four return the rows that they keep with all columns unchanged, extra ones included. A null
 text counts as empty, and no rows give no rows. The operators in `fleetmuster.llm` state their other corner cases.
+The last stage returns the placed pieces with their token ids; the command joins them into one row per sequence.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmuster.llm.decontamination import drop_contaminated
 from fleetmuster.llm.exact_dedup import drop_exact_duplicates
 from fleetmuster.llm.near_dedup import drop_near_duplicates
-from fleetmuster.llm.queries import packing_manifest
+from fleetmuster.llm.packing import assemble_sequences
+from fleetmuster.llm.queries import packed_tokens
 from fleetmuster.llm.tables import table, training_labels
 from fleetmuster.llm.toxicity import drop_toxic, fit_toxicity
 from fleetmuster.session import build_session
@@ -46,8 +48,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in sequences of 2048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize the documents and give each piece, with its token `ids`, its place in sequences of 2048 tokens."""
+    return packed_tokens(docs)
 
 
 STAGES = [
@@ -70,4 +72,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    assemble_sequences(run(build_session(), sys.argv[1])).write.parquet(sys.argv[2])

@@ -69,13 +69,14 @@ def token_shard_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of `SEQUENCE_TOKENS` tokens."""
-    return packing_manifest(spread_documents(spark, sf_dir))
+    pieces = _with_checksum(_pieces(spread_documents(spark, sf_dir)))
+    return pack(pieces, SEQUENCE_TOKENS, Scratch(spark, "packing"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Each piece of `docs` with its checksum, its sequence and its offset there."""
-    pieces = cut_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack(_with_checksum(pieces), SEQUENCE_TOKENS, Scratch(docs.sparkSession, "packing"))
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece of `docs` with its `ids`, their checksum, its sequence and its offset there."""
+    packed = pack(_pieces(docs), SEQUENCE_TOKENS, Scratch(docs.sparkSession, "packing"))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,6 +121,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+
+
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
 

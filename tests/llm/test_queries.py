@@ -4,12 +4,16 @@ import hashlib
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetmuster.llm import queries, queries_sql
+from fleetmuster.llm.packing import assemble_sequences
 from fleetmuster.llm.secret_scan import find_secrets
 from fleetmuster.llm.tables import spread_documents
+from fleetmuster.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts, in_order, insulting, prose
 
 
@@ -94,6 +98,18 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, scratch, t
     assert in_order(row.doc_id for row in pieces) == in_order(remaining)
 
 
+def test_the_last_stage_gives_every_token_of_the_training_sequences(spark, tmp_path):
+    rows = [(1, prose(1, 3000)), (2, prose(2)), (3, "")]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), str(tmp_path))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = {doc_id: [] for doc_id, _ in rows}
+    for piece in packed.orderBy("start").collect():
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in rows}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
