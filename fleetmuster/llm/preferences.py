@@ -62,6 +62,7 @@ def format_preferences(
     Returns `conv_id`, `part`, the number of `prompt_turns`, the `prompt`, the completions `chosen` and `rejected`,
     their masks, and `usable`: whether both completions have something to train on. `prompt` and either completion
     give that whole conversation. Turns numbered from `turns_per_row` on continue all three strings in further parts.
+    `usable` is judged over all parts of a pair and is the same in each, so a filter on it keeps or drops whole pairs.
 
     Turns are ordered by number, with null first and ties by role and text, and are compared by role and text. A null
     text is empty and a null role is `UNKNOWN_ROLE`. A repeated row counts once, and a turn without an id belongs to no
@@ -86,12 +87,21 @@ def format_preferences(
 
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     differs = F.col("common") < F.greatest(*map(F.size, sides))
-    forks = pairs.select("conv_id", "part", F.max(differs).over(earlier_parts).alias("forked"))
-    shared = F.when(F.col("forked"), 0).otherwise(F.col("common"))
-    split = pairs.join(forks, ["conv_id", "part"]).select(
+    forked = F.max("differs").over(earlier_parts)
+    forks = pairs.select(
         "conv_id",
         "part",
-        shared.alias("prompt_turns"),
+        "common",
+        differs.alias("differs"),
+        *[_last_place_of(template.trained_role, name).alias(name) for name in sides],
+    ).withColumn("prompt_turns", F.when(forked, 0).otherwise(F.col("common")))
+    shared, all_parts = F.col("prompt_turns"), Window.partitionBy("conv_id")
+    usable = F.least(*[F.max(F.col(name) > shared).over(all_parts) for name in sides])
+    split = pairs.join(forks.select("conv_id", "part", shared, usable.alias("usable")), ["conv_id", "part"]).select(
+        "conv_id",
+        "part",
+        "prompt_turns",
+        "usable",
         F.slice("chosen", 1, shared).alias("prompt"),
         *[F.slice(name, shared + 1, F.size(name)).alias(name) for name in sides],
     )
@@ -101,7 +111,14 @@ def format_preferences(
         "prompt_turns",
         *[template.render(F.col(name)).alias(name) for name in ("prompt", *sides)],
         *[template.mask(F.col(name)).alias(f"{name}_mask") for name in sides],
-    ).withColumn("usable", F.least(*[F.size(f"{name}_mask") for name in sides]) > 0)
+        "usable",
+    )
+
+
+def _last_place_of(role: str, turns: str) -> Column:
+    """The place of the last of `turns` that has `role`, counted from 1, or 0 if none has."""
+    places = F.transform(turns, lambda turn, index: F.when(turn.role == role, index + 1))
+    return F.coalesce(F.array_max(places), F.lit(0))
 
 
 def tokenize_preferences(pairs: DataFrame, tokenizer_file: str) -> DataFrame:

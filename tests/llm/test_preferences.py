@@ -46,7 +46,8 @@ def test_the_common_prefix_is_the_prompt_and_only_replies_are_trained_on(sides,
             assert "".join(row[side] for row in parts) == rendered(turns)
             trained = [row[side][start:end] for row in parts for start, end in row[f"{side}_mask"]]
             assert trained == [f"{text}$" for role, text in turns if role == "assistant"]
-    assert turns_per_row == 1 or {row.conv_id for row in rows if row.usable} == {1, 2, 5}
+    assert {row.conv_id for row in rows if row.usable} == {1, 2, 5}
+    assert {row.conv_id for row in rows if not row.usable} == {3, 4, 6}
 
 
 def test_the_loss_falls_on_exactly_the_tokens_of_the_masked_spans(sides):
