@@ -1,7 +1,8 @@
 """Re-Pair compression of a sequence of ids (Larsson and Moffat, "Off-line dictionary-based compression", 2000).
 
 Frequent pairs of neighbouring symbols become new symbols, over and over. Each pass replaces many pairs at once, and
-where two occurrences overlap the more frequent pair wins, as it would if the pairs were taken one by one.
+where two occurrences overlap the more frequent pair wins, as it would if the pairs were taken one by one. Passes
+go on until no pair has `MIN_USES` occurrences that do not overlap.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from fleetmuster.llm.arrays import GOLDEN, offsets_of, runs
 
 # A rule is stored as two symbols and a length, so it pays for itself from this many uses on.
 MIN_USES = 4
-# Passes end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.01
 _MAGIC = b"RPG1"
 
 
@@ -38,17 +37,24 @@ class Grammar:
         """Compress `ids`, which must be below 2**31."""
         sequence, first_rule = ids.astype("<u4"), int(ids.max(initial=0)) + 1
         rules, lengths = np.zeros((0, 2), "<u4"), np.zeros(0, np.int64)
-        while len(sequence) > MIN_USES:
-            pairs, places, numbers = _replacements(sequence)
-            sequence[places] = first_rule + len(rules) + numbers
-            stays = np.ones(len(sequence), bool)
-            stays[places + 1] = False
-            sequence = np.compress(stays, sequence)
-            rules = np.concatenate([rules, pairs])
-            lengths = np.concatenate([lengths, _lengths_of(pairs, first_rule, lengths).sum(axis=1)])
-            if len(places) < MIN_GAIN * len(stays):
-                break
-        return cls(first_rule, rules[:, 0], rules[:, 1], lengths, sequence)
+        # The pairs still in play, each with the places of its two symbols. A place where a rare pair stands never
+        # gets a frequent one, since its symbols only grow outwards, so later passes need not look at it again.
+        stays, places = np.ones(len(sequence), bool), np.arange(len(sequence), dtype=np.uint32)
+        pairs, starts, ends = sequence[1:].astype("<u8") << np.uint64(32) | sequence[:-1], places[:-1], places[1:]
+        while len(pairs) >= MIN_USES:
+            touches = np.append(ends[:-1] == starts[1:], False)
+            new, replaced, numbers, in_play = _replacements(pairs, touches)
+            symbols = (first_rule + len(rules) + numbers).astype("<u4")
+            sequence[starts[replaced]], stays[ends[replaced]], in_play[replaced] = symbols, False, False
+            before, after = np.flatnonzero(touches[replaced - 1]), np.flatnonzero(touches[replaced])
+            halves, starts = pairs.view("<u4").reshape(-1, 2), starts.copy()
+            halves[replaced[before] - 1, 1] = symbols[before]
+            halves[replaced[after] + 1, 0], starts[replaced[after] + 1] = symbols[after], starts[replaced[after]]
+            remaining = np.flatnonzero(in_play)
+            pairs, starts, ends = pairs.take(remaining), starts.take(remaining), ends.take(remaining)
+            rules = np.concatenate([rules, new])
+            lengths = np.concatenate([lengths, _lengths_of(new, first_rule, lengths).sum(axis=1)])
+        return cls(first_rule, rules[:, 0], rules[:, 1], lengths, np.compress(stays, sequence))
 
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from position `start` up to `stop`. The stored lengths let it skip every symbol outside that span."""
@@ -100,31 +106,51 @@ def _lengths_of(symbols: np.ndarray, first_rule: int, lengths: np.ndarray) -> np
     return np.append(1, lengths).take(symbols.astype(np.int64) - (first_rule - 1), mode="clip")
 
 
-def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass: the pairs that become rules, the places where one is replaced, and which of them stands at each."""
-    pairs = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,)).copy()
-    ordered = np.sort(pairs)
+def _replacements(pairs: np.ndarray, touches: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One pass over `pairs`, of which each that `touches` the next one shares a symbol with it.
+
+    Gives the pairs that become rules, the places where one is replaced, which of them stands at each, and for every
+    place whether its pair is frequent. The most frequent pair wins all its places, so every pass makes progress.
+    """
+    # Within a run of one symbol, only every other place counts.
+    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & touches[:-1]) + 1
+    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
+    overlapping = repeats[(repeats - run_starts) % 2 == 0]
+    ordered = np.delete(pairs, overlapping)
+    ordered.sort()
     # What is left of each pair's run once its first `MIN_USES - 1` occurrences are dropped.
     surplus = np.compress(ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES], ordered)
     firsts = runs(surplus)
-    frequent = np.append(~np.uint64(0), surplus[firsts[:-1]][np.argsort(np.diff(firsts), kind="stable")])
+    distinct = surplus[firsts[:-1]]
+    # Ties go by hash. By value, a passage of rising ids would lose only one pair in each pass.
+    weights = np.diff(firsts).astype(np.int64) << 31 | _cells(distinct ^ distinct * GOLDEN, 31)
+    frequent = np.append(~np.uint64(0), distinct[np.argsort(weights, kind="stable")])
+
+    claims = np.append(_ranks(pairs, frequent), np.int32(0))
+    is_frequent = claims[:-1] > 0
+    claims[overlapping] = 0
+    wins = claims[:-1] > claims[1:] * touches
+    wins[1:] &= claims[1:-1] > claims[:-2] * touches[:-1]
+    places = np.flatnonzero(wins)
+    ranks = claims[places]
+    pays = np.bincount(ranks, minlength=len(frequent)) >= MIN_USES
+    used = np.flatnonzero(pays.take(ranks))
+    return frequent[pays].view("<u4").reshape(-1, 2), places[used], (np.cumsum(pays) - 1).take(ranks[used]), is_frequent
 
-    # Ranks are looked up in a table without chaining. A pair that loses its cell waits for the next pass.
+
+def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The place of each of `pairs` in `frequent`, or 0. Only those whose cell of a table is contested are searched."""
     bits = len(frequent).bit_length() + 4
-    table = np.zeros(1 << bits, np.int32)
-    table[_cells(frequent, bits)] = np.arange(len(frequent))
+    table, cells, numbers = np.zeros(1 << bits, np.int32), _cells(frequent, bits), np.arange(len(frequent))
+    table[cells] = numbers
+    table[cells[table[cells] != numbers]] = -1
+    rivals = np.flatnonzero(table[cells] < 0)
+    rivals = rivals[np.argsort(frequent[rivals])]
     ranks = table.take(_cells(pairs, bits))
+    contested = np.flatnonzero(ranks < 0)
+    ranks[contested] = rivals.take(np.searchsorted(frequent[rivals], pairs[contested]), mode="clip")
     ranks *= frequent.take(ranks) == pairs
-
-    # Within a run of one symbol, every other place gets the edge.
-    claims = np.zeros(len(ranks) + 2, np.int32)
-    np.multiply(ranks, 2, out=claims[1:-1])
-    claims[1::2] += 1
-    places = np.flatnonzero((claims[1:-1] > np.maximum(claims[:-2], claims[2:])) & (ranks > 0))
-    ranks = ranks[places]
-    pays = np.bincount(ranks, minlength=len(frequent)) >= MIN_USES
-    used = np.flatnonzero(pays.take(ranks))
-    return frequent[pays].view("<u4").reshape(-1, 2), places[used], (np.cumsum(pays) - 1).take(ranks[used])
+    return ranks
 
 
 def _cells(pairs: np.ndarray, bits: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Tokenizing, grammar compression and the shard store give back exactly what went in."""
 
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetmuster.llm import tokenizing
-from fleetmuster.llm.grammar import Grammar
+from fleetmuster.llm.grammar import MIN_USES, Grammar
 from fleetmuster.llm.texts import Texts
 from fleetmuster.llm.token_shards import read_documents, read_span, write_token_shards
 from fleetmuster.llm.tokenizing import Encoder, tokenizer_path
@@ -58,6 +59,24 @@ def test_repetition_is_compressed_by_nested_rules():
         assert len(grammar.to_bytes()) < 400 and grammar.lengths.max() > 1000
 
 
+def test_a_repeated_passage_is_folded_wholly_however_small_its_share():
+    passage, unique = np.arange(500), np.split(np.arange(500, 400_500), MIN_USES)
+    ids = np.concatenate([part for stretch in unique for part in (passage, stretch)])
+    grammar = Grammar.of(ids)
+    assert len(grammar.sequence) == 400_000 + MIN_USES and grammar.lengths.max() == len(passage)
+    assert np.array_equal(grammar.expand(), ids)
+
+
+@pytest.mark.parametrize("vocabulary", [2, 5, 300])
+def test_no_pair_that_would_pay_for_a_rule_is_left(vocabulary):
+    ids = np.random.default_rng(0).zipf(1.3, 100_000) % vocabulary
+    grammar, uses, last_use = Grammar.of(ids), Counter(), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if last_use.get(pair) != place - 1:
+            uses[pair], last_use[pair] = uses[pair] + 1, place
+    assert max(uses.values()) < MIN_USES and np.array_equal(grammar.expand(), ids)
+
+
 def test_damaged_bytes_are_refused():
     stored = Grammar.of(np.arange(100) % 7).to_bytes()
     for damaged in (b"", b"XXXX" + stored[4:], stored[:-1], stored + b"\0"):
