@@ -42,7 +42,7 @@ def suggest_field_mapping(warehouse: Warehouse, landing: Landing) -> DataFrame:
     with Scratch(warehouse.spark, "columns") as scratch:
         files = landed_files(warehouse.spark, landing, scratch)
         profiled = sampled_columns(file_samples(warehouse.spark, files)).drop("cells")
-        values = all_values(warehouse.spark, files).unionByName(profiled, allowMissingColumns=True)
+        values = all_values(warehouse.spark, files, scratch).unionByName(profiled, allowMissingColumns=True)
         patterns = values.groupBy(*_COLUMN, _pattern("value").alias("pattern")).count()
         columns = scratch.keep(patterns.withColumn("known_field", known_field(F.col("header_name"))))
         model = warehouse.model(MODEL_NAME).replace(train(columns, warehouse.dimension.read()))

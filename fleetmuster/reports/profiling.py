@@ -9,7 +9,8 @@ from fleetmuster.functions.text import null_if
 from fleetmuster.model import NULL_TOKENS
 from fleetmuster.sources.csv_files import cell, csv_records, read_csv_files
 from fleetmuster.sources.landing import Landing, has_extension, landed_files
-from fleetmuster.sources.workbooks import ALL_RECORDS, sample_workbooks
+from fleetmuster.sources.scratch import Scratch
+from fleetmuster.sources.workbooks import sample_workbooks, sheet_records
 
 SAMPLE_RECORDS = 5
 UNMAPPED = "UNMAPPED"
@@ -37,19 +38,16 @@ def file_samples(spark: SparkSession, landing: Landing, records: int = SAMPLE_RE
     return csv.drop("first_record_no").unionByName(workbook_samples(spark, files, records))
 
 
-def all_records(csv_files: DataFrame, workbooks: DataFrame) -> DataFrame:
+def all_records(csv_files: DataFrame, workbooks: DataFrame, scratch: Scratch) -> DataFrame:
     """The `csv_records` of some `landed_files`, and likewise all rows of the first sheets of others."""
-    sheets = sample_workbooks(workbooks, ALL_RECORDS).withColumns(
-        {"first_record_no": F.lit(0), "records": F.expr("array_prepend(transform(records, row -> row.value), header)")}
-    )
-    return csv_records(read_csv_files(csv_files).unionByName(sheets))
+    return csv_records(read_csv_files(csv_files)).unionByName(sheet_records(workbooks, scratch))
 
 
-def all_values(spark: SparkSession, landing: Landing) -> DataFrame:
+def all_values(spark: SparkSession, landing: Landing, scratch: Scratch) -> DataFrame:
     """Every `value` of every readable CSV file and workbook, with its file and column."""
     files = landed_files(spark, landing)
     return (
-        all_records(files.where(has_extension("csv")), files.where(has_extension("xlsx")))
+        all_records(files.where(has_extension("csv")), files.where(has_extension("xlsx")), scratch)
         .where(F.col("record_no") > 0)
         .select("file_id", "file_name", "fields", F.posexplode("header").alias("index", "header_name"))
         .withColumns({"column_position": F.col("index") + 1, "value": cell("fields", "index")})

@@ -32,7 +32,7 @@ def list_entries(files: DataFrame, scratch: Scratch) -> DataFrame:
     position = F.least(*[F.nullifzero(F.array_position("header", name)) for name in SERIAL_HEADERS])
     serial = F.when(F.col("record_no") > 0, cell("fields", (position - 1).cast("int")))
     return (
-        all_records(decoded, files.where(has_extension("xlsx")))
+        all_records(decoded, files.where(has_extension("xlsx")), scratch)
         .withColumn("serial_number", serial)
         .withColumn("serial_number", usable_serial("serial_number"))
         .where("serial_number IS NOT NULL OR reason IS NOT NULL")

@@ -1,7 +1,8 @@
-"""Sampling the first sheet of Excel workbooks, for which Spark has no reader.
+"""Reading the first sheet of Excel workbooks, for which Spark has no reader.
 
-A workbook is a zip archive of XML parts. Each task streams just the leading rows, and the shared strings that they
-use, out of its workbooks.
+A workbook is a zip archive of XML parts. For a sample, each task streams just the leading rows, and the shared strings
+that they use, out of its workbooks. For whole sheets it streams cells and shared strings out in small batches and
+keeps neither, and Spark joins them into records.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fleetmuster.functions.text import null_if
 from fleetmuster.model import NULL_TOKENS
+from fleetmuster.operators.joins import lookup
 from fleetmuster.sources.landing import FILE_COLUMNS, read_each
+from fleetmuster.sources.scratch import Scratch
 
 _CELL = pa.struct({"kind": pa.string(), "value": pa.string()})
 _RESULT = {
@@ -33,6 +38,14 @@ _RESULT = {
 # No sheet has more rows than this, so a sample of this size is the whole sheet.
 ALL_RECORDS = 1 << 20
 
+# A cell, with its `value` or the number of its `shared` string, or without a `row_no` that shared string itself.
+_ITEM = pa.struct({**dict.fromkeys(("row_no", "column", "cell_no", "shared"), pa.int64()), "value": pa.string()})
+_BATCH = {"items": pa.list_(_ITEM), "reason": pa.string(), "message": pa.string()}
+# A batch of items is handed on once it takes about this much room.
+BATCH_BYTES = 1 << 16
+_ITEM_BYTES = 32
+_NO_CONTENT = {"reason": "no_content", "message": "The file is empty or could not be fetched."}
+
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # The parts of a custom format that are shown as they are, or only set a colour or locale.
@@ -47,15 +60,84 @@ def sample_workbooks(files: DataFrame, records: int) -> DataFrame:
     return read_each(files, lambda stream: [_try_sample(stream, records)], _RESULT).select(*FILE_COLUMNS, *_RESULT)
 
 
+def sheet_records(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per row of each of the `landed_files`' first sheets, with its `record_no`, `fields` and the `header`.
+
+    Record 0 is the header. An unreadable file has only that record, with a `reason` and `message` and no fields.
+    """
+    batches = scratch.keep(read_each(files, sheet_batches, _BATCH).select(*FILE_COLUMNS, *_BATCH))
+    items = batches.select("file_id", F.inline("items"))
+    strings = items.where("row_no IS NULL").selectExpr("file_id", "shared", "value AS text")
+    rows = scratch.keep(
+        lookup(items.where("row_no > 0"), strings, ["file_id", "shared"])
+        .withColumn("value", F.coalesce("text", "value"))
+        .where("value <> ''")
+        .groupBy("file_id", (F.col("row_no") - 1).alias("record_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("column", -F.col("cell_no"), "value"))).alias("cells"))
+    ).select("file_id", "record_no", _by_column(F.col("cells")).alias("fields"))
+    is_header, readable = F.col("record_no") == 0, F.col("reason").isNull()
+    extents = rows.groupBy("file_id").agg(
+        F.max("record_no").alias("last"), F.max(F.when(is_header, F.col("fields"))).alias("header")
+    )
+    names = F.transform(F.coalesce("header", F.array()), lambda name: F.coalesce(name, F.lit("")))
+    last = F.coalesce(F.when(readable, F.col("last")), F.lit(0))
+    sheets = scratch.keep(
+        batches.where("items IS NULL")
+        .join(extents, "file_id", "left")
+        .select(*FILE_COLUMNS, F.when(readable, names).alias("header"), "reason", "message", last.alias("last"))
+    )
+    numbers = sheets.selectExpr("file_id", "explode(sequence(0, last)) AS record_no")
+    records = numbers.join(rows, ["file_id", "record_no"], "left")
+    values = F.transform("header", lambda _, index: null_if(F.get("fields", index), *NULL_TOKENS))
+    fields = F.when(is_header, F.col("header")).otherwise(values)
+    return lookup(records, sheets, "file_id", counts=sheets.selectExpr("file_id", "last + 1 AS count")).select(
+        *FILE_COLUMNS, "header", "reason", "message", fields.alias("fields"), "record_no"
+    )
+
+
+def _by_column(cells: Column) -> Column:
+    """The values of a row's sorted `cells`, with a null for each column left out. Of two in a column the first wins."""
+
+    def up_to(cell: Column, index: Column) -> Column:
+        gap = (cell["column"] - F.coalesce(F.get(cells, index - 1)["column"], F.lit(0)) - 1).cast("int")
+        nulls = F.array_repeat(F.lit(None).cast("string"), gap)
+        return F.when(gap >= 0, F.array_append(nulls, cell["value"])).otherwise(F.array())
+
+    return F.flatten(F.transform(cells, up_to))
+
+
+def sheet_batches(stream: BinaryIO | None) -> Iterator[dict]:
+    """A workbook's cells and shared strings in batches of `items`, and then one row without any: the verdict."""
+    if not (stream and stream.seek(0, io.SEEK_END)):
+        yield _NO_CONTENT
+        return
+    items, size = [], 0
+    try:
+        with ZipFile(stream) as archive:
+            for item in _FirstSheet(archive).items():
+                items.append(item)
+                if (size := size + _ITEM_BYTES + len(item[-1] or "")) >= BATCH_BYTES:
+                    yield {"items": items}
+                    items, size = [], 0
+    except Exception as error:
+        yield _damaged(error)
+    else:
+        yield from ({"items": items}, {})
+
+
 def _try_sample(stream: BinaryIO | None, records: int) -> dict:
     if not (stream and stream.seek(0, io.SEEK_END)):
-        return {"reason": "no_content", "message": "The file is empty or could not be fetched."}
+        return _NO_CONTENT
     try:
         with ZipFile(stream) as archive:
             return _FirstSheet(archive).sample(records)
     except Exception as error:
-        # A damaged archive can fail in the zip, compression or XML layer, each with errors of its own.
-        return {"reason": "bad_workbook", "message": f"The file does not open as a workbook: {error!r}"}
+        return _damaged(error)
+
+
+def _damaged(error: Exception) -> dict:
+    # A damaged archive can fail in the zip, compression or XML layer, each with errors of its own.
+    return {"reason": "bad_workbook", "message": f"The file does not open as a workbook: {error!r}"}
 
 
 class _FirstSheet:
@@ -73,12 +155,9 @@ class _FirstSheet:
         self._strings = []
 
     def sample(self, records: int) -> dict:
-        cells, last_row, row_no = {}, 0, 0
-        for row in self._stream(self._part, "row"):
-            row_no, column = int(row.get("r", row_no + 1)), 0
-            for element in row.findall("{*}c"):
-                letters = element.get("r", "").rstrip("0123456789")
-                column = reduce(lambda n, letter: n * 26 + ord(letter) - ord("@"), letters, 0) or column + 1
+        cells, last_row = {}, 0
+        for row_no, row in self._rows():
+            for column, element in _placed_cells(row):
                 kind, value = self._read(element)
                 if value:
                     cells[row_no, column], last_row = (kind, value), row_no
@@ -91,6 +170,30 @@ class _FirstSheet:
             "records": [[values.get((row, c)) for c in columns] for row in range(2, min(last_row, records + 1) + 1)],
         }
 
+    def items(self) -> Iterator[tuple]:
+        """Every cell that has content, and then the shared strings as far as they are used, each as an `_ITEM`."""
+        strings_used = 0
+        cells = ((row_no, *cell) for row_no, row in self._rows() for cell in _placed_cells(row))
+        for cell_no, (row_no, column, element) in enumerate(cells):
+            if not (0 <= row_no <= ALL_RECORDS + 1 and 0 < column <= ALL_RECORDS):
+                raise ValueError(f"No sheet has a row {row_no} with a column {column}.")
+            if element.get("t") == "s" and (shared := element.findtext("{*}v")):
+                if not 0 <= int(shared) < 1 << 32:
+                    raise ValueError(f"No workbook has a shared string {shared}.")
+                strings_used = max(strings_used, int(shared) + 1)
+                yield row_no, column, cell_no, int(shared), None
+            elif value := self._read(element)[1]:
+                yield row_no, column, cell_no, None, value
+        for shared in range(strings_used):
+            if (text := next(self._unread_strings, None)) is None:
+                raise ValueError(f"The shared string {shared} is missing.")
+            yield None, None, None, shared, text
+
+    def _rows(self) -> Iterator[tuple[int, ElementTree.Element]]:
+        row_no = 0
+        for row in self._stream(self._part, "row"):
+            yield (row_no := int(row.get("r", row_no + 1))), row
+
     def _read(self, cell: ElementTree.Element) -> tuple[str, str]:
         stored_as, value = cell.get("t", "n"), cell.findtext("{*}v", "")
         if stored_as == "inlineStr":
@@ -140,10 +243,21 @@ class _FirstSheet:
 
     def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.rpartition("}")[2] == tag:
+            parents = []
+            for event, element in ElementTree.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    parents.append(element)
+                elif parents.pop().tag.rpartition("}")[2] == tag:
                     yield element
-                    element.clear()
+                    parents[-1].remove(element)
+
+
+def _placed_cells(row: ElementTree.Element) -> Iterator[tuple[int, ElementTree.Element]]:
+    column = 0
+    for element in row.findall("{*}c"):
+        letters = element.get("r", "").rstrip("0123456789")
+        column = reduce(lambda n, letter: n * 26 + ord(letter) - ord("@"), letters, 0) or column + 1
+        yield column, element
 
 
 def _rich_text(item: ElementTree.Element) -> str:

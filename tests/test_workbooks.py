@@ -1,12 +1,16 @@
 """Sampling workbooks. They are assembled here part by part, and the damaged ones are made up for the tests."""
 
 import io
+import tracemalloc
 from zipfile import ZipFile
 
 import pytest
 
 from fleetmuster.queries import files
 from fleetmuster.reports import profiling
+from fleetmuster.sources import workbooks
+from fleetmuster.sources.landing import landed_files
+from fleetmuster.sources.scratch import Scratch
 from tests.support import frame, landed, tuples
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -23,7 +27,7 @@ def links(*targets):
     return f"<Relationships>{''.join(listed)}</Relationships>"
 
 
-def workbook(rows, properties=""):
+def workbook(rows, properties="", strings=STRINGS):
     """A workbook whose first tab, stored second, holds the XML `rows`."""
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
@@ -36,7 +40,7 @@ def workbook(rows, properties=""):
             ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/styles.xml": f"<styleSheet {MAIN}>{STYLES}</styleSheet>",
-        "xl/sharedStrings.xml": f"<sst {MAIN}>{STRINGS}</sst>",
+        "xl/sharedStrings.xml": f"<sst {MAIN}>{strings}</sst>",
         "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData><row>{text('decoy')}</row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>",
     }
@@ -105,6 +109,37 @@ def test_damaged_workbooks_are_reported_and_do_not_stop_the_others(spark):
     assert tuples(profiling.column_dictionary(samples), "data_type", "sample_value") == [("object", "NULL")]
 
 
+def long_sheet(count, tail=""):
+    rows = "".join(f'<row><c t="s"><v>{count - 1 - n}</v></c><c><v>{n}</v></c></row>' for n in range(count))
+    return workbook(rows + tail, strings="".join(f"<si><t>entry {n}</t></si>" for n in range(count)))
+
+
+def test_a_task_holds_neither_a_whole_sheet_nor_its_shared_strings():
+    stream = io.BytesIO(long_sheet(30_000))
+    tracemalloc.start()
+    try:
+        sizes = [len(batch.get("items", ())) for batch in workbooks.sheet_batches(stream)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 90_000 and max(sizes) <= 2048 and peak < 2_000_000
+
+
+def test_whole_sheets_give_the_records_of_a_sample_that_takes_all(spark):
+    gaps = f'<row>{text("a")}{text("NA", "C1")}</row><row r="3">{text("x", "B3")}{text("y", "B3")}{text("z", "E3")}'
+    kinds = '</row><row><c t="s"><v>2</v></c><c t="s"><v>1</v></c><c s="1"><v>44264.75</v></c></row><row><c/></row>'
+    readable = [long_sheet(3000), workbook(gaps + kinds), workbook(""), workbook(f'<row r="3">{text("low")}</row>')]
+    damaged = [None, b"lock file", long_sheet(3000, "<row><c>"), workbook('<row><c t="s"><v>9</v></c></row>')]
+    named = {f"w{at}.xlsx": content for at, content in enumerate(readable + damaged)}
+    books, expected = landed_files(spark, frame(spark, "raw_files", landed(named))), []
+    for book in workbooks.sample_workbooks(books, workbooks.ALL_RECORDS).orderBy("file_id").collect():
+        rows = [book.header, *[[cell and cell.value for cell in record] for record in book.records or []]]
+        expected += [(book.file_id, number, book.header, fields, book.reason) for number, fields in enumerate(rows)]
+    with Scratch(spark, "sheets") as scratch:
+        found = workbooks.sheet_records(books, scratch).select("file_id", "record_no", "header", "fields", "reason")
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_sample_workbooks_are_either_profiled_or_reported(spark, samples):
     data_dir = str(samples / "sf0.01")
 
