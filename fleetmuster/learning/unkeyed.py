@@ -12,7 +12,8 @@ mistyped serial as a second device. This job works in five steps:
 5. The units are reconciled into the dimension under those serials. A device whose real serial has turned up is renamed
    first, so that it keeps its row and key, and the made-up serial is stored as an alias.
 
-Units with different serials are never joined through a unit that has none.
+Units with different serials are never joined through a unit that has none. The tables of units, names, clues and
+matches grow with the fleet, so they are joined by shuffles and never pass through the submitting process.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ from fleetmuster.learning.logistic import LogisticModel
 from fleetmuster.mappings import DEVICE_MAPPING
 from fleetmuster.model import FEEDS, INTUNE, SCCM, Feed
 from fleetmuster.operators.graphs import connected_components
-from fleetmuster.operators.joins import lookup
+from fleetmuster.operators.joins import lookup, shuffled
 from fleetmuster.operators.typos import one_edit_apart
 from fleetmuster.operators.unify import recency, union_all
 from fleetmuster.plans.reconcile import reconcile, rename_devices
 from fleetmuster.plans.warehouse import Warehouse
-from fleetmuster.session import run_together
+from fleetmuster.session import fits_one_task, run_together
 from fleetmuster.sources.exports import Exports
 from fleetmuster.sources.scratch import Scratch
 from fleetmuster.sources.table import Table
@@ -58,7 +59,8 @@ def resolve_unkeyed(
     machine's, and `made_up` says whether no real one could be found. `device_key` is null if the machine was
     quarantined, and `match_score` if nothing matched.
     """
-    with Scratch(warehouse.spark, "unkeyed") as scratch:
+    large = not all(map(fits_one_task, exports.values()))
+    with Scratch(warehouse.spark, "unkeyed", tidy=large) as scratch:
         met = union_all(_units(feed, exports[feed.name]) for feed in FEEDS)
         units = scratch.keep(_with_remembered(met, warehouse.units))
         one_sided = scratch.keep(_one_sided_serials(units, warehouse.dimension.read()))
@@ -67,7 +69,7 @@ def resolve_unkeyed(
             lambda: scratch.keep(_corrections(one_sided, model, min_score)),
             lambda: scratch.keep(_clues(units, _names(units, scratch), one_sided)),
         )
-        links = _links(clues, scratch.keep(_described(units, corrections)), model, min_score, scratch)
+        links = _links(clues, _described(units, corrections), model, min_score, scratch)
         machines = _machines(units, scratch.keep(links), scratch)
         resolved = scratch.keep(_with_resolved_serials(units, machines, corrections))
         aliases = warehouse.report("serial_aliases").replace(_aliases(resolved))
@@ -135,7 +137,7 @@ def _one_sided_serials(units: DataFrame, dimension: DataFrame) -> DataFrame:
             (F.min("feed") == F.max("feed")).alias("one_sided"),
         )
         .where("one_sided")
-        .join(stored, "own_serial", "left")
+        .join(shuffled(stored), "own_serial", "left")
         .select("own_serial", "newest.*", F.col("stored").isNotNull().alias("stored"))
     )
 
@@ -157,8 +159,8 @@ def _corrections(one_sided: DataFrame, model: LogisticModel, min_score: float) -
     )
     pairs = (
         one_edit_apart(intune.select(INTUNE.name), sccm.select(SCCM.name))
-        .join(intune, INTUNE.name)
-        .join(sccm.withColumnRenamed("traits", "partner_traits"), SCCM.name)
+        .join(shuffled(intune), INTUNE.name)
+        .join(shuffled(sccm.withColumnRenamed("traits", "partner_traits")), SCCM.name)
     )
     sccm_is_right = F.col("sccm_stored") & ~F.col("intune_stored")
     wrong = F.when(sccm_is_right, F.col(INTUNE.name)).otherwise(F.col(SCCM.name))
@@ -180,12 +182,12 @@ def _names(units: DataFrame, scratch: Scratch) -> DataFrame:
     words = names.select("name", F.explode("name").alias("word"))
     counts = scratch.keep(words.groupBy("word").count())
     rarest = scratch.keep(
-        lookup(words, counts, "word", counts=counts)
+        lookup(words, counts, "word", counts=counts, may_broadcast=False)
         .groupBy(F.col("name").alias("part"))
         .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
     )
     return (
-        words.join(rarest, "word")
+        words.join(shuffled(rarest), "word")
         .where(F.size(F.array_except("part", "name")) == 0)
         .groupBy("name")
         .agg(F.max_by("word", F.size("part")).alias("rarest"), F.collect_list(F.xxhash64("part")).alias("within"))
@@ -224,8 +226,8 @@ def _clues(units: DataFrame, names: DataFrame, one_sided: DataFrame) -> DataFram
     guise = F.when(keyed, F.xxhash64("own_serial")).when(personal, F.xxhash64(name, F.sort_array(users)))
     named = units.select("unit", *_REMEMBERED, F.sort_array("traits.words").alias("name"))
     return (
-        lookup(named, names, "name")
-        .join(one_sided.select("unit", F.lit(True).alias("unaccounted")), "unit", "left")
+        lookup(named, names, "name", may_broadcast=False)
+        .join(shuffled(one_sided.select("unit", F.lit(True).alias("unaccounted"))), "unit", "left")
         .select(
             "unit",
             "feed",
@@ -292,12 +294,14 @@ def _matches(seekers: DataFrame, representatives: DataFrame, described: DataFram
     """Each `one` of `seekers` and each `other` unit that its clues lead to, with the `score` of their being one."""
     pairs = (
         seekers.select(F.xxhash64("unit").alias("handle"), F.explode("seeks").alias("clue"))
-        .join(representatives, "clue")
+        .join(shuffled(representatives), "clue")
         .where("partner <> handle")
         .select("handle", "partner")
+        # One shuffle serves both the removal of repeated pairs and the next join.
+        .repartition("handle")
         .distinct()
-        .join(described, "handle")
-        .join(described.toDF("partner", "other"), "partner")
+        .join(shuffled(described), "handle")
+        .join(shuffled(described.toDF("partner", "other")), "partner")
     )
     return (
         _compared(pairs, "one", "other")
@@ -317,6 +321,8 @@ def _links(
     match's share of the odds against its best rival if that is lower, so a tie scores a half.
     """
     representatives = scratch.keep(_representatives(clues))
+    # Spark holds on to its latest step's shuffle files, so this light step goes between two heavy ones.
+    described = scratch.keep(described)
 
     def matches(seekers: DataFrame) -> DataFrame:
         found = _matches(seekers, representatives, described, model)
@@ -330,15 +336,16 @@ def _links(
         .agg(F.max(F.struct(F.col("score").alias("best"), F.col("other").alias("chosen"), "one")).alias("match"))
         .select("unit", F.col("match.chosen.unit").alias("partner"), "match.*")
     )
-    answered = sought.union(matches(clues.where("keyed").join(best.selectExpr("partner AS unit"), "unit", "semi")))
+    partners = shuffled(best.selectExpr("partner AS unit"))
+    answered = sought.union(matches(clues.where("keyed").join(partners, "unit", "semi")))
     beside = ["unit", "partner", "best", "other", "score", "one.traits.build = chosen.traits.build AS builds_agree"]
     of_unit = (
-        best.join(sought.selectExpr("one.unit", "other", "score"), "unit")
+        best.join(shuffled(sought.selectExpr("one.unit", "other", "score")), "unit")
         .where("other.feed = chosen.feed")
         .selectExpr(*beside, "chosen AS own", "(other.serial = '') = (chosen.serial = '') AS offered")
     )
     of_partner = (
-        best.join(answered.selectExpr("one.unit AS partner", "other", "score"), "partner")
+        best.join(shuffled(answered.selectExpr("one.unit AS partner", "other", "score")), "partner")
         .where("other.feed = one.feed")
         .selectExpr(*beside, "one AS own", "false AS offered")
     )
@@ -362,10 +369,11 @@ def _machines(units: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame
     groups = connected_components(among_unkeyed.toDF("a", "b"), scratch)
     # Of two spellings of one machine's serial, that of more records is taken.
     offer = F.when(F.col("partner_serial") != "", F.struct("score", "records", "partner_serial"))
+    offers = links.groupBy("unit").agg(F.max(offer).alias("offer"), F.max("score").alias("score"))
     members = scratch.keep(
         units.where("own_serial = ''")
-        .join(groups.toDF("unit", "machine"), "unit", "left")
-        .join(links.groupBy("unit").agg(F.max(offer).alias("offer"), F.max("score").alias("score")), "unit", "left")
+        .join(shuffled(groups.toDF("unit", "machine")), "unit", "left")
+        .join(shuffled(offers), "unit", "left")
         .select("unit", "first_seen", F.coalesce("machine", "unit").alias("machine"), "offer", "score", "before")
     )
     made_up = F.concat(F.lit(MADE_UP_PREFIX), F.min(F.struct("first_seen", "unit"))["unit"])
@@ -373,12 +381,14 @@ def _machines(units: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame
     real_before = F.min(F.when(~given.startswith(MADE_UP_PREFIX), given))
     serial = F.coalesce(F.max("offer")["partner_serial"], real_before, F.min(given), made_up)
     serials = members.groupBy("machine").agg(serial.alias("machine_serial"))
-    return scratch.keep(lookup(members, serials, "machine").select("unit", "machine_serial", "score"))
+    assigned = lookup(members, serials, "machine", may_broadcast=False)
+    return scratch.keep(assigned.select("unit", "machine_serial", "score"))
 
 
 def _with_resolved_serials(units: DataFrame, machines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every unit with its machine's `serial_number`, the `match_score` that led to it, and its made-up `alias`."""
-    assigned = units.join(machines, "unit", "left")
+    unkeyed = units.where("own_serial = ''").join(shuffled(machines), "unit", "left")
+    assigned = unkeyed.unionByName(units.where("own_serial <> ''"), allowMissingColumns=True)
     assigned = assigned.withColumn("serial_number", F.coalesce("machine_serial", "own_serial"))
     made_up = F.when(F.col("machine_serial").startswith(MADE_UP_PREFIX), F.col("machine_serial"))
     return lookup(assigned, corrections, "serial_number").select(
@@ -399,13 +409,13 @@ def _aliases(resolved: DataFrame) -> DataFrame:
 
 def _records_concerned(exports: Exports, resolved: DataFrame, dimension: DataFrame) -> DataFrame:
     changed = resolved.where("serial_number <> own_serial").select(*_UNIT_KEY, "serial_number", "match_score")
-    devices = lookup(changed, dimension.select("serial_number", "device_key"), "serial_number")
+    devices = lookup(changed, dimension.select("serial_number", "device_key"), "serial_number", may_broadcast=False)
     records = union_all(
         _with_unit_key(feed, exports[feed.name]).selectExpr(*_UNIT_KEY, "ingest_seq", "serial_number AS raw_serial")
         for feed in FEEDS
     )
     problem = F.when(is_blank("raw_serial"), "blank").when(F.col("own_serial") == "", "filler").otherwise("mistyped")
-    return lookup(records, devices, _UNIT_KEY, "inner", counts=resolved).select(
+    return lookup(records, devices, _UNIT_KEY, "inner", counts=resolved, may_broadcast=False).select(
         "feed",
         "ingest_seq",
         "raw_serial",

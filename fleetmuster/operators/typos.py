@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmuster.operators.joins import shuffled
+
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of a `left` and a `right` text that differ by one substituted, inserted or deleted code point.
@@ -19,7 +21,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     kind = F.when(F.length(a) == F.length(b), "substituted").when(F.length(a) < F.length(b), "inserted")
     return (
         _forms(left, shortened=-1, whole=-2)
-        .join(_forms(right, shortened=-2, whole=-1), "_form")
+        .join(shuffled(_forms(right, shortened=-2, whole=-1)), "_form")
         .where(F.levenshtein(a, b, 1) == 1)
         .select(a, b, kind.otherwise("deleted").alias("edit_kind"))
     )
