@@ -72,6 +72,7 @@ def resolve_unkeyed(
         links = _links(clues, _described(units, corrections), model, min_score, scratch)
         machines = _machines(units, scratch.keep(links), scratch)
         resolved = scratch.keep(_with_resolved_serials(units, machines, corrections))
+        scratch.next_step()
         aliases = warehouse.report("serial_aliases").replace(_aliases(resolved))
         rename_devices(warehouse, aliases)
         warehouse.units.replace(resolved.where("own_serial = ''").select("unit", *_REMEMBERED, *_ASSIGNMENT))
@@ -80,7 +81,9 @@ def resolve_unkeyed(
             feed.name: exported.where(F.col("feed") == feed.name).select("serial_number", f"{feed.name}.*")
             for feed in FEEDS
         }
+        scratch.next_step()
         dimension = reconcile(warehouse, repaired, run_time).dimension
+        scratch.next_step()
         return warehouse.report("resolved_records").replace(_records_concerned(exports, resolved, dimension))
 
 
@@ -285,11 +288,20 @@ def _compared(pairs: DataFrame, first: str, second: str) -> DataFrame:
     edits = F.levenshtein(*[F.regexp_replace(side["serial"], r"(?U)\s", "") for side in (one, other)])
     keyless = (one["serial"] == "") | (other["serial"] == "")
     respelled = (edits == 0) | ((edits == 1) & alike & F.expr("same_user AND NOT other_build"))
-    return pairs.withColumns(record_match.comparison(one["traits"], other["traits"])).withColumns(
+    return _worked_out_once(pairs, record_match.comparison(one["traits"], other["traits"])).withColumns(
         {"same_enrolment": same_enrolment, "same_machine": same_enrolment | F.when(keyless, alike).otherwise(respelled)}
     )
 
 
+def _worked_out_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """`rows` with new `columns` that come out of a generator, so that Spark cannot copy them into later conditions.
+
+    Each copy would be planned and compiled in the submitting process, and worked out again for every row.
+    """
+    packed = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return rows.withColumn("_packed", packed).select(*rows.columns, F.inline_outer("_packed"))
+
+
 def _matches(seekers: DataFrame, representatives: DataFrame, described: DataFrame, model: LogisticModel) -> DataFrame:
     """Each `one` of `seekers` and each `other` unit that its clues lead to, with the `score` of their being one."""
     pairs = (

@@ -69,10 +69,14 @@ class Scratch:
         with suppress(Py4JError, ConnectionError):
             self.release()
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute `rows` once and return them as a table with no lineage."""
+    def next_step(self) -> None:
+        """With `tidy`, let go of what earlier steps left. Call it before a step that writes its table elsewhere."""
         if self._tidy:
             release_finished_work(self._spark)
+
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute `rows` once and return them as a table with no lineage."""
+        self.next_step()
         path = f"{self.folder}/{next(self._numbers)}"
         rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
