stream_flat_landing: load each day of a micro-batch once

Symptom: Catching up on several days read all landed files again for every day, and appended each day's rows to staging only to rewrite them straight away.
Evidence: On 17,563 landed files over 11 days, the micro-batch was scanned 13 times with its content; the job read 6,538,725 rows in 232 scans and 331 stages.
Fix: The batch's folders are stored once, by day, and a day that the same batch goes on to close is compacted as it is loaded. Stragglers and the open day are still appended.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 978 s, shuffle 2.77 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.20 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2969 -> 2599 s, shuffle 16.69 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 29.34 -> 18.82 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1039 -> 918 s, shuffle 2.54 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.97 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -49,8 +49,8 @@ def follow_landing(
 ) -> StreamingQuery:
     """Stage the stream of landed `files`, and reconcile each night as soon as a later one appears.
 
-    A micro-batch writes only the rows of its own files. Stopping the query leaves the last night open. A straggler of
-    an earlier night is staged unless its site has sent a newer file, and takes part in the next run.
+    A micro-batch that closes no night writes only its own files' rows. Stopping the query leaves the last night open.
+    A straggler of an earlier night is staged unless its site has sent a newer file, and takes part in the next run.
     """
     checkpoint = f"{warehouse.create().root}/staging/_checkpoint"
     return start(files, checkpoint, lambda batch, _: _take(warehouse, batch, clock), "append", every)
@@ -84,8 +84,13 @@ def follow_flat_folder(warehouse: Warehouse, root: str, every: str) -> Streaming
 
 
 def _take(warehouse: Warehouse, files: DataFrame, clock: Clock) -> None:
-    with Delivery.of(warehouse.spark, files).parsed_once() as delivery:
-        for night in delivery.nights():
-            if (staged_through(warehouse) or night) < night:
+    with Delivery.of(warehouse.spark, files).parsed_once() as parsed, Scratch(warehouse.spark, "folders") as scratch:
+        # Every night asks for its folders, and Spark would read the whole micro-batch each time, content included.
+        delivery = Delivery(scratch.keep(parsed.folders.distinct(), "drop_date"), parsed.records)
+        nights = delivery.nights()
+        for night in nights:
+            open_night = staged_through(warehouse) or night
+            if open_night < night:
                 close_night(warehouse, clock)
-            refresh_staging(warehouse, delivery.on(night), compact=False)
+            # A night that this batch goes on to close is compacted as it is loaded, so that its rows are written once.
+            refresh_staging(warehouse, delivery.on(night), compact=open_night <= night < nights[-1])

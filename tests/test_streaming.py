@@ -27,6 +27,7 @@ from tests.support import (
     stopped_at,
     stored_rows,
     tuples,
+    write_dataset,
     write_landing,
 )
 
@@ -152,6 +153,45 @@ def test_a_batch_of_one_file_writes_nothing_of_other_sites(arrivals, warehouse):
     assert tuples(staged_rows(warehouse), "serial_number") == [("new",), ("s1",), ("s2",)]
 
 
+def test_a_straggler_beside_the_open_night_writes_nothing_of_other_sites(arrivals, warehouse):
+    folders = ["1/2025-01-11", "2/2025-01-10", "3/2025-01-11"]
+    first, *later = landed({f"{folder}/SCCM.csv": f"Serial Number,Name\ns{folder[0]},n\n" for folder in folders})
+    start = partial(refresh.follow_landing, warehouse)
+    assert {row["site_id"] for row in rows_written(warehouse, arrivals, "raw_files", [[first], later], start)} == {2, 3}
+
+
+def test_a_batch_of_many_days_is_read_twice_and_each_day_is_staged_once(spark, warehouse, tmp_path):
+    files = landed({f"1/2025-01-{day}/SCCM.csv": f"Serial Number,Name\ns{day},n\n" for day in (10, 11, 12)})
+    stream = by_arrival(Dataset(spark, write_dataset(tmp_path, raw_files=files)).stream("raw_files"))
+    query = refresh.follow_landing(warehouse, stream, clock=refresh.at_last_arrival)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(files)
+    ever_written = pq.read_table(f"{warehouse.staging['sccm'].path}/data")
+    assert tuples(ever_written, "serial_number") == [("s10",), ("s11",), ("s12",)]
+
+
+@pytest.mark.parametrize("publication", [5, 9])
+def test_a_batch_of_odd_days_is_finished_after_a_stop(spark, warehouse, tmp_path, publication):
+    # The damaged files are made up for the test.
+    files = landed(
+        {
+            "1/2025-01-10/SCCM.csv": "Serial Number,Name\na,old\na,new\n,keyless\nnameless,\n",
+            "2/2025-01-10/Intune.csv": "Serial number,Device name\nb,b\n",
+            "1/2025-01-11/SCCM.csv": None,
+            "2/2025-01-11/Intune.csv": b"",
+            "2/2025-01-12/Intune.csv": "Serial number,Device name\n",
+        }
+    )
+    data = Dataset(spark, write_dataset(tmp_path, raw_files=[*files, files[0]]))
+    warehouse.create()
+    with stopped_at(publication), pytest.raises(StreamingQueryException):
+        refresh.catch_up_by_arrival(warehouse, data.stream("raw_files"))
+    dimension = refresh.catch_up_by_arrival(warehouse, data.stream("raw_files"))
+    assert_same_dimension(dimension, by_hand.dimension_by_arrival(files))
+    quarantined = tuples(warehouse.quarantine.read(), "serial_number", "run_time")
+    assert [(serial, moment.day) for serial, moment in quarantined] == [("NAMELESS", 10), ("NAMELESS", 12)]
+
+
 def test_a_batch_of_one_scan_writes_nothing_of_other_devices(arrivals, warehouse):
     scan = {"event_type": "compliance_scan", "outcome": "failure"}
     *old, new = (
