constraint_violations: combine only serials with a flawed row

Symptom: Once a serial's nights lay in different tasks, most export rows were sorted and shuffled whole, though few serials break a rule.
Evidence: From 133,097 to 1,341,677 export rows the shuffle grew from 1.7 to 108 MB and CPU time from 0.5 to 9.1 s, to find 1,166 violations.
Fix: A first pass lists the serials that have a row which would break a rule on its own. Only those, with all their rows, are combined and checked. Beyond 500,000 such serials, all are checked as before.
Effect: at 1 GB of input CPU 200 -> 180 s, shuffle 1.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 37 MB; at 6 GB of input CPU 567 -> 370 s, shuffle 6.49 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 6.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 78 MB; with hot keys, at 1 GB of input CPU 211 -> 231 s, shuffle 0.86 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.99 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 252 -> 77 MB.

@@ -17,7 +17,7 @@ from fleetmuster.plans.reconcile import attempt_strictly, backfill_last_seen, re
 from fleetmuster.plans.replay import nightly_runs, replay, roll_back
 from fleetmuster.queries.trial import RESTORE_DATE, RUN_TIME, empty_warehouse, stocked_warehouse
 from fleetmuster.reports import audits
-from fleetmuster.reports.golden import acceptable, golden_record
+from fleetmuster.reports.golden import acceptable, golden_record, suspect_rows
 from fleetmuster.sources.dataset import Dataset
 from fleetmuster.sources.scratch import Scratch
 
@@ -46,7 +46,8 @@ def reconcile_all_or_nothing(spark: SparkSession, data_dir: str, run_time: datet
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden records' values that break the dimension's null and width rules."""
-    return list_violations(golden_record(Dataset(spark, data_dir).exports()), "serial_number", BATCH_FIELDS)
+    suspects = suspect_rows(Dataset(spark, data_dir).exports())
+    return list_violations(golden_record(suspects), "serial_number", BATCH_FIELDS)
 
 
 def attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmuster.functions.text import accounts, is_blank, user_key
+from fleetmuster.functions.text import accounts, is_blank, merge_key, user_key
 from fleetmuster.mappings import DEVICE_MAPPING, LOGON_MAPPING
 from fleetmuster.model import ATTRIBUTES, BATCH_FIELDS
 from fleetmuster.operators.constraints import breaks_rules
-from fleetmuster.operators.unify import SourceMapping, unify, winners
+from fleetmuster.operators.unify import SourceMapping, unify, union_all, winners
 from fleetmuster.sources.exports import Exports
+from fleetmuster.sources.scratch import Scratch
+
+# Bounds the broadcast list of suspect serials. If there are more, no serial is left out.
+MOST_SUSPECTS = 500_000
 
 # The fields that both feeds supply, with the name of the column that says which one did.
 _CONTESTED = {
@@ -33,6 +37,33 @@ def acceptable(batch: DataFrame) -> DataFrame:
     return batch.where(~breaks_rules(BATCH_FIELDS))
 
 
+def suspect_rows(staged: Exports, most_suspects: int = MOST_SUSPECTS) -> Exports:
+    """The feeds narrowed to the serials whose golden record may break a null or width rule.
+
+    A golden record takes its values from its serial's rows, so it breaks a rule only if one of them would on its own.
+    Such a serial keeps all its rows in every feed, so the same ones win. Serials are listed by their hashes, whose size
+    is fixed; a collision only lets a sound serial through.
+    """
+    alone = union_all(_as_golden_records(feed, rows) for feed, rows in staged.items())
+    flawed = alone.where(breaks_rules(field for field in BATCH_FIELDS if field.name in alone.columns))
+    hashes = flawed.select(F.xxhash64("serial_number").alias("suspect")).distinct()
+    suspects, count = Scratch(hashes.sparkSession, "suspects").keep_counting(hashes, F.lit(True))
+    if count > most_suspects:
+        return staged
+    is_suspect = F.xxhash64(merge_key("serial_number")) == F.col("suspect")
+    return {feed: rows.join(F.broadcast(suspects), is_suspect, "semi") for feed, rows in staged.items()}
+
+
+def _as_golden_records(feed: str, rows: DataFrame) -> DataFrame:
+    """Each of a feed's keyed `rows` as the mapped fields of a golden record that has no other row."""
+    values = [
+        F.coalesce(*[column for source, column in DEVICE_MAPPING.origins(field) if source == feed], F.lit(None))
+        for field in DEVICE_MAPPING.fields
+    ]
+    keyed = rows.where(~is_blank("serial_number"))
+    return keyed.select(merge_key("serial_number"), *values).toDF("serial_number", *DEVICE_MAPPING.fields)
+
+
 def winning_positions() -> list[Column]:
     """`<feed>_seq`, the `ingest_seq` of each feed's winning row, over the result of `winners`."""
     return [F.col(name)["ingest_seq"].alias(f"{name}_seq") for name in DEVICE_MAPPING.sources]

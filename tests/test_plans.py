@@ -55,6 +55,11 @@ def test_duplicates_are_reduced_before_the_shuffle(plan_of):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_sound_serials_are_dropped_before_the_shuffle_that_finds_violations(plan_of):
+    below_the_shuffle = plan_of("constraint_violations").partition("\n\n")[0].partition("- Exchange")[2]
+    assert below_the_shuffle.count("BroadcastHashJoin LeftSemi") == 2
+
+
 def test_each_task_keeps_only_its_own_top_duplicates(plan_of):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of("duplicate_keys"))
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from fleetmuster.functions.ratios import percentage
 from fleetmuster.mappings import DEVICE_LAYOUT, device_mapping
-from fleetmuster.operators.constraints import ConstraintError
+from fleetmuster.model import BATCH_FIELDS
+from fleetmuster.operators.constraints import ConstraintError, list_violations
 from fleetmuster.operators.unify import MappingError, SourceMapping, unify
 from fleetmuster.operators.upsert import upsert
 from fleetmuster.plans.reconcile import Runs, apply_runs, backfill_last_seen, last_run, reconcile
 from fleetmuster.reports import audits, dashboard, matching
-from fleetmuster.reports.golden import golden_record, mapping_coverage
+from fleetmuster.reports.golden import golden_record, mapping_coverage, suspect_rows
 from tests.support import Stopped, assert_same_rows, dicts, exports, frame, stopped_at, tuples
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 1, 10, 23, 59), datetime(2025, 1, 18, 0, 1)
@@ -122,6 +123,32 @@ def test_bad_rows_are_quarantined_once_and_a_repeat_changes_nothing(spark, wareh
     ]
 
 
+@pytest.mark.parametrize("most_suspects", [0, 100])
+def test_the_suspect_rows_hold_every_violation_and_add_none(spark, most_suspects):
+    intune = [
+        cloud("sound", " ", "o" * 100 + "  "),
+        *[cloud("twice", None, ingest_seq=0)] * 2,
+        cloud("mended", None, seen="1"),
+        cloud(" Mended ", "n", seen="2"),
+        cloud("filled", None),
+        cloud("overridden", "n", "Windows"),
+        cloud("tied", "a", manufacturer="m" * 101, ingest_seq=0),
+        cloud("tied", "b", model="😀" * 256, ingest_seq=0),
+        cloud("ß" * 128, "n"),
+        cloud(None, None),
+        cloud(" ", None),
+    ]
+    sccm = [legacy("FILLED", "n"), legacy("overridden", "n", "o" * 101), legacy("wide", "n", "o" * 101)]
+    golden = golden_record(suspect_rows(exports(spark, intune, sccm), most_suspects))
+    assert tuples(list_violations(golden, "serial_number", BATCH_FIELDS)) == [
+        ("S" * 256, "serial_number", "too_long", 256, 255),
+        ("TIED", "hardware_model", "too_long", 256, 255),
+        ("TWICE", "hostname", "not_null", None, None),
+        ("WIDE", "os_family", "too_long", 101, 100),
+    ]
+    assert (("SOUND",) in tuples(golden, "serial_number")) == (most_suspects == 0)
+
+
 def test_a_strict_run_writes_nothing_if_one_row_is_bad(spark, warehouse, first, tmp_path):
     written = sorted(tmp_path.rglob("*"))
     with pytest.raises(ConstraintError, match="hostname not_null"):
